@@ -1,11 +1,8 @@
 """Battery and GPS telemetry analytics for fleets of electric boats, on Apache Spark."""
 
-import logging
 import sys
 
 from pyspark import cloudpickle
 
-logging.getLogger(__name__).addHandler(logging.NullHandler())
-
 # The few functions that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

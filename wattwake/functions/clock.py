@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattwake.functions.numbers import column
 
 EPOCH = datetime(1970, 1, 1)
+MICROS_PER_MS = 1000
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-SLICE_ROWS_SETTING = "spark.wattwake.minSliceRows"
+SERIES_ROWS_SETTING = "spark.wattwake.shortSeriesRows"
 GROUP_ROWS_SETTING = "spark.wattwake.maxGroupRows"
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """A series of up to this many rows is never worth cutting into slices."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, "50000"))
+def short_series_rows(spark: SparkSession) -> int:
+    """A series of up to this many rows takes a task a second or two, so cutting it never pays."""
+    return int(spark.conf.get(SERIES_ROWS_SETTING, "500000"))
 
 
 def max_group_rows(spark: SparkSession) -> int:

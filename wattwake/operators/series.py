@@ -23,13 +23,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattwake.functions.numbers import or_zero
-from wattwake.operators.limits import min_slice_rows
-from wattwake.sources.storage import pin, stage
+from wattwake.functions.numbers import or_zero, total
+from wattwake.operators.limits import short_series_rows
+from wattwake.sources.storage import pin, source_bytes, stage
 
 MAX_SLICES = 100_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 16
+# Inputs too small to hold a long series at this size are not counted. A wrong guess only costs time.
+_STORED_BYTES_PER_ROW = 16
 _IS_CUT, _SLICE, _CUTS = "_is_cut", "_slice", "_cuts"
 
 
@@ -197,14 +199,15 @@ def _next(value: Column, window: WindowSpec) -> Column:
 
 
 def _slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The number of rows that a slice should hold, or None if every series fits into one."""
+    """The rows that a slice should hold, or None if no series exceeds a shuffle partition's fair share."""
     spark = rows.sparkSession
-    all_rows, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not all_rows:
+    short = short_series_rows(spark)
+    if source_bytes(rows) <= short * _STORED_BYTES_PER_ROW:
         return None
-    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    wanted = max(min_slice_rows(spark), math.ceil(all_rows / slices))
-    return wanted if longest > wanted else None
+    all_rows, longest = rows.groupBy(*keys).count().agg(total("count"), or_zero(F.max("count"))).first()
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // _SLICES_PER_SHARE)
+    share = max(short, all_rows / partitions)
+    return math.ceil(share / _SLICES_PER_SHARE) if longest > share else None
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:

@@ -22,7 +22,7 @@ def archive_merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive without snapshots that were stored more than once, with conflicting ones marked."""
     distinct = maintenance.deduplicate(read_table(spark, data_dir, "sensor_log"))
-    return write_table(distinct, fresh_folder(spark, "archive"))
+    return write_table(distinct, fresh_folder(spark, "archive"), "deduplicated")
 
 
 def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:

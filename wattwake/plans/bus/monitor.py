@@ -70,6 +70,6 @@ def refused_services(events: DataFrame, config: MonitorConfig) -> DataFrame:
 
 def run_monitor(messages: DataFrame, events: DataFrame, config: MonitorConfig, out: str) -> DataFrame:
     """Write the tables `changes` and `refused_services` under `out`, and return the former."""
-    refused = write_table(refused_services(events, config), f"{out}/refused_services")
+    refused = write_table(refused_services(events, config), out, "refused_services")
     log_rows(logger, logging.INFO, refused, "vessel {vessel_id}: {service} refused {appearances} time(s): {outcome}")
-    return write_table(monitored_changes(messages, events, config), f"{out}/changes")
+    return write_table(monitored_changes(messages, events, config), out, "changes")

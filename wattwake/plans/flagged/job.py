@@ -10,6 +10,7 @@ from wattwake.plans.flagged.enrichment import processed_log
 from wattwake.plans.flagged.statistics import HEADLINE, quality_counts, speed_bins, summary_stats
 from wattwake.plans.ingest.job import ingest_folders
 from wattwake.settings import FLAGGED, FlaggedRules
+from wattwake.sources.storage import result_folder
 from wattwake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -28,21 +29,21 @@ def analyse(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFram
     Parquet tables. A rerun replaces all four.
     """
     export = f"{out}/{EXPORT_FOLDER}"
-    quality = write_table(quality_counts(log, rules), f"{export}/quality_counts").drop("vessel_id")
+    quality = write_table(quality_counts(log, rules), export, "quality_counts").drop("vessel_id")
     overall = quality.agg(*[F.sum(name).alias(name) for name in quality.columns])
     log_rows(logger, logging.WARNING, overall.where(F.col("clean_rows") < F.col("total_rows")), _QUALITY_LINE)
 
     writer = processed_log(log, rules).write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.csv(
-        f"{export}/processed_log",
+        result_folder(log.sparkSession, export, "processed_log"),
         mode="overwrite",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    write_table(speed_bins(log, rules), f"{export}/speed_bins")
-    return write_table(summary_stats(log, rules), f"{export}/summary").select(*HEADLINE)
+    write_table(speed_bins(log, rules), export, "speed_bins")
+    return write_table(summary_stats(log, rules), export, "summary").select(*HEADLINE)
 
 
 def analyse_folders(
@@ -53,4 +54,4 @@ def analyse_folders(
     The export goes beside these folders. It is no vessel's folder, so a rerun does not read it.
     """
     logging.getLogger("wattwake").setLevel(log_level)
-    return analyse(ingest_folders(spark, root, f"{root}/{EXPORT_FOLDER}/ingest").rows, root, rules)
+    return analyse(ingest_folders(spark, root, f"{root}/{EXPORT_FOLDER}").rows, root, rules)

@@ -51,7 +51,7 @@ def flagged_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def processed_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive, exported with distances, speed, power, efficiency and running engine times."""
     processed = enrichment.processed_log(read_table(spark, data_dir, "sensor_log"))
-    return write_table(processed, f"{fresh_folder(spark, 'export')}/{job.EXPORT_FOLDER}")
+    return write_table(processed, fresh_folder(spark, "export"), job.EXPORT_FOLDER)
 
 
 def processed_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

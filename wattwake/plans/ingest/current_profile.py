@@ -18,8 +18,8 @@ SPOT_CHECK_FILES = 5
 
 
 def profile_files(files: DataFrame, out: str, engine_level_a: float = ENGINE_LEVEL_A) -> DataFrame:
-    """Write every CSV file's profile or fault to `out`; return the profiles and log the faults."""
-    profiles = write_table(_profiles(files.where(is_log_candidate()), engine_level_a), out)
+    """Write each CSV file's profile or fault to `<out>/current_profiles`; return profiles and log faults."""
+    profiles = write_table(_profiles(files.where(is_log_candidate()), engine_level_a), out, "current_profiles")
     log_skipped_files(profiles)
     return profiles.where(F.col("status") == "ok").drop("file_id", "status", "missing_columns")
 

@@ -19,12 +19,12 @@ class BadTimestampError(ValueError):
 
 
 def ingest_files(files: DataFrame, out: str, fail_on_bad_timestamp: bool = False) -> Ledger:
-    """Parse the files and write `kind=rows`, `kind=quarantine` and `kind=files` under `out`.
+    """Parse the files and write `kind=rows`, `kind=quarantine` and `kind=files` under `<out>/ingest`.
 
     Skipped files and unusable folders are logged, and the other vessels are still loaded. Pass the
     ledger's `files` to `require_usable_folders` to make such a folder a failure.
     """
-    ledger = Ledger(write_table(parse_files(files), out, partition_by=("kind",)))
+    ledger = Ledger(write_table(parse_files(files), out, "ingest", partition_by=("kind",)))
     log_skipped_files(ledger.files)
     log_unusable_folders(ledger.files)
     by_reason = ledger.quarantine.groupBy("reason").agg(F.count("*").alias("lines"))

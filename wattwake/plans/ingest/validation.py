@@ -81,11 +81,12 @@ def require_usable_folders(file_report: DataFrame) -> None:
 
 
 def validate_files(files: DataFrame, out: str, fail: bool = True) -> DataFrame:
-    """Check every file's header, write the verdicts to `out`, and return them with their folder's.
+    """Check every file's header, write `<out>/file_verdicts`, and return these with their folder's.
 
     With `fail`, a folder without a usable file raises `UnusableFolderError` once the report is written.
     """
-    report = write_table(with_status(files.where(lines_before(files) == 0)).select(*FILE_REPORT), out)
+    verdicts = with_status(files.where(lines_before(files) == 0)).select(*FILE_REPORT)
+    report = write_table(verdicts, out, "file_verdicts")
     log_unusable_folders(report)
     if fail:
         require_usable_folders(report)

@@ -10,7 +10,7 @@ from wattwake.sources.tables import read_table, write_table
 def daily_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logbook table with distance, engine and idling hours, top speed and charge per vessel and day."""
     days = periods.logbook_days(read_table(spark, data_dir, "sensor_log"))
-    return write_table(days, fresh_folder(spark, "logbook"))
+    return write_table(days, fresh_folder(spark, "logbook"), "days")
 
 
 def daily_battery_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,57 @@
+"""When a logger's buffer reaches the disk, to weigh storage wear against rows lost in a crash."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattwake.functions.clock import MICROS_PER_MS, micros_between, seconds
+from wattwake.functions.numbers import holds, or_zero
+from wattwake.operators.series import Series
+from wattwake.operators.track import with_step
+from wattwake.plans.logger.runs import RUN_KEY, with_verdict
+from wattwake.settings import LOGGER, LoggerSettings
+
+
+def buffer_writes(
+    snapshots: DataFrame, runs: DataFrame, settings: LoggerSettings = LOGGER, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """The batches in which each run writes its snapshots, with the `cause` of each write.
+
+    The buffer is written when it is 'full', and at once for a 'quiet' row: the first, or one that comes a
+    maximum interval after the last. What remains is written at a clean 'stop' and is otherwise 'lost'.
+    """
+    settings_in_effect = with_verdict(runs, settings).withColumn("capacity", F.greatest("buffer_size", F.lit(1)))
+    rows = snapshots.select(*RUN_KEY, "ts").join(settings_in_effect, RUN_KEY)
+    quiet = ~holds(F.col("step_us") < F.col("max_interval_ms") * MICROS_PER_MS)
+    row_no = F.col("row_no")
+    buffered_before = (row_no - or_zero("last_quiet_no") - 1) % F.col("capacity")
+    batches = (
+        with_step(Series.of(rows, RUN_KEY, ["ts"], sized_by))
+        .numbered("row_no")
+        .previous(last_quiet_no=F.when(quiet, row_no))
+        .numbered("write_no", starts=buffered_before == 0)
+        .rows()
+        .groupBy(*RUN_KEY, "write_no", "capacity", "clean_stop", "ended_at")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.bool_or(quiet).alias("is_quiet"),
+        )
+    )
+    cause = (
+        F.when(F.col("is_quiet"), "quiet")
+        .when(F.col("row_count") == F.col("capacity"), "full")
+        .when(F.col("clean_stop"), "stop")
+        .otherwise("lost")
+    )
+    written_at = F.when(cause == "stop", F.col("ended_at")).when(cause != "lost", F.col("last_ts"))
+    return batches.select(
+        "run_id",
+        "write_no",
+        "vessel_id",
+        cause.alias("cause"),
+        "row_count",
+        "first_ts",
+        written_at.alias("written_at"),
+        seconds(micros_between("first_ts", written_at)).alias("longest_wait_seconds"),
+    )

@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 def backfill(changes: DataFrame, config: MonitorConfig, out: str) -> DataFrame:
     """Write per-second snapshots of all changes to `<out>/snapshots`, and replace their days in `<out>/logs`."""
-    snapshots = write_table(second_snapshots(changes, config), f"{out}/snapshots")
+    snapshots = write_table(second_snapshots(changes, config), out, "snapshots")
     write_daily_logs(snapshots, f"{out}/logs")
     return snapshots
 
@@ -43,7 +43,7 @@ def replay(
     Writes the tables `snapshots` and `refused_runs` and the folder `logs` under `out`.
     """
     judged = with_verdict(runs, settings).select(*RUN_KEY, "verdict")
-    refused = write_table(judged.where(F.col("verdict") != "accepted"), f"{out}/refused_runs")
+    refused = write_table(judged.where(F.col("verdict") != "accepted"), out, "refused_runs")
     log_rows(logger, logging.WARNING, refused, "vessel {vessel_id}: run {run_id} logs nothing: {verdict}")
 
     runs = accepted_runs(runs, settings)
@@ -60,7 +60,7 @@ def replay(
     updates = later.where(F.col("event_time") > F.col("started_at")).unionByName(initial, allowMissingColumns=True)
 
     sources = signals.select("vessel_id").unionByName(events.select("vessel_id"))
-    snapshots = write_table(run_snapshots(runs, updates, sized_by=sources), f"{out}/snapshots")
+    snapshots = write_table(run_snapshots(runs, updates, sized_by=sources), out, "snapshots")
     write_daily_logs(snapshots, f"{out}/logs", ["run_id"])
     return snapshots
 
@@ -74,7 +74,7 @@ def log_and_summarise(
     rules: FlaggedRules = FLAGGED,
 ) -> DataFrame:
     """Log the changes to daily CSV files in `<out>/logs`, then load those files and sum up each vessel."""
-    snapshots = write_table(live_snapshots(changes, runs, config, settings), f"{out}/snapshots")
+    snapshots = write_table(live_snapshots(changes, runs, config, settings), out, "snapshots")
     write_daily_logs(snapshots, f"{out}/logs", ["run_id"])
-    loaded = ingest_folders(changes.sparkSession, f"{out}/logs", f"{out}/ingest")
+    loaded = ingest_folders(changes.sparkSession, f"{out}/logs", out)
     return summary_stats(loaded.rows, rules).select(*HEADLINE)

@@ -1,0 +1,21 @@
+-- uses: logger_stream_to_daily_logs, logger_config_validation
+WITH marked AS (
+    SELECT run_id, s.vessel_id, ts, ended_at, clean_stop, greatest(v.buffer_size, 1) AS capacity,
+           coalesce(ts - lag(ts) OVER run >= to_milliseconds(v.max_interval_ms), true) AS quiet
+    FROM logger_stream_to_daily_logs s
+    JOIN logger_config_validation v USING (run_id)
+    JOIN logger_runs USING (run_id)
+    WINDOW run AS (PARTITION BY run_id ORDER BY ts)
+), spells AS (
+    SELECT *, count(*) FILTER (quiet) OVER (PARTITION BY run_id ORDER BY ts DESC) AS spell FROM marked
+), filled AS (
+    SELECT *, (row_number() OVER (PARTITION BY run_id, spell ORDER BY ts) - 1) // capacity AS fill FROM spells
+)
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY min(ts)) AS write_no, vessel_id,
+       CASE WHEN bool_or(quiet) THEN 'quiet' WHEN count(*) = capacity THEN 'full'
+            WHEN clean_stop THEN 'stop' ELSE 'lost' END AS cause,
+       count(*) AS row_count, min(ts) AS first_ts,
+       CASE cause WHEN 'stop' THEN ended_at WHEN 'lost' THEN NULL ELSE max(ts) END AS written_at,
+       (epoch_us(written_at) - epoch_us(first_ts)) / 1e6 AS longest_wait_seconds
+FROM filled
+GROUP BY run_id, vessel_id, spell, fill, capacity, clean_stop, ended_at

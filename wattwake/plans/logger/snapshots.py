@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwake.functions.clock import MICROS_PER_SECOND, epoch_micros, micros_between, plus_micros
+from wattwake.functions.clock import MICROS_PER_MS, MICROS_PER_SECOND, epoch_micros, micros_between, plus_micros
 from wattwake.functions.numbers import whole_times
 from wattwake.functions.readings import COLUMN_OF_CODE, READINGS
 from wattwake.operators.series import Series
@@ -15,7 +15,6 @@ from wattwake.plans.logger.cache import UPDATE_ORDER, as_updates
 from wattwake.plans.logger.runs import RUN_KEY, accepted_runs, during_runs
 from wattwake.settings import LOGGER, LoggerSettings
 
-_MICROS_PER_MS = 1000
 _HEARTBEATS_PER_ARRAY = 10_000
 
 
@@ -62,7 +61,7 @@ def run_snapshots(
     the last row a maximum interval old a 'heartbeat'. Quiet ticks are never generated: the heartbeats
     follow from the distance between two changes. `carried` names further columns of the run to keep.
     """
-    tick_us = F.col("min_interval_ms").cast("long") * _MICROS_PER_MS
+    tick_us = F.col("min_interval_ms").cast("long") * MICROS_PER_MS
     first_showing = whole_times(micros_between("started_at", "event_time") + tick_us, tick_us)
     events = (
         updates.withColumn("tick", first_showing)

@@ -115,16 +115,17 @@ class DemandModel:
 def score_demand_model(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFrame:
     """Actual and predicted power on the held-out days, by a `DemandModel` of all other days.
 
-    Its error and that of always predicting the training mean are logged and written to `out`.
+    Its error and that of always predicting the training mean are logged and written to
+    `<out>/demand_errors`.
     """
     rows = _under_way(log, rules)
     model = DemandModel.fit(rows.where(~is_held_out()), rules)
     scored = model.predict(rows.where(is_held_out())).select(
         *ROW_KEY, F.col("knots").alias("speed_knots"), F.col("watts").alias("actual_watts"), "predicted_watts"
     )
-    errors = write_table(error_report(scored, "actual_watts", "predicted_watts", model.mean_watts), out)
+    errors = error_report(scored, "actual_watts", "predicted_watts", model.mean_watts)
     template = "mean error on {held_out_rows} held-out rows: {model_error} W; of a constant: {constant_error} W"
-    log_rows(logger, logging.INFO, errors, template)
+    log_rows(logger, logging.INFO, write_table(errors, out, "demand_errors"), template)
     return scored
 
 

@@ -25,7 +25,7 @@ def power_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine power predicted from speed and vessel, scored on days that the model has not seen."""
     log = read_table(spark, data_dir, "sensor_log")
-    return engine.score_demand_model(log, fresh_folder(spark, "demand-errors"))
+    return engine.score_demand_model(log, fresh_folder(spark, "demand-model"))
 
 
 def operating_mode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

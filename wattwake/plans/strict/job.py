@@ -40,14 +40,14 @@ def analyse(log: DataFrame, out: str, rules: StrictRules = STRICT) -> DataFrame:
     The tables are `cleaning_audit`, `summary`, `speed_bands`, `chart_points` and `chart_histogram`.
     The folder `reports` gets one text summary per vessel.
     """
-    audit = write_table(clean_audit(log, rules), f"{out}/cleaning_audit")
+    audit = write_table(clean_audit(log, rules), out, "cleaning_audit")
     removed = audit.groupBy("stage_no", "stage").agg(F.sum("removed").alias("removed"))
     log_rows(logger, logging.INFO, removed, "cleaning stage {stage_no}, {stage}: removed {removed} row(s)")
 
-    summary = write_table(vessel_summary(log, rules), f"{out}/summary")
-    bands = write_table(speed_bands(log, rules), f"{out}/speed_bands")
-    write_table(charts.chart_series(log, rules), f"{out}/chart_points")
-    write_table(charts.efficiency_histogram(log, rules), f"{out}/chart_histogram")
+    summary = write_table(vessel_summary(log, rules), out, "summary")
+    bands = write_table(speed_bands(log, rules), out, "speed_bands")
+    write_table(charts.chart_series(log, rules), out, "chart_points")
+    write_table(charts.efficiency_histogram(log, rules), out, "chart_histogram")
 
     # A vessel that has lost all its strict rows gets a report saying so, in place of an outdated one.
     vessels = audit.where(F.col("stage_no") == 1).select("vessel_id")
@@ -58,4 +58,4 @@ def analyse(log: DataFrame, out: str, rules: StrictRules = STRICT) -> DataFrame:
 
 def analyse_folders(spark: SparkSession, root: str, out: str, rules: StrictRules = STRICT) -> DataFrame:
     """`analyse` for a root with one folder of CSV files per vessel; these are loaded into `<out>/ingest`."""
-    return analyse(ingest_folders(spark, root, f"{out}/ingest").rows, out, rules)
+    return analyse(ingest_folders(spark, root, out).rows, out, rules)

@@ -77,7 +77,7 @@ def strict_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict summary of the archive as a table with one row per vessel, section and figure."""
     log = read_table(spark, data_dir, "sensor_log")
     metrics = report.report_metrics(statistics.vessel_summary(log), statistics.speed_bands(log))
-    return write_table(metrics, fresh_folder(spark, "strict-report"))
+    return write_table(metrics, fresh_folder(spark, "strict-report"), "metrics")
 
 
 def strict_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,6 @@ def strict_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "sensor_log")
     out = fresh_folder(spark, "strict-report")
     texts = report.report_texts(statistics.vessel_summary(log), statistics.speed_bands(log))
-    stored = write_table(texts, f"{out}/texts")
+    stored = write_table(texts, out, "texts")
     report.write_reports(stored, f"{out}/reports")
     return stored

@@ -1,11 +1,14 @@
 """Folders on the cluster's file systems, and working space in the shared checkpoint folder."""
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Part files, markers, checksums and partition folders.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\w+=")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -46,6 +49,25 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that a DataFrame reads, known without a job; huge where unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def result_folder(spark: SparkSession, out: str, name: str) -> str:
+    """The path `<out>/<name>` for a result that reruns replace.
+
+    Jobs never overwrite the folder that they are given, only a result of their own name inside it, and
+    they refuse to do so if it holds anything that Spark did not write.
+    """
+    path = f"{out}/{name}"
+    foreign = [entry for entry in entries(spark, path) if not _SPARK_OUTPUT.match(entry)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of an earlier result")
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, which outlives any executor.
 

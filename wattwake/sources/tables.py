@@ -64,8 +64,9 @@ def stream_table(
     return reader.parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write rows as the Parquet table at `path`, replacing an earlier result, and read it back."""
+def write_table(rows: DataFrame, out: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write rows as the Parquet table `<out>/<name>`, replacing an earlier result, and read it back."""
+    path = storage.result_folder(rows.sparkSession, out, name)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
