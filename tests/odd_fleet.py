@@ -139,7 +139,7 @@ def _log_text(rng: random.Random, start: datetime, names: list[str], ending: str
         texts = [rng.choice(["", "nan", " NaN "]) if n is None or not math.isfinite(n) else str(n) for n in numbers]
         fields = dict(zip(LOG_HEADER, [ts.isoformat(rng.choice("T ")) if ts else "", *texts], strict=True))
         line = ",".join(_sometimes(rng, "{}", '"{}"', " {} ").format(fields.get(name, "x")) for name in names)
-        damaged = (line[:14], line[:40], line + line, line + ',"open', lines[0], "", " ", line.replace(".", "..", 3))
+        damaged = (line[:14], line[:40], line * 2, line + ',"open', lines[0], "", " ", line.replace(".", "..", 3))
         lines.append(_sometimes(rng, line, *damaged, chance=0.15))
     return ending.join(lines) + rng.choice(["", ending])
 
@@ -148,7 +148,7 @@ def _log_files(rng: random.Random) -> Rows:
     usual = list(LOG_HEADER)
     files = [
         (1, "log_20231231.csv", _log_text(rng, OUTINGS[0], usual, "\r\n")),
-        (1, "log_20240701.csv", "﻿" + _log_text(rng, datetime(2024, 7, 1, 23, 58), usual[::-1], "\n")),
+        (1, "log_20240701.csv", "\ufeff" + _log_text(rng, datetime(2024, 7, 1, 23, 58), usual[::-1], "\n")),
         (1, "LOG 2.csv", _log_text(rng, OUTINGS[1], ["remark", *usual, "soc"], "\r\n")),
         (1, "log_20240310.csv", _log_text(rng, OUTINGS[1], usual[:-2], "\n")),
         (1, "log_20240630.csv", None),
@@ -192,7 +192,8 @@ def _value_changes(rng: random.Random) -> Rows:
     for event_id in range(1200):
         vessel, sent, service, path = _address(rng)
         received = sent + timedelta(seconds=_sometimes(rng, 0.02, 10, 10.000001, 7200, -3, chance=0.2))
-        changes.append((event_id, vessel, sent, received, service, path, _value(rng, path), rng.choice([None, "x"])))
+        value, text = _value(rng, path), rng.choice([None, "x"])
+        changes.append((event_id, vessel, sent, received, service, path, value, text))
     changes += rng.choices(changes, k=100)
     return rng.sample(changes, len(changes))
 

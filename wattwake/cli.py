@@ -15,8 +15,8 @@ from wattwake.plans.archive.file_retention import WorkingCopy
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.flagged import job as flagged_job
 from wattwake.plans.ingest.current_profile import profile_files, spot_check
-from wattwake.plans.ingest.job import BadTimestampError, ingest_files
-from wattwake.plans.ingest.validation import UnusableFolderError, require_usable_folders, validate_files
+from wattwake.plans.ingest.job import BadTimestampError, ingest_files, ingest_folders
+from wattwake.plans.ingest.validation import UnusableFolderError, validate_files
 from wattwake.plans.strict import job as strict_job
 from wattwake.session import build_session
 from wattwake.settings import LOGGER, RETENTION_DAYS, LoggerSettings
@@ -67,22 +67,19 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load log folders into a typed table and a quarantine."""
-    require_usable_folders(ingest_files(_files(spark, options), options.out, options.strict_timestamps).files)
+    ledger = ingest_folders(spark, options.root, options.out, options.vessel, options.strict_timestamps)
+    ledger.entries.groupBy("kind").count().show()
 
 
 def _strict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the strict analysis on log folders."""
-    ledger = ingest_files(_files(spark, options), options.out)
-    strict_job.analyse(ledger.rows, options.out).orderBy("vessel_id").show()
-    require_usable_folders(ledger.files)
+    strict_job.analyse_folders(spark, options.root, options.out, options.vessel).orderBy("vessel_id").show()
 
 
 def _flagged(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the flagged analysis on log folders and export the processed log."""
-    out = options.out or options.root
-    ledger = ingest_files(_files(spark, options), f"{out}/{flagged_job.EXPORT_FOLDER}")
-    flagged_job.analyse(ledger.rows, out).orderBy("vessel_id").show()
-    require_usable_folders(ledger.files)
+    summary = flagged_job.analyse_folders(spark, options.root, options.log_level, options.out, options.vessel)
+    summary.orderBy("vessel_id").show()
 
 
 def _current(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -35,7 +35,7 @@ def position(lat: Column | str = "gps_lat", lon: Column | str = "gps_lon") -> Co
 def nearby_nm(start: Column, end: Column) -> Column:
     """Distance between close positions; null if one is missing or has a latitude beyond a pole.
 
-    The relative error is below 1e-9 up to `NEARBY_NM` and a few percent at worst, so the result
+    The relative error is below 1e-9 up to `NEARBY_NM` and below 10% at any length, so the result
     also tells safely whether a step is short.
     """
     flatness = 1 - _ECCENTRICITY_SQUARED * F.pow(F.sin(F.radians(start["lat"] + end["lat"]) / 2), 2)
@@ -44,7 +44,7 @@ def nearby_nm(start: Column, end: Column) -> Column:
     east_squared = F.cos(F.radians(start["lat"])) * F.cos(F.radians(end["lat"])) * F.pow(east, 2)
     half_chord = F.sqrt(F.pow((1 - _ECCENTRICITY_SQUARED) / flatness * north, 2) + east_squared)
     metres = 2 * EQUATOR_RADIUS_M / F.sqrt(flatness) * F.asin(F.least(half_chord, F.lit(1.0)))
-    return F.when((F.abs(start["lat"]) <= 90) & (F.abs(end["lat"]) <= 90), metres / METRES_PER_MILE)
+    return F.when(_exists(start) & _exists(end), metres / METRES_PER_MILE)
 
 
 def geodesic_nm(start: Column, end: Column) -> Column:
@@ -53,6 +53,10 @@ def geodesic_nm(start: Column, end: Column) -> Column:
     return F.when(nearby > NEARBY_NM, _let(_on_auxiliary_sphere(start, end), _far_nm)).otherwise(nearby)
 
 
+def _exists(point: Column) -> Column:
+    return (F.abs(point["lat"]) <= 90) & point["lon"].isNotNull()
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]

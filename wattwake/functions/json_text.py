@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _MARKER = "s"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)"'
+# Spark passes on a number beyond the range of a double as a string, the only one without a marker.
+_OVERFLOWED_NUMBER = r'(?<!\\)"(?<sign>-?)Infinity"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -53,9 +55,10 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A marked value as a double; null unless it is a JSON number."""
-    return value.try_cast("double")
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def as_json(value: Column) -> Column:
     """The JSON text of a marked value other than a string."""
-    return F.regexp_replace(value, f'"{_MARKER}{_STRING_BODY}', '"$1"')
+    numeric = F.regexp_replace(value, _OVERFLOWED_NUMBER, "${sign}1e999")
+    return F.regexp_replace(numeric, f'"{_MARKER}{_STRING_BODY}', '"$1"')

@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from wattwake.functions.numbers import spread
-from wattwake.operators.limits import max_group_rows
+from wattwake.operators.groups import apply_to_groups, group_sizes
 from wattwake.sources.storage import stage
 
-_OUTCOME = "rounds int, kept bigint, removed bigint, mean double, std double"
+_OUTCOME = pa.struct(
+    {"rounds": pa.int32(), "kept": pa.int64(), "removed": pa.int64(), "mean": pa.float64(), "std": pa.float64()}
+)
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: float) -> DataFrame:
@@ -28,31 +31,33 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: flo
         raise ValueError("clipping at less than one deviation could remove every value")
     keys = list(keys)
     values = rows.select(*keys, F.col(value).alias("value"))
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > max_group_rows(rows.sparkSession))
-    if large.isEmpty():
-        return _clip_in_tasks(values, keys, deviations)
-    large = stage(large)
-    finished = _clip_in_tasks(values.join(large, keys, "left_anti"), keys, deviations)
+    sizes = group_sizes(values, keys)
+    if sizes.oversized is None:
+        return _clip_in_tasks(values, keys, sizes.rows, deviations)
+    large = stage(sizes.oversized)
+    finished = _clip_in_tasks(values.join(large, keys, "left_anti"), keys, sizes.rows, deviations)
     passes = _clip_by_aggregation(stage(values.join(large, keys)), keys, deviations)
     return reduce(DataFrame.unionByName, passes, finished)
 
 
-def _clip_in_tasks(values: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        # The kept values are always one stretch of the sorted ones.
-        kept = np.sort(group["value"].to_numpy())
-        for passes in count():
-            mean, std = kept.mean(), kept.std(ddof=1) if kept[0] < kept[-1] else 0.0
-            close = np.abs(kept - mean) <= deviations * std
-            if std == 0 or close.all():
-                outcome = {"kept": [len(kept)], "removed": [len(group) - len(kept)], "mean": [mean], "std": [std]}
-                group_keys = {name: group[name][:1] for name in keys}
-                return pa.table({**group_keys, "rounds": pa.array([passes], pa.int32()), **outcome})
-            kept = kept[close]
+def _clip_in_tasks(values: DataFrame, keys: list[str], row_count: int, deviations: float) -> DataFrame:
+    def clip(groups: pa.Table, firsts: np.ndarray) -> pa.Table:
+        outcomes = [_clip_sorted(group, deviations) for group in np.split(groups["value"].to_numpy(), firsts[1:])]
+        columns = dict(zip(_OUTCOME.names, pa.array(outcomes, _OUTCOME).flatten(), strict=True))
+        return pa.table({name: groups[name].take(firsts) for name in keys} | columns)
 
-    schema = StructType(values.select(*keys).schema.fields + StructType.fromDDL(_OUTCOME).fields)
-    return values.groupBy(*keys).applyInArrow(clip, schema)
+    schema = StructType(values.select(*keys).schema.fields + from_arrow_type(_OUTCOME).fields)
+    return apply_to_groups(values, keys, "value", row_count, clip, schema)
+
+
+def _clip_sorted(values: np.ndarray, deviations: float) -> tuple[int, int, int, float, float]:
+    kept, passes = values, 0
+    while True:
+        mean, std = kept.mean(), kept.std(ddof=1) if kept[0] < kept[-1] else 0.0
+        close = np.abs(kept - mean) <= deviations * std
+        if std == 0 or close.all():
+            return passes, len(kept), len(values) - len(kept), mean, std
+        kept, passes = kept[close], passes + 1
 
 
 def _clip_by_aggregation(values: DataFrame, keys: list[str], deviations: float) -> Iterator[DataFrame]:

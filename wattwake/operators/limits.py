@@ -13,4 +13,4 @@ def short_series_rows(spark: SparkSession) -> int:
 
 def max_group_rows(spark: SparkSession) -> int:
     """The largest group that is handed to NumPy in one piece; larger ones are worked on by Spark."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, "1000000"))
+    return max(int(spark.conf.get(GROUP_ROWS_SETTING, "1000000")), 2)

@@ -30,6 +30,7 @@ from wattwake.sources.storage import pin, source_bytes, stage
 MAX_SLICES = 100_000
 _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 16
+_MAX_NAMED_KEYS = 100
 # Inputs too small to hold a long series at this size are not counted. A wrong guess only costs time.
 _STORED_BYTES_PER_ROW = 16
 _IS_CUT, _SLICE, _CUTS = "_is_cut", "_slice", "_cuts"
@@ -42,7 +43,8 @@ class Series:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool = False
+    is_cut: Column | None = None
+    """Selects the rows of the series that are cut into slices; None if no series is."""
 
     @classmethod
     def of(
@@ -53,7 +55,7 @@ class Series:
         sized_by: DataFrame | None = None,
         merge_copies: bool = False,
     ) -> Series:
-        """Order `rows` by the `order` columns, ascending with nulls first. This runs a count of the keys.
+        """Order `rows` by the `order` columns, ascending with nulls first. Large inputs are counted here.
 
         For rows that are costly to compute, `sized_by` names a cheap table with about as many rows for
         those of the keys that it has. It is counted instead, and only if it shows a long series are the
@@ -72,7 +74,8 @@ class Series:
             slice_rows = _slice_rows(rows, keys)
         if not slice_rows:
             return cls(rows, tuple(keys), tuple(order))
-        return cls(_with_slices(rows, keys, order, slice_rows), tuple(keys), tuple(order), sliced=True)
+        sliced, is_cut = _with_slices(rows, keys, order, slice_rows)
+        return cls(sliced, tuple(keys), tuple(order), is_cut)
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -116,7 +119,7 @@ class Series:
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.sum(or_zero(amount)).over(so_far) for name, amount in amounts.items()}
         frame = self.frame.withColumns(totals)
-        if self.sliced:
+        if self.is_cut is not None:
             inherited = self._inherited(frame, {name: F.max(name) for name in amounts}, _sum_before)
             frame = self._hand_over(frame, inherited, lambda own, carried: own + or_zero(carried))
         return replace(self, frame=frame)
@@ -131,11 +134,11 @@ class Series:
 
         `min_by` and `max_by` over it pick first and last values in a hash aggregation.
         """
-        base = F.shiftleft(F.col(_SLICE).cast("long"), 32) if self.sliced else F.lit(0).cast("long")
+        base = F.shiftleft((F.lit(0) if self.is_cut is None else F.col(_SLICE)).cast("long"), 32)
         return self.with_columns(**{name: base + F.row_number().over(self._within_slice())})
 
     def _within_slice(self) -> WindowSpec:
-        slicing = (_IS_CUT, _SLICE) if self.sliced else ()
+        slicing = () if self.is_cut is None else (_IS_CUT, _SLICE)
         return Window.partitionBy(*self.keys, *slicing).orderBy(*self.order)
 
     def _last_given(self, value: Column) -> Column:
@@ -151,7 +154,7 @@ class Series:
         """Apply a window function that looks at other rows only, first to rows and then to slices."""
         window = self._within_slice()
         frame = self.frame.withColumns({name: from_neighbours(value, window) for name, value in columns.items()})
-        if self.sliced:
+        if self.is_cut is not None:
             summaries = {name: summarise(value) for name, value in columns.items()}
             frame = self._hand_over(frame, self._inherited(self.frame, summaries, from_neighbours), combine)
         return replace(self, frame=frame)
@@ -163,7 +166,7 @@ class Series:
         from_neighbours: Callable[[Column, WindowSpec], Column],
     ) -> DataFrame:
         """One row per slice of a cut series, with what the other slices contribute in `_inherited`."""
-        slices = frame.where(_IS_CUT).groupBy(*self.keys, _SLICE)
+        slices = frame.where(self.is_cut).groupBy(*self.keys, _SLICE)
         slices = slices.agg(*[summary.alias(name) for name, summary in summaries.items()])
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         values = F.struct(*[from_neighbours(F.col(name), across).alias(name) for name in summaries])
@@ -210,23 +213,29 @@ def _slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
     return math.ceil(share / _SLICES_PER_SHARE) if longest > share else None
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+def _with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> tuple[DataFrame, Column]:
     """Give each row the number of its slice: how many of its series' cuts lie at or before it.
 
     The sample holds about `_SAMPLES_PER_SLICE * MAX_SLICES` rows at most. Any cuts give the same
     results; they are pinned so that every reader and every retried task sees the same ones.
+    Also returns the condition for rows of cut series.
     """
     position = F.struct(*order)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, position.alias("position")).sample(stride / slice_rows, seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: (i + 1) % stride == 0)
     cuts = pin(sample.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(F.size(_CUTS) > 0))
-    most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0] or 0
+    most_cuts, cut_keys = cuts.agg(or_zero(F.max(F.size(_CUTS))), F.collect_set(keys[0])).first()
+    # Naming a few hot keys lets the scans for the summaries skip all row groups without them.
+    named = F.col(keys[0]).isin(cut_keys) if len(cut_keys) <= _MAX_NAMED_KEYS else F.lit(True)
 
+    # A binary search, unrolled so that it stays in generated code and never copies the array.
     sliced = rows.join(F.broadcast(cuts), list(keys), "left")
     sliced = sliced.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
         passed = F.get(_CUTS, further - 1) <= position
         sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return sliced.select(*rows.columns, _IS_CUT, _SLICE)
+    return sliced.select(*rows.columns, _IS_CUT, _SLICE), named & F.col(_IS_CUT)

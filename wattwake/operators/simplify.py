@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwake.functions.numbers import or_zero
-from wattwake.operators.limits import max_group_rows
+from wattwake.functions.numbers import clamp, or_zero
+from wattwake.operators.groups import apply_to_groups, group_sizes
 from wattwake.sources.storage import stage
 
 # Offsets are compared in whole millimetres, so that rounding noise cannot decide between two points.
@@ -28,27 +28,27 @@ def simplify_lines(points: DataFrame, line: Sequence[str], tolerance_m: float) -
     Of equally far points the earliest is kept.
     """
     tolerance_mm = round(tolerance_m * _MM_PER_METRE)
-    limit = max(max_group_rows(points.sparkSession), 2)
     # A span is named by the ordinal of the point at which it was split off.
     span = [*line, "span"]
     vertex = F.struct("ordinal", "x", "y")
     pending = stage(points.withColumn("span", F.lit(_WHOLE_LINE).cast("long")))
-    short_spans = []
-    while not (too_long := pending.groupBy(*span).count().where(F.col("count") > limit)).isEmpty():
-        short_spans.append(pending.join(too_long, span, "left_anti"))
-        long_spans = pending.join(too_long, span, "left_semi")
+    sizes = group_sizes(pending, span)
+    point_count, short_spans = sizes.rows, []
+    while sizes.oversized is not None:
+        long_spans = pending.join(stage(sizes.oversized), span, "left_semi")
         ends = stage(long_spans.groupBy(*span).agg(F.min(vertex).alias("start"), F.max(vertex).alias("end")))
+        short_spans.append(pending.join(ends, span, "left_anti"))
         pending = stage(_split(pending, ends, span, tolerance_mm))
+        sizes = group_sizes(pending, span)
 
-    def finish(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("ordinal")
-        keep = kept_points(rows["x"].to_numpy(), rows["y"].to_numpy(), tolerance_mm)
+    def finish(rows: pa.Table, firsts: np.ndarray) -> pa.Table:
+        keep = _kept_points(rows["x"].to_numpy(), rows["y"].to_numpy(), firsts, tolerance_mm)
         # The point at a split ends one span and starts the next; only the former reports it.
-        keep[0] = rows["span"][0].as_py() == _WHOLE_LINE
+        keep[firsts] = rows["span"].to_numpy()[firsts] == _WHOLE_LINE
         return rows.filter(keep)
 
     spans = reduce(DataFrame.unionByName, short_spans, pending)
-    return spans.groupBy(*span).applyInArrow(finish, spans.schema).drop("span")
+    return apply_to_groups(spans, span, "ordinal", point_count, finish, spans.schema).drop("span")
 
 
 def _split(points: DataFrame, ends: DataFrame, span: list[str], tolerance_mm: int) -> DataFrame:
@@ -71,20 +71,22 @@ def _split(points: DataFrame, ends: DataFrame, span: list[str], tolerance_mm: in
 
 
 def _offset_mm(start: Column, end: Column) -> Column:
-    """Distance of the row's point from the segment, with the same arithmetic as `kept_points`."""
+    """Distance of the row's point from the segment, with the same arithmetic as `_kept_points`."""
     along_x, along_y = end["x"] - start["x"], end["y"] - start["y"]
     x, y = F.col("x") - start["x"], F.col("y") - start["y"]
     share = or_zero(F.try_divide(x * along_x + y * along_y, along_x * along_x + along_y * along_y))
-    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    share = clamp(share, 0.0, 1.0)
     return F.floor(F.hypot(x - share * along_x, y - share * along_y) * _MM_PER_METRE + 0.5)
 
 
-def kept_points(xs: np.ndarray, ys: np.ndarray, tolerance_mm: int) -> np.ndarray:
-    """Which points of one span stay. Every pass splits all of its open parts at once."""
+def _kept_points(xs: np.ndarray, ys: np.ndarray, firsts: np.ndarray, tolerance_mm: int) -> np.ndarray:
+    """Which points stay, of spans that begin at `firsts`. Every pass splits all open parts at once."""
+    lengths = np.diff(firsts, append=len(xs))
+    lasts = firsts + lengths - 1
     keep = np.zeros(len(xs), dtype=bool)
-    keep[[0, -1]] = True
-    points = np.arange(1, len(xs) - 1)
-    start, end = np.zeros_like(points), np.full_like(points, len(xs) - 1)
+    keep[firsts] = keep[lasts] = True
+    points = np.flatnonzero(~keep)
+    start, end = firsts.repeat(lengths)[points], lasts.repeat(lengths)[points]
     while len(points):
         along_x, along_y = xs[end] - xs[start], ys[end] - ys[start]
         x, y = xs[points] - xs[start], ys[points] - ys[start]
@@ -93,9 +95,9 @@ def kept_points(xs: np.ndarray, ys: np.ndarray, tolerance_mm: int) -> np.ndarray
         offset = np.floor(np.hypot(x - share * along_x, y - share * along_y) * _MM_PER_METRE + 0.5)
 
         opens_part = np.diff(start, prepend=-1) > 0
-        firsts, part = np.flatnonzero(opens_part), np.cumsum(opens_part) - 1
-        farthest = np.maximum.reduceat(offset, firsts)[part]
-        pivot = np.minimum.reduceat(np.where(offset == farthest, points, len(xs)), firsts)[part]
+        openings, part = np.flatnonzero(opens_part), np.cumsum(opens_part) - 1
+        farthest = np.maximum.reduceat(offset, openings)[part]
+        pivot = np.minimum.reduceat(np.where(offset == farthest, points, len(xs)), openings)[part]
         bent = farthest > tolerance_mm
         keep[pivot[bent]] = True
 

@@ -1,5 +1,7 @@
 """Decoded value changes: where they go, which of them change anything, and who sends them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,16 +50,16 @@ def logged(changes: DataFrame, config: MonitorConfig) -> DataFrame:
     return coded.where(config.is_any_path() & F.col("code").isNotNull())
 
 
-def with_old_value(changes: DataFrame) -> DataFrame:
-    """Each change once, with the number of its `copies` and the value before it on its service and path."""
-    series = Series.of(changes.select(*signal_columns()), PATH_KEY, CHANGE_ORDER, merge_copies=True)
+def with_old_value(signals: DataFrame, keys: Sequence[str] = PATH_KEY, sized_by: DataFrame | None = None) -> DataFrame:
+    """Each signal once, with the number of its `copies` and the value before it on its service and path."""
+    series = Series.of(signals, keys, CHANGE_ORDER, sized_by, merge_copies=True)
     compared = series.previous(before=F.struct("value")).rows()
     return compared.withColumn("old_value", F.col("before.value")).drop("before")
 
 
 def real_changes(changes: DataFrame) -> DataFrame:
     """The changes that alter their path's value, which starts as null."""
-    return with_old_value(changes).where(differs_from_old()).drop("copies")
+    return with_old_value(changes.select(*signal_columns())).where(differs_from_old()).drop("copies")
 
 
 def source_conflicts(
@@ -97,7 +99,8 @@ def traffic_profile(changes: DataFrame, config: MonitorConfig) -> DataFrame:
         "invalid_signals": F.count_if(F.col("value").isNull()),
         "real_changes": F.count_if(differs_from_old()),
     }
-    per_path = with_old_value(changes).groupBy(*PATH_KEY).agg(*[c.alias(name) for name, c in counts.items()])
+    compared = with_old_value(changes.select(*signal_columns()))
+    per_path = compared.groupBy(*PATH_KEY).agg(*[count.alias(name) for name, count in counts.items()])
     return per_path.groupBy(service_class().alias("service_class"), "path", config.outcome().alias("outcome")).agg(
         F.sum("deliveries").alias("deliveries"),
         F.sum("signals").alias("signals"),

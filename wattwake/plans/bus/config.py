@@ -69,8 +69,7 @@ class MonitorConfig:
 
     def paths(self) -> Column:
         """The service's monitored paths as a map to their codes; null for an unknown class."""
-        per_class = {name: _map_of(paths, "string") for name, paths in self.codes.items()}
-        return F.try_element_at(_map_of(per_class, "map<string,string>"), service_class())
+        return _of_service_class(self.codes)
 
     def is_any_path(self) -> Column:
         """The path is monitored for some class: a filter for signals whose service is not yet known."""
@@ -86,7 +85,8 @@ class MonitorConfig:
 
     def logged_code(self) -> Column:
         """The code under which the signal is logged; null if it is not logged."""
-        return F.when(~self.is_ignored(), F.nullif(self.listed_code(), F.lit("")))
+        coded = {name: {path: code for path, code in paths.items() if code} for name, paths in self.codes.items()}
+        return F.when(~self.is_ignored(), F.try_element_at(_of_service_class(coded), F.col("path")))
 
     def outcome(self) -> Column:
         """Why the signal is not logged, or 'logged'."""
@@ -99,7 +99,11 @@ class MonitorConfig:
         )
 
 
-def _map_of(entries: Mapping[str, Column | str | None], value_type: str) -> Column:
-    return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry]).cast(
-        f"map<string,{value_type}>"
-    )
+def _of_service_class(codes: Mapping[str, Mapping[str, str | None]]) -> Column:
+    per_class = {name: _literal_map(paths, "string") for name, paths in codes.items()}
+    return F.try_element_at(_literal_map(per_class, "map<string,string>"), service_class())
+
+
+def _literal_map(entries: Mapping[str, Column | str | None], value_type: str) -> Column:
+    keys_and_values = [F.lit(part) for entry in entries.items() for part in entry]
+    return F.create_map(*keys_and_values).cast(f"map<string,{value_type}>")

@@ -63,8 +63,12 @@ def offered_paths(changes: DataFrame, events: DataFrame, config: MonitorConfig)
         .groupBy("event.service_event_id", "path")
         .count()
     )
-    listed = with_admission(events, config).where(is_admitted()).withColumn("path", F.explode(F.map_keys(config.paths())))
-    scanned = listed.select("service_event_id", "path", *SERVICE_KEY, scan_item(F.col("path")).isNotNull().alias("in_scan"))
+    scanned = (
+        with_admission(events, config)
+        .where(is_admitted())
+        .withColumn("path", F.explode(F.map_keys(config.paths())))
+        .select("service_event_id", "path", *SERVICE_KEY, scan_item(F.col("path")).isNotNull().alias("in_scan"))
+    )
     return (
         scanned.join(counts, ["service_event_id", "path"], "left")
         .select(*scanned.columns, or_zero("count").alias("signals"))

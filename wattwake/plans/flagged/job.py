@@ -47,11 +47,17 @@ def analyse(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFram
 
 
 def analyse_folders(
-    spark: SparkSession, root: str, log_level: int | str = logging.INFO, rules: FlaggedRules = FLAGGED
+    spark: SparkSession,
+    root: str,
+    log_level: int | str = logging.INFO,
+    out: str | None = None,
+    vessel_id: int | None = None,
+    rules: FlaggedRules = FLAGGED,
 ) -> DataFrame:
-    """`analyse` for a root with one folder of CSV files per vessel.
+    """`analyse` for the log folders that `ingest_folders` takes.
 
-    The export goes beside these folders. It is no vessel's folder, so a rerun does not read it.
+    Without `out`, the export goes into the root. It is no vessel's folder, so a rerun does not read it.
     """
     logging.getLogger("wattwake").setLevel(log_level)
-    return analyse(ingest_folders(spark, root, f"{root}/{EXPORT_FOLDER}").rows, root, rules)
+    out = out or root
+    return analyse(ingest_folders(spark, root, f"{out}/{EXPORT_FOLDER}", vessel_id).rows, out, rules)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwake.findings import log_rows
 from wattwake.plans.ingest.parsing import Ledger, parse_files
-from wattwake.plans.ingest.validation import log_skipped_files, log_unusable_folders
+from wattwake.plans.ingest.validation import UnusableFolderError, log_skipped_files, log_unusable_folders
 from wattwake.sources.log_folders import read_log_folders
 from wattwake.sources.tables import write_table
 
@@ -21,8 +21,7 @@ class BadTimestampError(ValueError):
 def ingest_files(files: DataFrame, out: str, fail_on_bad_timestamp: bool = False) -> Ledger:
     """Parse the files and write `kind=rows`, `kind=quarantine` and `kind=files` under `<out>/ingest`.
 
-    Skipped files and unusable folders are logged, and the other vessels are still loaded. Pass the
-    ledger's `files` to `require_usable_folders` to make such a folder a failure.
+    Skipped files are logged as warnings and unusable folders as errors; the other vessels still load.
     """
     ledger = Ledger(write_table(parse_files(files), out, "ingest", partition_by=("kind",)))
     log_skipped_files(ledger.files)
@@ -38,6 +37,14 @@ def ingest_files(files: DataFrame, out: str, fail_on_bad_timestamp: bool = False
     return ledger
 
 
-def ingest_folders(spark: SparkSession, root: str, out: str, fail_on_bad_timestamp: bool = False) -> Ledger:
-    """`ingest_files` for a root with one folder of CSV files per vessel."""
-    return ingest_files(read_log_folders(spark, root), out, fail_on_bad_timestamp)
+def ingest_folders(
+    spark: SparkSession, root: str, out: str, vessel_id: int | None = None, fail_on_bad_timestamp: bool = False
+) -> Ledger:
+    """`ingest_files` for a root with one folder of CSV files per vessel, or for the folder of `vessel_id`.
+
+    Raises `FileNotFoundError` for a missing root and `UnusableFolderError` if no file at all loads.
+    """
+    ledger = ingest_files(read_log_folders(spark, root, vessel_id), out, fail_on_bad_timestamp)
+    if ledger.files.where(F.col("status") == "ok").isEmpty():
+        raise UnusableFolderError(f"{root} holds no log file that can be loaded")
+    return ledger

@@ -16,7 +16,7 @@ FILE_REPORT = ("file_id", "vessel_id", "file_path", "status", "missing_columns")
 
 
 class UnusableFolderError(ValueError):
-    """At least one vessel's folder holds no file that can be loaded."""
+    """A log folder holds no file that can be loaded."""
 
 
 def is_log_candidate() -> Column:
@@ -71,15 +71,6 @@ def log_unusable_folders(file_report: DataFrame) -> None:
     log_rows(logger, logging.ERROR, _unusable_folders(file_report), template)
 
 
-def require_usable_folders(file_report: DataFrame) -> None:
-    """Raise `UnusableFolderError` unless there are folders and each has a file that loads."""
-    if file_report.isEmpty():
-        raise UnusableFolderError("found no vessel folder")
-    unusable = _unusable_folders(file_report).count()
-    if unusable:
-        raise UnusableFolderError(f"{unusable} vessel folder(s) hold no usable log file")
-
-
 def validate_files(files: DataFrame, out: str, fail: bool = True) -> DataFrame:
     """Check every file's header, write `<out>/file_verdicts`, and return these with their folder's.
 
@@ -89,9 +80,16 @@ def validate_files(files: DataFrame, out: str, fail: bool = True) -> DataFrame:
     report = write_table(verdicts, out, "file_verdicts")
     log_unusable_folders(report)
     if fail:
-        require_usable_folders(report)
+        _require_usable_folders(report)
     return report.join(folder_statuses(report), "vessel_id").select(*FILE_REPORT, "folder_status")
 
 
+def _require_usable_folders(file_report: DataFrame) -> None:
+    if file_report.isEmpty():
+        raise UnusableFolderError("found no vessel folder")
+    if unusable := _unusable_folders(file_report).count():
+        raise UnusableFolderError(f"{unusable} vessel folder(s) hold no usable log file")
+
+
 def _unusable_folders(file_report: DataFrame) -> DataFrame:
     return folder_statuses(file_report).where(F.col("folder_status") != "ok")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.functions import readings
-from wattwake.functions.clock import SECONDS_PER_HOUR, micros, micros_between, seconds
+from wattwake.functions.clock import SECONDS_PER_HOUR, micros, seconds
 from wattwake.functions.geodesy import geodesic_nm, nearby_nm, position
 from wattwake.functions.numbers import finite, holds, is_finite
 from wattwake.functions.readings import ROW_KEY

@@ -30,13 +30,15 @@ def waypoints(log: DataFrame, tolerance_m: float = ROUTE_TOLERANCE_M, rules: Fla
     Each trip is laid out on a flat map in metres around its first position.
     """
     trip = ["vessel_id", "trip_no"]
+    # The greatest of these so far belongs to the first row of the latest trip.
+    as_origin = F.struct("trip_no", (-F.col("ordinal")).alias("earliness"), position().alias("position"))
     fixes = (
         trip_rows(dated_track(log), rules)
         .where(readings.on_chart())
-        .previous(last_trip=F.col("trip_no"))
-        .latest(origin=F.when(~F.col("trip_no").eqNullSafe(F.col("last_trip")), position()))
         .with_ordinal("ordinal")
+        .greatest_before(origin=as_origin)
         .rows()
+        .withColumn("origin", F.greatest("origin", as_origin)["position"])
     )
     east = _wrapped(F.col("gps_lon") - F.col("origin.lon"))
     points = fixes.select(

@@ -88,8 +88,8 @@ def hours_by_mode(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
 def rollups(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
     """The log downsampled to minutes, hours and days.
 
-    The rows are aggregated once, into sums and counts per minute. Hours and days are merged from
-    these, so every mean is over the rows themselves.
+    The rows are read and aggregated once, into sums and counts per minute. Every grain is merged from
+    these, so each mean is over the rows themselves.
     """
     voltage = F.when(F.col("valid_voltage"), F.col("voltage"))
     minutes = (
@@ -106,28 +106,16 @@ def rollups(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
         )
     )
 
-    def period(grain: str, start: Column) -> Column:
-        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-
-    summed = ["row_count", *[f"{name}_{part}" for name in _AVERAGED for part in ("sum", "rows")]]
-    hour_and_day = F.array(period("hour", hour_start("minute")), period("day", day_start("minute")))
-    coarser = (
-        minutes.select("*", F.inline(hour_and_day))
+    starts = {"minute": F.col("minute"), "hour": hour_start("minute"), "day": day_start("minute")}
+    periods = F.create_map(*[F.lit(part) for entry in starts.items() for part in entry])
+    return (
+        minutes.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("vessel_id", "grain", "period_start")
         .agg(
+            F.sum("row_count").alias("row_count"),
             F.min("min_voltage").alias("min_voltage"),
-            *[F.max(name).alias(name) for name in ("max_voltage", "last")],
-            *[F.sum(name).alias(name) for name in summed],
+            F.max("max_voltage").alias("max_voltage"),
+            *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_rows")).alias(f"avg_{name}") for name in _AVERAGED],
+            F.max_by("last.soc", "last.ts").alias("last_soc"),
         )
     )
-    finest = minutes.withColumn("grain", F.lit("minute")).withColumnRenamed("minute", "period_start")
-    return finest.unionByName(coarser).select(
-        "vessel_id",
-        "grain",
-        "period_start",
-        "row_count",
-        "min_voltage",
-        "max_voltage",
-        *[F.try_divide(f"{name}_sum", f"{name}_rows").alias(f"avg_{name}") for name in _AVERAGED],
-        F.col("last.soc").alias("last_soc"),
-    )

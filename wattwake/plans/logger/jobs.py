@@ -12,11 +12,12 @@ from wattwake.plans.bus.changes import signal_columns
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.bus.monitor import monitored_changes
 from wattwake.plans.flagged.statistics import HEADLINE, summary_stats
-from wattwake.plans.ingest.job import ingest_folders
+from wattwake.plans.ingest.job import ingest_files
 from wattwake.plans.logger.cache import as_updates, initial_values, offers
 from wattwake.plans.logger.runs import RUN_KEY, accepted_runs, during_runs, with_verdict
 from wattwake.plans.logger.snapshots import live_snapshots, run_snapshots, second_snapshots
 from wattwake.settings import FLAGGED, LOGGER, FlaggedRules, LoggerSettings
+from wattwake.sources.log_folders import read_log_folders
 from wattwake.sources.storage import stage
 from wattwake.sources.tables import write_table
 
@@ -76,5 +77,5 @@ def log_and_summarise(
     """Log the changes to daily CSV files in `<out>/logs`, then load those files and sum up each vessel."""
     snapshots = write_table(live_snapshots(changes, runs, config, settings), out, "snapshots")
     write_daily_logs(snapshots, f"{out}/logs", ["run_id"])
-    loaded = ingest_folders(changes.sparkSession, f"{out}/logs", out)
+    loaded = ingest_files(read_log_folders(changes.sparkSession, f"{out}/logs"), out)
     return summary_stats(loaded.rows, rules).select(*HEADLINE)

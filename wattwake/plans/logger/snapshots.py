@@ -9,7 +9,7 @@ from wattwake.functions.clock import MICROS_PER_MS, MICROS_PER_SECOND, epoch_mic
 from wattwake.functions.numbers import whole_times
 from wattwake.functions.readings import COLUMN_OF_CODE, READINGS
 from wattwake.operators.series import Series
-from wattwake.plans.bus.changes import CHANGE_ORDER, is_on_time, logged, real_changes
+from wattwake.plans.bus.changes import CHANGE_ORDER, differs_from_old, is_on_time, logged, with_old_value
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.logger.cache import UPDATE_ORDER, as_updates
 from wattwake.plans.logger.runs import RUN_KEY, accepted_runs, during_runs
@@ -29,7 +29,7 @@ def with_cached_readings(updates: Series) -> Series:
 
 def second_snapshots(changes: DataFrame, config: MonitorConfig) -> DataFrame:
     """The cache at the end of every clock second in which a logged value really changed, however late."""
-    updates = logged(real_changes(logged(changes, config)), config)
+    updates = with_old_value(logged(changes, config)).where(differs_from_old())
     cached = with_cached_readings(Series.of(updates, ["vessel_id"], CHANGE_ORDER, sized_by=changes))
     rest_of_second = MICROS_PER_SECOND - F.pmod(epoch_micros("event_time"), F.lit(MICROS_PER_SECOND))
     return (
@@ -40,15 +40,16 @@ def second_snapshots(changes: DataFrame, config: MonitorConfig) -> DataFrame:
     )
 
 
-def run_updates(heard: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def run_updates(heard: DataFrame, sized_by: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Of the logged changes that each run has `heard`, those that alter their service's and path's value.
 
-    Every run starts with all values null. Rows marked `is_settled` are known to be real changes.
+    A run starts with all values null, or continues from the updates in `known`, which are returned too.
     """
-    series = Series.of(heard, [*RUN_KEY, "service", "path"], CHANGE_ORDER, sized_by, merge_copies=True)
-    compared = series.previous(before=F.struct("value")).rows()
-    real = F.col("is_settled") | ~F.col("value").eqNullSafe(F.col("before.value"))
-    return compared.where(real).drop("before", "copies", "is_settled")
+    changes = heard.withColumn("is_known", F.lit(False))
+    if known is not None:
+        changes = changes.unionByName(known.withColumn("is_known", F.lit(True)))
+    compared = with_old_value(changes, [*RUN_KEY, "service", "path"], sized_by)
+    return compared.where(F.col("is_known") | differs_from_old()).drop("old_value", "copies", "is_known")
 
 
 def run_snapshots(
@@ -92,5 +93,5 @@ def live_snapshots(
     """What the live logger writes for these changes, computed as one batch. Late changes never reach it."""
     runs = accepted_runs(runs, settings)
     heard = during_runs(logged(changes.where(is_on_time(settings.allowed_delay_seconds)), config), runs)
-    updates = run_updates(heard.withColumn("is_settled", F.lit(False)), sized_by=changes)
+    updates = run_updates(heard, sized_by=changes)
     return run_snapshots(runs, as_updates(updates, "event_id"), sized_by=changes)

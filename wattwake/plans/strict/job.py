@@ -56,6 +56,8 @@ def analyse(log: DataFrame, out: str, rules: StrictRules = STRICT) -> DataFrame:
     return summary.select(*HEADLINE)
 
 
-def analyse_folders(spark: SparkSession, root: str, out: str, rules: StrictRules = STRICT) -> DataFrame:
-    """`analyse` for a root with one folder of CSV files per vessel; these are loaded into `<out>/ingest`."""
-    return analyse(ingest_folders(spark, root, out).rows, out, rules)
+def analyse_folders(
+    spark: SparkSession, root: str, out: str, vessel_id: int | None = None, rules: StrictRules = STRICT
+) -> DataFrame:
+    """`analyse` for the log folders that `ingest_folders` takes; they are loaded into `<out>/ingest`."""
+    return analyse(ingest_folders(spark, root, out, vessel_id).rows, out, rules)

@@ -59,7 +59,7 @@ class CommitTable:
             superseded = [F.col(f"held.{name}") == F.col(f"later.{name}") for name in self.key]
             superseded.append(F.col(f"held.{COMMIT}") < F.col(f"later.{COMMIT}"))
             rows = rows.alias("held").join(latest, superseded, "left_anti")
-        return rows.select(*self.schema.names, *([COMMIT] if with_commit else []))
+        return rows.select(*self.schema.names, COMMIT) if with_commit else rows.to(self.schema)
 
     def append(self, rows: DataFrame, commit: int | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Add rows, after deleting the stored rows of the keys in `delete`."""
@@ -79,6 +79,12 @@ class CommitTable:
         if len(live) > 1:
             self.replace(self.read(), commit=live[-1][1])
 
+    def is_fragmented(self) -> bool:
+        """Whether the later commits outweigh the first. Compacting only then keeps its total cost linear."""
+        live = self._live()
+        first, later = (storage.source_bytes(self._load(commits)) for commits in (live[:1], live[1:]))
+        return len(live) > 1 and later >= first
+
     def obsolete_folders(self) -> list[str]:
         """Commits that a full rewrite has superseded. The table's owner may remove them to free space."""
         live = self._live()
@@ -111,11 +117,12 @@ class CommitTable:
         self, extent: str, commit: int | None, rows: DataFrame, action: str, delete: DataFrame | None
     ) -> DataFrame:
         number = self.next_commit() if commit is None else commit
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        actions = rows.select(*typed, F.lit(action).alias(_ACTION))
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"the rows for {self.path} lack the columns {sorted(missing)}")
+        actions = rows.to(self.schema).withColumn(_ACTION, F.lit(action))
         if delete is not None:
             deletions = delete.select(*self.key, F.lit(_DELETE).alias(_ACTION))
             actions = actions.unionByName(deletions, allowMissingColumns=True)
         writer = actions.write.mode("overwrite").option(_MARK_SUCCESS, True).partitionBy(*self.partition_by)
         writer.parquet(self._folder(extent, number))
-        return self._load([(extent, number)]).where(F.col(_ACTION) != _DELETE).select(*self.schema.names)
+        return self._load([(extent, number)]).where(F.col(_ACTION) != _DELETE).to(self.schema)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattwake.functions.clock import EPOCH, clock_time, plus_micros
 from wattwake.sources import storage
+from wattwake.sources.tables import file_stream_reader
 from wattwake.sources.text_files import open_root
 
 PIECE_BYTES = 32 * 1024 * 1024
@@ -75,9 +76,7 @@ def watch_log_folders(spark: SparkSession, root: str, files_per_batch: int | Non
     """The files of every vessel's folder as a stream, each once. Uploads must be moved in whole."""
     if not storage.is_folder(spark, root):
         raise FileNotFoundError(f"the log folder {root} does not exist")
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
     found = reader.schema("path string, modificationTime timestamp, length long, content binary").load(root)
     relative = F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2))
     in_vessel_folder = rf"(?s)\A({_VESSEL_FOLDER})/(.*)"

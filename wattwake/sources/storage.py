@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Part files, markers, checksums and partition folders.
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\w+=")
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -93,16 +97,32 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, for plans that read them again.
 
     The table cuts the lineage, survives lost executors, and lets each reader prune columns. Its folder
-    is made here and goes away when the application ends.
+    is made here and goes away when the application or the enclosing `staging_scope` ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
     rows.write.parquet(path)
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `stage` made inside, so that a long stream does not pile them up."""
+    own_folders: list[str] = []
+    token = _staged_in_scope.set(own_folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in own_folders:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint: lighter than `stage` for small results, such as the state of a loop."""
     shared_folder(rows.sparkSession)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattwake.sources.commit_table import CommitTable
-from wattwake.sources.storage import stage
+from wattwake.sources.storage import stage, staging_scope
 
 _MAX_PRUNED_DAYS = 400
 
@@ -31,7 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._keyed_tables: list[CommitTable] = []
+        self._tables: list[CommitTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan: filters, projections and stateful aggregations."""
@@ -68,17 +68,22 @@ class StreamJob(ABC):
         self.stop(query)
         return self.result()
 
+    def compact(self, only_fragmented: bool = False) -> None:
+        """Fold each table's commits into one. Call it only between batches or after an orderly stop."""
+        for table in self._tables:
+            if not only_fragmented or table.is_fragmented():
+                table.compact()
+
     def _table(self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> CommitTable:
         table = CommitTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
-        if key:
-            self._keyed_tables.append(table)
+        self._tables.append(table)
         return table
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_batch(batch, batch_id)
+        with staging_scope(self.spark):
+            self.write_batch(batch, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            for table in self._keyed_tables:
-                table.compact()
+            self.compact(only_fragmented=True)
 
 
 def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:

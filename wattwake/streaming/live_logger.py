@@ -20,7 +20,7 @@ from wattwake.plans.logger.snapshots import run_snapshots, run_updates
 from wattwake.settings import LOGGER, LoggerSettings
 from wattwake.sources.storage import stage
 from wattwake.streaming.job import on_days_of
-from wattwake.streaming.run_follower import RunFollower
+from wattwake.streaming.run_follower import RunFollower, heard_by
 
 logger = logging.getLogger(__name__)
 
@@ -68,13 +68,10 @@ class LiveLogger(RunFollower):
         template = "vessel {vessel_id}: {late_changes} late change(s) were set aside"
         log_rows(logger, logging.WARNING, self.late_counts(), template)
 
-    def settle(self, work: DataFrame, heard: DataFrame, commit: int) -> None:
+    def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
         rewound = work.where("is_rewound")
         known = self._last_changes.read(before=commit).join(work.where(F.col("resume_at").isNotNull()), "run_id")
-        candidates = stage(
-            heard.withColumn("is_settled", F.lit(False)).unionByName(known.withColumn("is_settled", F.lit(True)))
-        )
-        updates = stage(run_updates(candidates))
+        updates = stage(run_updates(heard_by(work, changes), sized_by=changes, known=known))
 
         def so_far(rows: DataFrame) -> DataFrame:
             return rows.withColumn("ended_at", F.col("until"))
@@ -125,17 +122,18 @@ class SilentSensorAlerts(RunFollower):
         self._alerts = self._table("alerts", _ALERTS, ["run_id"])
         self._last_marks = self._table("last_marks", _LAST_MARKS, ["run_id"])
 
-    def settle(self, work: DataFrame, heard: DataFrame, commit: int) -> None:
+    def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
         silence_us = micros(self.max_silence_seconds)
         sensor = [*RUN_KEY, "code", "ended_at"]
         starts, ends = F.col("resume_at").isNull(), F.col("until") == F.col("ended_at")
         borders = F.array_compact(F.array(F.when(starts, F.col("started_at")), F.when(ends, F.col("ended_at"))))
         every_sensor = work.withColumn("code", F.explode(self.config.all_codes()))
         known = self._last_marks.read(before=commit).join(work.where(~starts), "run_id")
+        valid = heard_by(work, changes.where(F.col("value").isNotNull()))
         marks = (
             every_sensor.select(*sensor, F.explode(borders).alias("mark"))
             .unionByName(known.select(*sensor, "mark"))
-            .unionByName(heard.where(F.col("value").isNotNull()).select(*sensor, F.col("event_time").alias("mark")))
+            .unionByName(valid.select(*sensor, F.col("event_time").alias("mark")))
         )
         # No silence fits into a window of its own length, so only a window's outermost marks matter.
         activity = stage(

@@ -4,7 +4,7 @@ Every vessel has its own clock: the latest time at which one of its changes was
 changes older than that by more than the allowed delay should all be in, so a run's output is settled
 and appended up to there. If such a change arrives nonetheless, the run is computed again from its
 start and its output replaced. The result is thus the same for any order of arrival, and in the usual
-order a batch costs no more than its own changes.
+order no change is processed twice.
 """
 
 from abc import abstractmethod
@@ -28,6 +28,11 @@ _JOURNAL = (
 )
 
 
+def heard_by(work: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes in the time that each run of `work` has to settle, with that run's columns."""
+    return during_runs(changes, work, ("since", "until"))
+
+
 class RunFollower(StreamJob):
     """Keeps a journal of the logged changes, and for each run the time up to which it is settled."""
 
@@ -47,11 +52,11 @@ class RunFollower(StreamJob):
         self._progress = self._table("progress", "run_id bigint, settled_at timestamp_ntz", ["run_id"])
 
     @abstractmethod
-    def settle(self, work: DataFrame, heard: DataFrame, commit: int) -> None:
+    def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
         """Commit the output of the runs in `work` for the time after `resume_at` through `until`.
 
-        `resume_at` is null for a run that starts, or starts again if `is_rewound`. `heard` holds the
-        on-time changes of that time, each with its run's columns.
+        `resume_at` is null for a run that starts, or starts again if `is_rewound`. `changes` holds the
+        on-time changes of those days.
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -101,16 +106,13 @@ class RunFollower(StreamJob):
 
     def _advance(self, work: DataFrame) -> None:
         """Progress is saved last and numbers the commits, so an interrupted step is overwritten by the next."""
-        resume_at = F.when(~F.col("is_rewound"), F.col("settled_at")).alias("resume_at")
-        work = stage(work.select(*self._runs.columns, "is_rewound", resume_at, "until"))
+        resume_at = F.when(~F.col("is_rewound"), F.col("settled_at"))
+        spans = work.withColumns({"resume_at": resume_at, "since": F.coalesce(resume_at, "started_at")})
+        work = stage(spans.select(*self._runs.columns, "is_rewound", "resume_at", "since", "until"))
         if work.isEmpty():
             return
         commit = self._progress.next_commit()
-        self.settle(work, self._heard(work), commit)
+        days = work.select(F.explode(F.sequence(day_of("since"), day_of("until"))).alias("log_date"))
+        changes = on_days_of(self._journal.read(), days).where("on_time")
+        self.settle(work, changes.drop("received_at", "on_time", "log_date"), commit)
         self._progress.upsert(work.withColumnRenamed("until", "settled_at"), commit)
-
-    def _heard(self, work: DataFrame) -> DataFrame:
-        spans = work.withColumn("since", F.coalesce("resume_at", "started_at"))
-        days = spans.select(F.explode(F.sequence(day_of("since"), day_of("until"))).alias("log_date"))
-        changes = on_days_of(self._journal.read(), days).where("on_time").drop("received_at", "on_time", "log_date")
-        return during_runs(changes, spans, ("since", "until")).drop("since")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.functions import readings
-from wattwake.functions.clock import day_of, hour_start, micros, micros_between, seconds
+from wattwake.functions.clock import day_of, hour_start, micros, micros_between, plus_micros, seconds
 from wattwake.functions.numbers import finite, holds
 from wattwake.operators.series import Series
 from wattwake.operators.time_joins import asof_join, interval_join
@@ -143,8 +143,11 @@ class UnderwaySessions(StreamJob):
             F.sum("knots").alias("knots_sum"),
             F.max("knots").alias("max_knots"),
         )
-        reach = speeds.groupBy("vessel_id").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        in_reach = (micros_between("end_time", "first") <= pause_us) & (micros_between("last", "start_time") <= pause_us)
+        reach = speeds.groupBy("vessel_id").agg(
+            plus_micros(F.min("event_time"), -pause_us).alias("reach_start"),
+            plus_micros(F.max("event_time"), pause_us).alias("reach_end"),
+        )
+        in_reach = (F.col("end_time") >= F.col("reach_start")) & (F.col("start_time") <= F.col("reach_end"))
         stored = self._sessions.read(before=batch_id)
         nearby = pin(stored.join(reach, "vessel_id").where(in_reach).select(*stored.columns))
         merged = _merge_sessions(fragments.drop("window").unionByName(nearby), pause_us)
