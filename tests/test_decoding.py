@@ -40,6 +40,11 @@ ENTRIES = [
     '{"Value":1,}',
     '{"Value":NaN}',
     '{"Value":01}',
+    '{"Value":1.}',
+    '{"Value":+1}',
+    '{"Value":1, 12 :2}',
+    '{"Value":"5s"}',
+    '{"Value":[1.50,-2e3,"7s"]}',
     "{'Value':1}",
     '{"Value":"a\tb"}',
 ]

@@ -1,17 +1,20 @@
 """Reading JSON objects whose members may have any type.
 
-`from_json` with string values accepts every member but renders the string "12" and the number 12
-alike, and variants reject repeated keys. So every string of the document first gets a leading
-marker that no other JSON value can start with. The text of a member then tells its type.
+`from_json` with string values accepts every member, but it renders the string "12" and the number 12
+alike and respells numbers, while variants reject repeated keys. So the document is marked first: the
+string "12" becomes "s12" and the number 12 becomes "12s". No other JSON value starts or ends with
+the marker, so the text of a member then tells its type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARKER = "s"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)"'
-# Spark passes on a number beyond the range of a double as a string, the only one without a marker.
-_OVERFLOWED_NUMBER = r'(?<!\\)"(?<sign>-?)Infinity"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# A number in front of a colon stays bare, so that it cannot pass for a key.
+_STRING_OR_NUMBER = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)'
+_MARKED_STRING_OR_NUMBER = rf'("){_MARKER}({_STRING_BODY}")|"({_NUMBER}){_MARKER}"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -21,7 +24,7 @@ def parse_object(document: Column) -> Column:
     Spark stops reading after the first value. An unmarked closing element, which the document cannot
     contain, proves that nothing stood between the object and the end.
     """
-    marked = F.regexp_replace(document, '"' + _STRING_BODY, f'"{_MARKER}$1"')
+    marked = F.regexp_replace(document, _STRING_OR_NUMBER, f'"$2{_MARKER}$1"')
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
     parsed = F.array(F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON))
     whole = F.filter(parsed, lambda values: F.map_contains_key(F.get(values, 1), "end"))
@@ -55,10 +58,13 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A marked value as a double; null unless it is a JSON number."""
-    return F.btrim(value, F.lit('"')).try_cast("double")
+    return _number_text(value).try_cast("double")
 
 
 def as_json(value: Column) -> Column:
-    """The JSON text of a marked value other than a string."""
-    numeric = F.regexp_replace(value, _OVERFLOWED_NUMBER, "${sign}1e999")
-    return F.regexp_replace(numeric, f'"{_MARKER}{_STRING_BODY}', '"$1"')
+    """The JSON text of a marked value other than a string, with numbers spelled as they were sent."""
+    return F.coalesce(_number_text(value), F.regexp_replace(value, _MARKED_STRING_OR_NUMBER, "$1$2$3"))
+
+
+def _number_text(value: Column) -> Column:
+    return F.when(value.endswith(_MARKER) & ~value.startswith(_MARKER), F.substring_index(value, _MARKER, 1))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from wattwake.operators.limits import short_series_rows
 from wattwake.sources.storage import pin, source_bytes, stage
 
 MAX_SLICES = 100_000
-_SLICES_PER_SHARE = 4
+# Slices are hashed to tasks, which evens out only if each task gets many.
+_SLICES_PER_SHARE = 16
 _SAMPLES_PER_SLICE = 16
 _MAX_NAMED_KEYS = 100
 # Inputs too small to hold a long series at this size are not counted. A wrong guess only costs time.
@@ -62,19 +64,19 @@ class Series:
         rows staged and measured. With `merge_copies`, equal rows become one, counted in `copies`.
         """
         if sized_by is None:
-            slice_rows = _slice_rows(rows, keys)
+            share = _exceeded_share(rows, keys)
         else:
-            slice_rows = _slice_rows(sized_by, [key for key in keys if key in sized_by.columns])
+            share = _exceeded_share(sized_by, [key for key in keys if key in sized_by.columns])
         if merge_copies:
             # Short series merge within the window's own shuffle; long ones must shrink before any.
-            placed = rows if slice_rows else rows.repartition(*keys)
+            placed = rows if share else rows.repartition(*keys)
             rows = placed.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        if slice_rows and (merge_copies or sized_by is not None):
+        if share and (merge_copies or sized_by is not None):
             rows = stage(rows)
-            slice_rows = _slice_rows(rows, keys)
-        if not slice_rows:
+            share = _exceeded_share(rows, keys)
+        if not share:
             return cls(rows, tuple(keys), tuple(order))
-        sliced, is_cut = _with_slices(rows, keys, order, slice_rows)
+        sliced, is_cut = _with_slices(rows, keys, order, share)
         return cls(sliced, tuple(keys), tuple(order), is_cut)
 
     def rows(self) -> DataFrame:
@@ -201,21 +203,27 @@ def _next(value: Column, window: WindowSpec) -> Column:
     return F.lead(value).over(window)
 
 
-def _slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The rows that a slice should hold, or None if no series exceeds a shuffle partition's fair share."""
+class _Share(NamedTuple):
+    """The rows that one task should get, and the rows of a slice."""
+
+    task_rows: int
+    slice_rows: int
+
+
+def _exceeded_share(rows: DataFrame, keys: Sequence[str]) -> _Share | None:
+    """A shuffle partition's fair share of the rows, or None if no series is longer than that."""
     spark = rows.sparkSession
     short = short_series_rows(spark)
     if source_bytes(rows) <= short * _STORED_BYTES_PER_ROW:
         return None
     all_rows, longest = rows.groupBy(*keys).count().agg(total("count"), or_zero(F.max("count"))).first()
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // _SLICES_PER_SHARE)
-    share = max(short, all_rows / partitions)
-    return math.ceil(share / _SLICES_PER_SHARE) if longest > share else None
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    task_rows = max(short, all_rows // partitions)
+    slice_rows = math.ceil(max(task_rows / _SLICES_PER_SHARE, all_rows / MAX_SLICES))
+    return _Share(task_rows, slice_rows) if longest > task_rows else None
 
 
-def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, Column]:
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: _Share) -> tuple[DataFrame, Column]:
     """Give each row the number of its slice: how many of its series' cuts lie at or before it.
 
     The sample holds about `_SAMPLES_PER_SLICE * MAX_SLICES` rows at most. Any cuts give the same
@@ -223,10 +231,11 @@ def _with_slices(
     Also returns the condition for rows of cut series.
     """
     position = F.struct(*order)
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, position.alias("position")).sample(stride / slice_rows, seed=0)
+    stride = min(_SAMPLES_PER_SLICE, share.slice_rows)
+    sample = rows.select(*keys, position.alias("position")).sample(stride / share.slice_rows, seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: (i + 1) % stride == 0)
-    cuts = pin(sample.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(F.size(_CUTS) > 0))
+    fills_half_a_task = F.size(_CUTS) >= share.task_rows / share.slice_rows / 2
+    cuts = pin(sample.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(fills_half_a_task))
     most_cuts, cut_keys = cuts.agg(or_zero(F.max(F.size(_CUTS))), F.collect_set(keys[0])).first()
     # Naming a few hot keys lets the scans for the summaries skip all row groups without them.
     named = F.col(keys[0]).isin(cut_keys) if len(cut_keys) <= _MAX_NAMED_KEYS else F.lit(True)

@@ -11,8 +11,10 @@ from wattwake.operators.series import Series
 
 _CELLS_PER_INTERVAL = 32
 TEN_MINUTE_CELLS = (600,)
-# From ten minutes to twenty years, for intervals of any length.
-GRADED_CELLS = tuple(600 * _CELLS_PER_INTERVAL**level for level in range(5))
+# From half a second to seventeen years, for intervals of any length.
+GRADED_CELLS = tuple(0.5 * _CELLS_PER_INTERVAL**level for level in range(7))
+# From four hours up, where points are many and short intervals few.
+COARSE_CELLS = GRADED_CELLS[3:]
 _ALL_TIME = 2**62
 
 
@@ -56,7 +58,7 @@ def interval_join(
     keys: Sequence[str],
     time: str,
     span: tuple[str, str],
-    cell_seconds: Sequence[int] = GRADED_CELLS,
+    cell_seconds: Sequence[float] = GRADED_CELLS,
 ) -> DataFrame:
     """Pair each point with every interval of its keys with start <= time < end; a null end is endless.
 
@@ -80,7 +82,7 @@ def interval_join(
         .withColumn("_width", F.coalesce(*fitting, F.lit(widths[-1])).cast("long"))
         .withColumn("_cell", F.explode(F.sequence(cell(start), cell(F.coalesce(end, start)))))
     )
-    located = points.withColumn("_width", F.explode(F.lit(widths).cast("array<long>")))
+    located = points.withColumn("_width", F.explode(F.array(*[F.lit(width).cast("long") for width in widths])))
     paired = located.withColumn("_cell", cell(time)).join(spread_out, [*keys, "_width", "_cell"])
     inside = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
     return paired.where(inside).drop("_width", "_cell")

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.functions.clock import day_of, iso_text
@@ -21,51 +21,47 @@ LOG_PREFIX = "log_"
 UNDATED_LOG = "undated"
 # More than the fastest permitted logger writes in a day.
 MAX_FILE_LINES = 1_000_000
+_LOG_KEY = ["vessel_id", "log_date"]
 _HEADER_LINE = ",".join(LOG_HEADER) + "\n"
 _CONTINUATION = "%s.part%06d.csv"
 _FILE_ENDING = r"(?:\.part(\d+))?\.csv\z"
 
 
 def write_daily_logs(
-    snapshots: DataFrame,
-    root: str,
-    tie_order: Sequence[str] = (),
-    also_days: DataFrame | None = None,
-    max_file_lines: int = MAX_FILE_LINES,
+    snapshots: DataFrame, root: str, tie_order: Sequence[str] = (), max_file_lines: int = MAX_FILE_LINES
 ) -> None:
     """Write `<root>/<vessel id>/log_<yyyyMMdd>.csv`, replacing the days that the snapshots cover.
 
     Lines are in time order, then in `tie_order`; rows without a time go to `undated.csv`. A log that a
     stuck clock or mass of copies swells beyond `max_file_lines` continues in files named
     `log_<yyyyMMdd>.part000001.csv` and so on, so no task writes more than that for one log.
-    The logs of `also_days` (`vessel_id`, `log_date`) are replaced even if they get no lines.
     """
-    spark = snapshots.sparkSession
-    is_rewrite = storage.is_folder(spark, root)
+    is_rewrite = storage.is_folder(snapshots.sparkSession, root)
     order = ["ts", *tie_order]
-    dated = snapshots.withColumn("log_date", day_of("ts"))
-    if dated.groupBy("vessel_id", "log_date").count().where(F.col("count") > max_file_lines).isEmpty():
-        parted = dated.withColumn("part", F.lit(0))
-    else:
-        numbered = Series.of(dated, ["vessel_id", "log_date"], order).numbered("line").rows()
-        parted = numbered.withColumn("part", whole_times(F.col("line") - 1, max_file_lines))
-
-    day = F.concat(F.lit(LOG_PREFIX), F.replace(F.col("log_date").cast("string"), F.lit("-")))
-    log = F.concat_ws("/", "vessel_id", F.coalesce(day, F.lit(UNDATED_LOG)))
-    path = F.when(F.col("part") == 0, F.concat(log, F.lit(".csv"))).otherwise(
-        F.format_string(_CONTINUATION, log, "part")
-    )
-    values = [F.coalesce(finite(name).cast("string"), F.lit("nan")) for name in READINGS]
-    line = F.concat(F.concat_ws(",", F.coalesce(iso_text("ts"), F.lit("")), *values), F.lit("\n"))
-    pieces = parted.select(path.alias("path"), *order, line.alias("text"))
-    if also_days is not None:
-        blanks = also_days.withColumn("part", F.lit(0)).select(path.alias("path"), F.lit("").alias("text"))
-        pieces = pieces.unionByName(blanks, allowMissingColumns=True)
-    written = write_text_files(pieces, root, order, _HEADER_LINE)
+    rows = snapshots.withColumn("log_date", day_of("ts"))
+    path = _log_path()
+    if not rows.groupBy(*_LOG_KEY).count().where(F.col("count") > max_file_lines).isEmpty():
+        rows = Series.of(rows, _LOG_KEY, order).numbered("line").rows()
+        part = whole_times(F.col("line") - 1, max_file_lines)
+        path = F.when(part == 0, path).otherwise(F.format_string(_CONTINUATION, _log_path(ending=""), part))
+    written = write_text_files(rows.select(path.alias("path"), *order, _line()), root, order, _HEADER_LINE)
     if is_rewrite:
         _empty_outdated_parts(written, root)
 
 
+def append_daily_logs(snapshots: DataFrame, news: DataFrame, root: str, tie_order: Sequence[str] = ()) -> None:
+    """Append to each log in `news` (`vessel_id`, `log_date`, `news_from`) its snapshots from that time on.
+
+    Lines that the log already has from that time on give way, so repeating an append changes nothing.
+    """
+    order = ["ts", *tie_order]
+    path = _log_path().alias("path")
+    rows = snapshots.withColumn("log_date", day_of("ts")).join(news, _LOG_KEY)
+    lines = rows.where(F.col("ts") >= F.col("news_from")).select(path, *order, _line())
+    openings = news.select(path, F.lit("").alias("text"), iso_text("news_from").alias("keep_below"))
+    write_text_files(openings.unionByName(lines, allowMissingColumns=True), root, order, _HEADER_LINE)
+
+
 def log_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Rows, period and missing readings of each log under `root`, taken by reading the files."""
     entries = parse_files(read_log_folders(spark, root).where(is_log_candidate()))
@@ -81,6 +77,17 @@ def log_manifest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _log_path(ending: str = ".csv") -> Column:
+    day = F.concat(F.lit(LOG_PREFIX), F.replace(F.col("log_date").cast("string"), F.lit("-")))
+    return F.concat(F.col("vessel_id").cast("string"), F.lit("/"), F.coalesce(day, F.lit(UNDATED_LOG)), F.lit(ending))
+
+
+def _line() -> Column:
+    """A snapshot as `text`. Java prints a double with all the digits needed to read it back exactly."""
+    values = [F.coalesce(finite(name).cast("string"), F.lit("nan")) for name in READINGS]
+    return F.concat(F.concat_ws(",", F.coalesce(iso_text("ts"), F.lit("")), *values), F.lit("\n")).alias("text")
+
+
 def _empty_outdated_parts(written: DataFrame, root: str) -> None:
     """Where a log has become shorter, leave only the header in the parts that it no longer needs."""
     uri = storage.qualified(written.sparkSession, root)

@@ -105,6 +105,17 @@ class Ledger:
         good = self.entries.where(F.col("kind") == "rows")
         return good.select("vessel_id", F.col("file_path").alias("source_file"), "line_no", "ts", *READINGS)
 
+    @property
+    def load_counts(self) -> DataFrame:
+        """Per file: its status, the lines loaded and set aside, and the period of those loaded."""
+        is_row = F.col("kind") == "rows"
+        return self.entries.groupBy("file_id", "vessel_id", "file_path", "status").agg(
+            F.count_if(is_row).alias("loaded_rows"),
+            F.count("reason").alias("bad_lines"),
+            F.min(F.when(is_row, F.col("ts"))).alias("first_ts"),
+            F.max(F.when(is_row, F.col("ts"))).alias("last_ts"),
+        )
+
     @property
     def quarantine(self) -> DataFrame:
         """The bad lines, unchanged, with their place and the reason."""

@@ -25,6 +25,11 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(spark, data_dir).quarantine.drop("file_path")
 
 
+def file_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each uploaded file were loaded or set aside, and the period that they cover."""
+    return ingest_uploads(spark, data_dir).load_counts
+
+
 def log_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file and folder is fit for analysis, and which required columns are missing."""
     files = read_table(spark, data_dir, "log_files")

@@ -4,19 +4,24 @@ Spark's own writers name their files `part-*`. Log folders and reports need fixe
 write these through Arrow's file systems.
 """
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, groupby, takewhile
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattwake.sources import storage
 
+_BUFFER_BYTES = 64 * 1024
+
 
 def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location that `storage.qualified` returned."""
@@ -29,9 +34,11 @@ def open_root(uri: str) -> tuple[fs.FileSystem, str]:
 def write_text_files(pieces: DataFrame, root: str, order: Sequence[str] = (), header: str = "") -> DataFrame:
     """Write one file under `root` per `path`: the header, then its rows' `text` in `order`.
 
+    If a file's first row has a `keep_below`, the sorted lines that the file already holds stay in front,
+    as far as they sort below that text. Returns the written paths.
+
     Tasks stream the text and never hold a file in memory. A file is written under a temporary name and
-    then moved into place, so readers see it whole, and a retried task or a rerun replaces it.
-    Returns the written paths.
+    then moved into place, so readers see it whole, and a retried task or a rerun doubles nothing.
     """
     storage.make_folder(pieces.sparkSession, root)
     uri = storage.qualified(pieces.sparkSession, root)
@@ -39,28 +46,46 @@ def write_text_files(pieces: DataFrame, root: str, order: Sequence[str] = (), he
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_root(uri)
         written = []
-        for path, blocks in groupby(_blocks(batches), key=itemgetter(0)):
-            folder, name = posixpath.split(f"{base}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(header.encode())
-                for _, block in blocks:
-                    stream.write(block)
-            file_system.move(draft, f"{folder}/{name}")
+        for path, blocks in groupby(_blocks(batches), key=attrgetter("path")):
+            _write_file(file_system, f"{base}/{path}", header.encode(), blocks)
             written.append(path)
         yield pa.record_batch({"path": pa.array(written, pa.string())})
 
-    by_file = pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "text")
+    if "keep_below" not in pieces.columns:
+        pieces = pieces.withColumn("keep_below", F.lit(None).cast("string"))
+    by_file = pieces.repartition("path").sortWithinPartitions("path", *order).select(*_Block._fields)
     return storage.pin(by_file.mapInArrow(write, "path string"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+class _Block(NamedTuple):
+    path: str
+    keep_below: str | None
+    text: pa.Buffer
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     """Each batch's text, joined into one block per stretch of rows with the same path."""
     for batch in batches:
         stretches = pc.run_end_encode(batch["path"])
-        borders = pa.array([0, *stretches.run_ends.to_pylist()], pa.int32())
-        texts = batch["text"]
-        joined = pc.binary_join(pa.ListArray.from_arrays(borders, texts), pa.scalar("", texts.type))
-        for path, block in zip(stretches.values.to_pylist(), joined, strict=True):
-            yield path, block.as_buffer()
+        borders = [0, *stretches.run_ends.to_pylist()]
+        texts = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), batch["text"])
+        joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
+        for first, path, text in zip(borders[:-1], stretches.values.to_pylist(), joined, strict=True):
+            yield _Block(path, batch["keep_below"][first].as_py(), text.as_buffer())
+
+
+def _write_file(file_system: fs.FileSystem, target: str, header: bytes, blocks: Iterator[_Block]) -> None:
+    folder = posixpath.dirname(target)
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    file_system.create_dir(folder)
+    first = next(blocks)
+    with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+        stream.write(header)
+        if first.keep_below and file_system.get_file_info(target).is_file:
+            with io.BufferedReader(file_system.open_input_stream(target)) as earlier:
+                earlier.read(len(header))
+                limit = first.keep_below.encode()
+                stream.writelines(takewhile(lambda line: line < limit, earlier))
+        for block in chain([first], blocks):
+            stream.write(block.text)
+    file_system.move(draft, target)

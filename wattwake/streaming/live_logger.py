@@ -11,7 +11,7 @@ from wattwake.functions.clock import day_of, micros, micros_between, seconds
 from wattwake.functions.numbers import holds
 from wattwake.functions.readings import READINGS_SCHEMA
 from wattwake.operators.series import Series
-from wattwake.plans.archive.daily_logs import write_daily_logs
+from wattwake.plans.archive.daily_logs import append_daily_logs
 from wattwake.plans.bus.changes import CHANGE_ORDER
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.logger.cache import as_updates
@@ -80,7 +80,7 @@ class LiveLogger(RunFollower):
         due = snapshots.where(~holds(F.col("ts") <= F.col("resume_at"))).withColumn("log_date", day_of("ts"))
         added = self._snapshots.append(due, commit, delete=rewound)
         withdrawn = self._snapshots.read(before=commit).join(rewound, "run_id", "left_semi")
-        self._publish(added.unionByName(withdrawn).select("vessel_id", "log_date").distinct(), commit)
+        self._publish(added.unionByName(withdrawn), commit)
 
         last = F.max(F.struct(*CHANGE_ORDER, "code", "value")).alias("last")
         last_changes = updates.groupBy("run_id", "service", "path").agg(last).select("*", "last.*")
@@ -90,15 +90,10 @@ class LiveLogger(RunFollower):
         """All snapshots written so far, each with the reason for it."""
         return self._snapshots.read().drop("log_date")
 
-    def _publish(self, days: DataFrame, commit: int) -> None:
-        """Bring the logs of these days up to date.
-
-        A log grows by being replaced with its longer version. Unlike appending in place, that works on
-        object stores, shows readers no torn line, and doubles nothing when a batch is repeated.
-        """
-        days = stage(days)
-        rows = on_days_of(self._snapshots.read(before=commit + 1), days).join(days, days.columns, "left_semi")
-        write_daily_logs(rows, self.log_folder, ["run_id"], also_days=days)
+    def _publish(self, changed: DataFrame, commit: int) -> None:
+        """Bring each log up to date from the first of its snapshots that was added or withdrawn."""
+        news = stage(changed.groupBy("vessel_id", "log_date").agg(F.min("ts").alias("news_from")))
+        append_daily_logs(on_days_of(self._snapshots.read(before=commit + 1), news), news, self.log_folder, ["run_id"])
 
 
 class SilentSensorAlerts(RunFollower):

@@ -7,7 +7,7 @@ from wattwake.functions import readings
 from wattwake.functions.clock import day_of, hour_start, micros, micros_between, plus_micros, seconds
 from wattwake.functions.numbers import finite, holds
 from wattwake.operators.series import Series
-from wattwake.operators.time_joins import asof_join, interval_join
+from wattwake.operators.time_joins import COARSE_CELLS, asof_join, interval_join
 from wattwake.plans.bus.changes import PATH_KEY, delay_micros, is_on_time, logged
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.bus.services import EVENT_ORDER, SERVICE_KEY, is_appearance
@@ -53,7 +53,7 @@ class PathWatches(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         watched = batch.join(self._watches.select(*PATH_KEY).distinct(), PATH_KEY, "left_semi")
-        matched = interval_join(watched, self._watches, PATH_KEY, "event_time", ("started_at", "ends_at"))
+        matched = interval_join(watched, self._watches, PATH_KEY, "event_time", ("started_at", "ends_at"), COARSE_CELLS)
         deliveries = matched.withColumn("log_date", day_of("event_time")).select(*self._deliveries.schema.names)
         append_unseen(self._deliveries, deliveries, ["watch_id", "event_id"], batch_id)
 
