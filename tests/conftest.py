@@ -13,7 +13,7 @@ from wattwake.session import build_session
 _SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
     # Boat-clock times must not depend on the session's zone, so the tests use one with daylight saving.
     "spark.sql.session.timeZone": "America/New_York",
@@ -32,6 +32,7 @@ def spark() -> Iterator[SparkSession]:
 def strained_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small inputs as a cluster treats huge ones: sliced, split and not broadcast."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set(SERIES_ROWS_SETTING, "1")
     session.conf.set(GROUP_ROWS_SETTING, "60")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

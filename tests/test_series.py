@@ -7,6 +7,7 @@ from itertools import groupby, pairwise
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
+from wattwake.operators.limits import SERIES_ROWS_SETTING
 from wattwake.operators.series import Series
 
 SCHEMA = "key int, time int, id int, value double"
@@ -58,6 +59,16 @@ def test_a_hot_key_with_a_stuck_clock_is_cut_evenly_and_its_totals_never_fall(st
     assert all(a.total <= b.total for a, b in pairwise(sorted(rows, key=lambda row: row.ordinal)))
 
 
+def test_as_many_slices_as_a_large_cluster_needs(spark):
+    cluster = spark.newSession()
+    cluster.conf.set(SERIES_ROWS_SETTING, "1")
+    cluster.conf.set("spark.sql.shuffle.partitions", "3000")
+    rows = cluster.range(45_000, numPartitions=2).withColumn("key", F.least("id", F.lit(1)))
+    series = Series.of(rows, ["key"], ["id"]).previous(before=F.col("id")).numbered("place").where(F.col("id") > 1)
+    right = (F.col("before") == F.col("id") - 1) & (F.col("place") == F.col("id"))
+    assert tuple(series.frame.agg(F.count_if(right), F.max("_slice") > 2**15).first()) == (44_998, True)
+
+
 def test_a_mass_of_copies_shrinks_to_one_row(either_spark):
     rows = frame(either_spark, [(1, 1, 1, 2.0)] * 500 + [(1, 2, 2, 3.0)], SCHEMA)
     series = Series.of(rows, ["key"], ["time", "id"], merge_copies=True).previous(before=F.col("value"))

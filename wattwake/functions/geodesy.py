@@ -22,7 +22,10 @@ _SECOND_ECCENTRICITY_SQUARED = _ECCENTRICITY_SQUARED / (1 - _ECCENTRICITY_SQUARE
 
 NEARBY_NM = 2.0
 _NEARLY_OPPOSITE = math.radians(165)
-_FIXED_POINT_STEPS = 8
+_FAR_APART = math.radians(60)
+# Steps that bring the relative error below 1e-9.
+_NEAR_STEPS = 4
+_FAR_STEPS = 8
 _BISECTION_STEPS = 44
 _AZIMUTH_STEPS = 3
 
@@ -75,7 +78,11 @@ def _on_auxiliary_sphere(start: Column, end: Column) -> Column:
 
 
 def _far_nm(ends: Column) -> Column:
-    return _let(_let(_sphere_longitude(ends), lambda turn: _final_arc(ends, turn)), _arc_length_nm)
+    def length(angle: Column) -> Column:
+        arc = _let(_sphere_longitude(ends, angle), lambda turn: _final_arc(ends, turn, angle))
+        return _let(arc, _arc_length_nm)
+
+    return _let(_great_circle(ends, ends["lon"])["angle"], length)
 
 
 def _great_circle(ends: Column, turn: Column) -> Column:
@@ -102,55 +109,61 @@ def _midpoint_term(arc: Column) -> Column:
 
 def _drift_rate(arc: Column) -> Column:
     """Longitude by which the sphere runs ahead of the ellipsoid, per unit of `sin_azimuth`."""
-    tilt, middle, angle = _tilt(arc), _midpoint_term(arc), arc["angle"]
-    damping = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))
-    ripple = F.sin(angle) * (middle + damping * F.cos(angle) * (2 * F.pow(middle, 2) - 1))
-    return (1 - damping) * FLATTENING * (angle + damping * ripple)
+    tilt, angle = _tilt(arc), arc["angle"]
+
+    def rate(terms: Column) -> Column:
+        damping, middle = terms[0], terms[1]
+        ripple = F.sin(angle) * (middle + damping * F.cos(angle) * (2 * middle * middle - 1))
+        return (1 - damping) * FLATTENING * (angle + damping * ripple)
+
+    return _let(F.array(FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt)), _midpoint_term(arc)), rate)
+
+
+def _repeat(times: Column, start: Column, step: Callable[[Column], Column]) -> Column:
+    return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda state, _: step(state))
 
 
-def _sphere_longitude(ends: Column) -> Column:
+def _sphere_longitude(ends: Column, angle: Column) -> Column:
     """The longitude difference on the sphere that corresponds to the one on the ellipsoid.
 
-    Fixed-point iteration finds it in a few steps, but diverges for nearly opposite points.
-    These are solved by bisection.
+    Fixed-point iteration finds it in a few steps, but slows down as the `angle` between the ends grows
+    and diverges for nearly opposite points. These are solved by bisection.
     """
-    opposite = _great_circle(ends, ends["lon"])["angle"] > _NEARLY_OPPOSITE
-
-    def solve(bisect: Column) -> Column:
-        def narrow(bracket: Column, _: Column) -> Column:
-            guess = (bracket[0] + bracket[1]) / 2
-            drift = _let(_great_circle(ends, guess), lambda arc: arc["sin_azimuth"] * _drift_rate(arc))
-            return _let(
-                ends["lon"] + drift,
-                lambda implied: F.when(~bisect, F.array(implied, implied))
-                .when(implied > guess, F.array(guess, bracket[1]))
-                .otherwise(F.array(bracket[0], guess)),
-            )
-
-        steps = F.sequence(F.lit(1), F.when(bisect, _BISECTION_STEPS).otherwise(_FIXED_POINT_STEPS))
-        widest = F.array(ends["lon"], F.least(ends["lon"] + FLATTENING * math.pi, F.lit(math.pi)))
-        return F.aggregate(steps, widest, narrow)[0]
-
-    return _let(opposite, solve)
-
-
-def _final_arc(ends: Column, turn: Column) -> Column:
-    """The solved arc. Its azimuth is taken from the drift, as opposite points do not determine one."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_AZIMUTH_STEPS)),
+    bisect = angle > _NEARLY_OPPOSITE
+
+    def narrow(bracket: Column) -> Column:
+        guess = (bracket[0] + bracket[1]) / 2
+        drift = _let(_great_circle(ends, guess), lambda arc: arc["sin_azimuth"] * _drift_rate(arc))
+        return _let(
+            ends["lon"] + drift,
+            lambda implied: F.when(~bisect, F.array(implied, implied))
+            .when(implied > guess, F.array(guess, bracket[1]))
+            .otherwise(F.array(bracket[0], guess)),
+        )
+
+    steps = F.when(bisect, _BISECTION_STEPS).when(angle > _FAR_APART, _FAR_STEPS).otherwise(_NEAR_STEPS)
+    greatest_drift = F.when(bisect, FLATTENING * math.pi).otherwise(0.0)
+    return _repeat(steps, F.array(ends["lon"], F.least(ends["lon"] + greatest_drift, F.lit(math.pi))), narrow)[0]
+
+
+def _final_arc(ends: Column, turn: Column, angle: Column) -> Column:
+    """The solved arc. Opposite points determine no azimuth, so theirs is taken from the drift."""
+    return _repeat(
+        F.when(angle > _NEARLY_OPPOSITE, _AZIMUTH_STEPS).otherwise(0),
         _great_circle(ends, turn),
-        lambda arc, _: arc.withField("sin_azimuth", F.try_divide(turn - ends["lon"], _drift_rate(arc))),
+        lambda arc: arc.withField("sin_azimuth", (turn - ends["lon"]) / _drift_rate(arc)),
     )
 
 
 def _arc_length_nm(arc: Column) -> Column:
-    middle, angle = _midpoint_term(arc), arc["angle"]
+    angle = arc["angle"]
 
-    def length(stretch: Column) -> Column:
+    def length(terms: Column) -> Column:
+        stretch, middle = terms[0], terms[1]
         scale = 1 + stretch / 16384 * (4096 + stretch * (-768 + stretch * (320 - 175 * stretch)))
         weight = stretch / 1024 * (256 + stretch * (-128 + stretch * (74 - 47 * stretch)))
-        third = weight / 6 * middle * (4 * F.pow(F.sin(angle), 2) - 3) * (4 * F.pow(middle, 2) - 3)
-        second = weight / 4 * (F.cos(angle) * (2 * F.pow(middle, 2) - 1) - third)
+        third = weight / 6 * middle * (4 * F.pow(F.sin(angle), 2) - 3) * (4 * middle * middle - 3)
+        second = weight / 4 * (F.cos(angle) * (2 * middle * middle - 1) - third)
         return _POLAR_RADIUS_M / METRES_PER_MILE * scale * (angle - weight * F.sin(angle) * (middle + second))
 
-    return _let(_tilt(arc) * _SECOND_ECCENTRICITY_SQUARED, length)
+    return _let(F.array(_tilt(arc) * _SECOND_ECCENTRICITY_SQUARED, _midpoint_term(arc)), length)

@@ -247,4 +247,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sha
         further = F.col(_SLICE) + 2**bit
         passed = F.get(_CUTS, further - 1) <= position
         sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return sliced.select(*rows.columns, _IS_CUT, _SLICE), named & F.col(_IS_CUT)
+    # The optimizer traces join keys back through projections, which would triple the expression at every
+    # step of the search. It does not look behind a generator.
+    opaque = F.explode(F.array(_SLICE)).alias(_SLICE)
+    return sliced.select(*rows.columns, _IS_CUT, opaque), named & F.col(_IS_CUT)

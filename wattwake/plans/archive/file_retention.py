@@ -49,13 +49,13 @@ def sweep_plan(files: DataFrame, runs: DataFrame, days_to_keep: int = RETENTION_
 class WorkingCopy:
     """The vessels' folders, written from a `log_files` table into a new folder of this object's own.
 
-    `files` lists what the copy holds, and only paths from that list are ever removed.
+    `files` lists what the copy holds. Only files that this object has written are ever removed.
     """
 
     def __init__(self, files: DataFrame) -> None:
         self.root = storage.fresh_folder(files.sparkSession, "log-folders")
         placed = files.withColumn("path", _place_in_copy())
-        write_text_files(placed.withColumn("text", F.coalesce("content", F.lit(""))), self.root)
+        self._written = write_text_files(placed.withColumn("text", F.coalesce("content", F.lit(""))), self.root)
         self.files = placed.select(*_FILE_COLUMNS, "path")
 
     def sweep(self, runs: DataFrame, days_to_keep: int = RETENTION_DAYS) -> DataFrame:
@@ -73,7 +73,7 @@ class WorkingCopy:
                         file_system.delete_file(own_file.path)
                 yield batch
 
-        doomed = self.files.join(expired, "file_id", "left_semi").select("path")
+        doomed = self._written.join(self.files.join(expired, "file_id", "left_semi"), "path", "left_semi")
         removed = storage.pin(doomed.mapInArrow(remove, "path string"))
         log_rows(logger, logging.INFO, removed, "removed the expired log {path}")
         self.files = self.files.join(expired, "file_id", "left_anti")

@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +58,8 @@ class MonitorConfig:
 
     def is_ignored(self) -> Column:
         """The service's name starts with an ignored prefix."""
-        return reduce(or_, map(F.col("service").startswith, self.ignored_prefixes), F.lit(False))
+        matches = [F.when(F.col("service").startswith(prefix), True) for prefix in self.ignored_prefixes]
+        return F.coalesce(*matches, F.lit(False))
 
     def has_fixed_instance(self) -> Column:
         """The service is one of the system's own, which publish no device instance and count as 0."""

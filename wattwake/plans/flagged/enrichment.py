@@ -76,29 +76,37 @@ def gps_fix() -> Column:
     return F.when(readings.has_fix(), position())
 
 
-def meter_steps(
-    last_state: Column, state: Column, last_fix: Column, fix: Column, rules: FlaggedRules = FLAGGED
-) -> dict[str, Column]:
-    """What a row adds to the meters, given the `engine_state` of the row before and the last `gps_fix`.
-
-    Time counts between two engine rows that are close enough to rule out a logging gap. A segment too
-    long for one step is a jump and counts as 0; without a fix there is no segment at all.
-    """
+def time_steps(last_state: Column, state: Column, rules: FlaggedRules = FLAGGED) -> dict[str, Column]:
+    """What the step between two `engine_state` values adds to the hour meters; a logging gap adds nothing."""
     step = micros_between(last_state["ts"], state["ts"])
     close = step <= micros(rules.max_step_seconds)
-    length = (nearby_nm if rules.max_segment_nm <= NEARBY_NM else geodesic_nm)(last_fix, fix)
     return {
-        "distance_nm": F.when(length <= rules.max_segment_nm, length).when(fix.isNotNull(), 0.0),
         "engine_step_us": F.when(last_state["running"] & state["running"] & close, step).otherwise(0),
         "idling_step_us": F.when(last_state["idling"] & state["idling"] & close, step).otherwise(0),
     }
 
 
+def leg_nm(last_fix: Column, fix: Column, rules: FlaggedRules = FLAGGED) -> Column:
+    """The distance between two fixes, exact as far as the odometer counts it."""
+    return (nearby_nm if rules.max_segment_nm <= NEARBY_NM else geodesic_nm)(last_fix, fix)
+
+
+def counted_nm(leg: Column, rules: FlaggedRules = FLAGGED) -> Column:
+    """What a leg adds to the odometer. One too long for a single step is a jump and adds nothing."""
+    return F.when(leg <= rules.max_segment_nm, leg).otherwise(0.0)
+
+
 def with_meter_steps(track: Series, rules: FlaggedRules = FLAGGED) -> Series:
-    """Add the `meter_steps` of each row. Rows without a position are bridged."""
-    state, fix = engine_state(rules), gps_fix()
-    followed = track.previous(last_state=state, last_fix=fix)
-    return followed.with_columns(**meter_steps(F.col("last_state"), state, F.col("last_fix"), fix, rules))
+    """Add each row's `time_steps` and `distance_nm`. A row without a fix has no distance and is bridged."""
+    state, has_fix = engine_state(rules), readings.has_fix()
+    return (
+        track.previous(last_state=state, last_fix=gps_fix())
+        .with_columns(leg_nm=F.when(has_fix, leg_nm(F.col("last_fix"), position(), rules)))
+        .with_columns(
+            distance_nm=F.when(has_fix, counted_nm(F.col("leg_nm"), rules)),
+            **time_steps(F.col("last_state"), state, rules),
+        )
+    )
 
 
 def with_meters(steps: Series) -> Series:

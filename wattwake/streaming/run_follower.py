@@ -1,10 +1,10 @@
 """Streaming jobs that follow each logger run through time.
 
-Every vessel has its own clock: the latest time at which one of its changes was received. On-time
-changes older than that by more than the allowed delay should all be in, so a run's output is settled
-and appended up to there. If such a change arrives nonetheless, the run is computed again from its
-start and its output replaced. The result is thus the same for any order of arrival, and in the usual
-order no change is processed twice.
+Every vessel has its own clock: the latest time at which one of its logged changes was received. On-time
+changes older than that by more than the allowed delay should all be in, so a run's output is settled and
+appended up to there. If such a change arrives nonetheless, the run is computed again from its start and
+its output replaced. The result is thus the same for any order of arrival, and in the usual order no
+change is processed twice.
 """
 
 from abc import abstractmethod
@@ -20,7 +20,7 @@ from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.logger.runs import accepted_runs, during_runs
 from wattwake.settings import LOGGER, LoggerSettings
 from wattwake.sources.storage import stage
-from wattwake.streaming.job import StreamJob, on_days_of
+from wattwake.streaming.job import StreamJob, append_unseen, on_days_of
 
 _JOURNAL = (
     "event_id bigint, vessel_id bigint, service string, path string, event_time timestamp_ntz, value double, "
@@ -34,7 +34,7 @@ def heard_by(work: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class RunFollower(StreamJob):
-    """Keeps a journal of the logged changes, and for each run the time up to which it is settled."""
+    """Keeps a journal with each logged change once, and for each run the time up to which it is settled."""
 
     def __init__(
         self,
@@ -72,7 +72,7 @@ class RunFollower(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         live_time = F.when(F.col("on_time"), F.col("event_time"))
         arrivals = (
-            self._journal.append(batch, batch_id)
+            append_unseen(self._journal, batch, ["event_id"], batch_id)
             .groupBy("vessel_id")
             .agg(
                 F.min(live_time).alias("earliest"),
@@ -99,7 +99,7 @@ class RunFollower(StreamJob):
     def late_counts(self) -> DataFrame:
         """Per vessel, how many logged changes were set aside because they came too late."""
         late = self._journal.read().where(~F.col("on_time"))
-        return late.groupBy("vessel_id").agg(F.count_distinct("event_id").alias("late_changes"))
+        return late.groupBy("vessel_id").agg(F.count("*").alias("late_changes"))
 
     def _tracked_runs(self) -> DataFrame:
         return self._runs.join(self._progress.read(), "run_id", "left")

@@ -8,7 +8,7 @@ from wattwake.functions.clock import day_of, hours, month_of
 from wattwake.functions.numbers import holds, total
 from wattwake.operators.series import Series
 from wattwake.operators.track import TRACK_ORDER
-from wattwake.plans.flagged.enrichment import engine_state, gps_fix, meter_steps, with_meter_steps
+from wattwake.plans.flagged.enrichment import counted_nm, engine_state, gps_fix, leg_nm, time_steps, with_meter_steps
 from wattwake.plans.flagged.statistics import efficiency_curve
 from wattwake.settings import FLAGGED, FlaggedRules
 from wattwake.sources.tables import SCHEMAS
@@ -148,15 +148,15 @@ class EngineMeter(StreamJob):
         linked = days.withColumns(
             {f"last_{end}": F.last(f"closing_{end}", ignorenulls=True).over(earlier) for end in ("state", "fix")}
         )
-        ends = map(F.col, ("last_state", "opening_state", "last_fix", "opening_fix"))
+        overnight_nm = counted_nm(leg_nm(F.col("last_fix"), F.col("opening_fix"), self.rules), self.rules)
         return (
-            linked.withColumns(meter_steps(*ends, self.rules))
+            linked.withColumns(time_steps(F.col("last_state"), F.col("opening_state"), self.rules))
             .groupBy("vessel_id")
             .agg(
                 F.sum("row_count").alias("row_count"),
                 F.max("closing_state.ts").alias("last_ts"),
                 hours(F.sum("engine_us") + F.sum("engine_step_us")).alias("engine_hours"),
                 hours(F.sum("idling_us") + F.sum("idling_step_us")).alias("idling_hours"),
-                (F.sum("day_nm") + total("distance_nm")).alias("odometer_nm"),
+                (F.sum("day_nm") + F.sum(overnight_nm)).alias("odometer_nm"),
             )
         )
