@@ -22,6 +22,7 @@ Rows = list[tuple]
 VESSELS = (1, 1, 1, 1, 2, 3)
 # New Year's Eve, an hour that daylight saving skips in New York, and a day long after.
 OUTINGS = (datetime(2023, 12, 31, 23, 40), datetime(2024, 3, 10, 1, 50), datetime(2024, 6, 30, 23, 50))
+RESET_CLOCK = datetime(1, 1, 2)
 MISSING = (None, math.nan, math.inf, -math.inf)
 BATTERY_PATHS = ("/Soc", "/Dc/0/Voltage", "/Dc/0/Current")
 GPS_PATHS = ("/Position/Latitude", "/Position/Longitude", "/Speed", "/Speed/Backup", "/Altitude", "/Course")
@@ -129,6 +130,7 @@ def _sensor_log(rng: random.Random) -> Rows:
                 log += [(vessel, name, line_no, *line) for line_no, line in enumerate(lines, start=2)]
     log.append((4, "one.csv", 2, OUTINGS[0], 50.0, 52.0, -20.0, 10.0, 10.0, 2.0))
     log += [(5, "no_clock.csv", line_no, None, 50.0, 52.0, -20.0, 10.0, 10.0, 2.0) for line_no in (2, 3, 4)]
+    log += [(2, "reset.csv", line_no, *line) for line_no, line in enumerate(_snapshots(rng, RESET_CLOCK, 9, 5.0), 2)]
     log.append((6, "blank.csv", 2, *[None] * 7))
     return log
 
@@ -194,6 +196,7 @@ def _value_changes(rng: random.Random) -> Rows:
         received = sent + timedelta(seconds=_sometimes(rng, 0.02, 10, 10.000001, 7200, -3, chance=0.2))
         value, text = _value(rng, path), rng.choice([None, "x"])
         changes.append((event_id, vessel, sent, received, service, path, value, text))
+    changes += [(n, 2, RESET_CLOCK, RESET_CLOCK, SERVICES[1], "/Speed", 2.0, None) for n in range(1200, 1204)]
     changes += rng.choices(changes, k=100)
     return rng.sample(changes, len(changes))
 

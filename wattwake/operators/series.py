@@ -59,6 +59,8 @@ class Series:
     ) -> Series:
         """Order `rows` by the `order` columns, ascending with nulls first. Large inputs are counted here.
 
+        Keys should not be null: such a series is right but is never cut.
+
         For rows that are costly to compute, `sized_by` names a cheap table with about as many rows for
         those of the keys that it has. It is counted instead, and only if it shows a long series are the
         rows staged and measured. With `merge_copies`, equal rows become one, counted in `copies`.
@@ -242,10 +244,10 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sha
 
     # A binary search, unrolled so that it stays in generated code and never copies the array.
     sliced = rows.join(F.broadcast(cuts), list(keys), "left")
-    sliced = sliced.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
+    sliced = sliced.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0), "_position": position})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
-        passed = F.get(_CUTS, further - 1) <= position
+        passed = F.get(_CUTS, further - 1) <= F.col("_position")
         sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
     # The optimizer traces join keys back through projections, which would triple the expression at every
     # step of the search. It does not look behind a generator.

@@ -5,7 +5,7 @@ treats both halves alike. The halves are independent. Spans too long for a task
 Spark aggregations first, and each short span is finished with NumPy; the result is the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -13,61 +13,86 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwake.functions.numbers import clamp, or_zero
+from wattwake.functions.numbers import clamp, or_zero, whole_times
 from wattwake.operators.groups import apply_to_groups, group_sizes
+from wattwake.operators.limits import max_group_rows
 from wattwake.sources.storage import stage
 
 # Offsets are compared in whole millimetres, so that rounding noise cannot decide between two points.
 _MM_PER_METRE = 1000
-_WHOLE_LINE = -1
+_FIRST_SPAN = -1
 
 
 def simplify_lines(points: DataFrame, line: Sequence[str], tolerance_m: float) -> DataFrame:
-    """The rows that each `line` keeps. Points have `x` and `y` in metres and a positive, growing `ordinal`.
+    """The rows that each `line` keeps. Points have `x` and `y` in metres and a positive, consecutive `ordinal`.
 
     Of equally far points the earliest is kept.
     """
-    tolerance_mm = round(tolerance_m * _MM_PER_METRE)
-    # A span is named by the ordinal of the point at which it was split off.
-    span = [*line, "span"]
-    vertex = F.struct("ordinal", "x", "y")
-    pending = stage(points.withColumn("span", F.lit(_WHOLE_LINE).cast("long")))
-    sizes = group_sizes(pending, span)
-    point_count, short_spans = sizes.rows, []
-    while sizes.oversized is not None:
-        long_spans = pending.join(stage(sizes.oversized), span, "left_semi")
-        ends = stage(long_spans.groupBy(*span).agg(F.min(vertex).alias("start"), F.max(vertex).alias("end")))
-        short_spans.append(pending.join(ends, span, "left_anti"))
-        pending = stage(_split(pending, ends, span, tolerance_mm))
-        sizes = group_sizes(pending, span)
+    line, tolerance_mm = list(line), round(tolerance_m * _MM_PER_METRE)
+    points = stage(points)
+    sizes = group_sizes(points, line)
+    spans = points.withColumn("span", F.lit(_FIRST_SPAN).cast("long"))
+    if sizes.oversized is not None:
+        long_lines = stage(sizes.oversized)
+        divided = _in_short_spans(stage(points.join(long_lines, line, "left_semi")), line, tolerance_mm)
+        spans = spans.join(long_lines, line, "left_anti").unionByName(divided)
 
     def finish(rows: pa.Table, firsts: np.ndarray) -> pa.Table:
         keep = _kept_points(rows["x"].to_numpy(), rows["y"].to_numpy(), firsts, tolerance_mm)
         # The point at a split ends one span and starts the next; only the former reports it.
-        keep[firsts] = rows["span"].to_numpy()[firsts] == _WHOLE_LINE
+        keep[firsts] = rows["span"].to_numpy()[firsts] == _FIRST_SPAN
         return rows.filter(keep)
 
-    spans = reduce(DataFrame.unionByName, short_spans, pending)
-    return apply_to_groups(spans, span, "ordinal", point_count, finish, spans.schema).drop("span")
+    return apply_to_groups(spans, [*line, "span"], "ordinal", sizes.rows, finish, spans.schema).drop("span")
 
 
-def _split(points: DataFrame, ends: DataFrame, span: list[str], tolerance_mm: int) -> DataFrame:
-    """Halve the spans in `ends` at their farthest point, or keep only the ends of a straight one."""
-    ordinal, pivot = F.col("ordinal"), F.col("pivot")
-    inside = (ordinal > F.col("start.ordinal")) & (ordinal < F.col("end.ordinal"))
-    measured = points.join(ends, span)
-    pivots = stage(
-        measured.withColumn("offset", _offset_mm(F.col("start"), F.col("end")))
-        .where(inside & (F.col("offset") > tolerance_mm))
-        .groupBy(*span)
-        .agg(F.max_by(ordinal, F.struct("offset", -ordinal)).alias("pivot"))
-    )
-    halves = F.array(
-        F.when(F.coalesce(ordinal <= pivot, ~inside), F.col("span")), F.when(ordinal >= pivot, pivot)
+def _in_short_spans(points: DataFrame, line: list[str], tolerance_mm: int) -> DataFrame:
+    """The points with their `span`, after splitting until each span fits a task or needs only its ends.
+
+    A pass reads the points but writes only the ends of the spans.
+    """
+    limit = max_group_rows(points.sparkSession)
+    ordinal, first, last = F.col("ordinal"), F.col("start.ordinal"), F.col("end.ordinal")
+
+    def with_points(spans: DataFrame) -> DataFrame:
+        cells = spans.withColumn("cell", F.explode(F.sequence(whole_times(first, limit), whole_times(last, limit))))
+        paired = points.withColumn("cell", whole_times(ordinal, limit)).join(cells, [*line, "cell"])
+        return paired.where(ordinal.between(first, last))
+
+    ends = _vertex_with(F.min_by, ordinal).alias("start"), _vertex_with(F.max_by, ordinal).alias("end")
+    unfinished = stage(points.groupBy(*line).agg(*ends).withColumn("span", F.lit(_FIRST_SPAN).cast("long")))
+    too_long = ~F.col("is_straight") & (last - first >= limit)
+    finished = []
+    while not unfinished.isEmpty():
+        halves = stage(_halves(with_points(unfinished), line, tolerance_mm))
+        finished.append(halves.where(~too_long))
+        unfinished = halves.where(too_long)
+    members = with_points(reduce(DataFrame.unionByName, finished))
+    return members.where(~F.col("is_straight") | ordinal.isin(first, last)).select(*points.columns, "span")
+
+
+def _halves(members: DataFrame, line: list[str], tolerance_mm: int) -> DataFrame:
+    """Each span divided at its farthest point, which names the second half, or else marked as straight."""
+    start, end, pivot = F.col("start"), F.col("end"), F.col("pivot")
+
+    def part(name: Column, begins: Column, ends: Column, is_straight: bool = False) -> Column:
+        fields = {"span": name, "start": begins, "end": ends, "is_straight": F.lit(is_straight)}
+        return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+    # One number for "farthest, then earliest": unlike a struct, it is aggregated without a sort.
+    precedence = F.col("offset").cast("decimal(18,0)") * 10**18 - F.col("ordinal")
+    measured = (
+        members.withColumn("offset", _offset_mm(start, end))
+        .groupBy(*line, "span", "start", "end")
+        .agg(F.max("offset").alias("offset"), _vertex_with(F.max_by, precedence).alias("pivot"))
     )
-    others = [name for name in points.columns if name != "span"]
-    halved = measured.join(pivots, span, "left").select(*others, F.explode(halves).alias("span"))
-    return halved.where(F.col("span").isNotNull())
+    both = F.array(part(F.col("span"), start, pivot), part(pivot["ordinal"], pivot, end))
+    parts = F.when(F.col("offset") > tolerance_mm, both).otherwise(F.array(part(F.col("span"), start, end, True)))
+    return measured.select(*line, F.inline(parts))
+
+
+def _vertex_with(extreme: Callable[[str, Column], Column], measure: Column) -> Column:
+    return F.struct(*[extreme(name, measure).alias(name) for name in ("ordinal", "x", "y")])
 
 
 def _offset_mm(start: Column, end: Column) -> Column:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwake.functions.clock import micros, micros_between
+from wattwake.functions.clock import day_of, micros, micros_between
 from wattwake.functions.numbers import holds
 from wattwake.operators.series import Series
 
 # File and line decide between equal times, so every run sees the same order.
 TRACK_ORDER = ("ts", "source_file", "line_no")
+_NO_DAY = -(2**31)
 
 
 def whole_track(log: DataFrame) -> Series:
@@ -23,6 +24,12 @@ def dated_track(log: DataFrame) -> Series:
     return Series.of(log, ["vessel_id"], TRACK_ORDER).where(F.col("ts").isNotNull())
 
 
+def daily_tracks(rows: DataFrame, order: Sequence[str] = TRACK_ORDER, sized_by: DataFrame | None = None) -> Series:
+    """One series per vessel and day, and one for a vessel's rows without a time."""
+    day = {"day_key": F.coalesce(F.unix_date(day_of("ts")), F.lit(_NO_DAY))}
+    return Series.of(rows.withColumns(day), ["vessel_id", *day], order, sized_by and sized_by.withColumns(day))
+
+
 def with_step(track: Series, *carried: Column | str) -> Series:
     """Add `before`, a struct of the preceding row's `ts` and `carried` values, and `step_us` since it."""
     stepped = track.previous(before=F.struct("ts", *carried))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattwake.functions.clock import day_of, iso_text
 from wattwake.functions.numbers import finite, total, whole_times
 from wattwake.functions.readings import LOG_HEADER, READINGS
-from wattwake.operators.series import Series
+from wattwake.operators.track import daily_tracks
 from wattwake.plans.ingest.parsing import parse_files
 from wattwake.plans.ingest.validation import is_log_candidate
 from wattwake.sources import storage
@@ -41,7 +41,7 @@ def write_daily_logs(
     rows = snapshots.withColumn("log_date", day_of("ts"))
     path = _log_path()
     if not rows.groupBy(*_LOG_KEY).count().where(F.col("count") > max_file_lines).isEmpty():
-        rows = Series.of(rows, _LOG_KEY, order).numbered("line").rows()
+        rows = daily_tracks(rows, order).numbered("line").rows()
         part = whole_times(F.col("line") - 1, max_file_lines)
         path = F.when(part == 0, path).otherwise(F.format_string(_CONTINUATION, _log_path(ending=""), part))
     written = write_text_files(rows.select(path.alias("path"), *order, _line()), root, order, _HEADER_LINE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattwake.functions.clock import day_of
 from wattwake.functions.numbers import holds
 from wattwake.functions.readings import READINGS, ROW_KEY, finite_readings
+from wattwake.operators.track import daily_tracks
 from wattwake.plans.ingest.parsing import Ledger
 from wattwake.settings import RETENTION_DAYS
 from wattwake.sources.commit_table import COMMIT, CommitTable
@@ -48,20 +49,19 @@ def deduplicate(log: DataFrame) -> DataFrame:
     """Keep the first of each set of equal snapshots, with the set's size in `copies`.
 
     `ts_conflict` marks snapshots that share their time with a different one. Rows without a time are
-    nobody's copies. Both steps are aggregations, which shrink any number of copies before the shuffle.
+    nobody's copies. The aggregation shrinks any number of copies before the first shuffle.
     """
     place = F.struct("source_file", "line_no")
     own_group = F.when(F.col("ts").isNull(), place).alias("undated_place")
-    distinct = stage(
+    distinct = (
         log.withColumns(finite_readings())
         .groupBy("vessel_id", "ts", *READINGS, own_group)
         .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         .select("vessel_id", "first.*", "ts", *READINGS, "copies")
     )
-    versions = distinct.where(F.col("ts").isNotNull()).groupBy("vessel_id", "ts").count()
-    return distinct.join(versions.where(F.col("count") > 1), ["vessel_id", "ts"], "left").select(
-        *ROW_KEY, "ts", *READINGS, "copies", F.col("count").isNotNull().alias("ts_conflict")
-    )
+    compared = daily_tracks(distinct, sized_by=log).previous(before=F.struct("ts")).following(after=F.struct("ts"))
+    conflict = holds((F.col("ts") == F.col("before.ts")) | (F.col("ts") == F.col("after.ts")))
+    return compared.rows().select(*ROW_KEY, "ts", *READINGS, "copies", conflict.alias("ts_conflict"))
 
 
 def retention_plan(log: DataFrame, days_to_keep: int = RETENTION_DAYS) -> DataFrame:

@@ -35,7 +35,7 @@ def waypoints(log: DataFrame, tolerance_m: float = ROUTE_TOLERANCE_M, rules: Fla
     fixes = (
         trip_rows(dated_track(log), rules)
         .where(readings.on_chart())
-        .with_ordinal("ordinal")
+        .numbered("ordinal")
         .greatest_before(origin=as_origin)
         .rows()
         .withColumn("origin", F.greatest("origin", as_origin)["position"])

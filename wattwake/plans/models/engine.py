@@ -27,7 +27,7 @@ MIN_CURVE_ROWS = 10
 OPERATING_MODES = 5
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # The rank of a reported quantile is off by one part in this many at most.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 500
 _CURVE_STEPS_PER_KNOT = 4
 # A vessel with this many rows is trusted halfway between the fleet's curve and its own.
 _PRIOR_ROWS = 20

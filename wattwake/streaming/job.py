@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattwake.sources.commit_table import CommitTable
 from wattwake.sources.storage import stage, staging_scope
 
-_MAX_PRUNED_DAYS = 400
+_MAX_PRUNED_DAYS = 200
 
 
 class StreamJob(ABC):
@@ -91,8 +91,11 @@ def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
     This only saves reading; rows spread over very many days leave the table as it is.
     """
-    days = [row.log_date for row in rows.select("log_date").distinct().take(_MAX_PRUNED_DAYS + 1)]
-    return stored if len(days) > _MAX_PRUNED_DAYS else stored.where(F.col("log_date").isin(days))
+    # As text, because PySpark cannot make a literal of a date as early as a reset clock may show.
+    days = rows.select("log_date").distinct().select(F.col("log_date").cast("string")).take(_MAX_PRUNED_DAYS + 1)
+    if len(days) > _MAX_PRUNED_DAYS:
+        return stored
+    return stored.where(F.col("log_date").isin([F.lit(day).cast("date") for (day,) in days]))
 
 
 def with_history(table: CommitTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
