@@ -16,6 +16,14 @@ from wattwake.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 EXPORT_FOLDER = "processed_data"
+# Standard quoting, and neither microseconds nor the spaces of a file name are lost.
+_EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _QUALITY_LINE = (
     "of {total_rows} rows, {invalid_voltage} have an invalid voltage, {invalid_current} an invalid current, "
     "{invalid_gps} no position, {over_speed} an impossible speed and {over_power} an impossible power"
@@ -33,15 +41,8 @@ def analyse(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFram
     overall = quality.agg(*[F.sum(name).alias(name) for name in quality.columns])
     log_rows(logger, logging.WARNING, overall.where(F.col("clean_rows") < F.col("total_rows")), _QUALITY_LINE)
 
-    writer = processed_log(log, rules).write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.csv(
-        result_folder(log.sparkSession, export, "processed_log"),
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    csv_folder = result_folder(log.sparkSession, export, "processed_log")
+    processed_log(log, rules).write.mode("overwrite").options(**_EXACT_CSV).csv(csv_folder)
     write_table(speed_bins(log, rules), export, "speed_bins")
     return write_table(summary_stats(log, rules), export, "summary").select(*HEADLINE)
 
