@@ -55,7 +55,7 @@ def deliveries(table: str) -> list[list[tuple]]:
 
 
 def run_with_a_crash(spark, name: str, static_dir: str, folder: Path) -> StreamJob:
-    """A batch that has written when a crash keeps Spark from noting it, then a restart with two more."""
+    """Three batches. The first crashes during its last write, and the second before Spark has noted it."""
     job_class, table, static, takes_config = JOBS[name]
 
     def new_job() -> StreamJob:
@@ -64,14 +64,18 @@ def run_with_a_crash(spark, name: str, static_dir: str, folder: Path) -> StreamJ
         job.compact_every = 3
         return job
 
+    def run_and_crash(batch_id: int) -> None:
+        new_job().start(stream).awaitTermination()
+        for note in (f"{batch_id}", f".{batch_id}.crc"):
+            (folder / "job" / "checkpoint" / "commits" / note).unlink(missing_ok=True)
+
     first, second, third = deliveries(table)
     odd_fleet.write_tables({table: first}, folder, 0)
     stream = stream_table(spark, str(folder), table, files_per_batch=1)
-    new_job().start(stream).awaitTermination()
-    for note in ("0", ".0.crc"):
-        (folder / "job" / "checkpoint" / "commits" / note).unlink(missing_ok=True)
+    run_and_crash(0)
+    max((folder / "job").rglob("_SUCCESS"), key=os.path.getmtime).unlink()
     odd_fleet.write_tables({table: second}, folder, 1)
-    new_job().start(stream).awaitTermination()
+    run_and_crash(1)
     odd_fleet.write_tables({table: third}, folder, 2)
     job = new_job()
     job.compact()

@@ -70,12 +70,17 @@ def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return measured.withColumn("cluster", F.array_position("errors", F.col("error")) - 1)
 
 
+def _mean(axis: str) -> Column:
+    """Aggregate: the mean, free of rounding where all values are equal."""
+    return F.when(varies(axis), F.avg(axis)).otherwise(F.min(axis))
+
+
 def _summarise(assigned: DataFrame) -> list[Row]:
     """One row per cluster that has points, in order."""
     groups = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
-        F.avg("x").alias("x"),
-        F.avg("y").alias("y"),
+        _mean("x").alias("x"),
+        _mean("y").alias("y"),
         F.sum("error").alias("error"),
         (varies("x") | varies("y")).alias("varied"),
     )
@@ -85,7 +90,7 @@ def _summarise(assigned: DataFrame) -> list[Row]:
 def _grid_centres(points: DataFrame, k: int) -> np.ndarray:
     """The best of several k-means runs on the occupied grid cells, weighted by their points."""
     grid = points.groupBy(*[F.floor(clamp(F.col(axis), -1.0, 1.0) * _CELLS_PER_UNIT) for axis in ("x", "y")])
-    cells = np.array(sorted(grid.agg(F.avg("x"), F.avg("y"), F.count("*")).collect())).reshape(-1, 5)
+    cells = np.array(sorted(grid.agg(_mean("x"), _mean("y"), F.count("*")).collect())).reshape(-1, 5)
     places, weights = cells[:, 2:4], cells[:, 4]
     if len(cells) <= k:
         return places
