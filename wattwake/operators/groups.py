@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattwake.functions.numbers import total
@@ -44,12 +45,13 @@ def apply_to_groups(
     A call into Python costs milliseconds, more than most groups take, so groups are hashed into bundles.
     `row_count` only sets how many there are.
     """
+    result_schema = to_arrow_schema(schema)
 
     def run(bundle: pa.Table) -> pa.Table:
         bundle = bundle.sort_by([(name, "ascending") for name in (*keys, order)])
         key_values = [bundle[name].to_numpy() for name in keys]
         changes = np.any([values[1:] != values[:-1] for values in key_values], axis=0)
-        return work(bundle, np.flatnonzero(np.concatenate([[True], changes])))
+        return work(bundle, np.flatnonzero(np.concatenate([[True], changes]))).cast(result_schema)
 
     bundles = row_count // _BUNDLE_ROWS + 1
     return rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(bundles))).applyInArrow(run, schema)
