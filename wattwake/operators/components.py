@@ -1,7 +1,8 @@
 """Connected components of graphs, and of cells on a grid that wraps around like longitude."""
 
-from itertools import product
+import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from wattwake.sources.storage import pin, stage
 
 TILE_CELLS = 250
-_STEPS = tuple(product((-1, 0, 1), repeat=2))
+# Tiles are labelled in bundles of about this many cells, however sparse they are.
+_BUNDLE_CELLS = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,6 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def least_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside one task: for each of `size` nodes, the least node that the edges (`a`, `b`) connect it to."""
+    least = np.arange(size)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := least[least], least):
+            least = jumped
+        a, b = least[a], least[b]
+        a, b = a[a != b], b[a != b]
+    return least
+
+
 def grid_components(cells: DataFrame, width: int, tile_cells: int = TILE_CELLS) -> DataFrame:
     """Label each cell (`row`, `col`) with `component`: the least `row * width + col` that it is linked to.
 
@@ -35,6 +49,7 @@ def grid_components(cells: DataFrame, width: int, tile_cells: int = TILE_CELLS)
     """
     if width % tile_cells:
         raise ValueError("the tile size must divide the width of the grid")
+    cells = stage(cells)
     down, across = F.col("row") % tile_cells, F.col("col") % tile_cells
     placed = (
         cells.withColumn("down", F.explode(F.sequence(down, F.lit(tile_cells), F.lit(tile_cells))))
@@ -49,7 +64,8 @@ def grid_components(cells: DataFrame, width: int, tile_cells: int = TILE_CELLS)
             (F.col("row").cast("long") * width + F.col("col")).alias("id"),
         )
     )
-    in_tiles = placed.groupBy("tile_row", "tile_col").applyInArrow(_label_tile, "row long, col long, label long")
+    bundle = F.pmod(F.xxhash64("tile_row", "tile_col"), F.lit(math.ceil((cells.count() + 1) / _BUNDLE_CELLS)))
+    in_tiles = placed.groupBy(bundle).applyInArrow(_label_tiles, "row long, col long, label long")
     # A cell lies in four tiles at most.
     labelled = stage(in_tiles.groupBy("row", "col").agg(F.collect_set("label").alias("labels")))
     label = F.array_min("labels")
@@ -61,18 +77,21 @@ def grid_components(cells: DataFrame, width: int, tile_cells: int = TILE_CELLS)
     )
 
 
-def _label_tile(tile: pa.Table) -> pa.Table:
-    """Flood the tile from its cells in id order, so that each area gets its least id."""
-    tile = tile.sort_by("id")
-    places = list(zip(tile["down"].to_pylist(), tile["across"].to_pylist(), strict=True))
-    unreached, labels = set(places), {}
-    for seed, label in zip(places, tile["id"].to_pylist(), strict=True):
-        frontier = {seed} & unreached
-        while frontier:
-            unreached -= frontier
-            labels.update(dict.fromkeys(frontier, label))
-            frontier = {(down + i, across + j) for down, across in frontier for i, j in _STEPS} & unreached
-    return tile.select(["row", "col"]).append_column("label", pa.array([labels[p] for p in places], pa.int64()))
+def _label_tiles(cells: pa.Table) -> pa.Table:
+    """Give each area of each tile its least id. The tiles are laid out in a line, with a margin between them."""
+    cells = cells.sort_by("id")
+    tile_row, tile_col, down, across, ids = (
+        cells[name].to_numpy().astype(np.int64) for name in ("tile_row", "tile_col", "down", "across", "id")
+    )
+    side = max(down.max(), across.max()) + 2
+    tile = np.unique(np.stack([tile_row, tile_col]), axis=1, return_inverse=True)[1].ravel()
+    places = (tile * side + down) * side + across
+    order = np.argsort(places)
+    wanted = places + np.array([[1], [side - 1], [side], [side + 1]])
+    nearest = order[np.searchsorted(places, wanted, sorter=order) % len(places)]
+    step, cell = np.nonzero(places[nearest] == wanted)
+    labels = ids[least_linked(len(ids), cell, nearest[step, cell])]
+    return cells.select(["row", "col"]).append_column("label", pa.array(labels))
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:

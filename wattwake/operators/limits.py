@@ -1,9 +1,13 @@
-"""How many rows of one group a single task may be given. Both limits are session settings."""
+"""How much a single task may be given. All limits are session settings, and none changes a result."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattwake.sources.storage import source_bytes
 
 SERIES_ROWS_SETTING = "spark.wattwake.shortSeriesRows"
 GROUP_ROWS_SETTING = "spark.wattwake.maxGroupRows"
+BROADCAST_BYTES_SETTING = "spark.wattwake.maxBroadcastBytes"
 
 
 def short_series_rows(spark: SparkSession) -> int:
@@ -14,3 +18,9 @@ def short_series_rows(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The largest group that is handed to NumPy in one piece; larger ones are worked on by Spark."""
     return max(int(spark.conf.get(GROUP_ROWS_SETTING, "1000000")), 2)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small. A larger one is joined by a shuffle."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, "8000000"))
+    return F.broadcast(stored) if source_bytes(stored) <= limit else stored
