@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.bus.lookups import monitored_signals
 from wattwake.plans.logger import cache, jobs
-from wattwake.plans.logger.buffering import buffer_writes
 from wattwake.plans.logger.runs import RUN_SETTINGS, accepted_runs, with_verdict
-from wattwake.plans.logger.snapshots import live_snapshots
 from wattwake.sources.storage import fresh_folder
 from wattwake.sources.tables import read_table, read_tables
 
@@ -44,12 +42,6 @@ def logger_replay_from_raw_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replay(*tables, MonitorConfig.load(spark, data_dir), fresh_folder(spark, "replay"))
 
 
-def logger_buffer_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches in which each run's snapshots reach the disk, and those lost in the buffer at a crash."""
-    changes, runs = read_tables(spark, data_dir, "value_changes", "logger_runs")
-    return buffer_writes(live_snapshots(changes, runs, MonitorConfig.load(spark, data_dir)), runs, sized_by=changes)
-
-
 def bus_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: log the changes to daily CSV files, then analyse those into each vessel's summary."""
     changes, runs = read_tables(spark, data_dir, "value_changes", "logger_runs")
