@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import HEADER, START, at, frame, track, tuples
 from wattwake.functions.readings import READINGS, finite_readings
+from wattwake.operators.track import daily_tracks
 from wattwake.plans.archive.daily_logs import log_manifest, write_daily_logs
 from wattwake.plans.archive.daily_totals import daily_totals, open_daily_totals, refresh_daily_totals
 from wattwake.plans.archive.file_retention import WorkingCopy
-from wattwake.plans.archive.maintenance import apply_retention, merge_uploads, open_archive
+from wattwake.plans.archive.maintenance import Archive, apply_retention, merge_uploads
 from wattwake.plans.ingest.job import ingest_files, ingest_folders
 from wattwake.sources.tables import read_table
 
@@ -28,9 +29,9 @@ def uploaded(spark, folder: Path, **texts: str):
 
 
 def test_merging_twice_leaves_the_archive_as_after_once(spark, tmp_path):
-    archive = open_archive(spark, str(tmp_path / "archive"))
+    archive = Archive(spark, str(tmp_path / "archive"))
     stored = [motoring(spark, [1, 2], f"{name}.csv") for name in ("emptied", "resent", "unloadable")]
-    archive.replace(stored[0].union(stored[1]).union(stored[2]))
+    archive.add(stored[0].union(stored[1]).union(stored[2]))
     uploads = uploaded(spark, tmp_path, emptied=HEADER, resent=f"{HEADER}\n,1e999", new=f"{HEADER}\n,7", unloadable="?")
     kept = [("unloadable.csv", 90, "kept")] * 2
     for origin in ("added", "replaced"):
@@ -39,12 +40,24 @@ def test_merging_twice_leaves_the_archive_as_after_once(spark, tmp_path):
 
 
 def test_retention_keeps_whole_recent_days_and_undated_rows(spark, tmp_path):
-    archive = open_archive(spark, str(tmp_path))
-    archive.replace(motoring(spark, [None, MIDNIGHT - 1, MIDNIGHT, MIDNIGHT + 3 * DAY - 1]))
+    archive = Archive(spark, str(tmp_path))
+    archive.add(motoring(spark, [None, MIDNIGHT - 1, MIDNIGHT, MIDNIGHT + 3 * DAY - 1]))
     apply_retention(archive, days_to_keep=2)
     assert tuples(archive.read(), "line_no") == [(2,), (4,), (5,)]
     assert tuples(apply_retention(archive, days_to_keep=2), "action") == [("keep",)] * 3
-    assert archive.commits() == [0, 1]
+    assert archive.table.commits() == [0, 1]
+
+
+def test_retention_leaves_other_partitions_alone_and_the_clean_up_frees_the_rest(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    laid_up = track(spark, [(0, 52, 0, 60, 22, 0)], vessel=2)
+    archive.add(motoring(spark, [0, 100 * DAY, 200 * DAY]).union(laid_up))
+    newest = archive.read(frame(spark, [(at(200 * DAY).date(),)], "log_date date")).inputFiles()
+    apply_retention(archive)
+    archive.table.clean_up()
+    assert len(newest) == 1 and newest[0] in archive.read().inputFiles()
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(archive.table.path).dropna(subset="vessel_id")
+    assert tuples(on_disk, "vessel_id", "ts") == [(1, at(200 * DAY)), (2, at(0))]
 
 
 def test_a_late_file_refreshes_the_next_day_too_and_only_once(spark, tmp_path):
@@ -52,9 +65,14 @@ def test_a_late_file_refreshes_the_next_day_too_and_only_once(spark, tmp_path):
     table = open_daily_totals(spark, str(tmp_path / "totals"))
     table.replace(daily_totals(log))
     uploads = uploaded(spark, tmp_path, late=f"{HEADER}\n{at(MIDNIGHT - 5)},90,52,-20", gone=HEADER)
-    refreshed = tuples(refresh_daily_totals(table, log, uploads), "log_date", "engine_seconds", "change")
+    archive = Archive(spark, str(tmp_path / "archive"))
+    archive.add(log.union(motoring(spark, [400 * DAY], "far.csv")))
+    # The refresh would fail if it opened the partition of that far day, which is corrupted here for the test.
+    (far,) = archive.read(frame(spark, [(at(400 * DAY).date(),)], "log_date date")).inputFiles()
+    Path(far.removeprefix("file://")).write_text("unreadable")
+    refreshed = tuples(refresh_daily_totals(table, archive, uploads), "log_date", "engine_seconds", "change")
     assert [row[1:] for row in refreshed] == [(0, "inserted"), (25, "updated"), (0, "unchanged"), (None, "deleted")]
-    assert tuples(refresh_daily_totals(table, log, uploads), "change") == [("unchanged",)] * 3
+    assert tuples(refresh_daily_totals(table, archive, uploads), "change") == [("unchanged",)] * 3
     assert table.commits() == [0, 1]
 
 
@@ -68,26 +86,27 @@ def test_daily_logs_give_back_the_same_times_and_readings(spark, odd_fleet_dir,
     assert (tmp_path / "logs" / "6" / "undated.csv").read_text() == f"{HEADER}\n,nan,nan,nan,nan,nan,nan\n"
 
 
-def test_an_overlong_log_continues_in_parts_that_a_rerun_does_not_double(spark, tmp_path):
-    def times() -> list[list[str]]:
-        files = sorted((tmp_path / "1").iterdir())
-        return [[line[17:19] for line in file.read_text().splitlines()[1:]] for file in files]
-
-    write_daily_logs(motoring(spark, [4, 3, 2, 1, 0, DAY]), str(tmp_path), max_file_lines=2)
-    assert times() == [["00", "01"], ["02", "03"], ["04"], ["00"]]
-    write_daily_logs(motoring(spark, [7, 8, 9]), str(tmp_path), max_file_lines=2)
-    assert times() == [["07", "08"], ["09"], [], ["00"]]
-    manifest = tuples(log_manifest(spark, str(tmp_path)), "file_name", "row_count")
-    assert manifest == [("log_20250101.csv", 3), ("log_20250102.csv", 1)]
+def test_a_hot_day_is_sliced_but_stays_one_file_that_a_rerun_replaces(strained_spark, tmp_path):
+    for rows in (900, 700):
+        log = motoring(strained_spark, [*reversed(range(rows)), DAY])
+        assert daily_tracks(log).is_cut is not None
+        write_daily_logs(log, str(tmp_path))
+        hot, _ = sorted((tmp_path / "1").iterdir())
+        times = [line.partition(",")[0] for line in hot.read_text().splitlines()]
+        assert times == ["timestamp", *[at(second).isoformat() for second in range(rows)]]
+    manifest = tuples(log_manifest(strained_spark, str(tmp_path)), "file_name", "row_count", "last_ts")
+    assert manifest == [("log_20250101.csv", 700, at(699)), ("log_20250102.csv", 1, at(DAY))]
 
 
-def test_a_sweep_removes_only_expired_daily_logs_from_its_own_copy(spark):
+def test_a_sweep_removes_only_expired_daily_logs_from_its_own_copy(spark, tmp_path):
     ages = {"log_old.csv": 11, "log_edge.csv": 10, "trial.csv": 11, "old/log_1.csv": 11, "../../log_escape.csv": 11}
+    ages |= {f"log_old{n:02}.csv": 12 for n in range(50)}
     files = [(n, 1, path, at(-age * DAY), "text") for n, (path, age) in enumerate(ages.items())]
     runs = [(1, 1, START, START, True, None, None, None), (2, 1, START, at(DAY), None, None, None, None)]
-    copy = WorkingCopy(frame(spark, files, "log_files"))
-    for expected in ([("log_old.csv",)], []):
-        plan = copy.sweep(frame(spark, runs, "logger_runs"), days_to_keep=10)
+    copy = WorkingCopy(frame(spark, files, "log_files"), str(tmp_path))
+    for expected in ([(path,) for path in ages if path.startswith("log_old")], []):
+        copy.sweep(frame(spark, runs, "logger_runs"), days_to_keep=10)
+        plan = spark.read.parquet(str(tmp_path / "sweep"))
         assert tuples(plan.where(F.col("action") == "delete"), "file_path") == expected
         root = Path(copy.root.removeprefix("file:"))
         left = {str(path.relative_to(root)) for path in root.rglob("*") if path.is_file()}

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.builders import HEADER, START, frame, tuples
+from wattwake.plans.ingest import parsing
 from wattwake.plans.ingest.job import BadTimestampError, ingest_files, ingest_folders
 from wattwake.plans.ingest.parsing import LINES_PER_CHUNK, split_files
 from wattwake.plans.ingest.validation import UnusableFolderError, validate_files
@@ -47,6 +48,7 @@ def root(tmp_path):
         "1/empty.csv": b"",
         "1/old/b.csv": HEADER.encode(),
         "2/short.csv": b"timestamp,voltage,gps_lat,gps_lon,gps_speed\n",
+        "007/log.csv": f"{HEADER}\n{STAMP}".encode(),
         "processed_data/export.csv": f"{HEADER}\n{STAMP}".encode(),
     }
     for path, content in files.items():
@@ -70,7 +72,8 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
     ]
 
 
-def test_fields_of_a_long_random_file_match_the_csv_module(spark):
+def test_fields_of_a_long_random_file_match_the_csv_module(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "LONG_FILE_BYTES", 1000)
     rng = random.Random(5)
     lines = ["".join(rng.choices('",,12 ', k=rng.randint(1, 9))) for _ in range(2 * LINES_PER_CHUNK + 7)]
     split = split_files(uploads(spark, "\n".join(["a,b,c", *lines])), ("b",))
@@ -92,6 +95,7 @@ def test_folders_load_by_header_name_and_report_what_they_skip(spark, root, tmp_
     ]
     assert tuples(ledger.quarantine, "file_path", "line_no") == [("a.csv", 3)]
     assert caplog.messages == [
+        "root: skipped ../007 (no_vessel_folder)",
         "vessel 1: skipped empty.csv (empty)",
         "vessel 2: skipped short.csv (missing_columns soc,current)",
         "vessel 2: no usable log file (none_valid)",
@@ -99,11 +103,12 @@ def test_folders_load_by_header_name_and_report_what_they_skip(spark, root, tmp_
     ]
 
 
-def test_a_file_read_in_pieces_keeps_its_line_numbers(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [7, 300])
+def test_a_file_read_in_pieces_keeps_its_line_numbers(spark, tmp_path, piece_bytes):
     lines = [f"{STAMP},{line_no}" if line_no % 7 else "" for line_no in range(2, 200)]
     (tmp_path / "boat").mkdir()
     (tmp_path / "boat" / "long.csv").write_text("\r\n".join([HEADER, *lines]))
-    pieces = read_log_folders(spark, str(tmp_path / "boat"), vessel_id=9, piece_bytes=300)
+    pieces = read_log_folders(spark, str(tmp_path / "boat"), vessel_id=9, piece_bytes=piece_bytes)
     ledger = ingest_files(pieces, str(tmp_path / "out"))
     assert tuples(ledger.rows, "line_no", "soc") == [(n, n) for n in range(2, 200) if n % 7]
     assert tuples(ledger.files, "vessel_id", "status") == [(9, "ok")]

@@ -1,11 +1,12 @@
 """Commit tables, result folders and the shared working space."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.builders import frame, tuples
-from wattwake.sources.commit_table import CommitTable
+from wattwake.sources.commit_table import PERIOD_DAYS_SETTING, CommitTable
 from wattwake.sources.storage import CHECKPOINT_SETTING, stage, staging_scope
 from wattwake.sources.tables import write_table
 
@@ -40,6 +41,29 @@ def test_an_unfinished_commit_is_invisible_and_its_repeat_doubles_nothing(spark,
     assert tuples(table.read().where("key = 1")) == [(1, "whole")]
 
 
+def test_a_dated_table_reads_and_folds_only_the_periods_concerned(spark, tmp_path):
+    def opened(session) -> CommitTable:
+        return CommitTable(session, str(tmp_path), schema, ["day"], day="day")
+
+    schema, days = "day date, value int", [None, date(1, 1, 1), date(2024, 1, 1), date(2024, 1, 2), date(2025, 1, 1)]
+    table = opened(spark)
+    table.replace(frame(spark, [(day, 0) for day in days], schema))
+    # The table keeps the length of its periods when the setting changes.
+    later_session = spark.newSession()
+    later_session.conf.set(PERIOD_DAYS_SETTING, "1")
+    opened(later_session).upsert(frame(later_session, [(None, 1), (days[2], 1)], schema))
+    table.append(frame(spark, [], schema), delete=frame(spark, [(days[4], 0)], schema))
+
+    some = table.read(days=frame(spark, [(days[1], 0), (days[3], 0), (None, 0)], schema))
+    assert tuples(some) == [(None, 1), (days[1], 0), (days[3], 0)]
+    assert len(table.read(days=frame(spark, [(days[1], 0)], schema)).inputFiles()) == 1
+    table.compact()
+    table.clean_up()
+    assert tuples(table.read()) == [(None, 1), (days[1], 0), (days[2], 1), (days[3], 0)]
+    assert len(list(tmp_path.glob("*/commit=0/period=*"))) == 1
+    assert {Path(folder).parent.name for folder in table.obsolete_folders()} == {"commit=1"}
+
+
 def test_a_rerun_replaces_its_result_but_never_other_files(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path), "result")
     assert write_table(spark.range(2), str(tmp_path), "result").count() == 2

@@ -20,6 +20,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(GROUP_ROWS_SETTING, "1000000")), 2)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to deal few rows that each stand for much work. Left to itself, Spark would use one."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. A larger one is joined by a shuffle."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, "8000000"))

@@ -141,6 +141,11 @@ class Series:
         base = F.shiftleft((F.lit(0) if self.is_cut is None else F.col(_SLICE)).cast("long"), 32)
         return self.with_columns(**{name: base + F.row_number().over(self._within_slice())})
 
+    def with_slice(self, name: str) -> Series:
+        """Add the number of the row's slice, which grows along the series; null if its series is not cut."""
+        number = F.lit(None).cast("int") if self.is_cut is None else F.when(F.col(_IS_CUT), F.col(_SLICE))
+        return self.with_columns(**{name: number})
+
     def _within_slice(self) -> WindowSpec:
         slicing = () if self.is_cut is None else (_IS_CUT, _SLICE)
         return Window.partitionBy(*self.keys, *slicing).orderBy(*self.order)

@@ -1,110 +1,105 @@
 """Snapshots as one CSV log per vessel and day, in the format that the analyses read."""
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+import csv
+import io
+from collections.abc import Iterable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.functions.clock import day_of, iso_text
-from wattwake.functions.numbers import finite, total, whole_times
-from wattwake.functions.readings import LOG_HEADER, READINGS
+from wattwake.functions.numbers import finite
+from wattwake.functions.readings import COLUMN_OF_CODE, READINGS
 from wattwake.operators.track import daily_tracks
-from wattwake.plans.ingest.parsing import parse_files
 from wattwake.plans.ingest.validation import is_log_candidate
 from wattwake.sources import storage
 from wattwake.sources.log_folders import read_log_folders
-from wattwake.sources.text_files import open_root, write_text_files
+from wattwake.sources.text_files import join_text_files, write_text_files
 
 LOG_PREFIX = "log_"
 UNDATED_LOG = "undated"
-# More than the fastest permitted logger writes in a day.
-MAX_FILE_LINES = 1_000_000
-_LOG_KEY = ["vessel_id", "log_date"]
-_HEADER_LINE = ",".join(LOG_HEADER) + "\n"
-_CONTINUATION = "%s.part%06d.csv"
-_FILE_ENDING = r"(?:\.part(\d+))?\.csv\z"
+LOG_KEY = ["vessel_id", "log_date"]
+_MISSING = "nan"
 
 
-def write_daily_logs(
-    snapshots: DataFrame, root: str, tie_order: Sequence[str] = (), max_file_lines: int = MAX_FILE_LINES
-) -> None:
+def write_daily_logs(snapshots: DataFrame, root: str, tie_order: Sequence[str] = ()) -> None:
     """Write `<root>/<vessel id>/log_<yyyyMMdd>.csv`, replacing the days that the snapshots cover.
 
-    Lines are in time order, then in `tie_order`; rows without a time go to `undated.csv`. A log that a
-    stuck clock or mass of copies swells beyond `max_file_lines` continues in files named
-    `log_<yyyyMMdd>.part000001.csv` and so on, so no task writes more than that for one log.
+    Lines are in time order, then in `tie_order`; rows without a time go to `undated.csv`. A day is always
+    one file. If a stuck clock or a mass of copies makes it too long for one task, its slices are sorted and
+    formatted in parallel, and only their bytes are then joined.
     """
-    is_rewrite = storage.is_folder(snapshots.sparkSession, root)
-    order = ["ts", *tie_order]
-    rows = snapshots.withColumn("log_date", day_of("ts"))
-    path = _log_path()
-    if not rows.groupBy(*_LOG_KEY).count().where(F.col("count") > max_file_lines).isEmpty():
-        rows = daily_tracks(rows, order).numbered("line").rows()
-        part = whole_times(F.col("line") - 1, max_file_lines)
-        path = F.when(part == 0, path).otherwise(F.format_string(_CONTINUATION, _log_path(ending=""), part))
-    written = write_text_files(rows.select(path.alias("path"), *order, _line()), root, order, _HEADER_LINE)
-    if is_rewrite:
-        _empty_outdated_parts(written, root)
-
-
-def append_daily_logs(snapshots: DataFrame, news: DataFrame, root: str, tie_order: Sequence[str] = ()) -> None:
+    order, header = ["ts", *tie_order], _header_line(COLUMN_OF_CODE)
+    logs = daily_tracks(snapshots.withColumn("log_date", day_of("ts")), order)
+    lines = logs.with_slice("slice").rows().select(log_path().alias("path"), "slice", *order, _line(READINGS))
+    write_text_files(lines.where(F.col("slice").isNull()), root, order, header)
+    if logs.is_cut is not None:
+        slices = lines.where(F.col("slice").isNotNull()).withColumn("path", F.concat_ws("/", "path", "slice"))
+        with storage.staging_scope(snapshots.sparkSession):
+            scratch = storage.scratch_folder(snapshots.sparkSession)
+            join_text_files(write_text_files(slices, scratch, order), scratch, root, header)
+
+
+def append_daily_logs(
+    snapshots: DataFrame,
+    news: DataFrame,
+    root: str,
+    tie_order: Sequence[str] = (),
+    columns: Mapping[str, str] = COLUMN_OF_CODE,
+) -> None:
     """Append to each log in `news` (`vessel_id`, `log_date`, `news_from`) its snapshots from that time on.
 
     Lines that the log already has from that time on give way, so repeating an append changes nothing.
+    `columns` maps the codes of the header to the snapshots' columns.
     """
     order = ["ts", *tie_order]
-    path = _log_path().alias("path")
-    rows = snapshots.withColumn("log_date", day_of("ts")).join(news, _LOG_KEY)
-    lines = rows.where(F.col("ts") >= F.col("news_from")).select(path, *order, _line())
+    path = log_path().alias("path")
+    rows = snapshots.withColumn("log_date", day_of("ts")).join(news.select(*LOG_KEY, "news_from"), LOG_KEY)
+    lines = rows.where(F.col("ts") >= F.col("news_from")).select(path, *order, _line(columns.values()))
     openings = news.select(path, F.lit("").alias("text"), iso_text("news_from").alias("keep_below"))
-    write_text_files(openings.unionByName(lines, allowMissingColumns=True), root, order, _HEADER_LINE)
+    write_text_files(openings.unionByName(lines, allowMissingColumns=True), root, order, _header_line(columns))
 
 
 def log_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, period and missing readings of each log under `root`, taken by reading the files."""
-    entries = parse_files(read_log_folders(spark, root).where(is_log_candidate()))
-    is_row = F.col("kind") == "rows"
-    missing = sum(F.col(name).isNull().cast("int") for name in READINGS)
-    return entries.groupBy(
-        "vessel_id", F.regexp_replace("file_path", _FILE_ENDING, ".csv").alias("file_name")
-    ).agg(
-        F.count_if(is_row).alias("row_count"),
-        F.min(F.when(is_row, F.col("ts"))).alias("first_ts"),
-        F.max(F.when(is_row, F.col("ts"))).alias("last_ts"),
-        total(F.when(is_row, missing)).alias("missing_readings"),
+    """Rows, period and missing readings of each log that `write_daily_logs` has left under `root`.
+
+    Each file is summed up where it is read. Its lines are in time order, so only two of them are parsed.
+    """
+
+    def occurrences(text: str) -> Column:
+        shortened = F.octet_length("content") - F.octet_length(F.replace("content", F.lit(text)))
+        return (shortened / len(text)).cast("long")
+
+    def time_of(line: Column) -> Column:
+        return F.substring_index(line, ",", 1).try_cast("timestamp_ntz")
+
+    pieces = read_log_folders(spark, root).where(is_log_candidate())
+    return pieces.groupBy("vessel_id", F.col("file_path").alias("file_name")).agg(
+        F.sum(occurrences("\n") - 1).alias("row_count"),
+        F.min(time_of(F.substring_index(F.substring_index("content", "\n", 2), "\n", -1))).alias("first_ts"),
+        F.max(time_of(F.substring_index("content", "\n", -2))).alias("last_ts"),
+        F.sum(occurrences(f",{_MISSING}")).alias("missing_readings"),
     )
 
 
-def _log_path(ending: str = ".csv") -> Column:
+def log_name() -> Column:
+    """The name of the log for the row's `log_date`."""
     day = F.concat(F.lit(LOG_PREFIX), F.replace(F.col("log_date").cast("string"), F.lit("-")))
-    return F.concat(F.col("vessel_id").cast("string"), F.lit("/"), F.coalesce(day, F.lit(UNDATED_LOG)), F.lit(ending))
+    return F.concat(F.coalesce(day, F.lit(UNDATED_LOG)), F.lit(".csv"))
 
 
-def _line() -> Column:
-    """A snapshot as `text`. Java prints a double with all the digits needed to read it back exactly."""
-    values = [F.coalesce(finite(name).cast("string"), F.lit("nan")) for name in READINGS]
-    return F.concat(F.concat_ws(",", F.coalesce(iso_text("ts"), F.lit("")), *values), F.lit("\n")).alias("text")
+def log_path() -> Column:
+    """The place of the log for the row's vessel and `log_date`, relative to the root."""
+    return F.concat_ws("/", "vessel_id", log_name())
 
 
-def _empty_outdated_parts(written: DataFrame, root: str) -> None:
-    """Where a log has become shorter, leave only the header in the parts that it no longer needs."""
-    uri = storage.qualified(written.sparkSession, root)
+def _header_line(codes: Iterable[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(["timestamp", *codes])
+    return line.getvalue()
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_root(uri)
-        outdated = []
-        for last in (row for batch in batches for row in batch.to_pylist()):
-            for part in count((last["part"] or 0) + 1):
-                path = _CONTINUATION % (last["log"], part)
-                if not file_system.get_file_info(f"{base}/{path}").is_file:
-                    break
-                outdated.append(path)
-        yield pa.record_batch({"path": pa.array(outdated, pa.string())})
 
-    last_parts = written.groupBy(F.regexp_replace("path", _FILE_ENDING, "").alias("log")).agg(
-        F.max(F.regexp_extract("path", _FILE_ENDING, 1).try_cast("int")).alias("part")
-    )
-    outdated = last_parts.mapInArrow(find, "path string")
-    write_text_files(outdated.withColumn("text", F.lit("")), root, header=_HEADER_LINE)
+def _line(readings: Iterable[str]) -> Column:
+    """A snapshot as `text`. Java prints a double with all the digits needed to read it back exactly."""
+    values = [F.coalesce(finite(name).cast("string"), F.lit(_MISSING)) for name in readings]
+    return F.concat(F.concat_ws(",", F.coalesce(iso_text("ts"), F.lit("")), *values), F.lit("\n")).alias("text")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattwake.functions.clock import day_of, seconds
 from wattwake.operators.track import dated_track
-from wattwake.plans.archive.maintenance import FILE_KEY, loaded_files
+from wattwake.plans.archive.maintenance import FILE_KEY, Archive, loaded_files
 from wattwake.plans.flagged.enrichment import with_meter_steps
 from wattwake.plans.ingest.parsing import Ledger
 from wattwake.settings import FLAGGED, FlaggedRules
@@ -22,7 +22,7 @@ _SCHEMA = "vessel_id bigint, log_date date, row_count bigint, engine_seconds dou
 
 def open_daily_totals(spark: SparkSession, path: str) -> CommitTable:
     """The table of `daily_totals` at `path`."""
-    return CommitTable(spark, path, _SCHEMA, DAY_KEY)
+    return CommitTable(spark, path, _SCHEMA, DAY_KEY, day="log_date")
 
 
 def daily_totals(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
@@ -36,23 +36,23 @@ def daily_totals(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
 
 
 def refresh_daily_totals(
-    table: CommitTable, log: DataFrame, uploads: Ledger, rules: FlaggedRules = FLAGGED
+    table: CommitTable, archive: Archive, uploads: Ledger, rules: FlaggedRules = FLAGGED
 ) -> DataFrame:
-    """Update the totals of `log` for uploads that add to it or replace its files.
+    """Update the totals of an archive for uploads that add to it or replace its files, merged or not.
 
     Only the days that gain or lose rows are computed again, with the day after each, whose first step
-    may begin in them. Returns every day with its new totals and its `change`: 'inserted', 'updated',
-    'deleted' or 'unchanged'.
+    may begin in them. The archive is read once, and only around those days. Returns every day with its
+    new totals and its `change`: 'inserted', 'updated', 'deleted' or 'unchanged'.
     """
     replaced = loaded_files(uploads)
-    moved_rows = log.join(replaced, FILE_KEY, "left_semi").unionByName(uploads.rows)
-    touched = stage(moved_rows.select("vessel_id", day_of("ts").alias("log_date")).dropna().distinct())
+    gaining = uploads.rows.select("vessel_id", day_of("ts").alias("log_date"))
+    touched = stage(archive.days_of(replaced).select(*DAY_KEY).unionByName(gaining).dropna().distinct())
     affected, needed = _with_neighbours(touched, 0, 1), _with_neighbours(touched, -1, 1)
 
-    merged = log.join(replaced, FILE_KEY, "left_anti").unionByName(uploads.rows)
+    merged = archive.read(needed).join(replaced, FILE_KEY, "left_anti").unionByName(uploads.rows)
     nearby_rows = stage(merged.withColumn("log_date", day_of("ts")).join(needed, DAY_KEY, "left_semi"))
     new = daily_totals(nearby_rows, rules).join(affected, DAY_KEY, "left_semi")
-    changes = stage(_differences(table.read().join(affected, DAY_KEY, "left_semi"), new))
+    changes = stage(_differences(table.read(days=affected).join(affected, DAY_KEY, "left_semi"), new))
 
     unchanged = table.read().join(changes, DAY_KEY, "left_anti").withColumn("change", F.lit("unchanged"))
     if not changes.isEmpty():

@@ -5,9 +5,8 @@ and a `WorkingCopy` produces the swept folders beside the originals.
 """
 
 import logging
-from collections.abc import Iterator
+import uuid
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,8 @@ from wattwake.plans.archive.daily_logs import LOG_PREFIX
 from wattwake.plans.ingest.validation import is_log_candidate, lines_before
 from wattwake.settings import RETENTION_DAYS
 from wattwake.sources import storage
-from wattwake.sources.text_files import open_root, write_text_files
+from wattwake.sources.tables import write_table
+from wattwake.sources.text_files import remove_own_files, write_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -47,35 +47,24 @@ def sweep_plan(files: DataFrame, runs: DataFrame, days_to_keep: int = RETENTION_
 
 
 class WorkingCopy:
-    """The vessels' folders, written from a `log_files` table into a new folder of this object's own.
+    """The vessels' folders, written from a `log_files` table into a new folder of this object's own in `out`.
 
     `files` lists what the copy holds. Only files that this object has written are ever removed.
     """
 
-    def __init__(self, files: DataFrame) -> None:
-        self.root = storage.fresh_folder(files.sparkSession, "log-folders")
+    def __init__(self, files: DataFrame, out: str) -> None:
+        self.out = out
+        self.root = f"{out}/folders-{uuid.uuid4().hex}"
         placed = files.withColumn("path", _place_in_copy())
         self._written = write_text_files(placed.withColumn("text", F.coalesce("content", F.lit(""))), self.root)
         self.files = placed.select(*_FILE_COLUMNS, "path")
 
     def sweep(self, runs: DataFrame, days_to_keep: int = RETENTION_DAYS) -> DataFrame:
-        """Remove the expired files from the copy. The returned `sweep_plan` names each of them."""
-        plan = storage.stage(sweep_plan(self.files, runs, days_to_keep))
-        expired = plan.where(F.col("action") == "delete")
-        uri = storage.qualified(plan.sparkSession, self.root)
-
-        def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = open_root(uri)
-            for batch in batches:
-                for own_file in file_system.get_file_info([f"{base}/{p}" for p in batch["path"].to_pylist()]):
-                    # An earlier attempt of this task may have removed it already.
-                    if own_file.is_file:
-                        file_system.delete_file(own_file.path)
-                yield batch
-
+        """Remove the expired files from the copy. The `sweep_plan`, which names each, is the table `<out>/sweep`."""
+        plan = write_table(sweep_plan(self.files, runs, days_to_keep), self.out, "sweep")
+        expired = storage.pin(plan.where(F.col("action") == "delete").select("file_id"))
         doomed = self._written.join(self.files.join(expired, "file_id", "left_semi"), "path", "left_semi")
-        removed = storage.pin(doomed.mapInArrow(remove, "path string"))
-        log_rows(logger, logging.INFO, removed, "removed the expired log {path}")
+        log_rows(logger, logging.INFO, remove_own_files(doomed, self.root), "removed the expired log {path}")
         self.files = self.files.join(expired, "file_id", "left_anti")
         return plan
 

@@ -1,7 +1,5 @@
 """Keep the archive of snapshots whole, free of copies and within its retention."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,18 +9,49 @@ from wattwake.functions.readings import READINGS, ROW_KEY, finite_readings
 from wattwake.operators.track import daily_tracks
 from wattwake.plans.ingest.parsing import Ledger
 from wattwake.settings import RETENTION_DAYS
-from wattwake.sources.commit_table import COMMIT, CommitTable
+from wattwake.sources.commit_table import COMMIT, COMPACT_EVERY, CommitTable
 from wattwake.sources.storage import stage
 from wattwake.sources.tables import SCHEMAS
 
-logger = logging.getLogger(__name__)
-
 FILE_KEY = ["vessel_id", "source_file"]
+_FILE_DAY = [*FILE_KEY, "log_date"]
+
+
+class Archive:
+    """The stored snapshots at `path`, partitioned by their `log_date`; empty if nothing was stored yet.
+
+    A small index lists the days on which each file has ever had rows. It is written before the rows, so it may
+    name too many days but never too few, and a late upload touches only the partitions of its own days.
+    """
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"{SCHEMAS['sensor_log']}, log_date date"
+        self.table = CommitTable(spark, f"{path}/rows", schema, _FILE_DAY, day="log_date")
+        self._index = CommitTable(spark, f"{path}/file_days", "vessel_id bigint, source_file string, log_date date")
 
-def open_archive(spark: SparkSession, path: str) -> CommitTable:
-    """The archive table at `path`, empty if nothing was stored yet. A file's rows are replaced together."""
-    return CommitTable(spark, path, SCHEMAS["sensor_log"], FILE_KEY)
+    def read(self, days: DataFrame | None = None) -> DataFrame:
+        """All snapshots, or those of the `log_date` values in `days`."""
+        return self.table.read(days=days).drop("log_date")
+
+    def days_of(self, files: DataFrame) -> DataFrame:
+        """Each of these files with every `log_date` on which it may have rows."""
+        return self._index.read().join(files, FILE_KEY, "left_semi").distinct()
+
+    def add(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store rows, and in the same atomic commit drop the earlier rows of the files in `replacing`."""
+        dated = rows.withColumn("log_date", day_of("ts"))
+        outdated = None if replacing is None else self.days_of(replacing)
+        self._index.append(dated.select(*_FILE_DAY).distinct())
+        if self.table.next_commit():
+            self.table.append(dated, delete=outdated)
+        else:
+            self.table.replace(dated)
+
+    def compact(self, from_commits: int = COMPACT_EVERY) -> None:
+        """Fold the commits into the partitions that they touch, once there are so many."""
+        for table in (self._index, self.table):
+            if table.pending_commits() >= from_commits:
+                table.compact()
 
 
 def loaded_files(uploads: Ledger) -> DataFrame:
@@ -31,18 +60,19 @@ def loaded_files(uploads: Ledger) -> DataFrame:
     return loaded.select("vessel_id", F.col("file_path").alias("source_file"))
 
 
-def merge_uploads(archive: CommitTable, uploads: Ledger) -> DataFrame:
+def merge_uploads(archive: Archive, uploads: Ledger) -> DataFrame:
     """Let each loaded file replace its earlier version in one atomic commit, which writes only the uploads.
 
     Returns the merged archive with each row's `origin`: 'kept', 'replaced' or 'added'.
     """
-    commit = archive.next_commit()
-    archive.append(uploads.rows.withColumns(finite_readings()), commit, delete=loaded_files(uploads))
-    merged = archive.read(before=commit + 1, with_commit=True)
-    known = archive.read(before=commit).select(*FILE_KEY, F.lit("replaced").alias("origin")).distinct()
+    archive.compact()
+    files, commit = loaded_files(uploads), archive.table.next_commit()
+    known = archive.read(archive.days_of(files)).select(*FILE_KEY, F.lit("replaced").alias("origin")).distinct()
+    archive.add(uploads.rows.withColumns(finite_readings()), replacing=files)
+    merged = archive.table.read(with_commit=True)
     uploaded = merged.where(F.col(COMMIT) == commit).join(known, FILE_KEY, "left").fillna({"origin": "added"})
     kept = merged.where(F.col(COMMIT) < commit).withColumn("origin", F.lit("kept"))
-    return kept.unionByName(uploaded).drop(COMMIT)
+    return kept.unionByName(uploaded).drop(COMMIT, "log_date")
 
 
 def deduplicate(log: DataFrame) -> DataFrame:
@@ -73,14 +103,14 @@ def retention_plan(log: DataFrame, days_to_keep: int = RETENTION_DAYS) -> DataFr
     )
 
 
-def apply_retention(archive: CommitTable, days_to_keep: int = RETENTION_DAYS) -> DataFrame:
-    """Drop the expired days from the archive and return the `retention_plan` that was applied."""
-    rows = archive.read()
-    plan = stage(retention_plan(rows, days_to_keep))
+def apply_retention(archive: Archive, days_to_keep: int = RETENTION_DAYS) -> DataFrame:
+    """Drop the expired days from the archive and return the `retention_plan` that was applied.
+
+    Only partitions that lose rows, or have commits to fold, are written anew. `archive.table.clean_up()` then
+    frees the space of those that were replaced.
+    """
+    plan = stage(retention_plan(archive.read(), days_to_keep))
     expired = plan.where(F.col("action") == "expire")
     if not expired.isEmpty():
-        limits = expired.groupBy("vessel_id").agg(F.max("log_date").alias("expired_through"))
-        has_expired = holds(day_of("ts") <= F.col("expired_through"))
-        archive.replace(rows.join(limits, "vessel_id", "left").where(~has_expired))
-        logger.info("the archive no longer reads these folders: %s", ", ".join(archive.obsolete_folders()))
+        archive.table.rewrite(expired, lambda rows: rows.join(expired, ["vessel_id", "log_date"], "left_anti"))
     return plan

@@ -14,8 +14,8 @@ from wattwake.sources.tables import read_table, write_table
 
 def archive_merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after merging in new and re-uploaded files, without doubled rows."""
-    archive = maintenance.open_archive(spark, fresh_folder(spark, "archive"))
-    archive.replace(read_table(spark, data_dir, "sensor_log").withColumns(finite_readings()))
+    archive = maintenance.Archive(spark, fresh_folder(spark, "archive"))
+    archive.add(read_table(spark, data_dir, "sensor_log").withColumns(finite_readings()))
     return maintenance.merge_uploads(archive, ingest_uploads(spark, data_dir))
 
 
@@ -27,9 +27,11 @@ def archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop each vessel's days that lie over 30 days before its newest; returns every day's fate."""
-    archive = maintenance.open_archive(spark, fresh_folder(spark, "archive"))
-    archive.replace(read_table(spark, data_dir, "sensor_log"))
-    return maintenance.apply_retention(archive)
+    archive = maintenance.Archive(spark, fresh_folder(spark, "archive"))
+    archive.add(read_table(spark, data_dir, "sensor_log"))
+    plan = maintenance.apply_retention(archive)
+    archive.table.clean_up()
+    return plan
 
 
 def daily_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +44,14 @@ def daily_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_totals_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily engine totals, then upsert the days that the late uploads affect."""
     log = read_table(spark, data_dir, "sensor_log")
+    archive = maintenance.Archive(spark, fresh_folder(spark, "archive"))
+    archive.add(log)
     table = open_daily_totals(spark, fresh_folder(spark, "daily-totals"))
     table.replace(daily_totals(log))
-    return refresh_daily_totals(table, log, ingest_uploads(spark, data_dir))
+    return refresh_daily_totals(table, archive, ingest_uploads(spark, data_dir))
 
 
 def log_retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the vessels' folders and remove the daily logs older than 30 days; returns every file's fate."""
-    copy = WorkingCopy(read_table(spark, data_dir, "log_files"))
+    copy = WorkingCopy(read_table(spark, data_dir, "log_files"), fresh_folder(spark, "sweep"))
     return copy.sweep(read_table(spark, data_dir, "logger_runs"))

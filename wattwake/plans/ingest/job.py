@@ -44,7 +44,7 @@ def ingest_folders(
 
     Raises `FileNotFoundError` for a missing root and `UnusableFolderError` if no file at all loads.
     """
-    ledger = ingest_files(read_log_folders(spark, root, vessel_id), out, fail_on_bad_timestamp)
+    ledger = ingest_files(read_log_folders(spark, root, vessel_id, out=out), out, fail_on_bad_timestamp)
     if ledger.files.where(F.col("status") == "ok").isEmpty():
         raise UnusableFolderError(f"{root} holds no log file that can be loaded")
     return ledger

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.functions import csv_text
+from wattwake.functions.numbers import holds
 from wattwake.functions.readings import COLUMN_OF_CODE, LOG_HEADER, READINGS, READINGS_SCHEMA
 from wattwake.plans.ingest.validation import FILE_REPORT, lines_before, with_status
 
 LINES_PER_CHUNK = 2000
+LONG_FILE_BYTES = 1024 * 1024
 LEDGER_SCHEMA = (
     "file_id bigint, vessel_id bigint, file_path string, status string, missing_columns string, "
     f"line_no bigint, ts timestamp_ntz, {READINGS_SCHEMA}, reason string, raw_line string, kind string"
@@ -22,22 +24,18 @@ def split_files(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
     """One row per non-empty line: `line_no`, `line`, any `shape_fault`, and the required fields as text.
 
     Fields are found by header name, so their order and extra columns do not matter. Line 1 stands for
-    the file itself, and is all that a file with a faulty `status` gives. Lines are spread over the tasks
-    in chunks, so that one huge file is parsed as evenly as many small ones.
+    the file itself, and is all that a file with a faulty `status` gives. Files are parsed where they are read.
+    Only the lines of a long one are first spread over the tasks, in chunks.
     """
-    loadable_text = F.when(F.col("status") == "ok", F.col("content")).otherwise("")
-    texts = with_status(files, required).select(
-        *FILE_REPORT,
-        F.array(*[F.array_position("names", name).cast("int") - 1 for name in required]).alias("places"),
-        F.size("names").alias("width"),
-        lines_before(files).alias("lines_before"),
-        csv_text.lines(loadable_text).alias("text"),
-    )
+    # Log folders already deliver their long files in pieces, each read by a task of its own.
+    is_long = holds(F.octet_length("content") > LONG_FILE_BYTES) & F.lit("lines_before" not in files.columns)
+    whole = _file_lines(files.where(~is_long), required).withColumn("start", F.lit(1))
     chunks = F.transform(
         F.sequence(F.lit(1), F.size("text"), F.lit(LINES_PER_CHUNK)),
         lambda start: F.struct(start.alias("start"), F.slice("text", start, LINES_PER_CHUNK).alias("chunk")),
     )
-    spread_out = texts.select("*", F.inline(chunks)).drop("text").repartition("file_id", "lines_before", "start")
+    chunked = _file_lines(files.where(is_long), required).select("*", F.inline(chunks)).drop("text")
+    spread_out = whole.withColumnRenamed("text", "chunk").unionByName(chunked.repartition("file_id", "start"))
     place_in_piece = F.col("start") + F.col("offset")
     lines = (
         spread_out.select("*", F.posexplode("chunk").alias("offset", "line"))
@@ -56,6 +54,18 @@ def split_files(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _file_lines(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
+    """Each file's verdict, the `places` of the required fields, the header's `width`, and its lines as `text`."""
+    loadable_text = F.when(F.col("status") == "ok", F.col("content")).otherwise("")
+    return with_status(files, required).select(
+        *FILE_REPORT,
+        F.array(*[F.array_position("names", name).cast("int") - 1 for name in required]).alias("places"),
+        F.size("names").alias("width"),
+        lines_before(files).alias("lines_before"),
+        csv_text.lines(loadable_text).alias("text"),
+    )
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """The entries of a `Ledger`: one per file and one per non-empty data line, told apart by `kind`."""
     typed = split_files(files, LOG_HEADER).select(

@@ -33,7 +33,8 @@ def with_status(files: DataFrame, required: tuple[str, ...] = LOG_HEADER) -> Dat
     """Add the header's `names`, the file's `status`, and `missing_columns` where that is the fault."""
     missing = F.array_except(F.lit(list(required)), F.col("names"))
     status = (
-        F.when(F.col("file_path").contains("/"), "in_subfolder")
+        F.when(F.col("vessel_id").isNull(), "no_vessel_folder")
+        .when(F.col("file_path").contains("/"), "in_subfolder")
         .when(~is_log_candidate(), "not_csv")
         .when(F.col("content").isNull(), "unreadable")
         .when(F.col("content") == "", "empty")
@@ -54,15 +55,16 @@ def folder_statuses(file_report: DataFrame) -> DataFrame:
         .when(F.bool_or(is_log_candidate()), "none_valid")
         .otherwise("no_csv")
     )
-    return file_report.groupBy("vessel_id").agg(status.alias("folder_status"))
+    return file_report.dropna(subset="vessel_id").groupBy("vessel_id").agg(status.alias("folder_status"))
 
 
 def log_skipped_files(file_report: DataFrame) -> None:
-    """Warn of CSV files that do not load."""
-    skipped = file_report.where(is_log_candidate() & (F.col("status") != "ok"))
+    """Warn of CSV files that do not load, and of entries in the root that belong to no vessel."""
+    skipped = file_report.where((is_log_candidate() | F.col("vessel_id").isNull()) & (F.col("status") != "ok"))
+    owner = F.coalesce(F.concat(F.lit("vessel "), F.col("vessel_id").cast("string")), F.lit("root")).alias("owner")
     fault = F.concat_ws(" ", "status", "missing_columns").alias("fault")
-    template = "vessel {vessel_id}: skipped {file_path} ({fault})"
-    log_rows(logger, logging.WARNING, skipped.select("vessel_id", "file_path", fault), template)
+    template = "{owner}: skipped {file_path} ({fault})"
+    log_rows(logger, logging.WARNING, skipped.select("vessel_id", owner, "file_path", fault), template)
 
 
 def log_unusable_folders(file_report: DataFrame) -> None:
@@ -81,11 +83,11 @@ def validate_files(files: DataFrame, out: str, fail: bool = True) -> DataFrame:
     log_unusable_folders(report)
     if fail:
         _require_usable_folders(report)
-    return report.join(folder_statuses(report), "vessel_id").select(*FILE_REPORT, "folder_status")
+    return report.join(folder_statuses(report), "vessel_id", "left").select(*FILE_REPORT, "folder_status")
 
 
 def _require_usable_folders(file_report: DataFrame) -> None:
-    if file_report.isEmpty():
+    if file_report.dropna(subset="vessel_id").isEmpty():
         raise UnusableFolderError("found no vessel folder")
     if unusable := _unusable_folders(file_report).count():
         raise UnusableFolderError(f"{unusable} vessel folder(s) hold no usable log file")

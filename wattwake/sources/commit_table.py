@@ -3,11 +3,15 @@
 Each write is one numbered folder, `commit=<n>`, and counts once Spark has marked it `_SUCCESS`. A
 stopped write is therefore invisible, and repeating it under the same number doubles nothing: streams
 use their batch id. Reading drops the rows whose key a later commit has rewritten or deleted.
+
+A table that grows with time names its `day` column, and each commit is then partitioned into periods of
+days. Reading some days opens only their periods, and a rewrite replaces only the periods that change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,16 +19,30 @@ from wattwake.sources import storage
 from wattwake.sources.tables import empty_table
 
 COMMIT = "commit"
+# Jobs compact a table when it has this many pending commits.
+COMPACT_EVERY = 20
+PERIOD_DAYS_SETTING = "spark.wattwake.partitionDays"
 _ACTION = "_action"
 _ADD, _PUT, _DELETE = "add", "put", "delete"
+# A full commit supersedes all earlier deltas, and earlier full commits in the periods that it holds.
 _FULL, _DELTA = "full", "delta"
+_PERIOD, _UNDATED = "period", "undated"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class _Part(NamedTuple):
+    """One period of a commit, named `<first day since 1970>_<days>`; empty in a table without days."""
+
+    extent: str
+    number: int
+    period: str = ""
+
+
 class CommitTable:
     """A table at `path` with one writer at a time. Rows that share a `key` are replaced together.
 
-    Every write returns the written rows as stored, so that later steps need not compute them again.
+    A key must include the `day`, if there is one. Every write returns the written rows as stored, so that
+    later steps need not compute them again.
     """
 
     def __init__(
@@ -34,12 +52,17 @@ class CommitTable:
         schema: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        day: str | None = None,
     ) -> None:
+        if key and day and day not in key:
+            raise ValueError(f"the key of {path} must include its day, {day}")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.day = day
+        self._own_parts: set[_Part] = set()
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, in order."""
@@ -47,82 +70,154 @@ class CommitTable:
 
     def next_commit(self) -> int:
         """The number after the last finished commit."""
-        return max((number for _, number in self._live()), default=-1) + 1
-
-    def read(self, before: int | None = None, with_commit: bool = False) -> DataFrame:
-        """The current rows, or those that the table held before a commit."""
-        live = self._live(before)
-        rows = self._load(live).where(F.col(_ACTION) != _DELETE)
-        if self.key and len(live) > 1:
-            rewrites = self._load(live[1:]).where(F.col(_ACTION) != _ADD)
-            latest = rewrites.groupBy(*self.key).agg(F.max(COMMIT).alias(COMMIT)).alias("later")
-            superseded = [F.col(f"held.{name}") == F.col(f"later.{name}") for name in self.key]
-            superseded.append(F.col(f"held.{COMMIT}") < F.col(f"later.{COMMIT}"))
-            rows = rows.alias("held").join(latest, superseded, "left_anti")
+        fulls, deltas = self._live_commits()
+        return max([*fulls, *deltas], default=-1) + 1
+
+    def pending_commits(self) -> int:
+        """How many commits `compact` would fold."""
+        return len(self._live_commits()[1])
+
+    def read(self, before: int | None = None, days: DataFrame | None = None, with_commit: bool = False) -> DataFrame:
+        """The current rows, or those held before a commit; given `days`, only of the days that occur in it."""
+        parts = self._live(before)
+        if days is None or not parts:
+            rows = self._resolve(parts)
+        else:
+            periods, on_days = self._locate(days, parts)
+            rows = self._resolve([part for part in parts if part.period in periods]).where(on_days)
         return rows.select(*self.schema.names, COMMIT) if with_commit else rows.to(self.schema)
 
     def append(self, rows: DataFrame, commit: int | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Add rows, after deleting the stored rows of the keys in `delete`."""
-        return self._write(_DELTA, commit, rows, _ADD, delete)
+        return self._write(_DELTA, commit, self._actions(rows, _ADD, delete))
 
     def upsert(self, rows: DataFrame, commit: int | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Like `append`, but the rows also replace the stored rows of their own keys."""
-        return self._write(_DELTA, commit, rows, _PUT, delete)
+        return self._write(_DELTA, commit, self._actions(rows, _PUT, delete))
 
-    def replace(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table; they may be derived from it."""
-        return self._write(_FULL, commit, rows, _ADD, None)
+        return self._replace({part.period for part in self._live()}, rows, None)
 
-    def compact(self) -> None:
-        """Fold the commits into one, which keeps the last one's number, so that reads need no join."""
-        live = self._live()
-        if len(live) > 1:
-            self.replace(self.read(), commit=live[-1][1])
+    def rewrite(self, days: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the periods of some days through a filter. Pending commits are folded in; other periods stay."""
+        parts = self._live()
+        self._fold(parts, self._locate(days, parts)[0], keep, None)
 
-    def is_fragmented(self) -> bool:
-        """Whether the later commits outweigh the first. Compacting only then keeps its total cost linear."""
-        live = self._live()
-        first, later = (storage.source_bytes(self._load(commits)) for commits in (live[:1], live[1:]))
-        return len(live) > 1 and later >= first
+    def compact(self) -> None:
+        """Fold the pending commits into the periods that they touch, under the last one's number."""
+        if pending := self._live_commits()[1]:
+            self._fold(self._live(), set(), lambda rows: rows, pending[-1])
 
     def obsolete_folders(self) -> list[str]:
-        """Commits that a full rewrite has superseded. The table's owner may remove them to free space."""
-        live = self._live()
+        """The folders that later commits have superseded. The table's owner may remove them to free space."""
         written = [(extent, number) for extent in (_FULL, _DELTA) for number in self._finished(extent)]
-        return [self._folder(*commit) for commit in written if commit not in live]
+        live = set(self._live())
+        return [self._folder(part) for commit in written for part in self._parts(*commit) if part not in live]
 
-    def _folder(self, extent: str, number: int) -> str:
-        return f"{self.path}/extent={extent}/{COMMIT}={number}"
+    def clean_up(self, before: int | None = None) -> None:
+        """Remove the obsolete folders that this very object wrote; no reader may still be using them.
 
-    def _finished(self, extent: str, after: int = -1, before: int | None = None) -> list[int]:
-        names = storage.entries(self.spark, f"{self.path}/extent={extent}")
-        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{COMMIT}="))
-        wanted = [number for number in numbers if number > after and (before is None or number < before)]
-        return [n for n in wanted if storage.is_file(self.spark, f"{self._folder(extent, n)}/_SUCCESS")]
+        With `before`, the table stays readable as it was before that commit.
+        """
+        last_full, live = max(self._finished(_FULL, before=before), default=-1), set(self._live(before))
+        in_use = live | {_Part(extent, number) for extent, number, _ in live} | {_Part(_FULL, last_full)}
+        for part in [part for part in self._own_parts if part.number <= last_full and part not in in_use]:
+            storage.remove_own_folder(self.spark, self._folder(part))
+            self._own_parts.remove(part)
 
-    def _live(self, before: int | None = None) -> list[tuple[str, int]]:
-        """The last full commit, if any, and the commits after it."""
-        base = self._finished(_FULL, before=before)[-1:]
-        later = self._finished(_DELTA, after=max(base, default=-1), before=before)
-        return [(_FULL, number) for number in base] + [(_DELTA, number) for number in later]
+    def _folder(self, part: _Part) -> str:
+        commit = f"{self.path}/extent={part.extent}/{COMMIT}={part.number}"
+        return f"{commit}/{_PERIOD}={part.period}" if part.period else commit
 
-    def _load(self, commits: list[tuple[str, int]]) -> DataFrame:
+    def _finished(self, extent: str, after: int = -1, before: int | None = None) -> list[int]:
+        numbers = sorted(map(int, storage.partition_values(self.spark, f"{self.path}/extent={extent}", COMMIT)))
+        wanted = [number for number in numbers if number > after and (before is None or number < before)]
+        return [n for n in wanted if storage.is_file(self.spark, f"{self._folder(_Part(extent, n))}/_SUCCESS")]
+
+    def _live_commits(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The full commits, and the deltas after the last of them."""
+        fulls = self._finished(_FULL, before=before)
+        return fulls, self._finished(_DELTA, after=max(fulls, default=-1), before=before)
+
+    def _parts(self, extent: str, number: int) -> list[_Part]:
+        whole = _Part(extent, number)
+        periods = storage.partition_values(self.spark, self._folder(whole), _PERIOD) if self.day else [""]
+        return [whole._replace(period=period) for period in periods]
+
+    def _live(self, before: int | None = None) -> list[_Part]:
+        fulls, deltas = self._live_commits(before)
+        newest = {part.period: part for number in fulls for part in self._parts(_FULL, number)}
+        return [*newest.values(), *[part for number in deltas for part in self._parts(_DELTA, number)]]
+
+    def _period(self, parts: Sequence[_Part]) -> Column:
+        """The period of a row. A table keeps the length of period with which it began."""
+        lengths = (part.period.partition("_")[2] for part in parts if part.period != _UNDATED)
+        length = int(next(lengths, None) or self.spark.conf.get(PERIOD_DAYS_SETTING, "32"))
+        first = F.unix_date(self.day) - F.pmod(F.unix_date(self.day), F.lit(length))
+        return F.coalesce(F.concat(first.cast("string"), F.lit(f"_{length}")), F.lit(_UNDATED))
+
+    def _locate(self, days: DataFrame, parts: Sequence[_Part]) -> tuple[set[str], Column]:
+        """The stored periods of some days, and a filter for those days that reaches the scan."""
+        stored = {part.period for part in parts}
+        found = days.select(self._period(parts), F.unix_date(self.day)).distinct().collect()
+        periods = stored & {period for period, _ in found}
+        dates = [f"date_from_unix_date({day})" for period, day in found if period in stored and day is not None]
+        on_days = F.expr(f"{self.day} IN ({', '.join(dates)})") if dates else F.lit(False)
+        return periods, on_days | F.col(self.day).isNull() if _UNDATED in periods else on_days
+
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
         stored = StructType(list(self.schema.fields)).add(_ACTION, "string").add(COMMIT, "long")
-        if not commits:
+        if not parts:
             return empty_table(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*[self._folder(*commit) for commit in commits])
-
-    def _write(
-        self, extent: str, commit: int | None, rows: DataFrame, action: str, delete: DataFrame | None
-    ) -> DataFrame:
-        number = self.next_commit() if commit is None else commit
+        reader = self.spark.read.schema(stored.add(_PERIOD, "string") if self.day else stored)
+        return reader.option("basePath", self.path).parquet(*map(self._folder, parts))
+
+    def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of these parts that none of them supersedes."""
+        rows = self._load(parts).where(F.col(_ACTION) != _DELETE)
+        oldest = min((part.number for part in parts), default=0)
+        later = [part for part in parts if part.extent == _DELTA and part.number > oldest]
+        if not (self.key and later):
+            return rows
+        rewrites = self._load(later).where(F.col(_ACTION) != _ADD)
+        latest = rewrites.groupBy(*self.key).agg(F.max(COMMIT).alias(COMMIT)).alias("later")
+        superseded = [F.col(f"held.{name}").eqNullSafe(F.col(f"later.{name}")) for name in self.key]
+        superseded.append(F.col(f"held.{COMMIT}") < F.col(f"later.{COMMIT}"))
+        return rows.alias("held").join(latest, superseded, "left_anti")
+
+    def _fold(
+        self, parts: Sequence[_Part], periods: set[str], keep: Callable[[DataFrame], DataFrame], commit: int | None
+    ) -> None:
+        periods = periods | {part.period for part in parts if part.extent == _DELTA}
+        rows = self._resolve([part for part in parts if part.period in periods]).to(self.schema)
+        self._replace(periods, keep(rows), commit)
+
+    def _replace(self, periods: Collection[str], rows: DataFrame, commit: int | None) -> DataFrame:
+        actions = self._actions(rows, _ADD, None)
+        if self.day and periods:
+            # A deletion of nothing gives a period its folder even if no row is left in it.
+            listed = F.explode(F.split(F.lit(" ".join(periods)), " ")).alias(_PERIOD)
+            blanks = self.spark.range(1).select(listed, F.lit(_DELETE).alias(_ACTION))
+            actions = actions.unionByName(blanks, allowMissingColumns=True)
+        return self._write(_FULL, commit, actions)
+
+    def _actions(self, rows: DataFrame, action: str, delete: DataFrame | None) -> DataFrame:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows for {self.path} lack the columns {sorted(missing)}")
         actions = rows.to(self.schema).withColumn(_ACTION, F.lit(action))
         if delete is not None:
             deletions = delete.select(*self.key, F.lit(_DELETE).alias(_ACTION))
             actions = actions.unionByName(deletions, allowMissingColumns=True)
-        writer = actions.write.mode("overwrite").option(_MARK_SUCCESS, True).partitionBy(*self.partition_by)
-        writer.parquet(self._folder(extent, number))
-        return self._load([(extent, number)]).where(F.col(_ACTION) != _DELETE).to(self.schema)
+        return actions.withColumn(_PERIOD, self._period(self._live())) if self.day else actions
+
+    def _write(self, extent: str, commit: int | None, actions: DataFrame) -> DataFrame:
+        whole = _Part(extent, self.next_commit() if commit is None else commit)
+        folders = [_PERIOD, *self.partition_by] if self.day else self.partition_by
+        if self.day:
+            # Few files for a small period and many for a large one, whose row groups each span few days.
+            actions = actions.hint("rebalance", _PERIOD).sortWithinPartitions(*folders, self.day)
+        actions.write.mode("overwrite").option(_MARK_SUCCESS, True).partitionBy(*folders).parquet(self._folder(whole))
+        parts = self._parts(extent, whole.number)
+        self._own_parts |= {whole, *parts}
+        return self._resolve(parts).to(self.schema)

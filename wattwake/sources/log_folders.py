@@ -1,147 +1,183 @@
 """Log folders as a table of files: `<root>/<vessel id>/<file>`.
 
-The result has the columns of the `log_files` table, so every job reads either. Folders whose name is
-not a number, such as `processed_data`, belong to no vessel and are never read.
+The result has the columns of the `log_files` table, so every job reads either. Unlike Spark's file sources,
+this keeps what validation must report: empty files, unreadable ones (null content), names that begin with
+an underscore, empty folders (an empty `file_path`), and entries of the root that are no vessel's folder (a
+null `vessel_id`). Tasks do all listing and reading, so no machine holds the names of all files.
 """
 
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattwake.functions.clock import EPOCH, clock_time, plus_micros
+from wattwake.operators.limits import task_count
 from wattwake.sources import storage
-from wattwake.sources.tables import file_stream_reader
 from wattwake.sources.text_files import open_root
 
-PIECE_BYTES = 32 * 1024 * 1024
-_VESSEL_FOLDER = r"0|-?[1-9][0-9]*"
-_LISTING = pa.schema({"vessel_id": pa.int64(), "file_path": pa.string(), "modified_us": pa.int64()})
-_LISTING_DDL = "vessel_id bigint, file_path string, modified_us bigint"
-_PIECES = _LISTING.append(pa.field("content", pa.binary())).append(pa.field("lines_before", pa.int64()))
-_PIECES_DDL = f"{_LISTING_DDL}, content binary, lines_before bigint"
+PIECE_BYTES = 16 * 1024 * 1024
+# Where the flagged analysis exports to by default. It is no vessel's folder, and no cause for a report.
+EXPORT_FOLDER = "processed_data"
+_VESSEL_FOLDER = re.compile(r"0|-?[1-9][0-9]*")
+_LISTING = pa.schema({"vessel_id": pa.int64(), "file_path": pa.string(), "modified_us": pa.int64(), "size": pa.int64()})
+_PIECES = pa.schema([*_LISTING, ("start", pa.int64()), ("lines_before", pa.int64()), ("content", pa.binary())])
+
+
+class LogRoot(NamedTuple):
+    """A root of vessel folders, or the folder of `only_vessel`, in a form that tasks can open."""
+
+    uri: str
+    only_vessel: int | None
+    own_names: Collection[str]
+
+    def folder(self, base: str, vessel: int | None) -> str:
+        """A vessel's folder, given the root's path in its file system."""
+        return f"{base}/{vessel}" if self.only_vessel is None else base
 
 
 def read_log_folders(
-    spark: SparkSession, root: str, vessel_id: int | None = None, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession, root: str, vessel_id: int | None = None, piece_bytes: int = PIECE_BYTES, out: str | None = None
 ) -> DataFrame:
     """The files of every vessel's folder or, given `vessel_id`, of `root` as that vessel's folder.
 
-    Tasks list and read the folders, so no machine holds the names of all files. Unlike Spark's file
-    sources, this keeps what validation must report: empty files, unreadable ones (null content) and
-    empty folders (one row with an empty `file_path`). Only CSV files directly in a folder are opened.
-
-    A file longer than `piece_bytes` comes as several rows. Each repeats the header, and `lines_before`
-    counts the lines between the header and the piece.
+    Only CSV files directly in a folder are opened. A file longer than `piece_bytes` is read by several tasks
+    and comes as several rows. Each repeats the header, and `lines_before` counts the lines between the header
+    and the piece. `out` is the job's own result folder, which is not reported if it lies in the root.
     """
-    if not storage.is_folder(spark, root):
-        raise FileNotFoundError(f"the log folder {root} does not exist")
-    uri = storage.qualified(spark, root)
-    vessels = _vessels_under(uri) if vessel_id is None else [vessel_id]
-
-    def folder_of(base: str, vessel: int) -> str:
-        return f"{base}/{vessel}" if vessel_id is None else base
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_root(uri)
-        for batch in batches:
-            for vessel in batch["vessel_id"].to_pylist():
-                yield _listing(file_system, folder_of(base, vessel), vessel)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_root(uri)
-        pending, pending_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            folder = folder_of(base, file["vessel_id"])
-            for content, lines_before in _pieces(file_system, folder, file["file_path"], piece_bytes):
-                pending.append({**file, "content": content, "lines_before": lines_before})
-                pending_bytes += len(content or file["file_path"])
-                if pending_bytes >= piece_bytes:
-                    yield pa.RecordBatch.from_pylist(pending, _PIECES)
-                    pending, pending_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _PIECES)
-
-    cores = spark.sparkContext.defaultParallelism
-    readers = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    folders = spark.createDataFrame(pa.table({"vessel_id": pa.array(vessels, pa.int64())}))
-    listing = folders.mapInArrow(list_files, _LISTING_DDL).repartition(readers, "vessel_id", "file_path")
-    return listing.mapInArrow(read_files, _PIECES_DDL).select(*_log_file_columns(), "lines_before")
-
-
-def watch_log_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of every vessel's folder as a stream, each once. Uploads must be moved in whole."""
-    if not storage.is_folder(spark, root):
-        raise FileNotFoundError(f"the log folder {root} does not exist")
-    reader = file_stream_reader(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.schema("path string, modificationTime timestamp, length long, content binary").load(root)
-    relative = F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2))
-    in_vessel_folder = rf"(?s)\A({_VESSEL_FOLDER})/(.*)"
-    files = found.where(relative.rlike(in_vessel_folder)).select(
-        F.regexp_extract(relative, in_vessel_folder, 1).cast("long").alias("vessel_id"),
-        F.regexp_extract(relative, in_vessel_folder, 2).alias("file_path"),
-        F.unix_micros("modificationTime").alias("modified_us"),
-        "content",
-    )
-    return files.select(*_log_file_columns())
+    located = locate_root(spark, root, vessel_id, out)
+    return read_files(list_files(spark, located), located, piece_bytes)
 
 
-def _log_file_columns() -> list[Column]:
-    """The id is a hash of the file's place, and the time of its last change is in UTC."""
-    return [
-        F.xxhash64("vessel_id", "file_path").alias("file_id"),
-        F.col("vessel_id"),
-        F.col("file_path"),
-        plus_micros(clock_time(EPOCH), F.col("modified_us")).alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    ]
+def file_id() -> Column:
+    """The id of a file in a folder: a hash of its place."""
+    return F.xxhash64("vessel_id", "file_path")
+
 
+def locate_root(spark: SparkSession, root: str, vessel_id: int | None = None, out: str | None = None) -> LogRoot:
+    """The root for `list_files` and `read_files`; it must exist."""
+    if not storage.is_folder(spark, root):
+        raise FileNotFoundError(f"the log folder {root} does not exist")
+    uri = storage.qualified(spark, root)
+    out_in_root = storage.qualified(spark, out or root).partition(f"{uri}/")[2]
+    return LogRoot(uri, vessel_id, {EXPORT_FOLDER, out_in_root.partition("/")[0]})
 
-def _vessels_under(uri: str) -> list[int]:
-    file_system, base = open_root(uri)
-    found = file_system.get_file_info(fs.FileSelector(base))
-    names = [entry.base_name for entry in found if entry.type == fs.FileType.Directory]
-    return [int(name) for name in names if re.fullmatch(_VESSEL_FOLDER, name)]
 
+def list_files(spark: SparkSession, root: LogRoot) -> DataFrame:
+    """Every file with its `vessel_id`, `file_path`, `modified_us` and `size`.
 
-def _listing(file_system: fs.FileSystem, folder: str, vessel: int) -> pa.RecordBatch:
-    files = [
-        {
-            "vessel_id": vessel,
-            "file_path": entry.path.removeprefix(f"{folder}/"),
-            "modified_us": entry.mtime_ns and entry.mtime_ns // 1000,
-        }
-        for entry in file_system.get_file_info(fs.FileSelector(folder, recursive=True))
-        if entry.type != fs.FileType.Directory
-    ]
-    return pa.RecordBatch.from_pylist(files or [{"vessel_id": vessel, "file_path": ""}], _LISTING)
+    The root, each vessel's folder and each of its subfolders are listed by different tasks. Until it is
+    listed, a folder is a row whose path ends in a slash.
+    """
 
+    def listed(folders: DataFrame) -> DataFrame:
+        dealt = folders.repartition(task_count(spark), "vessel_id", "file_path")
+        return storage.pin(dealt.mapInArrow(partial(_list_folders, root), from_arrow_schema(_LISTING)))
+
+    found = listed(spark.range(1, numPartitions=1).mapInArrow(partial(_list_root, root), from_arrow_schema(_LISTING)))
+    is_folder = F.col("file_path").endswith("/")
+    subfolders = found.where(is_folder)
+    return found if subfolders.isEmpty() else found.where(~is_folder).unionByName(listed(subfolders))
+
+
+def read_files(listing: DataFrame, root: LogRoot, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The listed files in pieces, with `modified_at` in UTC."""
+    place, zero = ("vessel_id", "file_path"), F.lit(0).cast("long")
+    is_log = F.col("file_path").rlike(r"\A[^/]*\.csv\z")
+    is_long = is_log & (F.col("size") > piece_bytes)
+
+    def loaded(pieces: DataFrame) -> DataFrame:
+        dealt = pieces.withColumn("is_log", is_log).repartition(task_count(listing.sparkSession), *place, "start")
+        return dealt.mapInArrow(partial(_read_pieces, root, piece_bytes), from_arrow_schema(_PIECES))
+
+    files = listing.select(*_LISTING.names).withColumns({"start": zero, "lines_before": zero})
+    if not files.where(is_long).isEmpty():
+        # A piece's line numbers follow from the lines in the pieces before it, which takes a pass to count.
+        starts = F.explode(F.sequence(zero, F.col("size") - 1, F.lit(piece_bytes)))
+        lines = F.length("content") - F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n"))) - 1
+        counted = loaded(files.where(is_long).withColumn("start", starts)).withColumn("lines", lines)
+        before = F.sum("lines").over(Window.partitionBy(*place).orderBy("start")) - F.col("lines")
+        numbered = storage.pin(counted.withColumn("lines_before", before).select(*files.columns))
+        files = files.where(~is_long).unionByName(numbered)
+    return loaded(files).select(
+        file_id().alias("file_id"),
+        *place,
+        plus_micros(clock_time(EPOCH), F.col("modified_us")).alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "lines_before",
+    )
 
-def _pieces(
-    file_system: fs.FileSystem, folder: str, file_path: str, piece_bytes: int
-) -> Iterator[tuple[bytes | None, int]]:
-    """A file's text in pieces of whole lines, each with the header and the count of lines before it.
 
-    A file that cannot be opened gives null. A failure further in is left to fail the task, which Spark
-    retries, because half a file must not pass for a whole one.
+def _list_root(root: LogRoot, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_root(root.uri)
+    rows = [] if root.only_vessel is None else [{"vessel_id": root.only_vessel, "file_path": "/"}]
+    for entry in [] if rows else file_system.get_file_info(fs.FileSelector(base)):
+        name = entry.base_name
+        if entry.type == fs.FileType.Directory and _VESSEL_FOLDER.fullmatch(name) and -(2**63) <= int(name) < 2**63:
+            rows.append({"vessel_id": int(name), "file_path": "/"})
+        elif name not in root.own_names:
+            rows.append({"file_path": f"../{name}"})
+    yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+
+def _list_folders(root: LogRoot, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each vessel's folder by its entries, and each subfolder by all files below it."""
+    file_system, base = open_root(root.uri)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        found, folder, is_top = [row], root.folder(base, row["vessel_id"]), row["file_path"] == "/"
+        if row["file_path"].endswith("/"):
+            selector = fs.FileSelector(f"{folder}/{row['file_path']}".rstrip("/"), recursive=not is_top)
+            found = [row | _described(entry, folder) for entry in file_system.get_file_info(selector)]
+            found = [entry for entry in found if is_top or not entry["file_path"].endswith("/")]
+        yield pa.RecordBatch.from_pylist(found or [row | {"file_path": row["file_path"][:-1], "size": 0}], _LISTING)
+
+
+def _read_pieces(root: LogRoot, piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_root(root.uri)
+    pending, pending_bytes = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        path = f"{root.folder(base, piece['vessel_id'])}/{piece['file_path']}"
+        content = _piece(file_system, path, piece["start"], piece_bytes) if piece["is_log"] else None
+        if content is not None or piece["start"] == 0:
+            pending.append(piece | {"content": content})
+            pending_bytes += len(content or path)
+        if pending_bytes >= piece_bytes:
+            yield pa.RecordBatch.from_pylist(pending, _PIECES)
+            pending, pending_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(pending, _PIECES)
+
+
+def _described(entry: fs.FileInfo, folder: str) -> dict:
+    path = entry.path.removeprefix(f"{folder}/")
+    if entry.type == fs.FileType.Directory:
+        return {"file_path": f"{path}/", "size": 0}
+    return {"file_path": path, "modified_us": entry.mtime_ns and entry.mtime_ns // 1000, "size": entry.size or 0}
+
+
+def _piece(file_system: fs.FileSystem, path: str, start: int, length: int) -> bytes | None:
+    """The header, and the lines that begin in a range of the bytes after it.
+
+    None stands for a file that cannot be opened, or for a later range in which no line begins. A failure
+    further in is left to fail the task, which Spark retries, because half a file must not pass for a whole one.
     """
-    if "/" in file_path or not file_path.endswith(".csv"):
-        yield None, 0
-        return
     try:
-        stream = io.BufferedReader(file_system.open_input_stream(f"{folder}/{file_path}"))
+        stream = io.BufferedReader(file_system.open_input_file(path))
         header = stream.readline()
     except OSError:
-        yield None, 0
-        return
+        if start:
+            raise
+        return None
     with stream:
-        lines_before = 0
-        while True:
-            body = stream.read(piece_bytes) + stream.readline()
-            yield header + body, lines_before
-            lines_before += body.count(b"\n")
-            if not stream.peek(1):
-                return
+        if start:
+            stream.seek(min(len(header) + start - 1, stream.raw.size()))
+            stream.readline()
+        left = len(header) + start + length - stream.tell()
+        body = stream.read(left - 1) + stream.readline() if left > 0 else b""
+    return header + body if body or not start else None

@@ -1,18 +1,22 @@
 """Folders on the cluster's file systems, and working space in the shared checkpoint folder."""
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Part files, markers, checksums and partition folders.
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\w+=")
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_warned_of: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -50,7 +54,15 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # One text for the whole listing, because every call into the JVM is a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{file_system.makeQualified(location).toString().rstrip('/')}/")[1:])
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the folders named `<column>=<value>` in a folder."""
+    return [name.removeprefix(f"{column}=") for name in entries(spark, folder) if name.startswith(f"{column}=")]
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -75,42 +87,62 @@ def result_folder(spark: SparkSession, out: str, name: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder
+    that lasts as long as the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if _is_cluster(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="wattwake-")
+        file_system, location = _resolve(spark, folder)
+        file_system.deleteOnExit(location)
+    warn_if_local(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def warn_if_local(spark: SparkSession, folder: str) -> None:
+    """Warn, once, that a cluster is about to write to a folder of the machines' own file system."""
+    if _is_cluster(spark) and folder not in _warned_of and qualified(spark, folder).startswith("file:"):
+        _warned_of.add(folder)
+        logger.warning("%s is a local path; it must be one shared mount on every machine", folder)
+
+
+def _is_cluster(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] != "local"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/wattwake/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table in the shared folder, for plans that read them again.
-
-    The table cuts the lineage, survives lost executors, and lets each reader prune columns. Its folder
-    is made here and goes away when the application or the enclosing `staging_scope` ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one. It goes when the application or the enclosing `staging_scope` ends."""
     path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
     file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     _staged_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once into a Parquet table in a `scratch_folder`, for plans that read them again.
+
+    The table cuts the lineage, survives lost executors, and lets each reader prune columns.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that `stage` made inside, so that a long stream does not pile them up."""
+    """On leaving, remove the scratch folders that were made inside, so that a long job does not pile them up."""
     own_folders: list[str] = []
     token = _staged_in_scope.set(own_folders)
     try:
@@ -118,9 +150,14 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for folder in own_folders:
-            file_system, location = _resolve(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run. Never pass one that it was given."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def pin(rows: DataFrame) -> DataFrame:

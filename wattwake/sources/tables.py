@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattwake.sources import storage
 
+FILES_PER_BATCH = 1000
 SCHEMAS = {
     "sensor_log": (
         "vessel_id bigint, source_file string, line_no bigint, ts timestamp_ntz, soc double, "
@@ -51,19 +51,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes a new file however old it is; by default Spark skips those a week behind."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """An input table as a stream of the files that it holds now and receives later.
 
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that it holds now and receives later."""
+    A backlog is taken in batches of `files_per_batch`, so a failure repeats only one of them.
+    """
     path = f"{data_dir}/{name}.parquet"
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{name}[.]parquet"
-    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+    # A new file counts however old it is; by default Spark skips those a week behind.
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def write_table(rows: DataFrame, out: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -6,8 +6,10 @@ write these through Arrow's file systems.
 
 import io
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, groupby, takewhile
 from operator import attrgetter
 from typing import NamedTuple
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattwake.sources import storage
 
-_BUFFER_BYTES = 64 * 1024
+_BUFFER_BYTES = 256 * 1024
 
 
 def open_root(uri: str) -> tuple[fs.FileSystem, str]:
@@ -40,6 +42,7 @@ def write_text_files(pieces: DataFrame, root: str, order: Sequence[str] = (), he
     Tasks stream the text and never hold a file in memory. A file is written under a temporary name and
     then moved into place, so readers see it whole, and a retried task or a rerun doubles nothing.
     """
+    storage.warn_if_local(pieces.sparkSession, root)
     storage.make_folder(pieces.sparkSession, root)
     uri = storage.qualified(pieces.sparkSession, root)
 
@@ -57,6 +60,56 @@ def write_text_files(pieces: DataFrame, root: str, order: Sequence[str] = (), he
     return storage.pin(by_file.mapInArrow(write, "path string"))
 
 
+def join_text_files(parts: DataFrame, parts_root: str, root: str, header: str = "") -> None:
+    """For the parts `<path>/<number>` under `parts_root`, write `<path>` under `root`: the header and their bytes."""
+    spark = parts.sparkSession
+    source_uri, target_uri = storage.qualified(spark, parts_root), storage.qualified(spark, root)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (sources, source_base), (targets, target_base) = open_root(source_uri), open_root(target_uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                with _replacing(targets, f"{target_base}/{file['path']}") as stream:
+                    stream.write(header.encode())
+                    for number in file["numbers"]:
+                        with sources.open_input_stream(f"{source_base}/{file['path']}/{number}") as part:
+                            shutil.copyfileobj(part, stream, _BUFFER_BYTES)
+            yield batch.select(["path"])
+
+    numbers = F.sort_array(F.collect_list(F.substring_index("path", "/", -1).cast("long"))).alias("numbers")
+    files = parts.groupBy(F.regexp_replace("path", r"/[0-9]+\z", "").alias("path")).agg(numbers)
+    storage.pin(files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(join, "path string"))
+
+
+def with_existence(files: DataFrame, root: str) -> DataFrame:
+    """Add whether a file `exists` at each row's `path` under `root`, at the time the rows are computed."""
+    uri = storage.qualified(files.sparkSession, root)
+
+    @F.arrow_udf("boolean")
+    def exists(paths: pa.Array) -> pa.Array:
+        file_system, base = open_root(uri)
+        found = file_system.get_file_info([f"{base}/{path}" for path in paths.to_pylist()])
+        return pa.array([entry.is_file for entry in found], pa.bool_())
+
+    return files.withColumn("exists", exists.asNondeterministic()("path"))
+
+
+def remove_own_files(written: DataFrame, root: str) -> DataFrame:
+    """Remove files that the caller itself has written under `root` in this run, and return their `path`."""
+    uri = storage.qualified(written.sparkSession, root)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_root(uri)
+        for batch in batches:
+            for own_file in file_system.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()]):
+                # An earlier attempt of this task may have removed it already.
+                if own_file.is_file:
+                    file_system.delete_file(own_file.path)
+            yield batch
+
+    return storage.pin(written.select("path").mapInArrow(remove, "path string"))
+
+
 class _Block(NamedTuple):
     path: str
     keep_below: str | None
@@ -74,18 +127,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
             yield _Block(path, batch["keep_below"][first].as_py(), text.as_buffer())
 
 
-def _write_file(file_system: fs.FileSystem, target: str, header: bytes, blocks: Iterator[_Block]) -> None:
+@contextmanager
+def _replacing(file_system: fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A stream to a draft, which takes the target's place once it is complete."""
     folder = posixpath.dirname(target)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     file_system.create_dir(folder)
-    first = next(blocks)
     with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+        yield stream
+    file_system.move(draft, target)
+
+
+def _write_file(file_system: fs.FileSystem, target: str, header: bytes, blocks: Iterator[_Block]) -> None:
+    first = next(blocks)
+    with _replacing(file_system, target) as stream:
         stream.write(header)
         if first.keep_below and file_system.get_file_info(target).is_file:
             with io.BufferedReader(file_system.open_input_stream(target)) as earlier:
                 earlier.read(len(header))
-                limit = first.keep_below.encode()
-                stream.writelines(takewhile(lambda line: line < limit, earlier))
+                _copy_lines_below(earlier, stream, first.keep_below.encode())
         for block in chain([first], blocks):
             stream.write(block.text)
-    file_system.move(draft, target)
+
+
+def _copy_lines_below(source: io.BufferedReader, target: pa.NativeFile, limit: bytes) -> None:
+    """Copy sorted lines in blocks of bytes. Only the block that reaches the limit is split into its lines."""
+    while block := source.read(_BUFFER_BYTES) + source.readline():
+        if block[block.rfind(b"\n", 0, -1) + 1 :] >= limit:
+            target.writelines(takewhile(lambda line: line < limit, block.splitlines(keepends=True)))
+            return
+        target.write(block)
