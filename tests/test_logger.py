@@ -1,27 +1,27 @@
-"""The logger's computed ticks and writes against a loop that wakes up at every tick."""
+"""The logger's computed ticks against a loop that wakes up at every tick."""
 
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, tuples
 from wattwake.plans.bus.config import MonitorConfig
-from wattwake.plans.logger.buffering import buffer_writes
 from wattwake.plans.logger.snapshots import live_snapshots
 from wattwake.settings import LoggerSettings
 
 CONFIG = MonitorConfig({"a.b.battery": {"/Soc": "soc"}})
 
 
-def test_snapshots_and_writes_match_a_ticking_loop(spark):
+def test_snapshots_match_a_ticking_loop(spark):
     rng = random.Random(9)
     times = sorted(rng.choice([5, 40, 200, 310]) * 1000 + 250 * rng.randrange(80) for _ in range(150))
     changes = [(ms, rng.choice(["a.b.battery.1", "a.b.battery.2"]), rng.choice([None, 1.0, 2.0])) for ms in times]
     runs = [(0, 400_000, 3, 1000, 60_000), (10_000, 325_000, 4, 7000, 45_000), (45_250, 300_000, 30, 250, 900)]
 
-    snapshots, writes = [], []
-    for run_id, (start, end, capacity, shortest, longest) in enumerate(runs):
-        held, cached, last_row, buffered = {}, None, None, 0
+    snapshots = []
+    for run_id, (start, end, _, shortest, longest) in enumerate(runs):
+        held, cached, last_row = {}, None, None
         for tick in range(start, end + 1, shortest):
             changed = False
             for ms, service, value in changes:
@@ -30,18 +30,13 @@ def test_snapshots_and_writes_match_a_ticking_loop(spark):
             overdue = last_row is None or tick - last_row >= longest
             if changed or overdue:
                 snapshots.append((run_id, at(tick / 1000), cached))
-                last_row, buffered = tick, buffered + 1
-                if overdue or buffered == capacity:
-                    writes.append((run_id, at(tick / 1000), buffered))
-                    buffered = 0
-        writes += [(run_id, at(end / 1000), buffered)] if buffered else []
+                last_row = tick
 
     signals = [(n, 1, at(ms / 1000), at(ms / 1000), name, "/Soc", v, None) for n, (ms, name, v) in enumerate(changes)]
     started = [(n, 1, at(start / 1000), at(end / 1000), True, *rest) for n, (start, end, *rest) in enumerate(runs)]
     run_table = frame(spark, started, "logger_runs")
     found = live_snapshots(frame(spark, signals, "value_changes"), run_table, CONFIG)
     assert tuples(found, "run_id", "ts", "soc") == snapshots
-    assert tuples(buffer_writes(found, run_table), "run_id", "written_at", "row_count") == writes
 
 
 def test_a_long_quiet_run_beats_to_its_end(spark):
@@ -50,6 +45,14 @@ def test_a_long_quiet_run_beats_to_its_end(spark):
     assert tuples(found, "ts") == [(at(second),) for second in range(0, 50_001, 2)]
 
 
+def test_a_quiet_run_of_five_years_is_spread_over_the_tasks(spark):
+    minutes = 5 * 365 * 24 * 60
+    run = frame(spark, [(1, 1, at(0), at(minutes * 60), True, None, None, None)], "logger_runs")
+    found = live_snapshots(frame(spark, [], "value_changes"), run, CONFIG)
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == minutes + 1 and max(sizes) < minutes / 2
+
+
 @pytest.mark.parametrize("intervals", [(100, 60_000), (1000, 1000), (1000, 600_001)])
 def test_invalid_intervals_are_refused(intervals):
     with pytest.raises(ValueError, match="interval"):

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.builders import at, frame, tuples
-from wattwake.operators.time_joins import asof_join, interval_join
+from wattwake.operators.time_joins import asof_join, greatest_in_force, interval_join
 
 
 def random_points(seed: int, count: int) -> list[tuple]:
@@ -51,3 +51,20 @@ def test_interval_join_pairs_short_long_empty_and_endless_intervals(spark):
         for interval, other_key, opens, closes in intervals
         if key == other_key and opens <= time and (closes is None or time < closes)
     ]
+
+
+def test_the_greatest_value_in_force_matches_a_loop(either_spark):
+    rng, intervals = random.Random(6), []
+    for value in range(400):
+        start = rng.randrange(300)
+        end = None if rng.random() < 0.005 else at(start + rng.choice([-1, 0, 1, 2, 3, 9, 70]))
+        intervals.append((rng.choice([1, 1, 1, 2]), at(start), end, value))
+    lasting = [row for row in intervals if row[2] is None or row[1] < row[2]]
+
+    def greatest(key: int, turn) -> int | None:
+        return max((v for k, start, end, v in lasting if k == key and start <= turn < (end or at(999))), default=None)
+
+    turns = sorted({(key, turn) for key, *ends, _ in lasting for turn in ends if turn})
+    rows = frame(either_spark, intervals, "key int, opens timestamp_ntz, closes timestamp_ntz, value int")
+    found = greatest_in_force(rows, ["key"], ("opens", "closes"), "value")
+    assert tuples(found) == [(key, turn, greatest(key, turn)) for key, turn in turns]

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from wattwake.functions.clock import epoch_micros, micros, micros_between
 from wattwake.functions.numbers import whole_times
+from wattwake.operators.ranges import explode_range
 from wattwake.operators.series import Series
+from wattwake.sources.storage import stage
 
 _CELLS_PER_INTERVAL = 32
 TEN_MINUTE_CELLS = (600,)
-# From half a second to seventeen years, for intervals of any length.
-GRADED_CELLS = tuple(0.5 * _CELLS_PER_INTERVAL**level for level in range(7))
+# From half a second to six days.
+GRADED_CELLS = tuple(0.5 * _CELLS_PER_INTERVAL**level for level in range(5))
 # From four hours up, where points are many and short intervals few.
 COARSE_CELLS = GRADED_CELLS[3:]
+# The width of intervals that are endless or too long for any other, and the cells that each of them is copied to.
 _ALL_TIME = 2**62
+_ALL_TIME_SALTS = 64
 
 
 def asof_join(
@@ -64,7 +68,8 @@ def interval_join(
 
     Time is divided into cells, and only rows of the same cell meet. An interval takes the narrowest
     of the widths in `cell_seconds` that covers it with a few cells, and a point is looked up once per
-    width. With a single width, no point is repeated, and all intervals must have an end.
+    width. An interval too long for all of them is copied to a number of salted cells, over which the points
+    of its keys are dealt. With a single width, no point is repeated, and all intervals must have an end.
     """
     start, end = span
     widths = [micros(width) for width in cell_seconds]
@@ -73,16 +78,69 @@ def interval_join(
     length = micros_between(start, end)
     fitting = [F.when(length <= width * _CELLS_PER_INTERVAL, width) for width in widths[:-1]]
 
-    def cell(moment: Column | str) -> Column:
-        # The offset keeps times before 1970 positive and all times inside the widest cell.
-        return whole_times(epoch_micros(moment) + _ALL_TIME // 2, F.col("_width"))
+    def cell(moment: str, salt: Column | int) -> Column:
+        # The offset keeps times before 1970 positive.
+        in_time = whole_times(epoch_micros(moment) + _ALL_TIME // 2, F.col("_width"))
+        return F.when(F.col("_width") == _ALL_TIME, salt).otherwise(in_time)
 
-    spread_out = (
-        intervals.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
-        .withColumn("_width", F.coalesce(*fitting, F.lit(widths[-1])).cast("long"))
-        .withColumn("_cell", F.explode(F.sequence(cell(start), cell(F.coalesce(end, start)))))
-    )
+    lasting = intervals.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
+    sized = lasting.withColumn("_width", F.coalesce(*fitting, F.lit(widths[-1])).cast("long"))
+    first, last = cell(start, 0), cell(end, _ALL_TIME_SALTS - 1)
+    if len(widths) > 1:
+        spread_out = sized.withColumn("_cell", F.explode(F.sequence(first, last)))
+    else:
+        spread_out = explode_range(sized, "_cell", first, last, F.lit(1), list(keys))
     located = points.withColumn("_width", F.explode(F.array(*[F.lit(width).cast("long") for width in widths])))
-    paired = located.withColumn("_cell", cell(time)).join(spread_out, [*keys, "_width", "_cell"])
+    own_cell = cell(time, F.pmod(F.xxhash64(*points.columns), F.lit(_ALL_TIME_SALTS)))
+    paired = located.withColumn("_cell", own_cell).join(spread_out, [*keys, "_width", "_cell"])
     inside = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
     return paired.where(inside).drop("_width", "_cell")
+
+
+def greatest_in_force(intervals: DataFrame, keys: Sequence[str], span: tuple[str, str], value: str) -> DataFrame:
+    """At each `turn`, a time at which an interval of the keys starts or ends: the greatest `value` then in force.
+
+    Values must differ between intervals; the result is null while none is in force. However many intervals
+    overlap, the work is n log n. The turns are numbered, and endless intervals need only a running maximum.
+    Each other one is covered by aligned blocks of 1, 2, 4, ... turns, at most two of each size. Blocks keep only
+    their greatest value, and a turn is looked up once per size.
+    """
+    start, end = span
+    lasting = intervals.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
+    edges = lasting.select(
+        *keys,
+        value,
+        F.col(end).isNull().alias("_endless"),
+        F.explode(F.array_compact(F.array(start, end))).alias("turn"),
+    )
+    endless = F.when(F.col("_endless"), F.col(value))
+    numbered = stage(
+        Series.of(edges.withColumn("_tie", F.xxhash64(value)), keys, ["turn", "_tie"])
+        .greatest_before(_last_turn=F.col("turn"), _so_far=endless)
+        .numbered("_place", starts=~F.col("turn").eqNullSafe(F.col("_last_turn")))
+        .with_columns(_so_far=F.greatest("_so_far", endless))
+        .rows()
+    )
+    place = F.col("_place")
+    spans = numbered.where(~F.col("_endless")).groupBy(*keys, value)
+    blocks = _aligned_blocks(spans.agg(F.min(place).alias("_first"), F.max(place).alias("_end")))
+    greatest = blocks.groupBy(*keys, "_size", "_block").agg(F.max(value).alias(value))
+    # Places count from 1, so no block that holds a place is larger than it.
+    lookups = numbered.groupBy(*keys, "turn", place).agg(F.max("_so_far").alias("_so_far"))
+    lookups = _with_sizes(lookups, place).withColumn("_block", whole_times(place, F.col("_size")))
+    found = lookups.join(greatest, [*keys, "_size", "_block"], "left")
+    return found.groupBy(*keys, "turn").agg(F.max(F.greatest(value, "_so_far")).alias(value))
+
+
+def _with_sizes(rows: DataFrame, limit: Column) -> DataFrame:
+    """Repeat each row with every power of two up to a limit as `_size`."""
+    levels = rows.withColumn("_size", F.explode(F.sequence(F.lit(0), F.length(F.bin(limit)) - 1)))
+    return levels.withColumn("_size", F.expr("shiftleft(1L, _size)"))
+
+
+def _aligned_blocks(spans: DataFrame) -> DataFrame:
+    """Of each size, the first and the last `_block` that lies wholly in the places from `_first` up to `_end`."""
+    size = F.col("_size")
+    first, last = whole_times(F.col("_first") + size - 1, size), whole_times(F.col("_end"), size) - 1
+    fitting = _with_sizes(spans, F.col("_end") - F.col("_first")).where(first <= last)
+    return fitting.withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))

@@ -35,12 +35,34 @@ def differs_from_old() -> Column:
     return ~F.col("value").eqNullSafe(F.col("old_value"))
 
 
-def routed(changes: DataFrame, config: MonitorConfig) -> DataFrame:
-    """Each change once, with its service class, routing `outcome` and, if it is logged, its `code`."""
-    return (
-        changes.select("event_id", *PATH_KEY)
+def routed(changes: DataFrame, monitor_list: DataFrame, ignored_services: DataFrame) -> DataFrame:
+    """Each change once, with its service class, routing `outcome` and, if it is logged, its `code`.
+
+    Both lists are joined as tables, so they may have any size. Ignored services are found by looking up
+    every beginning of each distinct name.
+    """
+    lengths = F.explode(F.sequence(F.lit(0), F.length("service"))).alias("length")
+    beginnings = changes.select("service").distinct().select("service", lengths)
+    ignored = (
+        beginnings.join(ignored_services, F.left("service", "length") == F.col("prefix"), "left_semi")
+        .select("service", F.lit(True).alias("is_ignored"))
         .distinct()
-        .withColumns({"service_class": service_class(), "outcome": config.outcome(), "code": config.logged_code()})
+    )
+    classes = monitor_list.select("service_class", F.lit(True).alias("has_class")).distinct()
+    paths = monitor_list.select("service_class", "path", F.coalesce("code", F.lit("")).alias("code")).distinct()
+    outcome = (
+        F.when(F.col("is_ignored"), "ignored")
+        .when(F.col("has_class").isNull(), "unknown_class")
+        .when(F.col("code").isNull(), "unknown_path")
+        .when(F.col("code") == "", "no_code")
+        .otherwise("logged")
+    )
+    once = changes.select("event_id", *PATH_KEY).distinct().withColumn("service_class", service_class())
+    return (
+        once.join(ignored, "service", "left")
+        .join(classes, "service_class", "left")
+        .join(paths, ["service_class", "path"], "left")
+        .select(*once.columns, outcome.alias("outcome"), F.when(outcome == "logged", F.col("code")).alias("code"))
     )
 
 

@@ -1,15 +1,18 @@
 """Which services and paths the monitor follows, and the sensor code that each path feeds."""
 
+import json
+import zlib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattwake.functions.readings import COLUMN_OF_CODE
 from wattwake.sources.tables import read_tables
 
-MAX_CONFIG_ROWS = 2000
 _CLASS_PARTS = 3
+_CLASSES_PER_BUCKET = 8
 
 
 def service_class() -> Column:
@@ -33,32 +36,42 @@ class MonitorConfig:
 
     @classmethod
     def from_tables(cls, monitor_list: DataFrame, ignored_services: DataFrame) -> "MonitorConfig":
-        """Read the two configuration tables, refusing ones too large to be configuration."""
+        """Read the two configuration tables."""
         both = monitor_list.select("service_class", "path", "code").unionByName(
             ignored_services.select("prefix"), allowMissingColumns=True
         )
-        rows = both.coalesce(1).distinct().take(MAX_CONFIG_ROWS + 1)
-        if len(rows) > MAX_CONFIG_ROWS:
-            raise ValueError(f"the monitor and ignore lists hold more than {MAX_CONFIG_ROWS} entries")
+        rows = both.collect()
         codes: dict[str, dict[str, str | None]] = {}
         for row in rows:
             if row.prefix is None:
                 codes.setdefault(row.service_class, {})[row.path] = row.code
-        return cls(codes, tuple(sorted(row.prefix for row in rows if row.prefix is not None)))
+        return cls(codes, tuple(sorted({row.prefix for row in rows} - {None})))
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "MonitorConfig":
         """The configuration in a data folder's `monitor_list` and `ignored_services` tables."""
         return cls.from_tables(*read_tables(spark, data_dir, "monitor_list", "ignored_services"))
 
+    def with_codes(self, more: Mapping[str, Mapping[str, str | None]]) -> "MonitorConfig":
+        """This configuration with further entries, which replace those of the same class and path."""
+        classes = {*self.codes, *more}
+        return replace(self, codes={name: {**self.codes.get(name, {}), **more.get(name, {})} for name in classes})
+
+    def code_names(self) -> list[str]:
+        """The distinct sensor codes: those of the usual log header in its order, then the others sorted."""
+        codes = {code for paths in self.codes.values() for code in paths.values() if code}
+        return [code for code in COLUMN_OF_CODE if code in codes] + sorted(codes - set(COLUMN_OF_CODE))
+
     def all_codes(self) -> Column:
-        """The distinct sensor codes, as an array."""
-        codes = sorted({code for paths in self.codes.values() for code in paths.values() if code})
-        return F.array(*map(F.lit, codes)).cast("array<string>")
+        """The `code_names`, as an array."""
+        return _literal(self.code_names(), "array<string>")
 
     def is_ignored(self) -> Column:
-        """The service's name starts with an ignored prefix."""
-        matches = [F.when(F.col("service").startswith(prefix), True) for prefix in self.ignored_prefixes]
+        """The service's name starts with an ignored prefix. It is looked up once per length of prefix."""
+        by_length: dict[int, list[str]] = {}
+        for prefix in self.ignored_prefixes:
+            by_length.setdefault(len(prefix), []).append(prefix)
+        matches = [F.when(F.substring("service", 1, length).isin(own), True) for length, own in by_length.items()]
         return F.coalesce(*matches, F.lit(False))
 
     def has_fixed_instance(self) -> Column:
@@ -99,10 +112,14 @@ class MonitorConfig:
 
 
 def _of_service_class(codes: Mapping[str, Mapping[str, str | None]]) -> Column:
-    per_class = {name: _literal_map(paths, "string") for name, paths in codes.items()}
-    return F.try_element_at(_literal_map(per_class, "map<string,string>"), service_class())
+    """Spark searches a map from its start, so the classes are hashed into an array of small maps."""
+    buckets: list[dict] = [{} for _ in range(len(codes) // _CLASSES_PER_BUCKET + 1)]
+    for name, paths in sorted(codes.items()):
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = dict(paths)
+    bucket = (F.crc32(service_class()) % len(buckets)).cast("int")
+    return F.try_element_at(_literal(buckets, "array<map<string,map<string,string>>>")[bucket], service_class())
 
 
-def _literal_map(entries: Mapping[str, Column | str | None], value_type: str) -> Column:
-    keys_and_values = [F.lit(part) for entry in entries.items() for part in entry]
-    return F.create_map(*keys_and_values).cast(f"map<string,{value_type}>")
+def _literal(value: list, data_type: str) -> Column:
+    """A constant of any size, built with one call. The optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

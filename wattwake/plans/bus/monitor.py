@@ -23,17 +23,33 @@ from wattwake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+_CHANGE_COLUMNS = (
+    "message_id",
+    "path",
+    "vessel_id",
+    "event_time",
+    "service",
+    "device_instance",
+    "code",
+    "value",
+    "old_value",
+)
+_TEXT_COLUMNS = ("sent_text", "shown_text")
+
+
+def monitored_entries(messages: DataFrame, config: MonitorConfig) -> DataFrame:
+    """The decoded entries on any monitored path, with null for a value that is not finite. Works on streams too."""
+    entries = decode_messages(messages).where(config.is_any_path())
+    return entries.withColumn("value", finite("value")).drop("is_invalid")
 
-def monitored_changes(messages: DataFrame, events: DataFrame, config: MonitorConfig) -> DataFrame:
-    """The decoded entries that alter a monitored value of an admitted service, with the `old_value`.
+
+def changes_of(entries: DataFrame, judged_events: DataFrame, config: MonitorConfig, sized_by: DataFrame) -> DataFrame:
+    """The entries that alter a monitored value of an admitted service, with their service, `code` and `old_value`.
 
     Every appearance of a service starts afresh from the values of its own scan.
     """
-    entries = decode_messages(messages).where(config.is_any_path())
-    entries = entries.select("message_id", "path", "vessel_id", "event_time", "sender", finite("value").alias("value"))
-    judged = with_admission(events, config).drop("old_owner", "service_class")
     attributed = (
-        with_sender_event(entries, judged, sized_by=messages)
+        with_sender_event(entries, judged_events, sized_by)
         .select(
             *entries.drop("sender").columns,
             *[f"owner.{name}" for name in ("service_event_id", "service", "device_instance", "outcome")],
@@ -42,24 +58,19 @@ def monitored_changes(messages: DataFrame, events: DataFrame, config: MonitorCon
         .where(is_admitted() & config.is_monitored())
     )
     store = ["vessel_id", "service_event_id", "path"]
-    series = Series.of(attributed, store, ["event_time", "message_id"], sized_by=messages.select("vessel_id"))
+    series = Series.of(attributed, store, ["event_time", "message_id"], sized_by=sized_by.select("vessel_id"))
     old_value = F.when(F.col("before").isNull(), F.col("scanned")).otherwise(F.col("before.value"))
-    return (
-        series.previous(before=F.struct("value"))
-        .rows()
-        .select(
-            "message_id",
-            "path",
-            "vessel_id",
-            "event_time",
-            "service",
-            "device_instance",
-            config.listed_code().alias("code"),
-            "value",
-            old_value.alias("old_value"),
-        )
-        .where(differs_from_old())
-    )
+    compared = series.previous(before=F.struct("value")).rows()
+    return compared.withColumns({"code": config.listed_code(), "old_value": old_value}).where(differs_from_old())
+
+
+def monitored_changes(
+    messages: DataFrame, events: DataFrame, config: MonitorConfig, with_text: bool = False
+) -> DataFrame:
+    """The `changes_of` raw signals and announcements; `with_text` keeps each one's `sent_text` and `shown_text`."""
+    judged = with_admission(events, config).drop("old_owner", "service_class")
+    changes = changes_of(monitored_entries(messages, config), judged, config, sized_by=messages)
+    return changes.select(*_CHANGE_COLUMNS, *(_TEXT_COLUMNS if with_text else ()))
 
 
 def refused_services(events: DataFrame, config: MonitorConfig) -> DataFrame:

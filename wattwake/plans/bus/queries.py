@@ -41,7 +41,7 @@ def service_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value change matched against the ignore and monitor lists, with its sensor code."""
-    return changes.routed(read_table(spark, data_dir, "value_changes"), MonitorConfig.load(spark, data_dir))
+    return changes.routed(*read_tables(spark, data_dir, "value_changes", "monitor_list", "ignored_services"))
 
 
 def changed_values_only(spark: SparkSession, data_dir: str) -> DataFrame:

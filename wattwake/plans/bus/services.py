@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from wattwake.functions.clock import micros, micros_between, seconds
 from wattwake.functions.numbers import finite, total
 from wattwake.operators.series import Series
-from wattwake.operators.time_joins import asof_join, interval_join
+from wattwake.operators.time_joins import asof_join, greatest_in_force
 from wattwake.plans.bus.config import MonitorConfig, service_class
-from wattwake.sources.storage import stage
 
 INSTANCE_PATH = "/DeviceInstance"
 DROPOUT_SECONDS = 300
@@ -74,16 +73,14 @@ def with_sender_event(signals: DataFrame, events: DataFrame, sized_by: DataFrame
     """
     key = ["vessel_id", "sender"]
     details = [name for name in events.columns if name not in ("vessel_id", "new_owner", *EVENT_ORDER)]
-    held = stage(with_lifetime(events).where(is_appearance()).withColumnRenamed("new_owner", "sender"))
-    turns = held.select(*key, F.explode(F.array("event_time", "superseded_at")).alias("turn")).dropna().distinct()
-    in_force = interval_join(turns, held, key, "turn", ("event_time", "superseded_at"))
-    holders = (
-        in_force.select(*key, "turn", F.struct(*EVENT_ORDER, *details).alias("event"))
-        .unionByName(turns, allowMissingColumns=True)
-        .groupBy(*key, "turn")
-        .agg(F.max("event").alias("event"))
-    )
-    both_sides = sized_by.select(*key).unionByName(held.select(*key))
+    held = with_lifetime(events).where(is_appearance()).withColumnRenamed("new_owner", "sender")
+    named = held.select(*key, "event_time", "superseded_at", F.struct(*EVENT_ORDER).alias("newest"))
+    in_force = greatest_in_force(named, key, ("event_time", "superseded_at"), "newest")
+    described = events.select(F.struct(*EVENT_ORDER).alias("newest"), F.struct(*EVENT_ORDER, *details).alias("event"))
+    # A turn without a holder gets a key of its own that no event has, because null keys would share one task.
+    nobody = F.struct(F.lit(None).alias("event_time"), F.xxhash64(*key, "turn").alias("service_event_id"))
+    holders = in_force.withColumn("newest", F.coalesce("newest", nobody)).join(described, "newest", "left")
+    both_sides = sized_by.select(*key).union(events.where(is_appearance()).select("vessel_id", "new_owner"))
     resolved = asof_join(signals, holders, key, ("event_time", "message_id"), ("turn",), "owner", both_sides)
     return resolved.withColumn("owner", F.col("owner.event"))
 

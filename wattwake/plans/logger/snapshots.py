@@ -1,6 +1,6 @@
 """Wide snapshots of the cache: throttled by a minimum interval, with heartbeats when nothing changes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattwake.functions.clock import MICROS_PER_MS, MICROS_PER_SECOND, epoch_micros, micros_between, plus_micros
 from wattwake.functions.numbers import whole_times
 from wattwake.functions.readings import COLUMN_OF_CODE, READINGS
+from wattwake.operators.ranges import explode_range
 from wattwake.operators.series import Series
 from wattwake.plans.bus.changes import CHANGE_ORDER, differs_from_old, is_on_time, logged, with_old_value
 from wattwake.plans.bus.config import MonitorConfig
@@ -15,16 +16,14 @@ from wattwake.plans.logger.cache import UPDATE_ORDER, as_updates
 from wattwake.plans.logger.runs import RUN_KEY, accepted_runs, during_runs
 from wattwake.settings import LOGGER, LoggerSettings
 
-_HEARTBEATS_PER_ARRAY = 10_000
 
-
-def with_cached_readings(updates: Series) -> Series:
-    """Add the six readings as they stand after each update (`code`, `value`).
+def with_cached_readings(updates: Series, columns: Mapping[str, str] = COLUMN_OF_CODE) -> Series:
+    """Add the column of each code as it stands after each update (`code`, `value`).
 
     The value travels in a struct, which tells an update to null from no update.
     """
-    updated = {name: F.when(F.col("code") == code, F.struct("value")) for code, name in COLUMN_OF_CODE.items()}
-    return updates.latest(**updated).with_columns(**{name: F.col(name)["value"] for name in READINGS})
+    updated = {name: F.when(F.col("code") == code, F.struct("value")) for code, name in columns.items()}
+    return updates.latest(**updated).with_columns(**{name: F.col(name)["value"] for name in updated})
 
 
 def second_snapshots(changes: DataFrame, config: MonitorConfig) -> DataFrame:
@@ -53,14 +52,19 @@ def run_updates(heard: DataFrame, sized_by: DataFrame, known: DataFrame | None =
 
 
 def run_snapshots(
-    runs: DataFrame, updates: DataFrame, sized_by: DataFrame | None = None, carried: Sequence[str] = ()
+    runs: DataFrame,
+    updates: DataFrame,
+    sized_by: DataFrame | None = None,
+    carried: Sequence[str] = (),
+    columns: Mapping[str, str] = COLUMN_OF_CODE,
 ) -> DataFrame:
     """The rows that accepted `runs` write, given their `updates`, which carry their run's columns.
 
     A run's clock ticks every minimum interval. The first tick writes a 'start' row, which shows updates
     dated just before the start. A tick that follows an update writes a 'change' row, and one that finds
     the last row a maximum interval old a 'heartbeat'. Quiet ticks are never generated: the heartbeats
-    follow from the distance between two changes. `carried` names further columns of the run to keep.
+    follow from the distance between two changes. `carried` names further columns of the run to keep, and
+    `columns` gives each logged code its column.
     """
     tick_us = F.col("min_interval_ms").cast("long") * MICROS_PER_MS
     first_showing = whole_times(micros_between("started_at", "event_time") + tick_us, tick_us)
@@ -70,21 +74,17 @@ def run_snapshots(
         .where(F.col("started_at") <= F.col("ended_at"))
     )
     series = Series.of(events, RUN_KEY, ["tick", *UPDATE_ORDER], sized_by)
-    cached = with_cached_readings(series).following(next_tick=F.col("tick")).rows()
+    cached = with_cached_readings(series, columns).following(next_tick=F.col("tick")).rows()
 
     # Each state is written at its tick and repeated through `until`; one overtaken within its tick is not.
     last_tick = whole_times(micros_between("started_at", "ended_at"), tick_us)
     lasting = cached.withColumn("until", F.least(F.col("next_tick") - 1, last_tick))
     beat = F.ceil(F.col("max_interval_ms") / F.col("min_interval_ms"))
-    stride = beat * _HEARTBEATS_PER_ARRAY
-    written = (
-        lasting.where(F.col("tick") <= F.col("until"))
-        .withColumn("block", F.explode(F.sequence("tick", "until", stride)))
-        .withColumn("at", F.explode(F.sequence("block", F.least(F.col("block") + stride - 1, "until"), beat)))
-    )
+    shown = lasting.where(F.col("tick") <= F.col("until"))
+    written = explode_range(shown, "at", F.col("tick"), F.col("until"), beat, RUN_KEY)
     reason = F.when(F.col("at") == 0, "start").when(F.col("at") == F.col("tick"), "change").otherwise("heartbeat")
     ts = plus_micros("started_at", F.col("at") * tick_us)
-    return written.select("run_id", ts.alias("ts"), "vessel_id", reason.alias("reason"), *READINGS, *carried)
+    return written.select("run_id", ts.alias("ts"), "vessel_id", reason.alias("reason"), *columns.values(), *carried)
 
 
 def live_snapshots(
