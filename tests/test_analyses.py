@@ -15,6 +15,7 @@ from wattwake.plans.flagged.enrichment import PROCESSED_COLUMNS, processed_log
 from wattwake.plans.flagged.increments import ProcessedLog
 from wattwake.plans.flagged.statistics import speed_bins
 from wattwake.plans.strict import job as strict_job
+from wattwake.plans.strict.queries import strict_report_text
 from wattwake.settings import FlaggedRules
 
 # 0.0002 degrees along a meridian, whose radius of curvature at 60 degrees north is 6383454 m.
@@ -64,18 +65,27 @@ def test_increments_equal_one_pass_and_survive_stops_and_repeats(spark, voyage,
     def between(first: int, last: int):
         return voyage.where(F.col("ts").between(clock_time(at(first)), clock_time(at(last))))
 
-    ProcessedLog(spark, str(tmp_path)).extend(between(0, 40), 1)
-    ProcessedLog(spark, str(tmp_path)).extend(between(50, 50), 2)
-    next(Path(tmp_path, "states").glob("*/commit=2/_SUCCESS")).unlink()
+    ProcessedLog(spark, str(tmp_path)).extend_by_year(between(0, 40))
+    ProcessedLog(spark, str(tmp_path)).extend(between(50, 50))
+    next(Path(tmp_path, "states").glob("*/commit=1/_SUCCESS")).unlink()
 
     resumed = ProcessedLog(spark, str(tmp_path))
-    assert not resumed.extend(between(0, 40), 1)
-    assert resumed.extend(between(50, 50), 2) and resumed.extend(between(60, 200), 4)
-    with pytest.raises(ValueError, match="lies before"):
-        resumed.extend(between(55, 55), 3)
+    resumed.extend_by_year(voyage)
+    assert not resumed.extend(between(0, 40).union(track(spark, [(55, 52, -20, 60, 22, 2)], file="late.csv")))
+    assert tuples(resumed.refused.read(), "source_file") == [("late.csv",)]
+    assert tuples(resumed.closing_states(), "log_year", "total_rows") == [(2025, len(VOYAGE))]
     assert_same_rows(resumed.rows.read().select(*PROCESSED_COLUMNS).toArrow(), processed_log(voyage).toArrow())
 
 
+def test_the_strict_report_counts_a_long_jump_as_distance_but_not_as_time(spark, tmp_path):
+    """Along the equator, ten degrees are a thirty-sixth of the circumference: 601.08 nm."""
+    rows = [(0, 50, -10, 0, 20, 2), (300, 50, -30, 0, 20, 2), (601, 50, -20, 0, 30, 2)]
+    track(spark, rows).write.parquet(str(tmp_path / "sensor_log.parquet"))
+    lines = {" ".join(line.split()) for line in strict_report_text(spark, str(tmp_path)).first().report.splitlines()}
+    assert {"Distance 601.08 nm", "Running time 0.1 h (300 s)", "Interruptions 1 longer than 300 s"} <= lines
+    assert {"Mean 1000 W (1.0 kW)", "Estimated energy 0.08 kWh"} <= lines
+
+
 def test_the_strict_analysis_reports_only_the_sections_that_a_vessel_has_data_for(spark, voyage, tmp_path):
     moored = track(spark, [(0, 12, -2, 55, 12, 0)], vessel=2)
     charging = track(spark, [(0, 52, 10, 55, 12, 0)], vessel=3)

@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.builders import HEADER, START, frame
+from tests.executions import executed, metric_totals
 from wattwake.plans.bus.queries import changed_values_only
+from wattwake.plans.flagged import job as flagged_job
 from wattwake.plans.flagged.enrichment import processed_log
 from wattwake.plans.flagged.queries import flagged_engine_time, flagged_speed_bins
+from wattwake.plans.ingest.parsing import LONG_FILE_BYTES, parse_files
 from wattwake.plans.logbook.queries import telemetry_rollups, trip_detection
+from wattwake.plans.strict.queries import strict_track_segments
 from wattwake.sources.tables import read_table
 
 
@@ -41,3 +46,27 @@ def test_the_processed_log_takes_one_shuffle_and_one_sort_even_in_slices(either_
 def test_chained_steps_read_their_table_once_and_reuse_their_shuffle(spark, fleet_dir, capsys, query, shuffles):
     used = operators(plan_of(query(spark, fleet_dir), capsys))
     assert (used.count("Scan"), used.count("Exchange")) == (1, shuffles)
+
+
+def test_only_the_chunks_of_long_files_are_shuffled_for_parsing(spark):
+    def shuffled(text: str) -> int:
+        with executed(spark) as nodes:
+            parse_files(frame(spark, [(n, 1, "a.csv", START, text) for n in range(3)], "log_files")).toArrow()
+        return sum(metric_totals(nodes, "Exchange", "shuffle records written"))
+
+    assert shuffled(f"{HEADER}\n,1" * 100) == 0
+    assert shuffled(HEADER + f"\n,1{' ' * (LONG_FILE_BYTES // 3000)}" * 3000) == 6
+
+
+def test_the_flagged_analysis_sorts_its_track_once(spark, odd_fleet_dir, tmp_path):
+    with executed(spark) as nodes:
+        flagged_job.analyse(read_table(spark, odd_fleet_dir, "sensor_log"), str(tmp_path))
+    assert sum(node.name == "Sort" for node in nodes) == 1
+
+
+def test_short_geodesics_are_compiled_into_their_stage(spark, odd_fleet_dir, capsys):
+    segments = strict_track_segments(spark, odd_fleet_dir)
+    segments.collect()
+    segments.explain()
+    steps = [line for line in capsys.readouterr().out.partition("Initial Plan")[0].splitlines() if "ASIN" in line]
+    assert steps and all(re.match(r"\W*\*\(\d+\) Project", line) for line in steps)

@@ -59,6 +59,12 @@ def day_of(time: Column | str) -> Column:
     return column(time).cast("date")
 
 
+def days_from(start: Column | str, end: Column | str) -> Column:
+    """The dates from that of `start` through that of `end`, as an array; only the first if `end` lies before it."""
+    day_numbers = F.sequence(F.unix_date(day_of(start)), F.unix_date(day_of(F.greatest(start, end))))
+    return F.transform(day_numbers, lambda number: F.date_from_unix_date(number))
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the time's month."""
     return F.trunc(day_of(time), "month")

@@ -50,9 +50,13 @@ def nearby_nm(start: Column, end: Column) -> Column:
     return F.when(_exists(start) & _exists(end), metres / METRES_PER_MILE)
 
 
-def geodesic_nm(start: Column, end: Column) -> Column:
-    """Distance between any two positions; null if one is missing or has a latitude beyond a pole."""
-    nearby = nearby_nm(start, end)
+def geodesic_nm(start: Column, end: Column, nearby: Column | None = None) -> Column:
+    """Distance between any two positions; null if one is missing or has a latitude beyond a pole.
+
+    The iteration keeps its whole projection out of the compiled stage. Along a track, therefore, compute
+    `nearby_nm` as a column of its own first, and pass that as `nearby`.
+    """
+    nearby = nearby_nm(start, end) if nearby is None else nearby
     return F.when(nearby > NEARBY_NM, _let(_on_auxiliary_sphere(start, end), _far_nm)).otherwise(nearby)
 
 

@@ -1,5 +1,7 @@
 """Per-row metrics, and the odometer and hour meters along a track."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,10 +131,13 @@ def with_row_metrics(rows: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFram
     return rows.withColumns({**metric_columns(rules), **readings.finite_readings()})
 
 
-def processed_log(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
-    """Every row with its metrics and the meters' readings along its vessel's whole track."""
+def processed_log(log: DataFrame, rules: FlaggedRules = FLAGGED, extra: Sequence[str] = ()) -> DataFrame:
+    """Every row with its metrics and the meters' readings along its vessel's whole track.
+
+    `extra` names flags or steps to keep besides the `PROCESSED_COLUMNS`.
+    """
     metered = with_meters(with_meter_steps(whole_track(log), rules)).rows()
-    return with_row_metrics(metered, rules).select(*PROCESSED_COLUMNS)
+    return with_row_metrics(metered, rules).select(*PROCESSED_COLUMNS, *extra)
 
 
 def _has_speed(rules: FlaggedRules) -> Column:

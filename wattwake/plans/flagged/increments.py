@@ -1,72 +1,102 @@
-"""A processed log that grows one period at a time, without rereading its history."""
+"""A processed log that grows one increment at a time, without rereading its history."""
 
-from datetime import datetime
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattwake.functions.clock import clock_time, day_of, seconds
-from wattwake.functions.readings import has_fix
+from wattwake.findings import log_rows
+from wattwake.functions.clock import day_of, seconds
+from wattwake.functions.numbers import holds
+from wattwake.functions.readings import ROW_KEY, has_fix
 from wattwake.operators.series import Series
 from wattwake.operators.track import TRACK_ORDER
 from wattwake.plans.flagged.enrichment import with_meter_steps, with_meters, with_row_metrics
 from wattwake.settings import FLAGGED, FlaggedRules
-from wattwake.sources.commit_table import CommitTable
+from wattwake.sources.commit_table import COMPACT_EVERY, CommitTable
+from wattwake.sources.storage import stage, staging_scope
 from wattwake.sources.tables import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
+# A year with a smaller share of the rows, such as one that a wrong clock invents, gets no pass of its own.
+LEAST_INCREMENT_SHARE = 0.05
+
 _METERS = "total_rows bigint, cumulative_distance_nm double, engine_us bigint, idling_us bigint"
 _ROWS = (
-    f"{SCHEMAS['sensor_log']}, distance_nm double, speed_knots double, engine_watts double, "
+    f"{SCHEMAS['sensor_log']}, log_date date, distance_nm double, speed_knots double, engine_watts double, "
     "engine_current double, engine_idling boolean, engine_efficiency double, engine_seconds double, "
     f"engine_hours double, idling_seconds double, idling_hours double, {_METERS}"
 )
 _STATES = (
-    "vessel_id bigint, period int, ts timestamp_ntz, voltage double, current_a double, "
-    f"gps_lat double, gps_lon double, {_METERS}"
+    "vessel_id bigint, log_year int, ts timestamp_ntz, source_file string, line_no bigint, voltage double, "
+    f"current_a double, gps_lat double, gps_lon double, {_METERS}"
 )
+_POSITION = ("gps_lat", "gps_lon")
 
 
 class ProcessedLog:
-    """Enriched rows in `<path>/rows`, and each vessel's state after each period in `<path>/states`.
+    """Enriched rows in `<path>/rows`, and each vessel's states in `<path>/states`.
 
-    A state is shaped like a snapshot: the time and battery readings of the last row, the last position,
+    A state is shaped like a snapshot: the place and battery readings of the last row, the last position,
     and the meters. The next increment puts it in front of the vessel's new rows, so the step across the
     border is measured like any other and the totals equal those of one pass over everything.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: FlaggedRules = FLAGGED) -> None:
-        self.rows = CommitTable(spark, f"{path}/rows", _ROWS)
+        self.spark = spark
+        self.rows = CommitTable(spark, f"{path}/rows", _ROWS, day="log_date")
         self.states = CommitTable(spark, f"{path}/states", _STATES)
+        self.refused = CommitTable(spark, f"{path}/refused", SCHEMAS["sensor_log"], ROW_KEY)
         self.rules = rules
 
-    def extend(self, increment: DataFrame, period: int) -> bool:
-        """Append the dated rows of the next period; false if that period is already in the log.
+    def extend(self, increment: DataFrame) -> bool:
+        """Append the dated rows that follow their vessel's last one; false if there are none.
 
-        Period numbers must grow with the rows' times. The state is saved last, so after a stop in
-        between the period is simply written again.
+        Rows that the log already holds change nothing. Other rows that lie before a vessel's last one would
+        alter meters that are already written, so they go to the table `refused`. The state is saved last, so
+        after a stop in between the increment is simply written again.
         """
-        applied = self.states.commits()
-        if period in applied:
-            return False
-        if applied and period < applied[-1]:
-            raise ValueError(f"period {period} lies before period {applied[-1]}, which is already applied")
-        openings = self._latest_states()
-        written = self.rows.append(self._continued(increment, openings), commit=period)
-        self.states.append(_closing(written, openings).withColumn("period", F.lit(period)), commit=period)
-        return True
+        with staging_scope(self.spark):
+            commit, openings = self.states.next_commit(), stage(self._latest_states(["vessel_id"]))
+            reached = openings.select("vessel_id", F.struct(*TRACK_ORDER).alias("reached"))
+            dated = increment.where(F.col("ts").isNotNull()).join(reached, "vessel_id", "left")
+            is_old = holds(F.struct(*TRACK_ORDER) <= F.col("reached"))
+            old_rows, new_rows = dated.agg(F.count_if(is_old), F.count_if(~is_old)).first()
+            if old_rows:
+                self._refuse_unknown(dated.where(is_old).withColumn("log_date", day_of("ts")), commit)
+                increment = dated.where(~is_old).drop("reached")
+            if new_rows:
+                written = self.rows.append(self._continued(increment, openings), commit)
+                self.states.append(_closing(written, openings), commit)
+                for table in (self.rows, self.states, self.refused):
+                    if table.pending_commits() >= COMPACT_EVERY:
+                        table.compact()
+        return new_rows > 0
 
     def extend_by_year(self, log: DataFrame) -> None:
-        """Apply a log as one increment per calendar year, oldest first, skipping years already applied."""
-        years = log.select(F.year(day_of("ts")).alias("year")).dropna().distinct().collect()
-        for year in sorted(row.year for row in years):
-            first, last = datetime.min.replace(year=year), datetime.max.replace(year=year)
-            self.extend(log.where(F.col("ts").between(clock_time(first), clock_time(last))), year)
+        """Apply a log as one increment per calendar year, oldest first.
+
+        The log is divided once, so each increment reads only its own rows.
+        """
+        dated, year = log.where(F.col("ts").isNotNull()), F.year(day_of("ts"))
+        sizes = sorted(dated.groupBy(year).count().collect())
+        least, last_years, rows = LEAST_INCREMENT_SHARE * sum(count for _, count in sizes), [], 0
+        for own_year, count in sizes[:-1]:
+            if (rows := rows + count) >= least:
+                last_years.append(own_year)
+                rows = 0
+        number = sum(((year > last).cast("int") for last in last_years), F.lit(0))
+        with staging_scope(self.spark):
+            divided = stage(dated.withColumn("increment", number), partition_by=["increment"])
+            for increment in range(len(last_years) + 1):
+                self.extend(divided.where(F.col("increment") == increment).drop("increment"))
 
     def closing_states(self) -> DataFrame:
-        """The meters and last position of each vessel after each period in which it has rows."""
-        return self.states.read().select(
+        """The meters and last position of each vessel after each year in which it has rows."""
+        return self._latest_states(["vessel_id", "log_year"]).select(
             "vessel_id",
-            "period",
+            "log_year",
             "total_rows",
             F.col("ts").alias("last_ts"),
             "cumulative_distance_nm",
@@ -76,10 +106,16 @@ class ProcessedLog:
             F.col("gps_lon").alias("last_lon"),
         )
 
-    def _latest_states(self) -> DataFrame:
+    def _latest_states(self, keys: list[str]) -> DataFrame:
         states = self.states.read()
-        carried = [name for name in states.columns if name not in ("vessel_id", "period")]
-        return states.groupBy("vessel_id").agg(*[F.max_by(name, "period").alias(name) for name in carried])
+        carried = [F.max_by(name, "total_rows").alias(name) for name in states.columns if name not in keys]
+        return states.groupBy(*keys).agg(*carried)
+
+    def _refuse_unknown(self, old: DataFrame, commit: int) -> None:
+        unknown = stage(old.join(self.rows.read(commit, days=old), [*ROW_KEY, "ts"], "left_anti"))
+        if not unknown.isEmpty():
+            counts = self.refused.upsert(unknown).groupBy("vessel_id").count()
+            log_rows(logger, logging.WARNING, counts, "vessel {vessel_id}: refused {count} row(s) that came too late")
 
     def _continued(self, increment: DataFrame, openings: DataFrame) -> DataFrame:
         """The increment's enriched rows. An opening row's steps are the totals that it carries in."""
@@ -88,27 +124,31 @@ class ProcessedLog:
         joined = dated.withColumn("is_new", F.lit(True)).unionByName(
             openings.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
-        steps = with_meter_steps(Series.of(joined, ["vessel_id"], ["is_new", *TRACK_ORDER]), self.rules)
+        steps = with_meter_steps(Series.of(joined, ["vessel_id"], TRACK_ORDER), self.rules)
         carried_in = steps.with_columns(
             distance_nm=F.when(is_new, F.col("distance_nm")).otherwise(F.col("cumulative_distance_nm")),
             engine_step_us=F.when(is_new, F.col("engine_step_us")).otherwise(F.col("engine_us")),
             idling_step_us=F.when(is_new, F.col("idling_step_us")).otherwise(F.col("idling_us")),
         )
         counted = carried_in.running_total(total_rows=F.when(is_new, 1).otherwise(F.col("total_rows")))
-        return with_row_metrics(with_meters(counted).rows().where(is_new), self.rules)
+        enriched = with_row_metrics(with_meters(counted).rows().where(is_new), self.rules)
+        return enriched.withColumn("log_date", day_of("ts"))
 
 
 def _closing(written: DataFrame, openings: DataFrame) -> DataFrame:
-    """The new state of the vessels in `written`. One without a new fix keeps its opening position."""
+    """The state after each vessel's rows of each year in `written`. Without a new fix, the position stays."""
     row_no = F.col("total_rows")
-    last_row = ["ts", "voltage", "current_a", "total_rows", "cumulative_distance_nm", "engine_us", "idling_us"]
-    return (
-        written.unionByName(openings, allowMissingColumns=True)
-        .groupBy("vessel_id")
+    last_row = [name for name in openings.columns if name not in ("vessel_id", "log_year", *_POSITION)]
+    years = (
+        written.withColumn("log_year", F.year("log_date"))
+        .unionByName(openings, allowMissingColumns=True)
+        .groupBy("vessel_id", "log_year")
         .agg(
             *[F.max_by(name, row_no).alias(name) for name in last_row],
-            *[F.max_by(name, F.when(has_fix(), row_no)).alias(name) for name in ("gps_lat", "gps_lon")],
-            F.count("line_no").alias("new_rows"),
+            *[F.max_by(name, F.when(has_fix(), row_no)).alias(name) for name in _POSITION],
+            F.count("log_date").alias("new_rows"),
         )
-        .where(F.col("new_rows") > 0)
     )
+    so_far = Window.partitionBy("vessel_id").orderBy("log_year")
+    placed = years.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in _POSITION})
+    return placed.where(F.col("new_rows") > 0)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from wattwake.findings import log_rows
 from wattwake.plans.flagged.enrichment import processed_log
-from wattwake.plans.flagged.statistics import HEADLINE, quality_counts, speed_bins, summary_stats
+from wattwake.plans.flagged.statistics import HEADLINE, SUMMARY_INPUTS, quality_counts, speed_bins, summarise
 from wattwake.plans.ingest.job import ingest_folders
 from wattwake.settings import FLAGGED, FlaggedRules
-from wattwake.sources.storage import result_folder
+from wattwake.sources.log_folders import EXPORT_FOLDER
+from wattwake.sources.storage import result_folder, stage, staging_scope
 from wattwake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
-EXPORT_FOLDER = "processed_data"
 # Standard quoting, and neither microseconds nor the spaces of a file name are lost.
 _EXACT_CSV = {
     "header": True,
@@ -34,7 +34,7 @@ def analyse(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFram
     """Write the analysis of typed rows to `<out>/processed_data` and return ten figures per vessel.
 
     `processed_log` holds every enriched row as CSV; `speed_bins`, `quality_counts` and `summary` are
-    Parquet tables. A rerun replaces all four.
+    Parquet tables. A rerun replaces all four. The track is sorted once for all of them.
     """
     export = f"{out}/{EXPORT_FOLDER}"
     quality = write_table(quality_counts(log, rules), export, "quality_counts").drop("vessel_id")
@@ -42,9 +42,11 @@ def analyse(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFram
     log_rows(logger, logging.WARNING, overall.where(F.col("clean_rows") < F.col("total_rows")), _QUALITY_LINE)
 
     csv_folder = result_folder(log.sparkSession, export, "processed_log")
-    processed_log(log, rules).write.mode("overwrite").options(**_EXACT_CSV).csv(csv_folder)
     write_table(speed_bins(log, rules), export, "speed_bins")
-    return write_table(summary_stats(log, rules), export, "summary").select(*HEADLINE)
+    with staging_scope(log.sparkSession):
+        processed = stage(processed_log(log, rules, SUMMARY_INPUTS))
+        processed.drop(*SUMMARY_INPUTS).write.mode("overwrite").options(**_EXACT_CSV).csv(csv_folder)
+        return write_table(summarise(processed), export, "summary").select(*HEADLINE)
 
 
 def analyse_folders(

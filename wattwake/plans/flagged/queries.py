@@ -58,7 +58,7 @@ def processed_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the processed log year by year from saved meter readings; returns each year's closing state."""
     processed = ProcessedLog(spark, fresh_folder(spark, "processed-log"))
     processed.extend_by_year(read_table(spark, data_dir, "sensor_log"))
-    return processed.closing_states().withColumnRenamed("period", "log_year")
+    return processed.closing_states()
 
 
 def remaining_range_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ HEADLINE = (
     "valid_gps_points",
     "efficiency_data_points",
 )
+SUMMARY_INPUTS = ("valid_gps", "engine_step_us", "idling_step_us")
 
 
 def bin_centre_knots() -> Column:
@@ -81,7 +82,11 @@ def quality_counts(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
 
 def summary_stats(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
     """Lifetime figures per vessel. The steps are summed directly, which needs no running totals."""
-    rows = with_meter_steps(whole_track(log), rules).rows().withColumns(metric_columns(rules))
+    return summarise(with_meter_steps(whole_track(log), rules).rows().withColumns(metric_columns(rules)))
+
+
+def summarise(rows: DataFrame) -> DataFrame:
+    """The `summary_stats` of a processed log that also has the `SUMMARY_INPUTS`."""
     power = F.when(F.col("engine_watts") > 0, F.col("engine_watts"))
     return rows.groupBy("vessel_id").agg(
         total("distance_nm").alias("total_distance_nm"),

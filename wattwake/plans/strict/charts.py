@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattwake.functions.numbers import or_zero
 from wattwake.functions.readings import ROW_KEY
 from wattwake.plans.strict.cleaning import clean_rows, moving_rows
+from wattwake.plans.strict.statistics import efficiency_range
 from wattwake.settings import STRICT, StrictRules
 from wattwake.sources.storage import stage
 
@@ -32,16 +33,20 @@ def chart_series(log: DataFrame, rules: StrictRules = STRICT) -> DataFrame:
     return shown.select("chart", *ROW_KEY, "ts", "x", "y")
 
 
-def efficiency_histogram(log: DataFrame, rules: StrictRules = STRICT) -> DataFrame:
-    """Each vessel's efficiencies in equal-width bins from its least to its greatest, empty bins included."""
+def efficiency_histogram(log: DataFrame, rules: StrictRules = STRICT, summary: DataFrame | None = None) -> DataFrame:
+    """Each vessel's efficiencies in equal-width bins from its least to its greatest, empty bins included.
+
+    A stored `vessel_summary` saves the pass that finds those two.
+    """
     bins = rules.histogram_bins
     values = moving_rows(log, rules).select("vessel_id", "efficiency")
-    least, greatest = F.min("efficiency"), F.max("efficiency")
+    if summary is None:
+        # Once staged, the size of this table is known and Spark broadcasts it if it is small enough.
+        summary = stage(values.groupBy("vessel_id").agg(*efficiency_range()))
+    least, greatest = F.col("min_efficiency"), F.col("max_efficiency")
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    # Once staged, the size of this table is known and Spark broadcasts it if it is small enough.
-    ranges = stage(
-        values.groupBy("vessel_id").agg((least - margin).alias("low"), (greatest + margin).alias("high"))
-    )
+    ranges = summary.select("vessel_id", (least - margin).alias("low"), (greatest + margin).alias("high"))
+    ranges = ranges.where(F.col("low").isNotNull())
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(F.try_divide(F.col("efficiency") - low, width) * bins), F.lit(bins - 1))
     counts = values.join(ranges, "vessel_id").groupBy("vessel_id", bin_no.cast("int").alias("bin_no")).count()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattwake.findings import log_rows
 from wattwake.plans.ingest.job import ingest_folders
 from wattwake.plans.strict import charts, report
-from wattwake.plans.strict.cleaning import clean_audit
+from wattwake.plans.strict.cleaning import clean_audit, is_strict
 from wattwake.plans.strict.statistics import speed_bands, vessel_summary
 from wattwake.settings import STRICT, StrictRules
+from wattwake.sources.storage import stage, staging_scope
 from wattwake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -44,10 +45,12 @@ def analyse(log: DataFrame, out: str, rules: StrictRules = STRICT) -> DataFrame:
     removed = audit.groupBy("stage_no", "stage").agg(F.sum("removed").alias("removed"))
     log_rows(logger, logging.INFO, removed, "cleaning stage {stage_no}, {stage}: removed {removed} row(s)")
 
-    summary = write_table(vessel_summary(log, rules), out, "summary")
-    bands = write_table(speed_bands(log, rules), out, "speed_bands")
-    write_table(charts.chart_series(log, rules), out, "chart_points")
-    write_table(charts.efficiency_histogram(log, rules), out, "chart_histogram")
+    with staging_scope(log.sparkSession):
+        strict = stage(log.where(is_strict(rules)).drop("soc"))
+        summary = write_table(vessel_summary(strict, rules), out, "summary")
+        bands = write_table(speed_bands(strict, rules), out, "speed_bands")
+        write_table(charts.chart_series(strict, rules), out, "chart_points")
+        write_table(charts.efficiency_histogram(strict, rules, summary), out, "chart_histogram")
 
     # A vessel that has lost all its strict rows gets a report saying so, in place of an outdated one.
     vessels = audit.where(F.col("stage_no") == 1).select("vessel_id")

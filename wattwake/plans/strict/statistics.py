@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.functions.clock import hours, micros, micros_between, seconds
-from wattwake.functions.geodesy import geodesic_nm, position
+from wattwake.functions.geodesy import geodesic_nm, nearby_nm, position
 from wattwake.functions.numbers import or_zero, total
 from wattwake.operators.series import Series
 from wattwake.operators.track import whole_track
@@ -19,14 +19,15 @@ def with_segments(track: Series, kept: Column, rules: StrictRules = STRICT) -> S
     unknown length. Such a step `is_gap`. Its distance still counts.
     """
     followed = track.previous(last_kept=F.when(kept, F.struct("ts", position().alias("position"))))
-    step = F.col("segment_us")
+    step, ends = F.col("segment_us"), (F.col("last_kept.position"), position())
     return (
         followed.with_columns(
-            segment_nm=or_zero(F.when(kept, geodesic_nm(F.col("last_kept.position"), position()))),
+            segment_nm=or_zero(F.when(kept, nearby_nm(*ends))),
             segment_us=F.when(kept, micros_between("last_kept.ts", "ts")),
         )
         .with_columns(counted_us=F.when(step <= micros(rules.max_step_seconds), step))
         .with_columns(is_gap=kept & F.col("last_kept").isNotNull() & F.col("counted_us").isNull())
+        .with_columns(segment_nm=geodesic_nm(*ends, nearby=F.col("segment_nm")))
     )
 
 
@@ -65,8 +66,14 @@ def engine_usage(log: DataFrame, rules: StrictRules = STRICT) -> DataFrame:
 
 
 def vessel_summary(log: DataFrame, rules: StrictRules = STRICT) -> DataFrame:
-    """The figures of `operation_breakdown` and `engine_usage` from one pass, for every strict vessel."""
-    return track_segments(log, rules).groupBy("vessel_id").agg(*_operation_figures(rules), *_usage_figures())
+    """The figures of `operation_breakdown`, `engine_usage` and `efficiency_range` from one pass."""
+    figures = [*_operation_figures(rules), *_usage_figures(), *efficiency_range()]
+    return track_segments(log, rules).groupBy("vessel_id").agg(*figures)
+
+
+def efficiency_range() -> list[Column]:
+    """Aggregates for the least and the greatest efficiency."""
+    return [F.min("efficiency").alias("min_efficiency"), F.max("efficiency").alias("max_efficiency")]
 
 
 def _operation_figures(rules: StrictRules) -> list[Column]:
