@@ -20,6 +20,7 @@ ROUTE_TOLERANCE_M = 10.0
 MOORING_CELLS_PER_DEGREE = 1000
 MIN_MOORING_ROWS = 3
 COVERAGE_CELLS_PER_DEGREE = 10_000
+_SOUTH, _WEST, _WIDTH = (degrees * MOORING_CELLS_PER_DEGREE for degrees in (-90, -180, 360))
 # 2**14 registers: a standard error of 0.8% in at most 8 KB per vessel.
 _SKETCH_BITS = 14
 
@@ -56,31 +57,40 @@ def waypoints(log: DataFrame, tolerance_m: float = ROUTE_TOLERANCE_M, rules: Fla
     return numbered.select(*ROW_KEY, "trip_no", "waypoint_no", "ts", "gps_lat", "gps_lon")
 
 
-def moorings(log: DataFrame, min_rows: int = MIN_MOORING_ROWS, rules: FlaggedRules = FLAGGED) -> DataFrame:
-    """Harbours and anchorages: connected areas of grid cells in which boats have lain still.
+def still_cell(rules: FlaggedRules = FLAGGED) -> Column:
+    """The grid cell (`row`, `col`) in which the boat lies still; null if it moves or has no position."""
+    still = (F.col("gps_speed") >= 0) & (readings.knots() < rules.moving_knots)
+    row = F.floor(F.col("gps_lat") * MOORING_CELLS_PER_DEGREE) - _SOUTH
+    col = F.floor(F.col("gps_lon") * MOORING_CELLS_PER_DEGREE) - _WEST
+    return F.when(still & readings.on_chart() & (F.col("gps_lon") < 180), F.struct(row.alias("row"), col.alias("col")))
+
+
+def mooring_cells(visits: DataFrame, min_rows: int = MIN_MOORING_ROWS) -> DataFrame:
+    """From counts of still `rows` by cell: each occupied cell with its place, `lat_cell` and `lon_cell`.
 
-    A place is named by its southernmost cell, and of these the westernmost.
+    A place is a connected area of cells, named by its southernmost one, and of these the westernmost.
     """
-    per_degree = MOORING_CELLS_PER_DEGREE
-    south, west, width = -90 * per_degree, -180 * per_degree, 360 * per_degree
-    still = (F.col("gps_speed") >= 0) & (readings.knots() < rules.moving_knots)
+    occupied = visits.groupBy("row", "col").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= min_rows)
+    place = F.col("component")
+    return grid_components(occupied, _WIDTH).select(
+        "row",
+        "col",
+        (whole_times(place, _WIDTH) + _SOUTH).cast("int").alias("lat_cell"),
+        (place % _WIDTH + _WEST).cast("int").alias("lon_cell"),
+    )
+
+
+def moorings(log: DataFrame, min_rows: int = MIN_MOORING_ROWS, rules: FlaggedRules = FLAGGED) -> DataFrame:
+    """Harbours and anchorages: the places of `mooring_cells`, with who has lain there and when."""
     visits = stage(
-        log.where(still & readings.on_chart() & (F.col("gps_lon") < 180))
-        .groupBy(
-            (F.floor(F.col("gps_lat") * per_degree) - south).alias("row"),
-            (F.floor(F.col("gps_lon") * per_degree) - west).alias("col"),
-            "vessel_id",
-        )
+        log.withColumn("cell", still_cell(rules))
+        .where(F.col("cell").isNotNull())
+        .groupBy("cell.row", "cell.col", "vessel_id")
         .agg(F.count("*").alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
-    occupied = visits.groupBy("row", "col").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= min_rows)
-    place = F.col("component")
     return (
-        visits.join(grid_components(occupied, width), ["row", "col"])
-        .groupBy(
-            (whole_times(place, width) + south).cast("int").alias("lat_cell"),
-            (place % width + west).cast("int").alias("lon_cell"),
-        )
+        visits.join(mooring_cells(visits, min_rows), ["row", "col"])
+        .groupBy("lat_cell", "lon_cell")
         .agg(
             F.count_distinct("row", "col").alias("cells"),
             F.sum("rows").alias("row_count"),

@@ -1,21 +1,5 @@
--- uses: track_rows
-WITH RECURSIVE still AS (
-    SELECT vessel_id, ts, floor(gps_lat * 1000)::INTEGER AS lat, floor(gps_lon * 1000)::INTEGER AS lon
-    FROM track_rows
-    WHERE knots >= 0 AND knots < 0.5 AND gps_lat <> 0 AND gps_lon <> 0
-      AND abs(gps_lat) <= 90 AND gps_lon >= -180 AND gps_lon < 180
-), occupied AS (
-    SELECT lat, lon FROM still GROUP BY ALL HAVING count(*) >= 3
-), reached AS (
-    SELECT lat, lon, lat AS far_lat, lon AS far_lon FROM occupied
-    UNION
-    SELECT r.lat, r.lon, o.lat, o.lon
-    FROM reached r
-    JOIN occupied o ON o.lat BETWEEN far_lat - 1 AND far_lat + 1 AND abs(o.lon - far_lon) IN (0, 1, 359999)
-), places AS (
-    SELECT lat, lon, min([far_lat, far_lon]) AS place FROM reached GROUP BY ALL
-)
+-- uses: still_rows, mooring_cells
 SELECT place[1] AS lat_cell, place[2] AS lon_cell, count(DISTINCT (lat, lon)) AS cells, count(*) AS row_count,
        count(DISTINCT vessel_id) AS vessels, min(ts) AS first_ts, max(ts) AS last_ts
-FROM still JOIN places USING (lat, lon)
+FROM still_rows JOIN mooring_cells USING (lat, lon)
 GROUP BY ALL

@@ -61,24 +61,25 @@ def battery_balance(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
     )
 
 
-def hours_by_mode(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
-    """Each vessel's logged hours per month and mode.
-
-    A moving boat is 'motoring' or 'sailing', or just 'underway' if the battery readings cannot tell.
-    """
+def mode_at_sea(rules: FlaggedRules = FLAGGED) -> Column:
+    """A moving boat is 'motoring' or 'sailing', or just 'underway' if the battery readings cannot tell."""
     knots = readings.knots()
-    mode = (
+    return (
         F.when(~holds(knots.between(0, rules.max_knots)), "unknown")
         .when(knots < rules.moving_knots, "stationary")
         .when(~holds(readings.valid_electrical(rules)), "underway")
         .when(readings.engine_driving(rules), "motoring")
         .otherwise("sailing")
     )
+
+
+def hours_by_mode(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
+    """Each vessel's logged hours per month and `mode_at_sea`."""
     logged = F.when(F.col("step_us") <= micros(rules.max_step_seconds), F.col("step_us"))
     modes = (
         with_step(dated_track(log))
         .rows()
-        .groupBy("vessel_id", month_of("ts").alias("log_month"), mode.alias("mode"))
+        .groupBy("vessel_id", month_of("ts").alias("log_month"), mode_at_sea(rules).alias("mode"))
         .agg(F.count("*").alias("row_count"), hours(total(logged)).alias("hours"))
     )
     month_hours = F.sum("hours").over(Window.partitionBy("vessel_id", "log_month"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattwake.plans.logbook import episodes, faults, geography, periods
+from wattwake.plans.logbook import episodes, faults, geography, passages, periods
 from wattwake.sources.storage import fresh_folder
 from wattwake.sources.tables import read_table, write_table
 
@@ -13,6 +13,11 @@ def daily_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(days, fresh_folder(spark, "logbook"), "days")
 
 
+def passage_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every journey with the places it left and reached, its route, motoring and sailing time, and energy."""
+    return passages.write_logbook(read_table(spark, data_dir, "sensor_log"), fresh_folder(spark, "logbook"))
+
+
 def daily_battery_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy into and out of each battery per day, with the lowest voltage and charge."""
     return periods.battery_balance(read_table(spark, data_dir, "sensor_log"))
