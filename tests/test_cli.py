@@ -1,11 +1,15 @@
 """The command line, from log folders to exit status."""
 
+import threading
+
 import pytest
 
+from tests import odd_fleet
 from tests.builders import HEADER, at
+from wattwake import cli
 from wattwake.catalog import named_queries
 from wattwake.cli import main
-from wattwake.plans.archive.maintenance import open_archive
+from wattwake.plans.archive.maintenance import Archive
 
 
 @pytest.fixture
@@ -31,7 +35,7 @@ def test_folders_are_merged_into_a_new_archive(boat, spark, tmp_path):
     archive = str(tmp_path / "archive")
     assert main(["merge", str(boat.parent), "--archive", archive, "--out", str(tmp_path / "out")]) == 0
     assert main(["retain", "--archive", archive, "--days", "1"]) == 0
-    assert open_archive(spark, archive).read().count() == 4
+    assert Archive(spark, archive).read().count() == 4
 
 
 def test_missing_and_unusable_folders_give_status_1(boat, tmp_path):
@@ -41,6 +45,24 @@ def test_missing_and_unusable_folders_give_status_1(boat, tmp_path):
     assert main(["validate", str(boat.parent), "--out", str(tmp_path / "out")]) == 1
 
 
+def test_a_following_logger_runs_until_it_is_asked_to_stop_and_then_flushes(spark, tmp_path, monkeypatch):
+    class StopOnceLogged(threading.Event):
+        def wait(self, timeout: float) -> bool:
+            super().wait(0.1)
+            return (tmp_path / "out" / "checkpoint" / "commits" / "0").exists()
+
+    tables = {
+        "monitor_list": [("a.b.c", "/Soc", "soc", None)],
+        "ignored_services": [],
+        "logger_runs": [(1, 1, at(0), None, None, None, None, None)],
+        "value_changes": [(n, 1, at(n), at(n), "a.b.c", "/Soc", float(n), None) for n in (1, 5)],
+    }
+    odd_fleet.write_tables(tables, tmp_path)
+    monkeypatch.setattr(cli, "_stop_request", StopOnceLogged)
+    assert main(["logger", "--data", str(tmp_path), "--out", str(tmp_path / "out"), "--follow"]) == 0
+    assert len((tmp_path / "out" / "logs" / "1" / "log_20250101.csv").read_text().splitlines()) == 3
+
+
 def test_the_logger_refuses_invalid_intervals_before_starting(tmp_path):
     with pytest.raises(SystemExit):
         main(["logger", "--data", str(tmp_path), "--out", str(tmp_path / "out"), "--min-interval", "0.1"])

@@ -8,23 +8,27 @@ from pathlib import Path
 import pytest
 
 from tests import odd_fleet
-from tests.builders import HEADER, at, frame, tuples
+from tests.builders import HEADER, at, tuples
 from tests.comparison import assert_same_rows, run_sql
 from wattwake.functions.readings import READINGS
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.ingest.job import ingest_folders
-from wattwake.sources.log_folders import watch_log_folders
 from wattwake.sources.tables import read_tables, stream_table
 from wattwake.sql_definitions import sql_definition
 from wattwake.streaming.job import StreamJob
 from wattwake.streaming.live_logger import LiveLogger, SilentSensorAlerts
+from wattwake.streaming.logger_service import LoggerService
+from wattwake.streaming.monitor_store import MonitorStore
+from wattwake.streaming.queries import SERVICE_CODES
 from wattwake.streaming.registries import LatestValues, ServiceRegistry
 from wattwake.streaming.signals import LateChangeAudit, PathWatches, UnderwaySessions
 from wattwake.streaming.snapshots import EngineMeter, FleetEfficiencyCurve, QualityAlerts
 from wattwake.streaming.uploads import UploadIngest
 
-# The job's class, its streamed table, its static tables, and whether it takes the monitor's configuration.
+# The job's class, its streamed table, its other tables, and whether it takes the monitor's configuration.
 JOBS = {
+    "stream_logger_service": (LoggerService, "value_changes", ["logger_runs"], True),
+    "stream_monitor_store": (MonitorStore, "bus_messages", ["service_events"], True),
     "logger_stream_to_daily_logs": (LiveLogger, "value_changes", ["logger_runs"], True),
     "stream_silent_sensor_alerts": (SilentSensorAlerts, "value_changes", ["logger_runs"], True),
     "stream_engine_meter": (EngineMeter, "sensor_log", [], False),
@@ -56,27 +60,31 @@ def deliveries(table: str) -> list[list[tuple]]:
 
 def run_with_a_crash(spark, name: str, static_dir: str, folder: Path) -> StreamJob:
     """Three batches. The first crashes during its last write, and the second before Spark has noted it."""
-    job_class, table, static, takes_config = JOBS[name]
+    job_class, table, others, takes_config = JOBS[name]
+    static, streamed = (others, []) if job_class is PathWatches else ([], others)
+    config = MonitorConfig.load(spark, static_dir).with_codes(SERVICE_CODES if job_class is LoggerService else {})
 
     def new_job() -> StreamJob:
-        config = [MonitorConfig.load(spark, static_dir)] if takes_config else []
-        job = job_class(spark, str(folder / "job"), *read_tables(spark, static_dir, *static), *config)
+        inputs = read_tables(spark, static_dir, *static) + [stream_table(spark, str(folder), own) for own in streamed]
+        job = job_class(spark, str(folder / "job"), *inputs, *[config] * takes_config)
         job.compact_every = 3
         return job
 
+    def deliver(part: int) -> None:
+        odd_fleet.write_tables({own: deliveries(own)[part] for own in (table, *streamed)}, folder, part)
+
     def run_and_crash(batch_id: int) -> None:
         new_job().start(stream).awaitTermination()
         for note in (f"{batch_id}", f".{batch_id}.crc"):
             (folder / "job" / "checkpoint" / "commits" / note).unlink(missing_ok=True)
 
-    first, second, third = deliveries(table)
-    odd_fleet.write_tables({table: first}, folder, 0)
+    deliver(0)
     stream = stream_table(spark, str(folder), table, files_per_batch=1)
     run_and_crash(0)
     max((folder / "job").rglob("_SUCCESS"), key=os.path.getmtime).unlink()
-    odd_fleet.write_tables({table: second}, folder, 1)
+    deliver(1)
     run_and_crash(1)
-    odd_fleet.write_tables({table: third}, folder, 2)
+    deliver(2)
     job = new_job()
     job.compact()
     job.catch_up(stream)
@@ -102,7 +110,26 @@ def changes(odd_fleet_dir):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_the_result_equals_the_batch_definition(finished, odd_fleet_dir, name):
-    assert_same_rows(finished[name].result().result().toArrow(), run_sql(sql_definition(name), odd_fleet_dir))
+    job = finished[name].result()
+    result = job.log_contents() if isinstance(job, LoggerService) else job.result()
+    assert_same_rows(result.toArrow(), run_sql(sql_definition(name), odd_fleet_dir))
+
+
+@pytest.mark.parametrize("name", ["stream_logger_service"])
+def test_exactly_the_logs_that_have_not_expired_remain_whole(finished, name):
+    job = finished[name].result()
+    logs = set(tuples(job.log_contents(), "vessel_id", "file_name", "row_count", "removed_at"))
+    files = Path(job.log_folder).glob("*/*")
+    on_disk = {(int(file.parent.name), file.name, len(file.read_text().splitlines()) - 1, None) for file in files}
+    assert on_disk == {log for log in logs if log[-1] is None} != logs
+    reported = {path for path, removed in tuples(job.expired_logs(), "path", "removed") if removed}
+    assert {f"{vessel}/{file}" for vessel, file, _, _ in logs - on_disk} <= reported
+
+
+@pytest.mark.parametrize("name", ["stream_monitor_store"])
+def test_the_live_monitor_delivers_the_changes_of_the_batch_monitor(finished, odd_fleet_dir, name):
+    expected = run_sql(sql_definition("bus_monitor_callbacks"), odd_fleet_dir)
+    assert_same_rows(finished[name].result().changes().select(*expected.column_names).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", ["logger_stream_to_daily_logs"])
@@ -136,7 +163,8 @@ def test_a_flushed_run_is_corrected_when_the_logger_resumes(spark, tmp_path):
         assert lines[0] == HEADER
         return [" ".join(line[14:].split(",")[:2]) for line in lines[1:]]
 
-    runs = frame(spark, [(1, 1, at(0), at(130), True, None, None, None)], "logger_runs")
+    odd_fleet.write_tables({"logger_runs": [(1, 1, at(0), at(130), True, None, None, None)]}, tmp_path)
+    runs = stream_table(spark, str(tmp_path), "logger_runs")
     job = LiveLogger(spark, str(tmp_path), runs, MonitorConfig({"a.b.c": {"/Soc": "soc"}}))
     odd_fleet.write_tables({"value_changes": [change(1, 2.2, 80), change(2, 2.7, 81)]}, tmp_path, 0)
     query = job.start(stream_table(spark, str(tmp_path), "value_changes"), every_seconds=0.1)
@@ -149,20 +177,30 @@ def test_a_flushed_run_is_corrected_when_the_logger_resumes(spark, tmp_path):
     assert logged() == ["00:00 nan", "00:03 81.0", "00:31 82.0", "01:31 82.0"]
 
 
-def test_watched_folders_load_each_file_once(spark, tmp_path):
+def test_watched_folders_give_what_the_batch_load_gives(spark, tmp_path):
     def upload(path: str, text: str) -> None:
-        (tmp_path / "my logs" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "my logs" / path).write_text(text)
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(text)
 
-    job = UploadIngest(spark, str(tmp_path / "job"))
+    root = tmp_path / "my logs"
+    job = UploadIngest(spark, str(root / "job"))
     upload("1/sea trial (1).csv", f"{HEADER}\n{at(0)},90\nnot a time")
+    upload("1/_trial.csv", f"{HEADER}\n{at(0)},85")
+    upload("1/empty.csv", "")
     upload("1/old/a.csv", f"{HEADER}\n{at(0)},80")
-    upload("exports/b.csv", f"{HEADER}\n{at(0)},70")
-    job.catch_up(watch_log_folders(spark, str(tmp_path / "my logs")))
+    upload("007/b.csv", f"{HEADER}\n{at(0)},70")
+    for huge in ("1/video.bin", "processed_data/export.csv"):
+        upload(huge, "")
+        os.truncate(root / huge, 3 * 2**30)
+    assert job.load_news(str(root), files_per_load=3) == 6
+
+    upload("1/sea trial (1).csv", f"{HEADER}\n{at(0)},90\n{at(1)},89\nnot a time")
     upload("2/törn.csv", f"{HEADER}\n,60")
     # An upload may keep the time at which the boat last changed it, years ago.
-    os.utime(tmp_path / "my logs" / "2" / "törn.csv", (1e9, 1e9))
-    arrived = job.catch_up(watch_log_folders(spark, str(tmp_path / "my logs")))
-    assert tuples(arrived, "vessel_id", "log_date", "row_count") == [(1, at(0).date(), 1), (2, None, 1)]
-    assert tuples(job.ledger().rows, "source_file", "soc") == [("sea trial (1).csv", 90), ("törn.csv", 60)]
-    assert tuples(job.ledger().quarantine, "line_no", "reason") == [(3, "bad_timestamp")]
+    os.utime(root / "2" / "törn.csv", (1e9, 1e9))
+    job = UploadIngest(spark, str(root / "job"))
+    assert [job.load_news(str(root)), job.load_news(str(root))] == [2, 0]
+    assert tuples(job.result(), "vessel_id", "log_date", "row_count") == [(1, at(0).date(), 3), (2, None, 1)]
+    watched, loaded = job.ledger(), ingest_folders(spark, str(root), str(root / "job" / "batch"))
+    for view in ("rows", "files", "quarantine"):
+        assert tuples(getattr(watched, view)) == tuples(getattr(loaded, view))

@@ -20,11 +20,12 @@ from wattwake.plans.ingest.validation import UnusableFolderError, validate_files
 from wattwake.plans.strict import job as strict_job
 from wattwake.session import build_session
 from wattwake.settings import LOGGER, RETENTION_DAYS, LoggerSettings
-from wattwake.sources.log_folders import read_log_folders, watch_log_folders
-from wattwake.sources.tables import read_table, stream_table, write_table
+from wattwake.sources.log_folders import read_log_folders
+from wattwake.sources.tables import FILES_PER_BATCH, read_table, stream_table, write_table
 from wattwake.streaming.job import StreamJob
 from wattwake.streaming.live_logger import LiveLogger
-from wattwake.streaming.uploads import UploadIngest
+from wattwake.streaming.logger_service import LoggerService
+from wattwake.streaming.uploads import FILES_PER_LOAD, UploadIngest
 
 logger = logging.getLogger("wattwake")
 
@@ -92,27 +93,30 @@ def _current(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the files of log folders into an archive table."""
     uploads = ingest_files(_files(spark, options), options.out)
-    maintenance.merge_uploads(maintenance.open_archive(spark, options.archive), uploads)
+    maintenance.merge_uploads(maintenance.Archive(spark, options.archive), uploads)
 
 
 def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Drop expired days from an archive table."""
-    plan = maintenance.apply_retention(maintenance.open_archive(spark, options.archive), options.days)
-    plan.groupBy("action").sum("row_count").show()
+    """Drop expired days from an archive table, and list the folders that it then no longer reads."""
+    archive = maintenance.Archive(spark, options.archive)
+    maintenance.apply_retention(archive, options.days).groupBy("action").sum("row_count").show()
+    print(*archive.table.obsolete_folders(), sep="\n")
 
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a data folder's uploads as log folders, and remove the expired daily logs from that copy."""
-    copy = WorkingCopy(read_table(spark, options.data, "log_files"))
+    copy = WorkingCopy(read_table(spark, options.data, "log_files"), options.out)
     copy.sweep(read_table(spark, options.data, "logger_runs"), options.days).groupBy("action").count().show()
     print(f"the swept folders are in {copy.root}")
 
 
 def _logger(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn a data folder's stream of value changes into daily CSV logs."""
-    runs, config = read_table(spark, options.data, "logger_runs"), MonitorConfig.load(spark, options.data)
-    job = LiveLogger(spark, options.out, runs, config, options.settings, options.log_folder)
-    changes = stream_table(spark, options.data, "value_changes")
+    """Turn a data folder's streams of value changes and logger runs into daily CSV logs."""
+    changes, runs = (
+        stream_table(spark, options.data, name, options.files_per_batch) for name in ("value_changes", "logger_runs")
+    )
+    given = spark, options.out, runs, MonitorConfig.load(spark, options.data), options.settings, options.log_folder
+    job = LiveLogger(*given) if options.keep_days is None else LoggerService(*given, options.keep_days)
     if options.follow:
         _run_until_signalled(job, job.start_buffered(changes))
     else:
@@ -120,23 +124,30 @@ def _logger(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the files that have arrived in log folders since the last call."""
-    job, files = UploadIngest(spark, options.out), watch_log_folders(spark, options.root)
+    """Load the files that are new or have changed in log folders since the last call."""
+    job = UploadIngest(spark, options.out)
+    job.load_news(options.root, options.files_per_load)
     if options.every:
-        _run_until_signalled(job, job.start(files, options.every))
-    else:
-        job.catch_up(files)
+        stopping = _stop_request()
+        while not stopping.wait(options.every):
+            job.load_news(options.root, options.files_per_load)
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_log_folders(spark, options.root, options.vessel)
+    return read_log_folders(spark, options.root, options.vessel, out=options.out)
 
 
-def _run_until_signalled(job: StreamJob, query: StreamingQuery) -> None:
-    """Wait for SIGINT or SIGTERM, then stop in an orderly way. A failure of the query is raised."""
+def _stop_request() -> threading.Event:
+    """An event that SIGINT and SIGTERM set."""
     stopping = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stopping.set())
+    return stopping
+
+
+def _run_until_signalled(job: StreamJob, query: StreamingQuery) -> None:
+    """Wait for a request to stop, then stop in an orderly way. A failure of the query is raised."""
+    stopping = _stop_request()
     while query.isActive and not stopping.wait(1):
         pass
     if failure := query.exception():
@@ -174,9 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_flagged, "root", "--vessel", needs_out=False)
     command(_merge, "root", "--vessel", "--archive")
     command(_retain, "--archive", "--days", needs_out=None)
-    command(_sweep, "--data", "--days", needs_out=None)
-    command(_logger, "--data", "--log-folder", "--buffer-size", "--min-interval", "--max-interval", "--follow")
-    command(_watch, "root", "--every")
+    command(_sweep, "--data", "--days")
+    intervals = ("--buffer-size", "--min-interval", "--max-interval")
+    command(_logger, "--data", "--log-folder", *intervals, "--keep-days", "--files-per-batch", "--follow")
+    command(_watch, "root", "--every", "--files-per-load")
     return parser
 
 
@@ -199,6 +211,9 @@ _ARGUMENTS = {
         "default": LOGGER.max_interval_ms,
         "help": "seconds without a change before a heartbeat",
     },
+    "--keep-days": {"type": int, "help": "run as a service: log every listed code, sweep older logs at stops"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "input files of one batch at most"},
+    "--files-per-load": {"type": int, "default": FILES_PER_LOAD, "help": "log files of one commit, roughly"},
     "--follow": {"action": "store_true", "help": "keep running until interrupted"},
     "--every": {"type": float, "help": "keep running, and look for new files every so many seconds"},
 }

@@ -2,21 +2,19 @@
 
 Boats upload when they find a network, so a row may be months late, and their clocks are unrelated. A
 watermark would drop such rows. Jobs with few keys therefore use Spark's state store without one. Jobs
-whose keys grow with time keep their state in tables, and a batch reads only the days that it touches.
+whose keys grow with time keep their state in tables partitioned by date, and a batch reads and compacts
+only the days that it touches.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattwake.sources.commit_table import CommitTable
+from wattwake.sources.commit_table import COMPACT_EVERY, CommitTable
 from wattwake.sources.storage import stage, staging_scope
 
-_MAX_PRUNED_DAYS = 200
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in `folder`; a new object on that folder resumes it.
@@ -26,7 +24,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    compact_every = 50
+    compact_every = COMPACT_EVERY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -68,43 +66,38 @@ class StreamJob(ABC):
         self.stop(query)
         return self.result()
 
-    def compact(self, only_fragmented: bool = False) -> None:
-        """Fold each table's commits into one. Call it only between batches or after an orderly stop."""
+    def compact(self) -> None:
+        """Fold each table's pending commits. Call it only between batches or after an orderly stop."""
+        for table in self._tables:
+            table.compact()
+
+    def tidy(self) -> None:
+        """Compact the tables that have `compact_every` pending commits, and free what the last compaction replaced.
+
+        Freeing waits one round, so that the current batch can still be repeated and readers can finish.
+        """
         for table in self._tables:
-            if not only_fragmented or table.is_fragmented():
+            if table.pending_commits() >= self.compact_every:
+                table.clean_up(before=table.next_commit() - 1)
                 table.compact()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> CommitTable:
-        table = CommitTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+    def _table(
+        self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = (), day: str | None = None
+    ) -> CommitTable:
+        table = CommitTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by, day)
         self._tables.append(table)
         return table
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with staging_scope(self.spark):
             self.write_batch(batch, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(only_fragmented=True)
-
-
-def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Narrow a stored table to the `log_date` values of some rows, by a filter that reaches the scan.
-
-    This only saves reading; rows spread over very many days leave the table as it is.
-    """
-    # As text, because PySpark cannot make a literal of a date as early as a reset clock may show.
-    days = rows.select("log_date").distinct().select(F.col("log_date").cast("string")).take(_MAX_PRUNED_DAYS + 1)
-    if len(days) > _MAX_PRUNED_DAYS:
-        return stored
-    return stored.where(F.col("log_date").isin([F.lit(day).cast("date") for (day,) in days]))
+        self.tidy()
 
 
 def with_history(table: CommitTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """A batch's rows, and what the table held on their days before that batch."""
-    stored = table.read(before=batch_id)
-    if batch_id == 0:
-        return rows, stored
-    rows = stage(rows)
-    return rows, on_days_of(stored, rows)
+    rows = stage(rows) if batch_id else rows
+    return rows, table.read(batch_id, days=rows)
 
 
 def append_unseen(table: CommitTable, rows: DataFrame, identity: Sequence[str], batch_id: int) -> DataFrame:

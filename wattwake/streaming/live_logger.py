@@ -1,17 +1,19 @@
 """The live logger, and the alerts for sensors that fall silent while it runs."""
 
 import logging
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattwake.findings import log_rows
-from wattwake.functions.clock import day_of, micros, micros_between, seconds
+from wattwake.functions.clock import day_of, days_from, micros, micros_between, seconds
 from wattwake.functions.numbers import holds
-from wattwake.functions.readings import READINGS_SCHEMA
+from wattwake.functions.readings import COLUMN_OF_CODE
 from wattwake.operators.series import Series
-from wattwake.plans.archive.daily_logs import append_daily_logs
+from wattwake.plans.archive.daily_logs import LOG_KEY, append_daily_logs
 from wattwake.plans.bus.changes import CHANGE_ORDER
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.logger.cache import as_updates
@@ -19,28 +21,30 @@ from wattwake.plans.logger.runs import RUN_KEY
 from wattwake.plans.logger.snapshots import run_snapshots, run_updates
 from wattwake.settings import LOGGER, LoggerSettings
 from wattwake.sources.storage import stage
-from wattwake.streaming.job import on_days_of
-from wattwake.streaming.run_follower import RunFollower, heard_by
+from wattwake.sources.tables import write_table
+from wattwake.streaming.run_follower import RunFollower, finishes, heard_by, spans_of
 
 logger = logging.getLogger(__name__)
 
 MAX_SILENCE_SECONDS = 300
 
-_SNAPSHOTS = f"run_id bigint, ts timestamp_ntz, vessel_id bigint, reason string, {READINGS_SCHEMA}, log_date date"
+_SNAPSHOTS = "run_id bigint, ts timestamp_ntz, vessel_id bigint, reason string, log_date date"
 _LAST_CHANGES = (
     "run_id bigint, service string, path string, event_time timestamp_ntz, event_id bigint, "
     "code string, value double"
 )
-_LAST_MARKS = "run_id bigint, code string, mark timestamp_ntz"
+_LAST_MARKS = "run_id bigint, code string, mark timestamp_ntz, vessel_id bigint, until timestamp_ntz"
 _ALERTS = (
     "run_id bigint, code string, silent_from timestamp_ntz, vessel_id bigint, silent_until timestamp_ntz, "
-    "silent_seconds double, recovered boolean"
+    "silent_seconds double, recovered boolean, run_date date"
 )
 
 
 class LiveLogger(RunFollower):
     """Turns the stream of value changes into snapshots, and keeps one CSV log per vessel and day.
 
+    `codes` are the columns of the logs, by default the six that the analyses read. They are fixed for a folder.
+
     All that a run needs of its past is the last real change of each service and path: these give the
     cached values, tell repeats from changes, and fix when the next heartbeat is due.
     """
@@ -53,10 +57,13 @@ class LiveLogger(RunFollower):
         config: MonitorConfig,
         settings: LoggerSettings = LOGGER,
         log_folder: str | None = None,
+        codes: Sequence[str] = tuple(COLUMN_OF_CODE),
     ) -> None:
         super().__init__(spark, folder, runs, config, settings)
         self.log_folder = log_folder or f"{folder}/logs"
-        self._snapshots = self._table("snapshots", _SNAPSHOTS, ["run_id"])
+        self.columns = {code: _column_of(code) for code in codes}
+        schema = ", ".join([_SNAPSHOTS, *[f"{name} double" for name in self.columns.values()]])
+        self._snapshots = self._table("snapshots", schema, ["run_id", "log_date"], day="log_date")
         self._last_changes = self._table("last_changes", _LAST_CHANGES, ["run_id"])
 
     def start_buffered(self, stream: DataFrame) -> StreamingQuery:
@@ -64,43 +71,52 @@ class LiveLogger(RunFollower):
         return self.start(stream, self.settings.buffer_size * self.settings.min_interval_ms / 1000)
 
     def stop(self, query: StreamingQuery) -> None:
+        """Stop, flush, and write the table `late_counts` in the job's folder."""
         super().stop(query)
-        template = "vessel {vessel_id}: {late_changes} late change(s) were set aside"
-        log_rows(logger, logging.WARNING, self.late_counts(), template)
+        late = write_table(self.late_counts(), self.folder, "late_counts")
+        log_rows(logger, logging.WARNING, late, "vessel {vessel_id}: {late_changes} late change(s) were set aside")
 
     def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
-        rewound = work.where("is_rewound")
-        known = self._last_changes.read(before=commit).join(work.where(F.col("resume_at").isNotNull()), "run_id")
+        spans = spans_of(work)
+        known = self._last_changes.read(commit).join(spans.where(F.col("resume_at").isNotNull()), "run_id")
         updates = stage(run_updates(heard_by(work, changes), sized_by=changes, known=known))
 
         def so_far(rows: DataFrame) -> DataFrame:
             return rows.withColumn("ended_at", F.col("until"))
 
-        snapshots = run_snapshots(so_far(work), so_far(as_updates(updates, "event_id")), carried=["resume_at"])
-        due = snapshots.where(~holds(F.col("ts") <= F.col("resume_at"))).withColumn("log_date", day_of("ts"))
-        added = self._snapshots.append(due, commit, delete=rewound)
-        withdrawn = self._snapshots.read(before=commit).join(rewound, "run_id", "left_semi")
-        self._publish(added.unionByName(withdrawn), commit)
+        ticks = run_snapshots(
+            so_far(spans), so_far(as_updates(updates, "event_id")), carried=["resume_at"], columns=self.columns
+        )
+        due = ticks.where(~holds(F.col("ts") <= F.col("resume_at"))).withColumn("log_date", day_of("ts"))
+        redone = work.where("is_rewound").withColumn("log_date", F.explode(days_from("started_at", "settled_at")))
+        added = self._snapshots.append(due, commit, delete=redone)
+        withdrawn = self._snapshots.read(commit, days=redone).join(redone, "run_id", "left_semi")
+        news = added.unionByName(withdrawn).groupBy(*LOG_KEY).agg(F.min("ts").alias("news_from"))
+        self.publish(work, stage(news), commit)
 
         last = F.max(F.struct(*CHANGE_ORDER, "code", "value")).alias("last")
-        last_changes = updates.groupBy("run_id", "service", "path").agg(last).select("*", "last.*")
-        self._last_changes.upsert(last_changes, commit, delete=rewound)
+        last_changes = updates.where(~finishes()).groupBy("run_id", "service", "path").agg(last)
+        self._last_changes.append(last_changes.select("*", "last.*"), commit, delete=work)
+
+    def publish(self, work: DataFrame, news: DataFrame, commit: int) -> None:
+        """Bring each log in `news` up to date from the first of its snapshots that was added or withdrawn."""
+        append_daily_logs(self._snapshots.read(commit + 1, news), news, self.log_folder, ["run_id"], self.columns)
 
     def result(self) -> DataFrame:
         """All snapshots written so far, each with the reason for it."""
         return self._snapshots.read().drop("log_date")
 
-    def _publish(self, changed: DataFrame, commit: int) -> None:
-        """Bring each log up to date from the first of its snapshots that was added or withdrawn."""
-        news = stage(changed.groupBy("vessel_id", "log_date").agg(F.min("ts").alias("news_from")))
-        append_daily_logs(on_days_of(self._snapshots.read(before=commit + 1), news), news, self.log_folder, ["run_id"])
+
+def _column_of(code: str) -> str:
+    """A code may be any text and its case matters, so other characters than these are spelled as numbers."""
+    return COLUMN_OF_CODE.get(code) or "code_" + re.sub("[^a-z0-9]", lambda other: f"_{ord(other[0])}_", code)
 
 
 class SilentSensorAlerts(RunFollower):
     """Alerts for codes that get no valid value for too long, while the logger keeps repeating its cache.
 
-    A run's start, its end and every valid value are marks, and an alert is the time between two marks
-    that lie too far apart. It is appended once the second of them is settled.
+    A run's start, its end and every valid value are marks, and an alert is the time between two marks that lie
+    too far apart. It is open, without a `silent_until`, as soon as the run is settled that far beyond the first.
     """
 
     def __init__(
@@ -113,17 +129,17 @@ class SilentSensorAlerts(RunFollower):
         max_silence_seconds: float = MAX_SILENCE_SECONDS,
     ) -> None:
         super().__init__(spark, folder, runs, config, settings)
-        self.max_silence_seconds = max_silence_seconds
-        self._alerts = self._table("alerts", _ALERTS, ["run_id"])
+        self.silence_us = micros(max_silence_seconds)
+        self._alerts = self._table("alerts", _ALERTS, ["run_id", "run_date"], day="run_date")
         self._last_marks = self._table("last_marks", _LAST_MARKS, ["run_id"])
 
     def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
-        silence_us = micros(self.max_silence_seconds)
-        sensor = [*RUN_KEY, "code", "ended_at"]
-        starts, ends = F.col("resume_at").isNull(), F.col("until") == F.col("ended_at")
-        borders = F.array_compact(F.array(F.when(starts, F.col("started_at")), F.when(ends, F.col("ended_at"))))
-        every_sensor = work.withColumn("code", F.explode(self.config.all_codes()))
-        known = self._last_marks.read(before=commit).join(work.where(~starts), "run_id")
+        sensor, run_date = [*RUN_KEY, "code", "started_at", "ended_at", "until"], day_of("started_at")
+        starts = F.col("resume_at").isNull()
+        borders = F.array_compact(F.array(F.when(starts, F.col("started_at")), F.when(finishes(), F.col("ended_at"))))
+        lasting = work.where(F.col("started_at") <= F.col("until"))
+        every_sensor = lasting.withColumn("code", F.explode(self.config.all_codes()))
+        known = self._last_marks.read(commit).select("run_id", "code", "mark").join(work.where(~starts), "run_id")
         valid = heard_by(work, changes.where(F.col("value").isNotNull()))
         marks = (
             every_sensor.select(*sensor, F.explode(borders).alias("mark"))
@@ -132,17 +148,25 @@ class SilentSensorAlerts(RunFollower):
         )
         # No silence fits into a window of its own length, so only a window's outermost marks matter.
         activity = stage(
-            marks.groupBy(*sensor, F.window("mark", f"{silence_us} microseconds"))
+            marks.groupBy(*sensor, F.window("mark", f"{self.silence_us} microseconds"))
             .agg(F.min("mark").alias("silent_until"), F.max("mark").alias("mark"))
             .drop("window")
         )
         pauses = Series.of(activity, ["run_id", "code"], ["mark"]).previous(silent_from=F.col("mark")).rows()
-        length = micros_between("silent_from", "silent_until")
-        alerts = pauses.where(length > silence_us).withColumns(
-            {"silent_seconds": seconds(length), "recovered": F.col("silent_until") < F.col("ended_at")}
+        length, recovered = micros_between("silent_from", "silent_until"), F.col("silent_until") < F.col("until")
+        alerts = pauses.where(length > self.silence_us).withColumns(
+            {"silent_seconds": seconds(length), "recovered": recovered, "run_date": run_date}
         )
-        self._alerts.append(alerts, commit, delete=work.where("is_rewound"))
-        self._last_marks.upsert(activity.groupBy("run_id", "code").agg(F.max("mark").alias("mark")), commit)
+        self._alerts.append(alerts, commit, delete=work.where("is_rewound").withColumn("run_date", run_date))
+        last_marks = activity.where(~finishes()).groupBy(*sensor).agg(F.max("mark").alias("mark"))
+        self._last_marks.append(last_marks, commit, delete=work)
+
+    def open_alerts(self) -> DataFrame:
+        """The sensors of running loggers that are silent now, with the seconds of silence so far."""
+        length = micros_between("mark", "until")
+        silent = self._last_marks.read().where(length > self.silence_us).withColumn("silent_seconds", seconds(length))
+        return silent.withColumnRenamed("mark", "silent_from").withColumn("recovered", F.lit(False)).drop("until")
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        """The alerts that have ended, and the open ones."""
+        return self._alerts.read().drop("run_date").unionByName(self.open_alerts(), allowMissingColumns=True)

@@ -4,24 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.sources.storage import fresh_folder
-from wattwake.sources.tables import read_table, read_tables, stream_table
+from wattwake.sources.tables import read_tables, stream_table
 from wattwake.streaming.live_logger import LiveLogger, SilentSensorAlerts
+from wattwake.streaming.logger_service import LoggerService
+from wattwake.streaming.monitor_store import MonitorStore
 from wattwake.streaming.registries import LatestValues, ServiceRegistry
 from wattwake.streaming.signals import LateChangeAudit, PathWatches, UnderwaySessions
 from wattwake.streaming.snapshots import EngineMeter, FleetEfficiencyCurve, QualityAlerts
 from wattwake.streaming.uploads import UploadIngest
 
+# What the standing service logs beyond the fleet's monitor list: service class -> path -> code.
+SERVICE_CODES = {"com.example.battery": {"/Dc/0/Temperature": "temperature"}, "com.example.gps": {"/Course": "course"}}
+
 
 def logger_stream_to_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live logger: throttled snapshots with heartbeats, written to one CSV log per vessel and day."""
-    runs = read_table(spark, data_dir, "logger_runs")
+    runs = stream_table(spark, data_dir, "logger_runs")
     job = LiveLogger(spark, fresh_folder(spark, "live-logger"), runs, MonitorConfig.load(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "value_changes"))
 
 
+def stream_logger_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logger as a standing service with open runs and retention; returns what each log held of each code."""
+    config = MonitorConfig.load(spark, data_dir).with_codes(SERVICE_CODES)
+    job = LoggerService(spark, fresh_folder(spark, "service"), stream_table(spark, data_dir, "logger_runs"), config)
+    job.catch_up(stream_table(spark, data_dir, "value_changes"))
+    return job.log_contents()
+
+
+def stream_monitor_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live bus monitor: each connected device's current values with their display text."""
+    events = stream_table(spark, data_dir, "service_events")
+    job = MonitorStore(spark, fresh_folder(spark, "monitor-store"), events, MonitorConfig.load(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "bus_messages"))
+
+
 def stream_silent_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sensor codes that get no valid value for over five minutes while the logger runs."""
-    runs, config = read_table(spark, data_dir, "logger_runs"), MonitorConfig.load(spark, data_dir)
+    runs, config = stream_table(spark, data_dir, "logger_runs"), MonitorConfig.load(spark, data_dir)
     job = SilentSensorAlerts(spark, fresh_folder(spark, "silent-sensors"), runs, config)
     return job.catch_up(stream_table(spark, data_dir, "value_changes"))
 

@@ -1,36 +1,60 @@
 """Streaming jobs that follow each logger run through time.
 
-Every vessel has its own clock: the latest time at which one of its logged changes was received. On-time
-changes older than that by more than the allowed delay should all be in, so a run's output is settled and
-appended up to there. If such a change arrives nonetheless, the run is computed again from its start and
-its output replaced. The result is thus the same for any order of arrival, and in the usual order no
-change is processed twice.
+Runs arrive as a second stream, of notices with the columns of `logger_runs`. A run is open while it has no
+`ended_at`; a later notice with the same id stops it.
+
+Every vessel has its own clock: the latest time at which one of its changes was received. On-time changes
+older than that by more than the allowed delay should all be in, so a run's output is settled and appended up
+to there. If such a change arrives nonetheless, the runs that it falls into are computed again and their output
+replaced. The result is thus the same for any order of arrival, and in the usual order no change is processed
+twice. A batch reads the unfinished runs and the days that it touches, never the history.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattwake.functions.clock import day_of, micros, plus_micros
-from wattwake.functions.numbers import holds
+from wattwake.functions.clock import day_of, days_from, micros, plus_micros
+from wattwake.functions.numbers import holds, total
 from wattwake.plans.bus.changes import is_on_time, signal_columns
 from wattwake.plans.bus.config import MonitorConfig
-from wattwake.plans.logger.runs import accepted_runs, during_runs
+from wattwake.plans.logger.runs import RUN_KEY, during_runs, with_verdict
 from wattwake.settings import LOGGER, LoggerSettings
 from wattwake.sources.storage import stage
-from wattwake.streaming.job import StreamJob, append_unseen, on_days_of
+from wattwake.streaming.job import StreamJob, append_unseen
 
 _JOURNAL = (
     "event_id bigint, vessel_id bigint, service string, path string, event_time timestamp_ntz, value double, "
     "code string, received_at timestamp_ntz, on_time boolean, log_date date"
 )
+_CLOCKS = (
+    "vessel_id bigint, horizon timestamp_ntz, latest timestamp_ntz, "
+    "last_start struct<started_at:timestamp_ntz,run_id:bigint>, late_changes bigint"
+)
+# Of a run's notices, the greatest in this order is the newest.
+_NOTICE = ("last_seen_at", "clean_stop", "started_at", "min_interval_ms", "max_interval_ms")
+_RUNS = (
+    "vessel_id bigint, run_id bigint, last_seen_at timestamp_ntz, clean_stop boolean, started_at timestamp_ntz, "
+    "min_interval_ms int, max_interval_ms int, ended_at timestamp_ntz, settled_at timestamp_ntz"
+)
+_SPAN = (*RUN_KEY, "started_at", "ended_at", "min_interval_ms", "max_interval_ms", "resume_at", "since", "until")
+
+
+def spans_of(work: DataFrame) -> DataFrame:
+    """Only the columns of `work` that the changes of a run need to carry."""
+    return work.select(*_SPAN)
 
 
 def heard_by(work: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes in the time that each run of `work` has to settle, with that run's columns."""
-    return during_runs(changes, work, ("since", "until"))
+    """The changes in the time that each run of `work` has to settle, with that run's span."""
+    return during_runs(changes, spans_of(work), ("since", "until"))
+
+
+def finishes() -> Column:
+    """This step settles the run through its end."""
+    return F.col("until").eqNullSafe(F.col("ended_at"))
 
 
 class RunFollower(StreamJob):
@@ -44,75 +68,132 @@ class RunFollower(StreamJob):
         config: MonitorConfig,
         settings: LoggerSettings = LOGGER,
     ) -> None:
+        if not runs.isStreaming:
+            raise ValueError("the runs must be a stream, such as stream_table(spark, data_dir, 'logger_runs')")
         super().__init__(spark, folder)
         self.config = config
         self.settings = settings
-        self._runs = accepted_runs(runs, settings).where(F.col("started_at") <= F.col("ended_at"))
-        self._journal = self._table("journal", _JOURNAL)
-        self._progress = self._table("progress", "run_id bigint, settled_at timestamp_ntz", ["run_id"])
+        self._notices = runs
+        self._journal = self._table("journal", _JOURNAL, day="log_date")
+        self._clocks = self._table("clocks", _CLOCKS, ["vessel_id"])
+        self._finished = self._table("finished_runs", f"{_RUNS}, log_date date", ["run_id", "log_date"], day="log_date")
+        self._running = self._table("running", _RUNS, ["run_id"])
 
     @abstractmethod
     def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
         """Commit the output of the runs in `work` for the time after `resume_at` through `until`.
 
-        `resume_at` is null for a run that starts, or starts again if `is_rewound`. `changes` holds the
-        on-time changes of those days.
+        `resume_at` is null for a run that starts, or starts again if `is_rewound`; its earlier output then
+        reaches `settled_at`. `ended_at` is null for an open run. `changes` holds the on-time changes of those days.
         """
 
+    def is_open(self) -> Column:
+        """The run is still going, by its newest notice and its vessel's clock."""
+        return F.col("last_seen_at").isNull()
+
+    def stops_now(self) -> Column:
+        """The run's stop is news and not a record known in advance, so it is flushed without waiting for the clock."""
+        return F.col("was_open")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        coded = stream.select(
+        changes = stream.select(
             *signal_columns(),
             self.config.logged_code().alias("code"),
             "received_at",
             is_on_time(self.settings.allowed_delay_seconds).alias("on_time"),
             day_of("event_time").alias("log_date"),
         )
-        return coded.where(self.config.is_any_path() & F.col("code").isNotNull())
+        judged = with_verdict(self._notices, self.settings).withColumnRenamed("ended_at", "last_seen_at")
+        notices = judged.select("vessel_id", F.struct("run_id", "verdict", *_NOTICE).alias("notice"))
+        return changes.unionByName(notices, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        live_time = F.when(F.col("on_time"), F.col("event_time"))
-        arrivals = (
-            append_unseen(self._journal, batch, ["event_id"], batch_id)
-            .groupBy("vessel_id")
-            .agg(
-                F.min(live_time).alias("earliest"),
-                F.max(live_time).alias("latest"),
-                plus_micros(F.max("received_at"), -micros(self.settings.allowed_delay_seconds)).alias("horizon"),
-            )
-        )
-        started, settled, horizon = F.col("started_at"), F.col("settled_at"), F.col("horizon")
-        work = self._tracked_runs().join(arrivals, "vessel_id").withColumns(
-            {
-                "is_rewound": holds((F.col("earliest") < settled) & (F.col("latest") >= started)),
-                "until": F.least(F.greatest(horizon, started), "ended_at"),
-            }
+        logged = batch.where(F.col("code").isNotNull()).drop("notice")
+        arrived = append_unseen(self._journal, logged, ["event_id"], batch_id)
+        clocks = self._wind_clocks(batch, arrived, batch_id)
+
+        on_time = arrived.where("on_time").select("vessel_id", "event_time", "log_date")
+        notices = batch.where(F.col("notice.verdict") == "accepted").select("vessel_id", "notice.*")
+        days = on_time.select("log_date").union(notices.select(day_of("started_at")))
+        commit = self._running.next_commit()
+        known = self._running.read().unionByName(self._finished.read(commit, days).drop("log_date").distinct())
+        overtaken = during_runs(on_time, known.where(F.col("settled_at").isNotNull()), ("started_at", "settled_at"))
+        runs = known.unionByName(notices, allowMissingColumns=True).unionByName(
+            overtaken.select(*RUN_KEY, F.lit(True).alias("has_straggler")), allowMissingColumns=True
         )
-        advances = F.coalesce(F.col("until") > settled, horizon >= started)
-        self._advance(work.where(F.col("is_rewound") | advances))
+        self._advance(runs, clocks, flush=False)
 
     def stop(self, query: StreamingQuery) -> None:
-        """Stop, then flush: settle every run through its end, also on vessels that sent nothing."""
+        """Stop, then flush: settle every run through its end, and an open one through its vessel's last change."""
         super().stop(query)
-        unfinished = self._tracked_runs().where(~holds(F.col("settled_at") >= F.col("ended_at")))
-        self._advance(unfinished.withColumns({"is_rewound": F.lit(False), "until": F.col("ended_at")}))
+        self._advance(self._running.read().withColumn("has_straggler", F.lit(False)), self._clocks.read(), flush=True)
 
     def late_counts(self) -> DataFrame:
         """Per vessel, how many logged changes were set aside because they came too late."""
-        late = self._journal.read().where(~F.col("on_time"))
-        return late.groupBy("vessel_id").agg(F.count("*").alias("late_changes"))
-
-    def _tracked_runs(self) -> DataFrame:
-        return self._runs.join(self._progress.read(), "run_id", "left")
-
-    def _advance(self, work: DataFrame) -> None:
-        """Progress is saved last and numbers the commits, so an interrupted step is overwritten by the next."""
-        resume_at = F.when(~F.col("is_rewound"), F.col("settled_at"))
-        spans = work.withColumns({"resume_at": resume_at, "since": F.coalesce(resume_at, "started_at")})
-        work = stage(spans.select(*self._runs.columns, "is_rewound", "resume_at", "since", "until"))
-        if work.isEmpty():
+        return self._clocks.read().select("vessel_id", "late_changes").where(F.col("late_changes") > 0)
+
+    def _wind_clocks(self, batch: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the clocks of the batch's vessels up to date, and return them."""
+        readings = batch.select(
+            "vessel_id",
+            plus_micros("received_at", -micros(self.settings.allowed_delay_seconds)).alias("horizon"),
+            F.col("event_time").alias("latest"),
+            F.struct("notice.started_at", "notice.run_id").alias("last_start"),
+            F.lit(True).alias("in_batch"),
+        )
+        late = arrived.where(~F.col("on_time")).select("vessel_id", F.lit(1).alias("late_changes"))
+        greatest = [F.max(name).alias(name) for name in readings.columns[1:]]
+        clocks = (
+            readings.unionByName(late, allowMissingColumns=True)
+            .unionByName(self._clocks.read(batch_id), allowMissingColumns=True)
+            .groupBy("vessel_id")
+            .agg(*greatest, total("late_changes").alias("late_changes"))
+        )
+        return self._clocks.upsert(clocks.where("in_batch"), batch_id)
+
+    def _plan(self, runs: DataFrame, clocks: DataFrame, flush: bool) -> DataFrame:
+        """One row per run from its stored row, notices and stragglers: how far to settle it, and from where."""
+        started, ended, settled, until = (F.col(name) for name in ("started_at", "ended_at", "settled_at", "until"))
+        merged = runs.groupBy(*RUN_KEY).agg(
+            F.max(F.struct(*_NOTICE)).alias("notice"),
+            F.max(settled).alias("settled_at"),
+            holds(F.bool_or(settled == ended)).alias("was_finished"),
+            F.bool_or(settled.isNotNull() & ended.isNull()).alias("was_open"),
+            holds(F.bool_or("has_straggler")).alias("has_straggler"),
+        )
+        at_once = F.lit(flush) | ended.isNotNull() & (F.col("was_finished") | self.stops_now())
+        reach = F.coalesce(ended, F.greatest(started, "latest"))
+        by_the_clock = F.least(F.greatest("horizon", started, settled), reach)
+        moved_end = F.col("was_finished") & (until > settled)
+        resume_at = F.when(~F.col("is_rewound"), settled)
+        advances = F.coalesce(until > settled, at_once | holds(F.col("horizon") >= started))
+        is_due = F.col("is_rewound") | advances | finishes() & settled.isNotNull() & ~F.col("was_finished")
+        return (
+            merged.select("*", "notice.*")
+            .join(clocks, "vessel_id")
+            .withColumn("ended_at", F.when(F.col("was_finished") | ~self.is_open(), F.col("last_seen_at")))
+            .withColumn("until", F.when(at_once, reach).otherwise(by_the_clock))
+            .withColumn("is_rewound", F.col("has_straggler") | holds(settled > until) | moved_end)
+            .withColumns({"resume_at": resume_at, "since": F.coalesce(resume_at, started), "is_due": is_due})
+            .where(F.col("is_due") | settled.isNull())
+            .select(*_SPAN, "last_seen_at", "clean_stop", "settled_at", "is_rewound", "is_due")
+        )
+
+    def _advance(self, runs: DataFrame, clocks: DataFrame, flush: bool) -> None:
+        """The running runs are saved last and number the commits, so the next step overwrites an interrupted one."""
+        plan = stage(self._plan(runs, clocks, flush))
+        changed, due = plan.agg(F.count("*"), F.count_if("is_due")).first()
+        if not changed:
             return
-        commit = self._progress.next_commit()
-        days = work.select(F.explode(F.sequence(day_of("since"), day_of("until"))).alias("log_date"))
-        changes = on_days_of(self._journal.read(), days).where("on_time")
-        self.settle(work, changes.drop("received_at", "on_time", "log_date"), commit)
-        self._progress.upsert(work.withColumnRenamed("until", "settled_at"), commit)
+        commit = self._running.next_commit()
+        after = plan.withColumn("settled_at", F.when(F.col("is_due"), F.col("until")))
+        is_done = F.col("is_due") & finishes()
+        if due:
+            work = plan.where("is_due")
+            days = work.select(F.explode(days_from("since", "until")).alias("log_date"))
+            changes = self._journal.read(days=days).where("on_time")
+            self.settle(work, changes.drop("received_at", "on_time", "log_date"), commit)
+            # A finished run is filed under each of its days, where a straggler of that day finds it.
+            by_day = after.where(is_done).withColumn("log_date", F.explode(days_from("started_at", "until")))
+            self._finished.upsert(by_day, commit)
+        self._running.upsert(after.where(~is_done), commit, delete=after.where(is_done))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.functions import readings
-from wattwake.functions.clock import day_of, hour_start, micros, micros_between, plus_micros, seconds
+from wattwake.functions.clock import day_of, days_from, hour_start, micros, micros_between, plus_micros, seconds
 from wattwake.functions.numbers import finite, holds
 from wattwake.operators.series import Series
 from wattwake.operators.time_joins import COARSE_CELLS, asof_join, interval_join
@@ -28,7 +28,7 @@ _HOURS = (
 _SPEEDS = "event_id bigint, vessel_id bigint, event_time timestamp_ntz, knots double, log_date date"
 _SESSIONS = (
     "vessel_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, signals bigint, "
-    "knots_sum double, max_knots double"
+    "knots_sum double, max_knots double, log_date date"
 )
 
 
@@ -46,7 +46,7 @@ class PathWatches(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watches: DataFrame, events: DataFrame) -> None:
         super().__init__(spark, folder)
         self._watches = stage(active_watches(watches, events))
-        self._deliveries = self._table("deliveries", _DELIVERIES)
+        self._deliveries = self._table("deliveries", _DELIVERIES, day="log_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("event_id", *PATH_KEY, "event_time", finite("value").alias("value"), "text")
@@ -69,8 +69,8 @@ class LateChangeAudit(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.allowed_delay_seconds = allowed_delay_seconds
-        self._signals = self._table("signals", _SIGNALS, partition_by=["timing"])
-        self._hours = self._table("hours", _HOURS, ["vessel_id", "log_date", "hour_start"])
+        self._signals = self._table("signals", _SIGNALS, partition_by=["timing"], day="log_date")
+        self._hours = self._table("hours", _HOURS, ["vessel_id", "log_date", "hour_start"], day="log_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timing = F.when(is_on_time(self.allowed_delay_seconds), "on_time").otherwise("late")
@@ -105,7 +105,8 @@ class UnderwaySessions(StreamJob):
     """Departures and arrivals, from the speed signals on the bus.
 
     A batch merges its signals with the stored sessions near them, so a signal that fills a pause joins
-    two sessions into one, and each vessel's open session is always in the table.
+    two sessions into one, and each vessel's open session is always in the table. A session is filed under
+    each of its days, where the signals of that day find it.
     """
 
     def __init__(
@@ -120,8 +121,8 @@ class UnderwaySessions(StreamJob):
         self.config = config
         self.allowed_delay_seconds = allowed_delay_seconds
         self.rules = rules
-        self._speeds = self._table("speed_signals", _SPEEDS)
-        self._sessions = self._table("sessions", _SESSIONS, ["vessel_id", "start_time"])
+        self._speeds = self._table("speed_signals", _SPEEDS, day="log_date")
+        self._sessions = self._table("sessions", _SESSIONS, ["vessel_id", "start_time", "log_date"], day="log_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         knots = readings.knots("value")
@@ -143,19 +144,21 @@ class UnderwaySessions(StreamJob):
             F.sum("knots").alias("knots_sum"),
             F.max("knots").alias("max_knots"),
         )
-        reach = speeds.groupBy("vessel_id").agg(
-            plus_micros(F.min("event_time"), -pause_us).alias("reach_start"),
-            plus_micros(F.max("event_time"), pause_us).alias("reach_end"),
-        )
-        in_reach = (F.col("end_time") >= F.col("reach_start")) & (F.col("start_time") <= F.col("reach_end"))
-        stored = self._sessions.read(before=batch_id)
-        nearby = pin(stored.join(reach, "vessel_id").where(in_reach).select(*stored.columns))
+        in_reach = days_from(plus_micros("event_time", -pause_us), plus_micros("event_time", pause_us))
+        reach = speeds.select("vessel_id", F.explode(in_reach).alias("log_date"))
+        stored = self._sessions.read(batch_id, days=reach).join(reach, reach.columns, "left_semi")
+        nearby = pin(stored.drop("log_date").distinct())
         merged = _merge_sessions(fragments.drop("window").unionByName(nearby), pause_us)
-        self._sessions.upsert(merged, batch_id, delete=nearby)
+        self._sessions.append(_by_day(merged), batch_id, delete=_by_day(nearby))
 
     def result(self) -> DataFrame:
         mean = (F.col("knots_sum") / F.col("signals")).alias("avg_knots")
-        return self._sessions.read().select("vessel_id", "start_time", "end_time", "signals", mean, "max_knots")
+        sessions = self._sessions.read().where(F.col("log_date") == day_of("start_time"))
+        return sessions.select("vessel_id", "start_time", "end_time", "signals", mean, "max_knots")
+
+
+def _by_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("log_date", F.explode(days_from("start_time", "end_time")))
 
 
 def _merge_sessions(parts: DataFrame, pause_us: int) -> DataFrame:

@@ -1,10 +1,10 @@
 """Streaming jobs over sensor snapshots. Rows without a time are left out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwake.functions import readings
-from wattwake.functions.clock import day_of, hours, month_of
+from wattwake.functions.clock import day_of, days_from, hours, month_of
 from wattwake.functions.numbers import holds, total
 from wattwake.operators.series import Series
 from wattwake.operators.track import TRACK_ORDER
@@ -12,7 +12,7 @@ from wattwake.plans.flagged.enrichment import counted_nm, engine_state, gps_fix,
 from wattwake.plans.flagged.statistics import efficiency_curve
 from wattwake.settings import FLAGGED, FlaggedRules
 from wattwake.sources.tables import SCHEMAS
-from wattwake.streaming.job import StreamJob, accumulate, on_days_of
+from wattwake.streaming.job import StreamJob, accumulate
 
 ALERT_WINDOW = "10 minutes"
 ALERT_SLIDE = "5 minutes"
@@ -27,8 +27,8 @@ _WINDOWS = (
 )
 _STATE = "struct<ts:timestamp_ntz,running:boolean,idling:boolean>"
 _FIX = "struct<lat:double,lon:double>"
-_DAYS = (
-    "vessel_id bigint, log_date date, row_count bigint, day_nm double, engine_us bigint, idling_us bigint, "
+_STRETCHES = (
+    "vessel_id bigint, log_date date, row_count bigint, odometer_nm double, engine_us bigint, idling_us bigint, "
     f"opening_state {_STATE}, closing_state {_STATE}, opening_fix {_FIX}, closing_fix {_FIX}"
 )
 _METERS = (
@@ -68,8 +68,8 @@ class QualityAlerts(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         key = ["vessel_id", "log_date", "window_start"]
-        self._windows = self._table("windows", _WINDOWS, key)
-        self._alerts = self._table("alerts", _WINDOWS, key)
+        self._windows = self._table("windows", _WINDOWS, key, day="log_date")
+        self._alerts = self._table("alerts", _WINDOWS, key, day="log_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -87,7 +87,7 @@ class QualityAlerts(StreamJob):
         sums = {name: F.sum(name) for name in ("row_count", *faults)}
         windows = accumulate(self._windows, partials, batch_id, **sums)
         alarming = 2 * F.greatest(*faults) > F.col("row_count")
-        raised = self._alerts.read(before=batch_id)
+        raised = self._alerts.read(batch_id, days=windows)
         disproved = raised.join(windows.where(~alarming), self._alerts.key, "left_semi")
         self._alerts.upsert(windows.where(alarming), batch_id, delete=disproved)
 
@@ -99,15 +99,16 @@ class EngineMeter(StreamJob):
     """Each vessel's odometer and hour meters, exact for rows that arrive in any order.
 
     A late row changes the steps around it, so the rows are kept. Only the days that a batch touches are
-    walked again; each is reduced to its totals and its two ends. The meters are these totals plus the
-    steps from one day's end to the next day's start.
+    walked again; each is reduced to its totals and its two ends. Such stretches chain: days into the months
+    that were touched, and a vessel's months into its meters.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: FlaggedRules = FLAGGED) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self._rows = self._table("rows", f"{SCHEMAS['sensor_log']}, log_date date")
-        self._days = self._table("days", _DAYS, ["vessel_id", "log_date"])
+        self._rows = self._table("rows", f"{SCHEMAS['sensor_log']}, log_date date", day="log_date")
+        self._days = self._table("days", _STRETCHES, ["vessel_id", "log_date"], day="log_date")
+        self._months = self._table("months", _STRETCHES, ["vessel_id", "log_date"])
         self._meters = self._table("meters", _METERS, ["vessel_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -116,10 +117,17 @@ class EngineMeter(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._rows.append(batch, batch_id)
         touched = arrived.select(*self._days.key).distinct()
-        earlier = on_days_of(self._rows.read(before=batch_id), arrived).join(touched, self._days.key, "left_semi")
+        earlier = self._rows.read(batch_id, days=touched).join(touched, touched.columns, "left_semi")
         days = self._days.upsert(self._summarise_days(arrived.unionByName(earlier)), batch_id)
-        all_days = self._days.read(before=batch_id + 1).join(days, "vessel_id", "left_semi")
-        self._meters.upsert(self._read_meters(all_days), batch_id)
+
+        month = month_of("log_date")
+        firsts = days.select("vessel_id", month.alias("log_date")).distinct()
+        wanted = firsts.withColumn("log_date", F.explode(days_from("log_date", F.last_day("log_date"))))
+        in_months = self._days.read(batch_id + 1, days=wanted).join(wanted, wanted.columns, "left_semi")
+        months = self._months.upsert(self._chained(in_months, month), batch_id)
+        lifetimes = self._chained(self._months.read(batch_id + 1).join(months, "vessel_id", "left_semi"), F.lit(0))
+        shown = {"engine_hours": hours("engine_us"), "idling_hours": hours("idling_us")}
+        self._meters.upsert(lifetimes.withColumns({"last_ts": F.col("closing_state.ts"), **shown}), batch_id)
 
     def result(self) -> DataFrame:
         return self._meters.read()
@@ -133,7 +141,7 @@ class EngineMeter(StreamJob):
             .groupBy(*self._days.key)
             .agg(
                 F.count("*").alias("row_count"),
-                total("distance_nm").alias("day_nm"),
+                total("distance_nm").alias("odometer_nm"),
                 F.sum("engine_step_us").alias("engine_us"),
                 F.sum("idling_step_us").alias("idling_us"),
                 F.min_by(state, "ordinal").alias("opening_state"),
@@ -143,20 +151,27 @@ class EngineMeter(StreamJob):
             )
         )
 
-    def _read_meters(self, days: DataFrame) -> DataFrame:
-        earlier = Window.partitionBy("vessel_id").orderBy("log_date").rowsBetween(Window.unboundedPreceding, -1)
-        linked = days.withColumns(
+    def _chained(self, stretches: DataFrame, period: Column) -> DataFrame:
+        """Join each vessel's stretches of a period into one: their totals, and the steps from one to the next."""
+        in_order = Window.partitionBy("vessel_id", "period").orderBy("log_date")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        linked = stretches.withColumn("period", period).withColumns(
             {f"last_{end}": F.last(f"closing_{end}", ignorenulls=True).over(earlier) for end in ("state", "fix")}
         )
-        overnight_nm = counted_nm(leg_nm(F.col("last_fix"), F.col("opening_fix"), self.rules), self.rules)
+        between_nm = counted_nm(leg_nm(F.col("last_fix"), F.col("opening_fix"), self.rules), self.rules)
+        fix_date = F.when(F.col("opening_fix").isNotNull(), F.col("log_date"))
         return (
             linked.withColumns(time_steps(F.col("last_state"), F.col("opening_state"), self.rules))
-            .groupBy("vessel_id")
+            .groupBy("vessel_id", "period")
             .agg(
                 F.sum("row_count").alias("row_count"),
-                F.max("closing_state.ts").alias("last_ts"),
-                hours(F.sum("engine_us") + F.sum("engine_step_us")).alias("engine_hours"),
-                hours(F.sum("idling_us") + F.sum("idling_step_us")).alias("idling_hours"),
-                (F.sum("day_nm") + F.sum(overnight_nm)).alias("odometer_nm"),
+                (F.sum("odometer_nm") + F.sum(between_nm)).alias("odometer_nm"),
+                (F.sum("engine_us") + F.sum("engine_step_us")).alias("engine_us"),
+                (F.sum("idling_us") + F.sum("idling_step_us")).alias("idling_us"),
+                F.min_by("opening_state", "log_date").alias("opening_state"),
+                F.max_by("closing_state", "log_date").alias("closing_state"),
+                F.min_by("opening_fix", fix_date).alias("opening_fix"),
+                F.max_by("closing_fix", fix_date).alias("closing_fix"),
             )
+            .withColumnRenamed("period", "log_date")
         )

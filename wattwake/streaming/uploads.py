@@ -1,37 +1,61 @@
 """Load log files continuously as boats upload them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.functions.clock import day_of
 from wattwake.plans.ingest.parsing import LEDGER_SCHEMA, Ledger, parse_files
 from wattwake.plans.ingest.validation import log_skipped_files
+from wattwake.sources.log_folders import file_id, list_files, locate_root, read_files
+from wattwake.sources.storage import stage, staging_scope
 from wattwake.streaming.job import StreamJob
 
+FILES_PER_LOAD = 100_000
 _ARRIVALS = (
-    "vessel_id bigint, log_date date, source_file string, row_count bigint, "
-    "first_ts timestamp_ntz, last_ts timestamp_ntz"
+    "file_id bigint, vessel_id bigint, log_date date, source_file string, row_count bigint, "
+    "first_ts timestamp_ntz, last_ts timestamp_ntz, loaded_on date"
 )
+_VERSIONS = "file_id bigint, modified_us bigint, size bigint, loaded_on date"
 
 
 class UploadIngest(StreamJob):
-    """Parses a stream of files, from `watch_log_folders` or the `log_files` table, each exactly once.
+    """Parses each file exactly once, from a stream of the `log_files` table or by `load_news` from folders.
 
-    A batch's typed rows, bad lines and file verdicts are one commit, so they never disagree.
+    A batch's typed rows, bad lines and file verdicts are one commit, so they never disagree. They are
+    partitioned by the day of loading, and a later version of a file replaces what the earlier one gave.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._entries = self._table("ledger", LEDGER_SCHEMA, partition_by=["kind"])
-        self._arrivals = self._table("arrivals", _ARRIVALS)
+        key = ["file_id", "loaded_on"]
+        self._entries = self._table("ledger", f"{LEDGER_SCHEMA}, loaded_on date", key, ["kind"], day="loaded_on")
+        self._arrivals = self._table("arrivals", _ARRIVALS, key, day="loaded_on")
+        self._versions = self._table("versions", _VERSIONS, ["file_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = Ledger(self._entries.append(parse_files(batch), batch_id))
-        log_skipped_files(loaded.files)
-        counts = loaded.rows.groupBy("vessel_id", day_of("ts").alias("log_date"), "source_file").agg(
-            F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        )
-        self._arrivals.append(counts, batch_id)
+        unknown = F.lit(None).cast("long")
+        self._load(batch, batch.select("file_id", unknown.alias("modified_us"), unknown.alias("size")), batch_id)
+
+    def load_news(self, root: str, files_per_load: int = FILES_PER_LOAD) -> int:
+        """Load what is new in the vessels' folders since the last call, and return the number of files.
+
+        Files are found and read exactly as by the batch load. One is new if its path, size or time of last
+        change is. A backlog is committed in portions, so a failure repeats only one of them.
+        """
+        located = locate_root(self.spark, root, out=self.folder)
+        with staging_scope(self.spark):
+            listed, known = list_files(self.spark, located).withColumn("file_id", file_id()), self._versions.read()
+            same = [listed[name].eqNullSafe(known[name]) for name in ("file_id", "modified_us", "size")]
+            news = stage(listed.join(known, same, "left_anti"))
+            files = news.count()
+            portions = -(-files // files_per_load)
+            for portion in range(portions):
+                own, commit = news.where(F.pmod("file_id", F.lit(portions)) == portion), self._versions.next_commit()
+                self._load(read_files(own, located), own, commit)
+                self.tidy()
+        return files
 
     def ledger(self) -> Ledger:
         """All rows, quarantined lines and file verdicts so far."""
@@ -49,3 +73,17 @@ class UploadIngest(StreamJob):
                 F.max("last_ts").alias("last_ts"),
             )
         )
+
+    def _load(self, files: DataFrame, versions: DataFrame, commit: int) -> None:
+        """The versions are saved last, so an interrupted load is repeated under the same number."""
+        today = {"loaded_on": F.lit(date.today())}
+        outdated = self._versions.read(commit).join(versions, "file_id", "left_semi")
+        entries = self._entries.append(parse_files(files).withColumns(today), commit, delete=outdated)
+        log_skipped_files(Ledger(entries).files)
+        counts = (
+            entries.where(F.col("kind") == "rows")
+            .groupBy("file_id", "vessel_id", day_of("ts").alias("log_date"), F.col("file_path").alias("source_file"))
+            .agg(F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        )
+        self._arrivals.append(counts.withColumns(today), commit, delete=outdated)
+        self._versions.upsert(versions.withColumns(today), commit)
