@@ -84,7 +84,8 @@ def test_odd_rows_make_the_round_trip(spark, ranks, expected_ids):
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
-    rows = table(spark, [(0, None), (1, [len(ranks) + 5]), (2, [0, None]), (3, [ranks[b"a"]])], "id int, token_ids array<int>")
+    id_lists = [None, [len(ranks) + 5], [0, None], [ranks[b"a"]]]
+    rows = table(spark, list(enumerate(id_lists)), "id int, token_ids array<int>")
     assert [row.decoded for row in bpe.decode_ids(rows, ranks).orderBy("id").collect()] == [b"", None, None, b"a"]
 
 

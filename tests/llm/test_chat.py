@@ -21,15 +21,15 @@ def read_back(formatted):
 
 def test_hostile_texts_and_roles_make_the_round_trip(spark):
     rng = random.Random(21)
-    bits = ["<", "|", "\\", ">", "\n", "<|im_end|>\n", "<|im_start|>", "|im_end|>", "<|newline|>", "<|image_1|>", "😀", " "]
+    bits = [*"<|\\>\n😀 ", "<|im_end|>\n", "<|im_start|>", "|im_end|>", "<|newline|>", "<|image_1|>"]
 
     def hostile() -> str:
         return "".join(rng.choices(bits, k=rng.randint(0, 5)))
 
-    conversations = [
-        [(rng.choice(["user", "assistant", hostile()]), [hostile() for _ in range(rng.randint(0, 3))]) for _ in range(size)]
-        for size in [*rng.choices(range(1, 6), k=200), 700]
-    ]
+    def hostile_turn() -> tuple[str, list[str]]:
+        return rng.choice(["user", "assistant", hostile()]), [hostile() for _ in range(rng.randint(0, 3))]
+
+    conversations = [[hostile_turn() for _ in range(size)] for size in [*rng.choices(range(1, 6), k=200), 700]]
     conversations.append([("assistant", [*ODD_TEXTS, "long é " * 200_000])])
     rows = [
         (conv, turn, role, [text(part) for part in parts])
@@ -53,8 +53,10 @@ def test_attachments_become_numbered_placeholders(spark):
         {"kind": "audio", "uri": "b.wav", "seconds": 1.5},
         {"kind": "document", "uri": "c.pdf", "pages": 2},
     ]
-    answer = [text("See "), {"kind": "image"}, None, {"kind": "audio", "seconds": float("nan")}, {"kind": "smell"}, text(".")]
-    row = chat.format_conversations(table(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TURNS)).first()
+    answer = [text("See "), {"kind": "image"}, None, {"kind": "audio", "seconds": float("nan")}]
+    answer += [{"kind": "smell"}, text(".")]
+    turns = table(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TURNS)
+    row = chat.format_conversations(turns).first()
     assert row.formatted == (
         "<|im_start|>user\nCompare <|image_1|><|audio_2|><|document_3|><|im_end|>\n"
         "<|im_start|>assistant\nSee <|image_4|><|audio_5|><|attachment_6|>.<|im_end|>\n"

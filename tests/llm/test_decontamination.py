@@ -41,12 +41,14 @@ def test_dense_overlaps_match_the_plain_search(spark, automaton_bytes):
     rng = random.Random(4)
 
     def babble(words: int) -> str:
-        return "".join(rng.choice(["a", "B", "ab", "é", "É", "1"]) + rng.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        gaps = rng.choices([" ", ", ", "\n", "_"], k=words)
+        return "".join(rng.choice(["a", "B", "ab", "é", "É", "1"]) + gap for gap in gaps)
 
-    items = [(str(n), babble(rng.randint(2, 7))) for n in range(12)] + [("9", "one"), (None, "x"), ("8", None), ("7", "?")]
+    items = [(str(n), babble(rng.randint(2, 7))) for n in range(12)]
+    items += [("9", "one"), (None, "x"), ("8", None), ("7", "?")]
     texts = [babble(rng.randint(0, 60)) for _ in range(80)] + ODD_TEXTS + ["x"]
-    found = find_leaks(documents(spark, texts), table(spark, items + items, ITEMS), window_words=3, automaton_bytes=automaton_bytes)
-    rows = found.collect()
+    benchmark = table(spark, items + items, ITEMS)
+    rows = find_leaks(documents(spark, texts), benchmark, window_words=3, automaton_bytes=automaton_bytes).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.n_words, row.n_hit, row.leaked_items) == searched(row.text, windows_of(items, 3))
@@ -56,9 +58,9 @@ def test_dense_overlaps_match_the_plain_search(spark, automaton_bytes):
 
 def test_spans_point_into_the_original_of_a_very_long_text(spark):
     passage = "WHAT, is   the größte 😀 of\nthem—all"
-    items = table(spark, [(1, "what is the größte 😀 of them—all?", "Forty two")], "n int, question string, answer string")
+    items = table(spark, [(1, "what is the größte 😀 of them—all?", "Forty two")], "n int, q string, a string")
     text = f"Äh… {prose(random.Random(5), 300_000)} ({passage}?!) forty-two"
-    row = find_leaks(documents(spark, ["é", text]), items, item_id_col="n", item_text_cols=["question", "answer"]).collect()[1]
+    row = find_leaks(documents(spark, ["é", text]), items, item_id_col="n", item_text_cols=["q", "a"]).collect()[1]
     assert [text[start:end] for start, end in row.leaked_spans] == [passage, "forty-two"]
 
 

@@ -14,6 +14,7 @@ from wattwake.llm.wrappers import extract_articles
 
 PAGES = "page_id long, url string, html string"
 NOTICE = "This site stores small files on your device, and by reading on you agree to all of that. " * 6
+COMMENT = "<div class='u'><b>Kim</b><p>{}</p></div>"
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{body}"
@@ -21,12 +22,14 @@ LAYOUTS = {
         "<section id='comments'><article>{noise}</article></section></main><aside>{noise}</aside>"
     ),
     "named": (
-        "<div class='page has-sidebar'><div id='topMenu'>{menu}</div><div class='post'><h1>{title}</h1><div class='text'>"
-        "{body}<div class='ad-slot'>{noise}</div></div></div><div class='sidebar'>{noise}</div></div><form>{noise}</form>"
+        "<div class='page has-sidebar'><div id='topMenu'>{menu}</div><div class='post'><h1>{title}</h1>"
+        "<div class='text'>{body}<div class='ad-slot'>{noise}</div></div></div>"
+        "<div class='sidebar'>{noise}</div></div><form>{noise}</form>"
     ),
     "meaningless names": (
-        "<div class='q'>{menu}</div><div class='w'>{notice}</div><div class='e'><h1>{title}</h1><div class='r'>Listen now</div>"
-        "<div class='t'>{body}<p>Thank you for reading.</p><ul>{links}</ul></div>{comments}</div><div class='z'>{noise}</div>"
+        "<div class='q'>{menu}</div><div class='w'>{notice}</div><div class='e'><h1>{title}</h1>"
+        "<div class='r'>Listen now</div><div class='t'>{body}<p>Thank you for reading.</p><ul>{links}</ul></div>"
+        "{comments}</div><div class='z'>{noise}</div>"
     ),
     "no names": "<div>{menu}</div>{optional}<div><h1>{title}</h1>{body}</div><div><p>{notice}</p></div>",
     "table": "<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<tr><td>{notice}</table>",
@@ -46,9 +49,10 @@ def site(layout: str, pages: int, seed: int = 22) -> list[tuple[str, str]]:
             notice=NOTICE,
             noise=prose(rng, 10),
             optional=rng.choice(["", f"<div><div>{prose(rng, 8)}</div></div>"]),
-            comments="".join(f"<div class='u'><b>Kim</b><p>{prose(rng, 30)}</p></div>" for _ in range(rng.randint(0, 9))),
+            comments="".join(COMMENT.format(prose(rng, 30)) for _ in range(rng.randint(0, 9))),
         )
-        result.append((f"<html><head><title>{title}</title></head><body>{page}</body></html>", "\n".join([title, *paragraphs])))
+        whole = f"<html><head><title>{title}</title></head><body>{page}</body></html>"
+        result.append((whole, "\n".join([title, *paragraphs])))
     return result
 
 
@@ -80,7 +84,7 @@ def test_near_copies_keep_their_article():
         ("plain &amp; simple &#x1F600;&nbsp;&eacute;", "plain & simple 😀 é"),
         ("<p>one\n\t two <b>bo</b>ld<p>next<br>line</i></div>", "one two bold\nnext\nline"),
         ("<script>var t='</p>'</script><style>p{}</style><!-- no --><p>yes<span hidden>no</span>", "yes"),
-        ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c</table><p>see <a href=x>this</a></article>", "T\na\nb\nc\nsee this"),
+        ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c</table><p>see <a href=x>it</a>", "T\na\nb\nc\nsee it"),
         ("<![bogus[ x ]]><p>kept<a href='cut off", "kept"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep<nav>menu</nav>", "deep"),

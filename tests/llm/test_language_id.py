@@ -58,5 +58,6 @@ def test_models_of_no_or_one_language(spark, rows, expected):
 
 def test_held_out_documents_of_the_corpus(spark, corpus_dir, corpus):
     rows = by_id(queries.document_languages(spark, corpus_dir))
-    right = [rows[doc["doc_id"]].lang_pred == doc["lang"] for doc in corpus["documents"] if rows[doc["doc_id"]].held_out]
+    held_out = [doc for doc in corpus["documents"] if rows[doc["doc_id"]].held_out]
+    right = [rows[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]
     assert len(right) > 150 and sum(right) >= 0.98 * len(right)

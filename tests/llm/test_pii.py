@@ -34,7 +34,7 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 def test_seed_spans_match_the_plain_patterns(spark):
     rng = random.Random(18)
-    bits = ["a@b.c", "x", "@", ".", "-", " ", "_", "+1", "(2)", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "5550199", "😀"]
+    bits = [*"x@.- _😀", "a@b.c", "+1", "(2)", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "5550199"]
     texts = ["".join(rng.choices(bits, k=rng.randint(1, 25))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "0" * 30 + "1.2.3.4", "9" * 400 + ".1.1.1"]
     found = documents(spark, texts).withColumn("spans", pii.seed_spans(F.coalesce("text", F.lit(""))))
@@ -49,7 +49,7 @@ def test_very_long_runs_and_many_spans_stay_affordable(spark):
 
 
 def test_patterns_discover_new_formats_in_rounds(either_spark):
-    """Seeds teach `reach me`, which finds member numbers, which teach `badge`. Neither `the` nor `order` is believed."""
+    """Seeds teach `reach me`, which finds member numbers, which teach `badge`. `the` and `order` teach nothing."""
     rng = random.Random(19)
     lines = [f"Reach me: user{n}@mail.example" for n in range(30)] + [f"the 10.0.0.{n}" for n in range(30)]
     lines += [f"reach me MB-{n}000" for n in range(6)] + [f"Badge #mb-{n}000" for n in range(6)]
@@ -64,7 +64,8 @@ def test_patterns_discover_new_formats_in_rounds(either_spark):
     for row in found.collect():
         assert [tuple(span) for span in row.pii_spans if span.kind != pii.DISCOVERED] == plain_spans(row.text)
         discovered += [row.text[start:end] for kind, start, end in row.pii_spans if kind == pii.DISCOVERED]
-    assert sorted(discovered) == sorted([f"{mark}-{n}000" for n in range(6) for mark in ("MB", "mb")] + ["ZX-4455-9"] * 2)
+    members = [f"{mark}-{n}000" for n in range(6) for mark in ("MB", "mb")]
+    assert sorted(discovered) == sorted(members + ["ZX-4455-9"] * 2)
 
 
 def test_the_learned_patterns_can_be_read(spark):
@@ -73,7 +74,7 @@ def test_the_learned_patterns_can_be_read(spark):
 
 
 def test_redaction_keeps_every_row_and_merges_overlaps(spark):
-    rows = [(1, None), (1, ""), (None, "é 10.0.0.1@host.example, +1 (555) 010-0199."), (2, "version 3.1"), (2, "version 3.1")]
+    rows = [(1, None), (1, ""), (None, "é 10.0.0.1@host.example, +1 (555) 010-0199.")] + [(2, "version 3.1")] * 2
     docs = with_clashes(table(spark, rows, "doc_id long, text string"), "pii_spans")
     redacted = pii.redact_personal_data(docs)
     assert redacted.columns == docs.columns

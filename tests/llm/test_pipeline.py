@@ -21,7 +21,8 @@ def planted(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
     texts = [prose(rng, 60) for _ in range(CLEAN)] + [long_text, f"{letter} jo@mail.example"]
     expected = dict(enumerate(texts)) | {CLEAN + 1: f"{letter} [EMAIL]"}
     junk = [prose(rng, 60).replace(" ", " | ") for _ in range(6)]
-    texts += [*junk, texts[0], f"{long_text} again", f"{prose(rng, 30)} {question.upper()}! {prose(rng, 300)}", *ODD_TEXTS]
+    leak = f"{prose(rng, 30)} {question.upper()}! {prose(rng, 300)}"
+    texts += [*junk, texts[0], f"{long_text} again", leak, *ODD_TEXTS]
     docs = [(doc, text, None if doc % 7 == 0 else "en", None, None) for doc, text in enumerate(texts)]
     labels = [(doc, 1, 0) for doc in range(CLEAN - 10)] + [(texts.index(text), 0, None) for text in junk[:3]]
     table(spark, docs + docs[:3], SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")

@@ -34,7 +34,7 @@ def test_counts_of_odd_texts(spark):
     rng = random.Random(15)
     texts = ["".join(rng.choices(["a ", "b\n", "a ", "\n", "#\t", "é|\r"], k=rng.randint(0, 300))) for _ in range(60)]
     window = "1 2 3 4 5 6 7 8 9"
-    texts += [*ODD_TEXTS, "w " * 8, "w " * 9, f"{window} {prose(rng, 42)} {window}", f"{window} {prose(rng, 41)} {window}"]
+    texts += [*ODD_TEXTS, "w " * 8, "w " * 9, *[f"{window} {prose(rng, words)} {window}" for words in (41, 42)]]
     texts.append(f"{window} {prose(rng, 150_000)} {window}")
     docs = with_clashes(documents(spark, texts), "lang", "id", "n_words", "kept", "level", "group")
     judged = quality.judge_quality(docs.union(docs), table(spark, [], LABELS))
@@ -81,7 +81,8 @@ def test_each_stratum_gets_cutoffs_that_spare_its_good_documents(either_spark):
 def test_the_guarantee_outranks_catching_junk(spark):
     """Junk outnumbers the good documents and overlaps them, so the fewest errors would cost half of those."""
     rng = random.Random(17)
-    docs = [(doc, "en", marked_up(rng, rng.uniform(0.2, 0.8) if doc < 1000 else rng.uniform(0.5, 1))) for doc in range(2000)]
+    ranges = [(0.2, 0.8)] * 1000 + [(0.5, 1)] * 1000
+    docs = [(doc, "en", marked_up(rng, rng.uniform(*shares))) for doc, shares in enumerate(ranges)]
     labels = [(doc, int(doc < 1000)) for doc in range(500, 2000)]
     rows = by_id(quality.judge_quality(table(spark, docs, DOCS), table(spark, labels, LABELS)))
     assert sum(not rows[doc].kept for doc in range(500)) <= 0.05 * 500

@@ -28,7 +28,8 @@ def least_reachable(nodes: list, links: list[tuple]) -> dict:
 
 def plain_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     bits = {doc: plain_fingerprint(text) for doc, text in texts.items()}
-    least = least_reachable(list(bits), [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 4])
+    near = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 4]
+    least = least_reachable(list(bits), near)
     return {doc: (bits[doc], least[doc]) for doc in bits}
 
 

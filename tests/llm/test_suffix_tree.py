@@ -101,7 +101,8 @@ def test_every_node_is_a_distribution(training):
 def test_word_order_counts_in_a_very_long_text_without_an_id(spark, tree):
     rng = random.Random(14)
     words = phrases(rng, 300_000).split()
-    docs = table(spark, [(None, " ".join(words)), (None, " ".join(rng.sample(words, len(words))))], "doc_id long, text string")
+    orders = words, rng.sample(words, len(words))
+    docs = table(spark, [(None, " ".join(order)) for order in orders], "doc_id long, text string")
     shuffled, natural = score_texts(docs, tree).orderBy("score").collect()
     assert natural.n_tokens == len(words) + 1 and natural.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < natural.base_score < 1.5 * natural.score

@@ -35,7 +35,8 @@ def test_random_rules_match_the_plain_verdict_even_when_prefixes_collide(either_
         return "/" + "".join(rng.choices(["x/", "y/", "x", "X"], k=rng.randint(0, most)))
 
     rules = [(rng.choice(["allow", "block"]), host(3), path(3)) for _ in range(300)]
-    urls = [f"http://{host(5).replace('a', rng.choice('aA'))}{path(5)}{rng.choice(['', '?q=/x', '#y'])}" for _ in range(500)]
+    endings = rng.choices(["", "?q=/x", "#y"], k=500)
+    urls = [f"http://{host(5).replace('a', rng.choice('aA'))}{path(5)}{ending}" for ending in endings]
     rows = table(either_spark, list(enumerate(urls)), URLS)
     judged = judge_urls(rows, table(either_spark, rules, RULES), prefix_bytes=prefix_bytes).collect()
     assert len(judged) == len(urls) and all(row[2:] == plain_verdict(row.url, rules) for row in judged)
