@@ -78,6 +78,23 @@ def test_each_stratum_gets_cutoffs_that_spare_its_good_documents(either_spark):
     assert all(row.p_value <= 0.05 / 3 for row in cutoffs.values())
 
 
+def test_every_kind_of_junk_has_a_rule(spark):
+    rng = random.Random(25)
+    words = prose(rng, 60).split()
+    junk = [
+        " | ".join(words),
+        " ".join(words).upper(),
+        " ".join(f"{rng.random():.4f}" for _ in words),
+        " ".join(word for word in words for _ in range(4)),
+        "\n".join(rng.choices(words[:12], k=200)),
+        " ".join(prose(rng, 8).replace(" ", "") for _ in words),
+    ]
+    docs = [(doc, "en", text) for doc, text in enumerate(junk + [prose(rng, 60) for _ in range(100)])]
+    labels = [(doc, int(doc >= len(junk))) for doc in range(len(docs))]
+    kept = quality.drop_low_quality(table(spark, docs, DOCS), table(spark, labels, LABELS))
+    assert sorted(by_id(kept)) == list(range(len(junk), len(docs)))
+
+
 def test_the_guarantee_outranks_catching_junk(spark):
     """Junk outnumbers the good documents and overlaps them, so the fewest errors would cost half of those."""
     rng = random.Random(17)

@@ -28,7 +28,8 @@ RULES = {
     "capitals": ("n_capitals", "word_chars", 0.6),
     "non_letters": ("n_non_letters", "word_chars", 0.6),
     "repeated_words": ("n_repeat_words", "n_words", 0.7),
-    "repeated_lines": ("dup_line_chars", "line_chars", 0.7),
+    "stutter": ("n_stutters", "n_words", 0.5),
+    "repeated_lines": ("dup_line_chars", "line_chars", 1.0),
     "word_length": ("word_chars", "n_words", 30.0),
 }
 COUNTS = (
@@ -37,6 +38,7 @@ COUNTS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
+    "n_stutters",
     "n_capitals",
     "n_non_letters",
     "line_chars",
@@ -130,6 +132,7 @@ def text_counts(text: Column) -> Column:
             "n_symbols": F.length(F.regexp_replace(marked, "[^#*$%&|<>]+", "")),
             "n_dup_lines": F.size(lines) - F.size(distinct_lines),
             "n_repeat_words": _repeat_words(words),
+            "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_capitals": F.length(F.regexp_replace(marked, r"\P{Lu}+", "")),
             "n_non_letters": F.length(F.regexp_replace(marked, r"[\p{L}\p{M}]+", "")),
             "line_chars": line_chars,
