@@ -87,9 +87,11 @@ def test_near_copies_keep_their_article():
         ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c</table><p>see <a href=x>it</a>", "T\na\nb\nc\nsee it"),
         ("<![bogus[ x ]]><p>kept<a href='cut off", "kept"),
         ("<nav>only a menu</nav>", ""),
+        ("<div id=header><h1>Site</h1></div><div class='post tag-ads'><div class=post-header><h1>T</div>x", "T\nx"),
+        ("<form><h1>Title</h1><p>all in one form</p><form>Search</form></form>", "Title\nall in one form"),
         ("<div>" * 5000 + "deep<nav>menu</nav>", "deep"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_broken_and_unusual_markup(page, article):
     assert extracted(page) == [article]

@@ -33,7 +33,7 @@ _CLOSES = {
 }
 
 # Elements, and words in classes, ids and roles, by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion "
@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
     "popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Classes like these describe a page or the subject of its article, and say nothing about the element itself.
+_DESCRIBING_CLASS = re.compile("(?:category|has|no|tag|topic|with|without)[-_]")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -135,14 +138,19 @@ class _TreeBuilder(HTMLParser):
 
     def _block_element(self, tag: str, attributes: dict[str, str], around: _Open) -> _Open:
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split() if attributes else []
-        words = {word.lower() for name in names for word in _WORD.findall(name)}
-        heads_article = self._open_tags["article"] or self._open_tags["main"]
-        marked = tag in _FURNITURE_TAGS and not (tag == "header" and heads_article) or bool(words & _FURNITURE_WORDS)
+        own_names = " ".join(name for name in names if not _DESCRIBING_CLASS.match(name))
+        marked = self._is_marked(tag, set(map(str.lower, _WORD.findall(own_names))))
         if around.depth >= MAX_DEPTH + marked or tag in FLOW and not names:
             return _Open(tag, around.node, around.depth, False)
         name = re.sub("[0-9]+", "", names[0]) if names else ""
         return _Open(tag, self._add(tag, name, marked), around.depth + 1, False)
 
+    def _is_marked(self, tag: str, words: set[str]) -> bool:
+        """A header is furniture only if it is the site's and not the article's."""
+        of_article = self._open_tags["article"] or self._open_tags["main"] or words & _ARTICLE_WORDS or tag in _HEADINGS
+        is_site_header = "header" in {tag, *words} and not of_article
+        return is_site_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+
     def _add(self, tag: str, name: str, marked: bool, text: str = "", link_chars: int = 0) -> Node:
         self._nodes += 1
         node = Node(self._nodes, tag, name, marked, [], text, link_chars)

@@ -24,6 +24,7 @@ CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 4
 _MAX_SIBLING_KINDS = 48
 # Their text counts as prose of the element around them.
 _PART_OF_PROSE = FLOW | {TEXT, "dl", "figure", "h1", "hgroup", "ol", "ul"}
+_PART_OF_TABLE = {"table", "tbody", "td", "tfoot", "th", "thead", "tr"}
 
 
 class Outline(NamedTuple):
@@ -63,6 +64,11 @@ class Slot:
         """The nearest slot around this one that lays out the page."""
         return self.parent.container if self.label[0] in _PART_OF_PROSE else self
 
+    def lies_in(self, container: "Slot") -> bool:
+        """Whether the slot is prose of a container, or of a table in that."""
+        own = self.container
+        return own is container or own.label[0] in _PART_OF_TABLE and own.parent.lies_in(container)
+
     @property
     def is_template(self) -> bool:
         """Whether the pages share what fills the slot, or fill it with links."""
@@ -87,7 +93,7 @@ def extract_articles(pages: list[Node]) -> list[str]:
     """The article of each of a site's pages, its blocks joined by line breaks. Copies of a page count once."""
     wrapper, seen, filled = Slot(("body", "")), set(), []
     for page in pages:
-        leaves = list(_unmarked_leaves(page, _chars(page)))
+        leaves = list(_unmarked_leaves(page, _weight(page)))
         content = tuple(leaf.text for leaf, _, _ in leaves)
         slot_of: dict[int, Slot] = {}
         _absorb(wrapper, _outline(wrapper.label, [page]), {}, slot_of, counts=content not in seen)
@@ -166,32 +172,40 @@ def _absorb(slot: Slot, outline: Outline, known: dict, slot_of: dict[int, Slot],
         place += 1
 
 
-def _chars(node: Node) -> int:
-    return len(node.text) + sum(map(_chars, node.children))
+def _weight(node: Node) -> tuple[int, int]:
+    """The characters outside links in a node, and how many headlines and main elements it holds."""
+    chars, landmarks = len(node.text) - node.link_chars, int(node.tag in ("h1", "main"))
+    for own_chars, own_landmarks in map(_weight, node.children):
+        chars, landmarks = chars + own_chars, landmarks + own_landmarks
+    return chars, landmarks
 
 
-def _holds_headline(node: Node) -> bool:
-    return node.tag in ("h1", "main") or any(map(_holds_headline, node.children))
+def _wraps_the_page(node: Node, page_weight: tuple[int, int]) -> bool:
+    """Whether an element holds all landmarks and most prose, so that its mark can only concern the layout."""
+    chars, landmarks = _weight(node)
+    return node.tag != "header" and 0 < landmarks == page_weight[1] and 2 * chars > page_weight[0]
 
 
 def _unmarked_leaves(
-    node: Node, page_chars: int, article: Node | None = None, in_headline: bool = False
+    node: Node, page_weight: tuple[int, int], article: Node | None = None, in_headline: bool = False
 ) -> Iterator[tuple[Node, Node | None, bool]]:
-    """The text outside marked elements. A mark on the headline and most of the page is a layout class, and ignored."""
+    """The text outside marked elements, each with the article element around it and whether it is a headline."""
     for child in node.children:
         if child.tag == TEXT:
             yield child, article, in_headline
-        elif not child.marked or _holds_headline(child) and 2 * _chars(child) > page_chars:
+        elif not child.marked or _wraps_the_page(child, page_weight):
             around = article or (child if child.tag == "article" else None)
-            yield from _unmarked_leaves(child, page_chars, around, in_headline or child.tag == "h1")
+            yield from _unmarked_leaves(child, page_weight, around, in_headline or child.tag == "h1")
 
 
 def _core(blocks: list[Block]) -> Slot:
     """The container with the most prose. Repeated ones, like comments, weigh less; a declared article more."""
     prose: Counter[Slot] = Counter()
-    for slot in dict.fromkeys(block.slot for block in blocks):
-        prose[slot.container] += slot.prose
-    headed = {block.slot.container for block in blocks if block.is_headline}
+    for slot, is_headline in dict.fromkeys((block.slot, block.is_headline) for block in blocks):
+        prose[slot.container] += 0 if is_headline else slot.prose
+    # A headline that is alone in its element heads the element around that.
+    around_headlines = {block.slot.container for block in blocks if block.is_headline}
+    headed = {own if prose[own] else own.parent for own in around_headlines}
     declared = {block.slot.container for block in blocks if block.article}
 
     def weight(container: Slot) -> float:
@@ -207,10 +221,13 @@ def _article(blocks: list[Block]) -> list[str]:
     if not blocks:
         return []
     core = _core(blocks)
-    places = [place for place, block in enumerate(blocks) if block.slot.container is core]
+    places = [place for place, block in enumerate(blocks) if block.slot.lies_in(core)]
     articles = {blocks[place].article.number for place in places if blocks[place].article}
     places += [place for place, block in enumerate(blocks) if block.article and block.article.number in articles]
     first, last = min(places), max(places)
+    # A title or lead may stand just before the core, directly in the element around it.
+    while first and not articles and blocks[first - 1].slot.container is core.parent and core.parent.parent:
+        first -= 1
     if not any(block.is_headline for block in blocks[first : last + 1]):
         headlines = (place for place in reversed(range(first)) if blocks[place].is_headline)
         first = next((place for place in headlines if not blocks[place].slot.is_template), first)
