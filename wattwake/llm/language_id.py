@@ -11,7 +11,7 @@ and shuffles nothing.
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +48,7 @@ MAX_MACHINES = 2000
 # Besides each whole training text, excerpts of these many words teach the machines about short texts.
 _EXCERPT_WORDS = (1, 3, 10)
 _EPOCHS = 10
+_TEXTS_AT_ONCE = 200
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # A margin of 1 gives a confidence of 0.98.
 _CONFIDENCE_SLOPE = 4.0
@@ -208,18 +209,17 @@ def _features(texts: pa.Array, folding: np.ndarray) -> Features:
 
 def _fit_machines(sample: DataFrame, sides: list[tuple[list[str], list[str]]], cost: float) -> list[np.ndarray]:
     """The weights of each machine. An example goes to every machine that has its language on a side."""
-    roles: dict[str, list[tuple[int, int]]] = {}
-    for machine, (positive, negative) in enumerate(sides):
-        for language in (*positive, *negative):
-            roles.setdefault(language, []).append((machine, 1 if language in positive else -1))
     folding = _letter_folding()
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, draw, text in zip(*batch.to_pydict().values(), strict=True):
-                vectors = _features(pa.array([text, *_excerpts(text, draw)]), folding)
-                for machine, sign in roles.get(language, ()):
-                    yield _example_rows(vectors, machine, sign, draw)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        while chunk := list(islice(rows, _TEXTS_AT_ONCE)):
+            variants = pa.RecordBatch.from_pylist([variant for row in chunk for variant in _with_excerpts(row)])
+            vectors, languages = _features(variants["text"], folding), variants["lang"].to_numpy(False)
+            for machine, (positive, negative) in enumerate(sides):
+                signs = np.isin(languages, positive).astype(np.int64) - np.isin(languages, negative)
+                if signs.any():
+                    yield _example_rows(variants, vectors, machine, signs)
 
     def fit(own: pa.Table) -> pa.Table:
         weights = _fit_machine(own.sort_by([(name, "ascending") for name in ("draw", "sign", "part")]), cost)
@@ -230,20 +230,24 @@ def _fit_machines(sample: DataFrame, sides: list[tuple[list[str], list[str]]], c
     return [np.frombuffer(weights, np.float32) for _, weights in sorted(fitted.collect())]
 
 
-def _excerpts(text: str, draw: float) -> list[str]:
-    words = text.split()
-    firsts = np.random.default_rng(int(draw * 2**53)).integers(len(words), size=len(_EXCERPT_WORDS))
-    return [" ".join(words[first : first + size]) for first, size in zip(firsts, _EXCERPT_WORDS, strict=True)]
+def _with_excerpts(row: dict) -> list[dict]:
+    """A training row as `part` 0, and its excerpts."""
+    words = row["text"].split()
+    firsts = np.random.default_rng(int(row["draw"] * 2**53)).integers(len(words), size=len(_EXCERPT_WORDS))
+    excerpts = [" ".join(words[first : first + size]) for first, size in zip(firsts, _EXCERPT_WORDS, strict=True)]
+    return [row | {"part": part, "text": text} for part, text in enumerate([row["text"], *excerpts])]
 
 
-def _example_rows(vectors: Features, machine: int, sign: int, draw: float) -> pa.RecordBatch:
-    count = len(vectors.offsets) - 1
+def _example_rows(variants: pa.RecordBatch, vectors: Features, machine: int, signs: np.ndarray) -> pa.RecordBatch:
+    """The examples that are on a side of the machine."""
+    on_a_side = signs != 0
+    own, vectors = variants.filter(on_a_side), vectors.of_rows(on_a_side)
     return pa.record_batch(
         {
-            "machine": [machine] * count,
-            "sign": [sign] * count,
-            "draw": [draw] * count,
-            "part": np.arange(count),
+            "machine": np.full(len(own), machine),
+            "sign": signs[on_a_side],
+            "draw": own["draw"],
+            "part": own["part"],
             "indices": arrays.lists(vectors.indices, vectors.offsets),
             "values": arrays.lists(vectors.values, vectors.offsets),
         }
@@ -257,7 +261,7 @@ def _fit_machine(examples: pa.Table, cost: float) -> np.ndarray:
     shuffler = np.random.default_rng(0)
     for _ in range(_EPOCHS):
         for i in shuffler.permutation(len(signs)):
-            slope = signs[i] * (weights[indices[i]] @ values[i]) - 1 + ridge * duals[i]
+            slope = signs[i] * (weights.take(indices[i]) @ values[i]) - 1 + ridge * duals[i]
             if step := max(-slope / (1 + ridge), -duals[i]):
                 duals[i] += step
                 weights[indices[i]] += step * signs[i] * values[i]
