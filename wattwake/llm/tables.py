@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattwake.sources.storage import is_file, source_bytes
+
+_WORTH_DEALING = range(4 << 20, 128 << 20)
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
@@ -11,8 +14,14 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A corpus table with its declared schema.
+
+    Texts cost far more to work on than to read, so documents in one small file are dealt over the cores.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    is_one_task = name == "documents" and is_file(spark, path) and source_bytes(rows) in _WORTH_DEALING
+    return rows.repartition(spark.sparkContext.defaultParallelism, "doc_id") if is_one_task else rows
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
