@@ -243,7 +243,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sha
     evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: (i + 1) % stride == 0)
     fills_half_a_task = F.size(_CUTS) >= share.task_rows / share.slice_rows / 2
     cuts = pin(sample.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(fills_half_a_task))
-    most_cuts, cut_keys = cuts.agg(or_zero(F.max(F.size(_CUTS))), F.collect_set(keys[0])).first()
+    most_cuts, cut_keys = cuts.coalesce(1).agg(or_zero(F.max(F.size(_CUTS))), F.collect_set(keys[0])).first()
     # Naming a few hot keys lets the scans for the summaries skip all row groups without them.
     named = F.col(keys[0]).isin(cut_keys) if len(cut_keys) <= _MAX_NAMED_KEYS else F.lit(True)
 

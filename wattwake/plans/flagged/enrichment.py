@@ -98,11 +98,14 @@ def counted_nm(leg: Column, rules: FlaggedRules = FLAGGED) -> Column:
     return F.when(leg <= rules.max_segment_nm, leg).otherwise(0.0)
 
 
-def with_meter_steps(track: Series, rules: FlaggedRules = FLAGGED) -> Series:
-    """Add each row's `time_steps` and `distance_nm`. A row without a fix has no distance and is bridged."""
+def with_meter_steps(track: Series, rules: FlaggedRules = FLAGGED, **earlier: Column) -> Series:
+    """Add each row's `time_steps` and `distance_nm`. A row without a fix has no distance and is bridged.
+
+    `earlier` are further columns for `Series.previous`, which then need no pass of their own over long tracks.
+    """
     state, has_fix = engine_state(rules), readings.has_fix()
     return (
-        track.previous(last_state=state, last_fix=gps_fix())
+        track.previous(last_state=state, last_fix=gps_fix(), **earlier)
         .with_columns(leg_nm=F.when(has_fix, leg_nm(F.col("last_fix"), position(), rules)))
         .with_columns(
             distance_nm=F.when(has_fix, counted_nm(F.col("leg_nm"), rules)),

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.functions import readings
-from wattwake.functions.clock import hours, seconds
-from wattwake.functions.numbers import total
+from wattwake.functions.clock import hours, micros, micros_between, seconds
+from wattwake.functions.numbers import holds, total
 from wattwake.operators.series import Series
 from wattwake.operators.track import dated_track, stretches
 from wattwake.plans.flagged.enrichment import metric_columns, with_meter_steps
@@ -13,15 +13,35 @@ from wattwake.plans.logbook.periods import first_and_last_soc
 from wattwake.settings import FLAGGED, FlaggedRules
 
 
+def is_under_way(rules: FlaggedRules = FLAGGED) -> Column:
+    """The row belongs to a trip."""
+    return holds(readings.is_moving(readings.knots(), rules))
+
+
+def within_a_pause(earlier: str, rules: FlaggedRules = FLAGGED) -> Column:
+    """The row follows an earlier time so soon that no trip ends between them."""
+    return holds(micros_between(earlier, "ts") <= micros(rules.max_pause_seconds))
+
+
+def with_trips(track: Series, rules: FlaggedRules = FLAGGED, **earlier: Column) -> Series:
+    """Add the meter steps, `moved_at`, the time of the last moving row before, `departs` and `trip_no`.
+
+    Only a long enough pause ends a trip, not the rows in it. Rows at rest carry the number of the trip before
+    them. `earlier` is as for `with_meter_steps`.
+    """
+    stepped = with_meter_steps(track, rules, moved_at=F.when(is_under_way(rules), F.col("ts")), **earlier)
+    departures = stepped.with_columns(departs=is_under_way(rules) & ~within_a_pause("moved_at", rules))
+    return departures.numbered("trip_no", starts=F.col("departs"))
+
+
 def trip_rows(track: Series, rules: FlaggedRules = FLAGGED) -> Series:
-    """The moving rows with their `trip_no`. Only a long enough pause ends a trip, not the rows in it."""
-    moving = track.where(readings.is_moving(readings.knots(), rules))
-    return stretches(moving, "trip_no", F.lit(True), rules.max_pause_seconds)
+    """The moving rows with the columns of `with_trips`."""
+    return with_trips(track, rules).where(is_under_way(rules))
 
 
 def trips(log: DataFrame, rules: FlaggedRules = FLAGGED) -> DataFrame:
     """Each vessel's journeys, with their times, top speed, distance and rows under engine."""
-    rows = trip_rows(with_meter_steps(dated_track(log), rules), rules).rows()
+    rows = trip_rows(dated_track(log), rules).rows()
     return rows.groupBy("vessel_id", "trip_no").agg(
         *_start_and_end(),
         F.count("*").alias("points"),

@@ -1,13 +1,13 @@
 """The automatic logbook: every journey with where it began and ended, its route, and how it was made."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.functions import readings
 from wattwake.functions.clock import hours, micros, micros_between
-from wattwake.functions.numbers import holds, or_zero, total
+from wattwake.functions.numbers import or_zero, total
 from wattwake.operators.track import dated_track
-from wattwake.plans.flagged.enrichment import with_meter_steps
+from wattwake.plans.logbook.episodes import is_under_way, with_trips, within_a_pause
 from wattwake.plans.logbook.geography import mooring_cells, still_cell, waypoints
 from wattwake.plans.logbook.periods import mode_at_sea
 from wattwake.settings import FLAGGED, FlaggedRules
@@ -42,32 +42,18 @@ def _journeys(log: DataFrame, rules: FlaggedRules) -> DataFrame:
 
     The rows at rest after a trip carry its number too, so the first of them tells where it arrived.
     """
-    moving, cell = holds(readings.is_moving(readings.knots(), rules)), still_cell(rules)
-
-    def within_a_pause(earlier: str) -> Column:
-        return holds(micros_between(earlier, "ts") <= micros(rules.max_pause_seconds))
-
-    rows = (
-        with_meter_steps(dated_track(log), rules)
-        .previous(
-            moved_at=F.when(moving, F.col("ts")),
-            rest=F.when(cell.isNotNull(), F.struct("ts", cell.alias("cell"))),
-            was_moving=F.when(moving | cell.isNotNull(), moving),
-        )
-        .with_columns(departs=moving & ~within_a_pause("moved_at"))
-        .numbered("trip_no", starts=F.col("departs"))
-        .with_ordinal("ordinal")
-        .rows()
-        .where(moving | cell.isNotNull() & F.col("was_moving"))
-    )
+    moving, cell = is_under_way(rules), still_cell(rules)
+    rest = F.when(cell.isNotNull(), F.struct("ts", cell.alias("cell")))
+    track = with_trips(dated_track(log), rules, rest=rest, was_moving=F.when(moving | cell.isNotNull(), moving))
+    rows = track.with_ordinal("ordinal").rows().where(moving | cell.isNotNull() & F.col("was_moving"))
     step = micros_between("last_state.ts", "ts")
     logged, watts = F.when(step <= micros(rules.max_step_seconds), step), readings.drawn_watts()
     motoring, sailing = (mode_at_sea(rules) == mode for mode in ("motoring", "sailing"))
     return rows.groupBy(*_TRIP).agg(
         F.min("ts").alias("start_ts"),
         F.max(F.when(moving, F.col("ts"))).alias("end_ts"),
-        F.max(F.when(F.col("departs") & within_a_pause("rest.ts"), F.col("rest.cell"))).alias("from_cell"),
-        F.max_by(F.when(within_a_pause("moved_at"), cell), "ordinal").alias("to_cell"),
+        F.max(F.when(F.col("departs") & within_a_pause("rest.ts", rules), F.col("rest.cell"))).alias("from_cell"),
+        F.max_by(F.when(within_a_pause("moved_at", rules), cell), "ordinal").alias("to_cell"),
         total(F.when(moving, F.col("distance_nm"))).alias("distance_nm"),
         hours(total(F.when(motoring, logged))).alias("motoring_hours"),
         hours(total(F.when(sailing, logged))).alias("sailing_hours"),
