@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattwake.functions.clock import day_of
 from wattwake.functions.numbers import holds
 from wattwake.functions.readings import READINGS, ROW_KEY, finite_readings
+from wattwake.operators.limits import broadcast_if_small
 from wattwake.operators.track import daily_tracks
 from wattwake.plans.ingest.parsing import Ledger
 from wattwake.settings import RETENTION_DAYS
@@ -110,7 +111,7 @@ def apply_retention(archive: Archive, days_to_keep: int = RETENTION_DAYS) -> Dat
     frees the space of those that were replaced.
     """
     plan = stage(retention_plan(archive.read(), days_to_keep))
-    expired = plan.where(F.col("action") == "expire")
+    expired, day = plan.where(F.col("action") == "expire"), ["vessel_id", "log_date"]
     if not expired.isEmpty():
-        archive.table.rewrite(expired, lambda rows: rows.join(expired, ["vessel_id", "log_date"], "left_anti"))
+        archive.table.rewrite(expired, lambda rows: rows.join(broadcast_if_small(expired), day, "left_anti"))
     return plan

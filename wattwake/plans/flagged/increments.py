@@ -46,7 +46,7 @@ class ProcessedLog:
     def __init__(self, spark: SparkSession, path: str, rules: FlaggedRules = FLAGGED) -> None:
         self.spark = spark
         self.rows = CommitTable(spark, f"{path}/rows", _ROWS, day="log_date")
-        self.states = CommitTable(spark, f"{path}/states", _STATES)
+        self.states = CommitTable(spark, f"{path}/states", _STATES, ["vessel_id", "log_year"])
         self.refused = CommitTable(spark, f"{path}/refused", SCHEMAS["sensor_log"], ROW_KEY)
         self.rules = rules
 
@@ -58,7 +58,7 @@ class ProcessedLog:
         after a stop in between the increment is simply written again.
         """
         with staging_scope(self.spark):
-            commit, openings = self.states.next_commit(), stage(self._latest_states(["vessel_id"]))
+            commit, openings = self.states.next_commit(), stage(self._latest_states())
             reached = openings.select("vessel_id", F.struct(*TRACK_ORDER).alias("reached"))
             dated = increment.where(F.col("ts").isNotNull()).join(reached, "vessel_id", "left")
             is_old = holds(F.struct(*TRACK_ORDER) <= F.col("reached"))
@@ -68,7 +68,7 @@ class ProcessedLog:
                 increment = dated.where(~is_old).drop("reached")
             if new_rows:
                 written = self.rows.append(self._continued(increment, openings), commit)
-                self.states.append(_closing(written, openings), commit)
+                self.states.upsert(_closing(written, openings), commit)
                 for table in (self.rows, self.states, self.refused):
                     if table.pending_commits() >= COMPACT_EVERY:
                         table.compact()
@@ -94,7 +94,7 @@ class ProcessedLog:
 
     def closing_states(self) -> DataFrame:
         """The meters and last position of each vessel after each year in which it has rows."""
-        return self._latest_states(["vessel_id", "log_year"]).select(
+        return self.states.read().select(
             "vessel_id",
             "log_year",
             "total_rows",
@@ -106,10 +106,10 @@ class ProcessedLog:
             F.col("gps_lon").alias("last_lon"),
         )
 
-    def _latest_states(self, keys: list[str]) -> DataFrame:
+    def _latest_states(self) -> DataFrame:
         states = self.states.read()
-        carried = [F.max_by(name, "total_rows").alias(name) for name in states.columns if name not in keys]
-        return states.groupBy(*keys).agg(*carried)
+        carried = [F.max_by(name, "total_rows").alias(name) for name in states.columns if name != "vessel_id"]
+        return states.groupBy("vessel_id").agg(*carried)
 
     def _refuse_unknown(self, old: DataFrame, commit: int) -> None:
         unknown = stage(old.join(self.rows.read(commit, days=old), [*ROW_KEY, "ts"], "left_anti"))

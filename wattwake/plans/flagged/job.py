@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.findings import log_rows
+from wattwake.operators.concurrent import side_by_side
 from wattwake.plans.flagged.enrichment import processed_log
 from wattwake.plans.flagged.statistics import HEADLINE, SUMMARY_INPUTS, quality_counts, speed_bins, summarise
 from wattwake.plans.ingest.job import ingest_folders
@@ -36,17 +37,21 @@ def analyse(log: DataFrame, out: str, rules: FlaggedRules = FLAGGED) -> DataFram
     `processed_log` holds every enriched row as CSV; `speed_bins`, `quality_counts` and `summary` are
     Parquet tables. A rerun replaces all four. The track is sorted once for all of them.
     """
-    export = f"{out}/{EXPORT_FOLDER}"
-    quality = write_table(quality_counts(log, rules), export, "quality_counts").drop("vessel_id")
-    overall = quality.agg(*[F.sum(name).alias(name) for name in quality.columns])
-    log_rows(logger, logging.WARNING, overall.where(F.col("clean_rows") < F.col("total_rows")), _QUALITY_LINE)
-
-    csv_folder = result_folder(log.sparkSession, export, "processed_log")
-    write_table(speed_bins(log, rules), export, "speed_bins")
-    with staging_scope(log.sparkSession):
-        processed = stage(processed_log(log, rules, SUMMARY_INPUTS))
-        processed.drop(*SUMMARY_INPUTS).write.mode("overwrite").options(**_EXACT_CSV).csv(csv_folder)
-        return write_table(summarise(processed), export, "summary").select(*HEADLINE)
+    spark, export = log.sparkSession, f"{out}/{EXPORT_FOLDER}"
+    csv_folder = result_folder(spark, export, "processed_log")
+    with staging_scope(spark):
+        processed, _, _ = side_by_side(
+            spark,
+            lambda: stage(processed_log(log, rules, SUMMARY_INPUTS)),
+            lambda: _report_quality(log, export, rules),
+            lambda: write_table(speed_bins(log, rules), export, "speed_bins"),
+        )
+        summary, _ = side_by_side(
+            spark,
+            lambda: write_table(summarise(processed), export, "summary"),
+            lambda: processed.drop(*SUMMARY_INPUTS).write.mode("overwrite").options(**_EXACT_CSV).csv(csv_folder),
+        )
+    return summary.select(*HEADLINE)
 
 
 def analyse_folders(
@@ -64,3 +69,9 @@ def analyse_folders(
     logging.getLogger("wattwake").setLevel(log_level)
     out = out or root
     return analyse(ingest_folders(spark, root, f"{out}/{EXPORT_FOLDER}", vessel_id).rows, out, rules)
+
+
+def _report_quality(log: DataFrame, export: str, rules: FlaggedRules) -> None:
+    quality = write_table(quality_counts(log, rules), export, "quality_counts").drop("vessel_id")
+    overall = quality.agg(*[F.sum(name).alias(name) for name in quality.columns])
+    log_rows(logger, logging.WARNING, overall.where(F.col("clean_rows") < F.col("total_rows")), _QUALITY_LINE)

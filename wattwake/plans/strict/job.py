@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.findings import log_rows
+from wattwake.operators.concurrent import side_by_side
 from wattwake.plans.ingest.job import ingest_folders
 from wattwake.plans.strict import charts, report
 from wattwake.plans.strict.cleaning import clean_audit, is_strict
@@ -41,21 +42,24 @@ def analyse(log: DataFrame, out: str, rules: StrictRules = STRICT) -> DataFrame:
     The tables are `cleaning_audit`, `summary`, `speed_bands`, `chart_points` and `chart_histogram`.
     The folder `reports` gets one text summary per vessel.
     """
-    audit = write_table(clean_audit(log, rules), out, "cleaning_audit")
-    removed = audit.groupBy("stage_no", "stage").agg(F.sum("removed").alias("removed"))
-    log_rows(logger, logging.INFO, removed, "cleaning stage {stage_no}, {stage}: removed {removed} row(s)")
-
-    with staging_scope(log.sparkSession):
-        strict = stage(log.where(is_strict(rules)).drop("soc"))
-        summary = write_table(vessel_summary(strict, rules), out, "summary")
-        bands = write_table(speed_bands(strict, rules), out, "speed_bands")
-        write_table(charts.chart_series(strict, rules), out, "chart_points")
-        write_table(charts.efficiency_histogram(strict, rules, summary), out, "chart_histogram")
-
-    # A vessel that has lost all its strict rows gets a report saying so, in place of an outdated one.
-    vessels = audit.where(F.col("stage_no") == 1).select("vessel_id")
-    every_vessel = vessels.join(summary, "vessel_id", "left").fillna({"data_points": 0})
-    report.write_reports(report.report_texts(every_vessel, bands, rules), f"{out}/reports")
+    spark = log.sparkSession
+    with staging_scope(spark):
+        vessels, strict = side_by_side(
+            spark, lambda: _audit(log, out, rules), lambda: stage(log.where(is_strict(rules)).drop("soc"))
+        )
+        summary, bands, _ = side_by_side(
+            spark,
+            lambda: write_table(vessel_summary(strict, rules), out, "summary"),
+            lambda: write_table(speed_bands(strict, rules), out, "speed_bands"),
+            lambda: write_table(charts.chart_series(strict, rules), out, "chart_points"),
+        )
+        # A vessel that has lost all its strict rows gets a report saying so, in place of an outdated one.
+        every_vessel = vessels.join(summary, "vessel_id", "left").fillna({"data_points": 0})
+        side_by_side(
+            spark,
+            lambda: write_table(charts.efficiency_histogram(strict, rules, summary), out, "chart_histogram"),
+            lambda: report.write_reports(report.report_texts(every_vessel, bands, rules), f"{out}/reports"),
+        )
     return summary.select(*HEADLINE)
 
 
@@ -64,3 +68,11 @@ def analyse_folders(
 ) -> DataFrame:
     """`analyse` for the log folders that `ingest_folders` takes; they are loaded into `<out>/ingest`."""
     return analyse(ingest_folders(spark, root, out, vessel_id).rows, out, rules)
+
+
+def _audit(log: DataFrame, out: str, rules: StrictRules) -> DataFrame:
+    """Write and log what the cleaning removes, and return all vessels."""
+    audit = write_table(clean_audit(log, rules), out, "cleaning_audit")
+    removed = audit.groupBy("stage_no", "stage").agg(F.sum("removed").alias("removed"))
+    log_rows(logger, logging.INFO, removed, "cleaning stage {stage_no}, {stage}: removed {removed} row(s)")
+    return audit.where(F.col("stage_no") == 1).select("vessel_id")

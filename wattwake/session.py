@@ -14,6 +14,8 @@ _DEFAULTS = {
     # Streams and loops repeat their plans. These two let them reuse the code already generated and compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Listing a few years of monthly partitions directly is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,7 @@ from wattwake.findings import log_rows
 from wattwake.functions.clock import day_of, days_from, micros, micros_between, seconds
 from wattwake.functions.numbers import holds
 from wattwake.functions.readings import COLUMN_OF_CODE
+from wattwake.operators.concurrent import side_by_side
 from wattwake.operators.series import Series
 from wattwake.plans.archive.daily_logs import LOG_KEY, append_daily_logs
 from wattwake.plans.bus.changes import CHANGE_ORDER
@@ -77,26 +78,15 @@ class LiveLogger(RunFollower):
         log_rows(logger, logging.WARNING, late, "vessel {vessel_id}: {late_changes} late change(s) were set aside")
 
     def settle(self, work: DataFrame, changes: DataFrame, commit: int) -> None:
-        spans = spans_of(work)
-        known = self._last_changes.read(commit).join(spans.where(F.col("resume_at").isNotNull()), "run_id")
+        known = self._last_changes.read(commit).join(spans_of(work).where(F.col("resume_at").isNotNull()), "run_id")
         updates = stage(run_updates(heard_by(work, changes), sized_by=changes, known=known))
-
-        def so_far(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("ended_at", F.col("until"))
-
-        ticks = run_snapshots(
-            so_far(spans), so_far(as_updates(updates, "event_id")), carried=["resume_at"], columns=self.columns
-        )
-        due = ticks.where(~holds(F.col("ts") <= F.col("resume_at"))).withColumn("log_date", day_of("ts"))
-        redone = work.where("is_rewound").withColumn("log_date", F.explode(days_from("started_at", "settled_at")))
-        added = self._snapshots.append(due, commit, delete=redone)
-        withdrawn = self._snapshots.read(commit, days=redone).join(redone, "run_id", "left_semi")
-        news = added.unionByName(withdrawn).groupBy(*LOG_KEY).agg(F.min("ts").alias("news_from"))
-        self.publish(work, stage(news), commit)
-
         last = F.max(F.struct(*CHANGE_ORDER, "code", "value")).alias("last")
         last_changes = updates.where(~finishes()).groupBy("run_id", "service", "path").agg(last)
-        self._last_changes.append(last_changes.select("*", "last.*"), commit, delete=work)
+        side_by_side(
+            self.spark,
+            lambda: self.publish(work, self._take_snapshots(work, updates, commit), commit),
+            lambda: self._last_changes.append(last_changes.select("*", "last.*"), commit, delete=work),
+        )
 
     def publish(self, work: DataFrame, news: DataFrame, commit: int) -> None:
         """Bring each log in `news` up to date from the first of its snapshots that was added or withdrawn."""
@@ -106,6 +96,16 @@ class LiveLogger(RunFollower):
         """All snapshots written so far, each with the reason for it."""
         return self._snapshots.read().drop("log_date")
 
+    def _take_snapshots(self, work: DataFrame, updates: DataFrame, commit: int) -> DataFrame:
+        """Store the snapshots that are due, and return for each log the time from which it has news."""
+        runs, updates = (rows.withColumn("ended_at", F.col("until")) for rows in (spans_of(work), updates))
+        ticks = run_snapshots(runs, as_updates(updates, "event_id"), carried=["resume_at"], columns=self.columns)
+        due = ticks.where(~holds(F.col("ts") <= F.col("resume_at"))).withColumn("log_date", day_of("ts"))
+        redone = work.where("is_rewound").withColumn("log_date", F.explode(days_from("started_at", "settled_at")))
+        added = self._snapshots.append(due, commit, delete=redone)
+        withdrawn = self._snapshots.read(commit, days=redone).join(redone, "run_id", "left_semi")
+        return stage(added.unionByName(withdrawn).groupBy(*LOG_KEY).agg(F.min("ts").alias("news_from")))
+
 
 def _column_of(code: str) -> str:
     """A code may be any text and its case matters, so other characters than these are spelled as numbers."""

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattwake.functions.clock import day_of, days_from, micros, plus_micros
 from wattwake.functions.numbers import holds, total
+from wattwake.operators.concurrent import side_by_side
 from wattwake.plans.bus.changes import is_on_time, signal_columns
 from wattwake.plans.bus.config import MonitorConfig
 from wattwake.plans.logger.runs import RUN_KEY, during_runs, with_verdict
@@ -109,11 +110,16 @@ class RunFollower(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         logged = batch.where(F.col("code").isNotNull()).drop("notice")
-        arrived = append_unseen(self._journal, logged, ["event_id"], batch_id)
-        clocks = self._wind_clocks(batch, arrived, batch_id)
+        newest = [F.max(name).alias(name) for name in ("received_at", "event_time")]
+        arrived, digest = side_by_side(
+            self.spark,
+            lambda: append_unseen(self._journal, logged, ["event_id"], batch_id),
+            lambda: stage(batch.groupBy("vessel_id", "notice").agg(*newest)),
+        )
+        clocks = self._wind_clocks(digest, arrived, batch_id)
 
         on_time = arrived.where("on_time").select("vessel_id", "event_time", "log_date")
-        notices = batch.where(F.col("notice.verdict") == "accepted").select("vessel_id", "notice.*")
+        notices = digest.where(F.col("notice.verdict") == "accepted").select("vessel_id", "notice.*")
         days = on_time.select("log_date").union(notices.select(day_of("started_at")))
         commit = self._running.next_commit()
         known = self._running.read().unionByName(self._finished.read(commit, days).drop("log_date").distinct())
@@ -132,9 +138,9 @@ class RunFollower(StreamJob):
         """Per vessel, how many logged changes were set aside because they came too late."""
         return self._clocks.read().select("vessel_id", "late_changes").where(F.col("late_changes") > 0)
 
-    def _wind_clocks(self, batch: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    def _wind_clocks(self, digest: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Bring the clocks of the batch's vessels up to date, and return them."""
-        readings = batch.select(
+        readings = digest.select(
             "vessel_id",
             plus_micros("received_at", -micros(self.settings.allowed_delay_seconds)).alias("horizon"),
             F.col("event_time").alias("latest"),
@@ -182,18 +188,16 @@ class RunFollower(StreamJob):
     def _advance(self, runs: DataFrame, clocks: DataFrame, flush: bool) -> None:
         """The running runs are saved last and number the commits, so the next step overwrites an interrupted one."""
         plan = stage(self._plan(runs, clocks, flush))
-        changed, due = plan.agg(F.count("*"), F.count_if("is_due")).first()
-        if not changed:
+        if plan.isEmpty():
             return
-        commit = self._running.next_commit()
+        commit, work = self._running.next_commit(), plan.where("is_due")
+        days = work.select(F.explode(days_from("since", "until")).alias("log_date"))
+        changes = self._journal.read(days=days).where("on_time").drop("received_at", "on_time", "log_date")
         after = plan.withColumn("settled_at", F.when(F.col("is_due"), F.col("until")))
         is_done = F.col("is_due") & finishes()
-        if due:
-            work = plan.where("is_due")
-            days = work.select(F.explode(days_from("since", "until")).alias("log_date"))
-            changes = self._journal.read(days=days).where("on_time")
-            self.settle(work, changes.drop("received_at", "on_time", "log_date"), commit)
-            # A finished run is filed under each of its days, where a straggler of that day finds it.
-            by_day = after.where(is_done).withColumn("log_date", F.explode(days_from("started_at", "until")))
-            self._finished.upsert(by_day, commit)
+        # A finished run is filed under each of its days, where a straggler of that day finds it.
+        by_day = after.where(is_done).withColumn("log_date", F.explode(days_from("started_at", "until")))
+        side_by_side(
+            self.spark, lambda: self.settle(work, changes, commit), lambda: self._finished.upsert(by_day, commit)
+        )
         self._running.upsert(after.where(~is_done), commit, delete=after.where(is_done))

@@ -36,7 +36,7 @@ class UploadIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         unknown = F.lit(None).cast("long")
-        self._load(batch, batch.select("file_id", unknown.alias("modified_us"), unknown.alias("size")), batch_id)
+        self._load(batch, stage(batch.select("file_id", unknown.alias("modified_us"), unknown.alias("size"))), batch_id)
 
     def load_news(self, root: str, files_per_load: int = FILES_PER_LOAD) -> int:
         """Load what is new in the vessels' folders since the last call, and return the number of files.
