@@ -71,6 +71,12 @@ def test_a_window_never_spans_two_documents_or_part_of_a_word(spark):
     assert {(row.doc_id, row.contaminated) for row in kept.collect()} == {(n, "clash") for n in range(5)}
 
 
+def test_a_very_long_item_is_cut_into_all_its_windows(spark):
+    words = ["echo"] * 200_000 + prose(random.Random(6), 12).split()
+    found = find_leaks(documents(spark, [" ".join(words[-11:])]), table(spark, [("1", " ".join(words))], ITEMS))
+    assert found.first().n_hit == 11
+
+
 def test_empty_tables(spark):
     assert [row.n_hit for row in find_leaks(documents(spark, ["a b"]), table(spark, [], ITEMS)).collect()] == [0]
     assert find_leaks(documents(spark, []), table(spark, [("1", "a")], ITEMS)).collect() == []

@@ -74,9 +74,9 @@ def _windows(benchmark: DataFrame, id_col: str, text_cols: Sequence[str], size:
     """The distinct pairs of `item` and `window`, whose words are joined by spaces."""
     texts = benchmark.select(F.col(id_col).cast("string").alias("item"), F.explode(F.array(*text_cols)).alias("text"))
     words = texts.select("item", F.regexp_extract_all(ascii_lower(text_or_empty("text")), F.lit(WORD), 0).alias("all"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("all") - size + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.array_join(F.slice("all", first, size), " "))
-    return words.select("item", F.explode(windows).alias("window")).where(F.col("window") != "").distinct()
+    placed = words.withColumn("first", F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - size + 1, F.lit(1)))))
+    windows = placed.select("item", F.array_join(F.slice("all", F.col("first"), size), " ").alias("window"))
+    return windows.where(F.col("window") != "").distinct()
 
 
 def _scanned(text: Column, windows: DataFrame) -> Column:
