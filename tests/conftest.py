@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_fleet
-from wattwake.operators.limits import GROUP_ROWS_SETTING, SERIES_ROWS_SETTING
+from wattwake.operators.limits import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, SERIES_ROWS_SETTING
 from wattwake.session import build_session
 
 _SETTINGS = {
@@ -35,6 +35,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set(SERIES_ROWS_SETTING, "1")
     session.conf.set(GROUP_ROWS_SETTING, "60")
+    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
