@@ -70,7 +70,14 @@ def test_patterns_discover_new_formats_in_rounds(either_spark):
 
 def test_the_learned_patterns_can_be_read(spark):
     docs = documents(spark, [f"write to u{n}@mail.example" for n in range(9)] + ["to be or not to be"] * 30)
-    assert [tuple(row) for row in pii.learned_patterns(docs).collect()] == [("before", "write to", 9, 0.9)]
+    patterns = pii.learned_patterns(docs, pii.Bootstrap(seed_cues=()))
+    assert [tuple(row) for row in patterns.collect()] == [("before", "write to", 9, 0.9)]
+
+
+def test_a_seed_cue_supplies_seeds_that_teach_further_patterns(spark):
+    texts = [f"{cue}=xk{n}-made-up" for cue in ("Password", "pwd") for n in range(6)]
+    rows = by_id(pii.redact_personal_data(documents(spark, [*texts, "pwd: other-9", "a token of thanks"])))
+    assert [rows[n].text for n in (0, 12, 13)] == ["Password=[IDENTIFIER]", "pwd: [IDENTIFIER]", "a token of thanks"]
 
 
 def test_redaction_keeps_every_row_and_merges_overlaps(spark):

@@ -43,6 +43,8 @@ _MENTION = (
 )
 _MIN_MENTION_CHARS = 6
 _CONTEXT_CHARS = 60
+# The 64-bit words of the bitmap of phrases, and so the most rows that are ever broadcast for it.
+_SIEVE_WORDS = 1 << 20
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -52,13 +54,20 @@ class Bootstrap:
 
     It must border `min_support` distinct mentions. At least `min_specificity` of its phrase's occurrences in
     the corpus must border one, which rules out words like `the`. And the mean confidence of its mentions, with
-    one more of confidence 0 against small numbers, must reach `min_confidence`, as must a mention to be accepted.
+    one more of confidence 0 against small numbers, must reach `min_confidence`.
+
+    `seed_cues` are believed from the start, before a mention. They supply seeds of kinds that have no format.
     """
 
     rounds: int = 3
     min_support: int = 3
     min_specificity: float = 0.2
     min_confidence: float = 0.6
+    seed_cues: tuple[str, ...] = ("account number", "api key", "iban", "passport", "password", "ssn", "token")
+
+    def is_seed_cue(self) -> Column:
+        """Whether the row's `side` and `phrase` are one of the seed cues."""
+        return (F.col("side") == "before") & F.col("phrase").isin(*self.seed_cues)
 
 
 def find_personal_data(
@@ -73,7 +82,7 @@ def find_personal_data(
     A null or empty text has no spans, and texts of any length are searched whole. Rows with a null or repeated id
     each get their result. Copies of a text add no support to a pattern. An empty table stays empty.
     """
-    key, discovered = scratch_name(), scratch_name()
+    key, seeds, discovered = scratch_name(), scratch_name(), scratch_name()
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
     mentions = stage(_mentions(texts))
     accepted, _ = _bootstrap(texts, mentions, bootstrap)
@@ -83,9 +92,12 @@ def find_personal_data(
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_set(span)).alias(discovered))
     )
-    joined = docs.withColumn(key, row_key(id_col, text_col)).join(broadcast_if_small(stage(by_row)), key, "left")
-    spans = F.concat(seed_spans(text_or_empty(text_col)), F.coalesce(discovered, _no_spans()))
-    return joined.withColumn("pii_spans", spans).drop(key, discovered)
+    return (
+        docs.withColumns({key: row_key(id_col, text_col), seeds: seed_spans(text_or_empty(text_col))})
+        .join(broadcast_if_small(stage(by_row)), key, "left")
+        .withColumn("pii_spans", F.concat(seeds, F.coalesce(discovered, _no_spans())))
+        .drop(key, seeds, discovered)
+    )
 
 
 def learned_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, text_col: str = "text") -> DataFrame:
@@ -207,7 +219,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The edges between distinct mentions and the patterns that are supported and specific enough."""
+    """The edges between distinct mentions and the patterns that are seed cues, or supported and specific."""
     sightings = mentions.select("value", "is_seed", F.inline("patterns"))
     edges = stage(sightings.groupBy("value", "is_seed", "side", "phrase").count())
     supported = stage(
@@ -218,16 +230,25 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
     specific = supported.join(_phrase_counts(texts, supported), "phrase").where(
         F.col("beside_mention") >= bootstrap.min_specificity * F.col("in_corpus")
     )
-    return edges.join(broadcast_if_small(stage(specific)), ["side", "phrase"], "left_semi").drop("count")
+    induced = edges.join(broadcast_if_small(stage(specific)), ["side", "phrase"], "left_semi")
+    return induced.where(~bootstrap.is_seed_cue()).unionByName(edges.where(bootstrap.is_seed_cue())).drop("count")
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each wanted phrase of one or two words occurs in the whole corpus."""
+    """How often the wanted phrases of one or two words, and a few others, occur in the whole corpus.
+
+    However many are wanted, the tasks get only a bitmap of fixed size, which sieves phrases before the shuffle.
+    """
+    slot = F.pmod(F.hash("phrase"), F.lit(_SIEVE_WORDS * 64))
+    place = {"word": F.shiftright(slot, 6), "bit": slot % 64}
+    sieve = wanted.withColumns(place).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     words = texts.select(_context_words(F.col("text")).alias("words")).select("words", F.posexplode_outer("words"))
     pair = F.concat(F.col("col"), F.lit(" "), F.get("words", F.col("pos") + 1))
     return (
         words.select(F.stack(F.lit(2), "col", pair).alias("phrase"))
-        .join(broadcast_if_small(wanted), "phrase", "left_semi")
+        .withColumns(place)
+        .join(F.broadcast(sieve), "word")
+        .where(F.bit_get("bits", "bit") == 1)
         .groupBy("phrase")
         .agg(F.count("*").alias("in_corpus"))
     )
@@ -238,13 +259,14 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> t
     if bootstrap.rounds < 1:
         raise ValueError("bootstrapping takes at least one round")
     edges = stage(_graph(texts, mentions, bootstrap))
-    accepted = edges.select("value", F.lit(0.0).alias("belief")).limit(0)
+    accepted, total_belief = edges.select("value", F.lit(0.0).alias("belief")).limit(0), None
+    belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
+    confidence = F.when(bootstrap.is_seed_cue(), 1.0).otherwise(F.sum(belief) / (F.count("*") + 1))
     for _ in range(bootstrap.rounds):
-        belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
         patterns = (
             edges.join(accepted, "value", "left")
             .groupBy("side", "phrase")
-            .agg(F.count("*").alias("support"), (F.sum(belief) / (F.count("*") + 1)).alias("confidence"))
+            .agg(F.count("*").alias("support"), confidence.alias("confidence"))
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
         # Patterns on one side of a mention share their words, so they are no independent witnesses: the best counts.
@@ -254,7 +276,9 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> t
             .groupBy("value")
             .agg(F.max("confidence").alias("belief"))
         )
-        if accepted.isEmpty():
+        # Beliefs only grow, so an unchanged total means that nothing has changed.
+        total_before, total_belief = total_belief, accepted.agg(F.sum("belief")).first()[0]
+        if total_belief == total_before:
             break
     return accepted, patterns
 
