@@ -8,6 +8,7 @@ Each machine is fitted in a task of its own, on a bounded sample. Prediction rea
 and shuffles nothing.
 """
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -138,7 +139,7 @@ def fit_language_model(
     sides += [([one], [other]) for own in members.values() for one, other in combinations(own, 2)]
     if len(sides) > MAX_MACHINES:
         raise ValueError(f"the labels need over {MAX_MACHINES} machines; group them into more `families`")
-    machines = iter(_fit_machines(sample, sides, cost))
+    machines = iter(_fit_machines(sample, sides, texts_per_language, cost))
 
     def tournament(entrants: list[str]) -> Tournament:
         return Tournament(entrants, [next(machines) for _ in combinations(entrants, 2)])
@@ -175,7 +176,7 @@ def _sample(labelled: DataFrame, text_col: str, lang_col: str, size: int) -> Dat
     shares = usable.groupBy("lang").agg(((2 * size + 20) / F.approx_count_distinct("draw")).alias("share"))
     drawn = usable.join(broadcast_if_small(stage(shares)), "lang").where(F.col("draw") <= F.col("share")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return drawn.withColumn("place", place).where(F.col("place") <= size).select("lang", "draw", "text")
+    return drawn.withColumn("place", place).where(F.col("place") <= size).drop("share")
 
 
 def _letter_folding() -> np.ndarray:
@@ -207,17 +208,23 @@ def _features(texts: pa.Array, folding: np.ndarray) -> Features:
     return Features(np.searchsorted(rows, np.arange(len(texts) + 1)), indices, values)
 
 
-def _fit_machines(sample: DataFrame, sides: list[tuple[list[str], list[str]]], cost: float) -> list[np.ndarray]:
-    """The weights of each machine. An example goes to every machine that has its language on a side."""
+def _fit_machines(
+    sample: DataFrame, sides: list[tuple[list[str], list[str]]], texts_per_side: int, cost: float
+) -> list[np.ndarray]:
+    """The weights of each machine. The languages on a side share its texts, so no machine gets more than another."""
     folding = _letter_folding()
 
+    def on_side(variants: pa.RecordBatch, side: list[str]) -> np.ndarray:
+        within_share = variants["place"].to_numpy() <= math.ceil(texts_per_side / len(side))
+        return (np.asarray(pc.is_in(variants["lang"], pa.array(side))) & within_share).astype(np.int64)
+
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         while chunk := list(islice(rows, _TEXTS_AT_ONCE)):
             variants = pa.RecordBatch.from_pylist([variant for row in chunk for variant in _with_excerpts(row)])
-            vectors, languages = _features(variants["text"], folding), variants["lang"].to_numpy(False)
+            vectors = _features(variants["text"], folding)
             for machine, (positive, negative) in enumerate(sides):
-                signs = np.isin(languages, positive).astype(np.int64) - np.isin(languages, negative)
+                signs = on_side(variants, positive) - on_side(variants, negative)
                 if signs.any():
                     yield _example_rows(variants, vectors, machine, signs)
 
