@@ -170,27 +170,51 @@ def _chars(strings: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Only texts with such a window need a sort."""
+    """How many words lie in a window that occurs twice or more.
+
+    Hashes rule out most texts and most windows. Only windows that share a hash are compared word for word.
+    """
     size = REPEAT_WINDOW_WORDS
-    starts = F.greatest(F.size(words) - size + 1, F.lit(0))
-    shifted = F.arrays_zip(*[F.slice(words, first + 1, starts).alias(f"w{first}") for first in range(size)])
-    windows = F.transform(shifted, lambda own: F.concat_ws(" ", *[own[f"w{first}"] for first in range(size)]))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
+    def spelled_out(start: Column) -> Column:
+        return _keyed(F.concat_ws(" ", *[words[start + offset] for offset in range(size)]), start)
+
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(size))))
+
+    def in_repeats(hashes: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(hashes, _keyed))
+        repeated = _starts_of_twins(F.transform(suspects, spelled_out))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(repeated, covered))
+
+    return let(_window_hashes(words, size), in_repeats)
+
+
+def _window_hashes(words: Column, size: int) -> Column:
+    """A hash of every window of `size` words, from those of the two half windows that cover it."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    distance = size // 2
+
+    def combined(halves: Column) -> Column:
+        windows = F.greatest(F.size(halves) - distance, F.lit(0))
+        first, second = F.slice(halves, 1, windows), F.slice(halves, distance + 1, windows)
+        return F.zip_with(first, second, lambda a, b: a.bitwiseXOR(F.shiftleft(b, distance)))
+
+    return let(_window_hashes(words, size - distance), combined)
+
+
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(firsts: Column) -> Column:
-        return total(F.transform(firsts, lambda first, i: F.least(F.get(firsts, i + 1) - first, F.lit(size))))
+def _starts_of_twins(windows: Column) -> Column:
+    """In order, the starts of the windows whose key another one has too."""
 
-    def in_repeats(texts: Column) -> Column:
-        ordered = F.sort_array(F.transform(texts, lambda text, i: F.struct(text.alias("text"), i.alias("start"))))
-        all_distinct = F.size(F.array_distinct(texts)) == F.size(texts)
-        return F.when(all_distinct, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, i: own["key"].isin(*[F.get(ordered, i + by)["key"] for by in (-1, 1)]))
 
-    return let(windows, in_repeats)
+    return F.sort_array(let(F.sort_array(windows), twins)["start"])
 
 
 def _measured(docs: DataFrame, control: RiskControl, id_col: str, text_col: str, *carried: Column) -> DataFrame:
