@@ -80,6 +80,11 @@ def test_a_seed_cue_supplies_seeds_that_teach_further_patterns(spark):
     assert [rows[n].text for n in (0, 12, 13)] == ["Password=[IDENTIFIER]", "pwd: [IDENTIFIER]", "a token of thanks"]
 
 
+def test_one_chance_meeting_with_a_cue_does_not_make_a_common_number_personal(spark):
+    docs = documents(spark, ["as a token 1000000 thanks", *[f"chapter {n} sold 1000000 copies" for n in range(9)]])
+    assert not any(row.pii_spans for row in pii.find_personal_data(docs).collect())
+
+
 def test_redaction_keeps_every_row_and_merges_overlaps(spark):
     rows = [(1, None), (1, ""), (None, "é 10.0.0.1@host.example, +1 (555) 010-0199.")] + [(2, "version 3.1")] * 2
     docs = with_clashes(table(spark, rows, "doc_id long, text string"), "pii_spans")

@@ -54,7 +54,8 @@ class Bootstrap:
 
     It must border `min_support` distinct mentions. At least `min_specificity` of its phrase's occurrences in
     the corpus must border one, which rules out words like `the`. And the mean confidence of its mentions, with
-    one more of confidence 0 against small numbers, must reach `min_confidence`.
+    one more of confidence 0 against small numbers, must reach `min_confidence`. A believed pattern vouches for
+    a mention if it borders `min_specificity` of that mention's occurrences, which rules out common numbers.
 
     `seed_cues` are believed from the start, before a mention. They supply seeds of kinds that have no format.
     """
@@ -231,7 +232,12 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
         F.col("beside_mention") >= bootstrap.min_specificity * F.col("in_corpus")
     )
     induced = edges.join(broadcast_if_small(stage(specific)), ["side", "phrase"], "left_semi")
-    return induced.where(~bootstrap.is_seed_cue()).unionByName(edges.where(bootstrap.is_seed_cue())).drop("count")
+    usable = induced.where(~bootstrap.is_seed_cue()).unionByName(edges.where(bootstrap.is_seed_cue()))
+
+    needed = mentions.groupBy("value").agg((bootstrap.min_specificity * F.count("*")).alias("needed"))
+    frequent = broadcast_if_small(stage(needed.where(F.col("needed") > 1)))
+    can_vouch = F.col("count") >= F.coalesce("needed", F.lit(1))
+    return usable.join(frequent, "value", "left").withColumn("can_vouch", can_vouch).drop("count", "needed")
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -263,7 +269,7 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> t
     belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
     confidence = F.when(bootstrap.is_seed_cue(), 1.0).otherwise(F.sum(belief) / (F.count("*") + 1))
     for _ in range(bootstrap.rounds):
-        patterns = (
+        patterns = stage(
             edges.join(accepted, "value", "left")
             .groupBy("side", "phrase")
             .agg(F.count("*").alias("support"), confidence.alias("confidence"))
@@ -271,8 +277,8 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> t
         )
         # Patterns on one side of a mention share their words, so they are no independent witnesses: the best counts.
         accepted = stage(
-            edges.where(~F.col("is_seed"))
-            .join(patterns, ["side", "phrase"])
+            edges.where(~F.col("is_seed") & F.col("can_vouch"))
+            .join(broadcast_if_small(patterns), ["side", "phrase"])
             .groupBy("value")
             .agg(F.max("confidence").alias("belief"))
         )
