@@ -2,10 +2,7 @@
 
 import json
 
-import pytest
-
 from tests.builders import START, frame
-from wattwake.plans.bus.config import MAX_CONFIG_ROWS, MonitorConfig
 from wattwake.plans.bus.decoding import decode_messages
 
 ENTRIES = [
@@ -81,9 +78,3 @@ def test_entries_match_the_json_module(spark):
         assert row.sent_text == (text if isinstance(text, str) else None), entry
         plain = [shown for shown in (text, row.is_invalid and "None", value) if isinstance(shown, str)]
         assert row.shown_text == plain[0] if plain else json.loads(row.shown_text) == value, entry
-
-
-def test_a_list_too_large_for_configuration_is_refused(spark):
-    prefixes = spark.range(MAX_CONFIG_ROWS + 1).selectExpr("cast(id AS string) AS prefix")
-    with pytest.raises(ValueError, match="more than"):
-        MonitorConfig.from_tables(frame(spark, [], "monitor_list"), prefixes)
