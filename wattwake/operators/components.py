@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattwake.operators.limits import broadcast_if_small
 from wattwake.sources.storage import pin, stage
 
 TILE_CELLS = 250
@@ -95,7 +96,8 @@ def _label_tiles(cells: pa.Table) -> pa.Table:
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+    """Once staged, this side is broadcast or else shuffled on its own, so Spark can split the links of a hub."""
+    return broadcast_if_small(stage(links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
