@@ -69,6 +69,13 @@ def test_as_many_slices_as_a_large_cluster_needs(spark):
     assert tuple(series.frame.agg(F.count_if(right), F.max("_slice") > 2**15).first()) == (44_998, True)
 
 
+def test_further_columns_order_the_ties(either_spark):
+    rows = skewed_rows()
+    ordered = sorted((row for row in rows if row[0] == 1), key=lambda row: (-1 if row[1] is None else row[1], row[2]))
+    series = Series.of(frame(either_spark, rows[::-1], SCHEMA), ["key"], ["time"]).then_by("id").numbered("place")
+    assert tuples(series.rows().where("key = 1"), "place", "id") == [(n, row[2]) for n, row in enumerate(ordered, 1)]
+
+
 def test_a_mass_of_copies_shrinks_to_one_row(either_spark):
     rows = frame(either_spark, [(1, 1, 1, 2.0)] * 500 + [(1, 2, 2, 3.0)], SCHEMA)
     series = Series.of(rows, ["key"], ["time", "id"], merge_copies=True).previous(before=F.col("value"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwake.operators.limits import broadcast_if_small
+from wattwake.operators.lookups import look_up
 from wattwake.sources.storage import pin, stage
 
 TILE_CELLS = 250
@@ -95,21 +95,21 @@ def _label_tiles(cells: pa.Table) -> pa.Table:
     return cells.select(["row", "col"]).append_column("label", pa.array(labels))
 
 
-def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    """Once staged, this side is broadcast or else shuffled on its own, so Spark can split the links of a hub."""
-    return broadcast_if_small(stage(links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))))
+def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the `least` lesser neighbour of one end of each link. The links of a hub are dealt over several tasks."""
+    return look_up(links, stage(links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))), [end])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    joined = links.join(_least_neighbours(links, "root"), "root", "left")
+    joined = _with_least_neighbour(links, "root")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of these."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_neighbours(links, "node"), "node")
+    joined = _with_least_neighbour(links, "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

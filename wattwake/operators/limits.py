@@ -25,7 +25,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to broadcast it."""
+    return source_bytes(stored) <= int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, "8000000"))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. A larger one is joined by a shuffle."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, "8000000"))
-    return F.broadcast(stored) if source_bytes(stored) <= limit else stored
+    return F.broadcast(stored) if is_small(stored) else stored

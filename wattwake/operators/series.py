@@ -85,6 +85,10 @@ class Series:
         """The rows with all columns added so far."""
         return self.frame.drop(_IS_CUT, _SLICE)
 
+    def then_by(self, *ties: str) -> Series:
+        """Order equal rows by further columns. These may be large, since no slice is cut by them."""
+        return replace(self, order=(*self.order, *ties))
+
     def with_columns(self, **columns: Column) -> Series:
         """Add or replace columns that depend on their own row only."""
         return replace(self, frame=self.frame.withColumns(columns))
