@@ -80,6 +80,15 @@ def test_odd_texts_match_the_definition(spark):
     assert expected[len(texts) - 1][1] == len(texts) - 2
 
 
+def test_a_group_of_copies_may_hold_most_rows(strained_spark):
+    rng = random.Random(25)
+    common = prose(rng, 400)
+    texts = [prose(rng, 30) for _ in range(40)] + [common] * 100 + [f"{common} {n}" for n in range(40)]
+    rows = simhash.near_duplicate_groups(documents(strained_spark, texts)).collect()
+    assert len(rows) == len(texts)
+    assert {doc: (bits % 2**64, group) for doc, bits, group in rows} == plain_groups(dict(enumerate(texts)))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "same text"), (3, "SAME text"), (3, "SAME text"), (None, "same text"), (None, "alone"), (5, "other")]
     docs = with_clashes(table(spark, rows, "doc_id long, text string"), "key", "root")

@@ -108,6 +108,13 @@ def test_word_order_counts_in_a_very_long_text_without_an_id(spark, tree):
     assert shuffled.score < natural.base_score < 1.5 * natural.score
 
 
+def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(strained_spark):
+    training, texts = ["a a a once"], ["once unseen " * 500, "a once"]
+    tree = fit_suffix_tree(documents(strained_spark, training), TreeShape(max_depth=0))
+    rows = by_id(score_texts(documents(strained_spark, texts), tree))
+    assert [rows[n][1:5] for n in (0, 1)] == [pytest.approx(PlainTree(training, 0).scores(text)) for text in texts]
+
+
 def test_empty_tables(spark, tree):
     assert score_texts(documents(spark, []), tree).collect() == []
     row = score_texts(documents(spark, ["a b"]), fit_suffix_tree(documents(spark, []))).first()

@@ -19,7 +19,7 @@ from wattwake.llm.columns import text_or_empty
 from wattwake.llm.page_trees import Node, parse_page
 from wattwake.llm.urls import url_host
 from wattwake.llm.wrappers import extract_articles
-from wattwake.operators.limits import broadcast_if_small
+from wattwake.operators.lookups import look_up
 from wattwake.sources.storage import stage
 
 _TREE = pa.struct([("tree", pa.binary())])
@@ -55,9 +55,9 @@ def extract_main_text(
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     cohort = F.pmod(F.xxhash64("id", "url"), F.coalesce("cohorts", F.lit(1)))
     tree = arrays.per_chunk(F.col("html"), _packed_trees, _TREE)["tree"]
+    parsed = hosted.select("id", "url", "host", tree.alias("tree"))
     trees = (
-        hosted.select("id", "url", "host", tree.alias("tree"))
-        .join(broadcast_if_small(stage(sizes.where(F.col("cohorts") > 1))), "host", "left")
+        look_up(parsed, stage(sizes.where(F.col("cohorts") > 1)), ["host"], sized_by=hosted)
         .select("id", "url", "host", cohort.alias("cohort"), "tree")
         .repartition("host", "cohort")
         .sortWithinPartitions("host", "cohort", "id", "url", F.xxhash64("tree"))

@@ -25,7 +25,7 @@ from wattwake.llm.columns import (
     text_or_empty,
     total,
 )
-from wattwake.operators.limits import broadcast_if_small
+from wattwake.operators.lookups import look_up
 from wattwake.sources.storage import stage
 
 # Lookbehinds and possessive quantifiers change no match. They keep the search linear and its stack flat.
@@ -45,6 +45,7 @@ _MIN_MENTION_CHARS = 6
 _CONTEXT_CHARS = 60
 # The 64-bit words of the bitmap of phrases, and so the most rows that are ever broadcast for it.
 _SIEVE_WORDS = 1 << 20
+_PATTERN = ["side", "phrase"]
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -89,13 +90,13 @@ def find_personal_data(
     accepted, _ = _bootstrap(texts, mentions, bootstrap)
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
     by_row = (
-        mentions.join(broadcast_if_small(accepted), "value", "left_semi")
+        look_up(mentions, accepted, ["value"], "left_semi")
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_set(span)).alias(discovered))
     )
+    seeded = docs.withColumns({key: row_key(id_col, text_col), seeds: seed_spans(text_or_empty(text_col))})
     return (
-        docs.withColumns({key: row_key(id_col, text_col), seeds: seed_spans(text_or_empty(text_col))})
-        .join(broadcast_if_small(stage(by_row)), key, "left")
+        look_up(seeded, stage(by_row), [key])
         .withColumn("pii_spans", F.concat(seeds, F.coalesce(discovered, _no_spans())))
         .drop(key, seeds, discovered)
     )
@@ -231,13 +232,13 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
     specific = supported.join(_phrase_counts(texts, supported), "phrase").where(
         F.col("beside_mention") >= bootstrap.min_specificity * F.col("in_corpus")
     )
-    induced = edges.join(broadcast_if_small(stage(specific)), ["side", "phrase"], "left_semi")
+    induced = look_up(edges, stage(specific), _PATTERN, "left_semi")
     usable = induced.where(~bootstrap.is_seed_cue()).unionByName(edges.where(bootstrap.is_seed_cue()))
 
     needed = mentions.groupBy("value").agg((bootstrap.min_specificity * F.count("*")).alias("needed"))
-    frequent = broadcast_if_small(stage(needed.where(F.col("needed") > 1)))
+    frequent = stage(needed.where(F.col("needed") > 1))
     can_vouch = F.col("count") >= F.coalesce("needed", F.lit(1))
-    return usable.join(frequent, "value", "left").withColumn("can_vouch", can_vouch).drop("count", "needed")
+    return look_up(usable, frequent, ["value"]).withColumn("can_vouch", can_vouch).drop("count", "needed")
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -270,15 +271,14 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> t
     confidence = F.when(bootstrap.is_seed_cue(), 1.0).otherwise(F.sum(belief) / (F.count("*") + 1))
     for _ in range(bootstrap.rounds):
         patterns = stage(
-            edges.join(accepted, "value", "left")
+            look_up(edges, accepted, ["value"])
             .groupBy("side", "phrase")
             .agg(F.count("*").alias("support"), confidence.alias("confidence"))
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
         # Patterns on one side of a mention share their words, so they are no independent witnesses: the best counts.
         accepted = stage(
-            edges.where(~F.col("is_seed") & F.col("can_vouch"))
-            .join(broadcast_if_small(patterns), ["side", "phrase"])
+            look_up(edges.where(~F.col("is_seed") & F.col("can_vouch")), patterns, _PATTERN, "inner")
             .groupBy("value")
             .agg(F.max("confidence").alias("belief"))
         )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattwake.llm import arrays
 from wattwake.llm.columns import row_key, scratch_name, text_or_empty
 from wattwake.operators.components import connected_components, least_linked
-from wattwake.operators.limits import broadcast_if_small
+from wattwake.operators.lookups import look_up
 from wattwake.sources.storage import stage
 
 HASH_SEED = 42
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     """
     rows = _grouped(docs, id_col, text_col, shingle_words, options)
     names = rows.groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("size")).where(F.col("size") > 1)
-    return rows.join(broadcast_if_small(stage(names)), "root", "left").select(
+    return look_up(rows, stage(names), ["root"]).select(
         F.col("id").alias(id_col), "fingerprint", F.coalesce("least", "id").alias("component_id")
     )
 
@@ -146,8 +146,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, op
     bits = fingerprint(text_or_empty(text_col), shingle_words).alias("fingerprint")
     rows = stage(docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), bits))
     roots = connected_components(link_fingerprints(rows.select("fingerprint"), **options))
-    known = broadcast_if_small(stage(roots.withColumnRenamed("node", "fingerprint")))
-    return rows.join(known, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    known = stage(roots.withColumnRenamed("node", "fingerprint"))
+    return look_up(rows, known, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
@@ -159,7 +159,7 @@ def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFra
     crowded = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_size).alias("parts")).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1)))
     return (
-        placed.join(broadcast_if_small(stage(crowded)), _CELL, "left")
+        look_up(placed, stage(crowded), _CELL)
         .groupBy(*_CELL, part.alias("part"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .withColumn("members", F.unhex(F.array_join(F.transform("members", hex_digits), "")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wattwake.llm import arrays
 from wattwake.llm.columns import text_or_empty
+from wattwake.operators.lookups import salted_join
 from wattwake.sources.storage import stage
 
 # The token after the last word of a text. As a context it stands before the first word. No word is empty.
@@ -142,10 +143,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, *, id_col: str = "doc_id", te
     rows = stage(docs.select(F.col(id_col).alias("id"), scored.alias("own")).select("id", "own.*"))
     rows = rows.withColumns({"file": F.xxhash64("_metadata.file_name"), "place": F.col("_metadata.row_index")})
 
-    # Each rare word first counts as unknown. The join adds what its count is worth beyond that.
+    # Each rare word first counts as unknown. The join adds what its count is worth beyond that. It is salted,
+    # because a word that was rare in training may fill the texts that are scored.
+    rare_words = rows.select("file", "place", F.explode("rare").alias("word"))
     known_rare = (
-        rows.select("file", "place", F.explode("rare").alias("word"))
-        .join(tree.vocabulary.hint("shuffle_hash"), "word")
+        salted_join(rare_words, tree.vocabulary.hint("shuffle_hash"), ["word"], "inner")
         .groupBy("file", "place")
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1)).alias("worth"))
     )

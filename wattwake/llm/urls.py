@@ -2,7 +2,8 @@
 
 A URL is expanded into the expressions that a rule could be: a suffix of its host followed by a prefix of its
 path. Expressions meet rules on the first bytes of their SHA-256, the full digest confirms a match, and the
-longest confirmed rule decides.
+longest confirmed rule decides. Each distinct address is judged once, and both joins spread their hot keys: an
+expression like `com/`, and an address that many rows share.
 """
 
 import json
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwake.llm.columns import ascii_lower, scratch_name
-from wattwake.operators.limits import broadcast_if_small
+from wattwake.operators.lookups import look_up, salted_join
 from wattwake.sources.storage import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -60,8 +61,7 @@ def judge_urls(
     confirmed = F.get(F.filter("rules", lambda rule: rule["digest"] == F.col("digest")), 0)
     precedence = F.struct("as_written", F.length("rule.name"), "rule.host_chars", "rule.action", "rule.name")
     winners = (
-        expressions.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
-        .join(broadcast_if_small(index), "prefix")
+        look_up(expressions.withColumn("prefix", F.substring("digest", 1, prefix_bytes)), index, ["prefix"], "inner")
         .withColumn("rule", confirmed)
         .where(F.col("rule").isNotNull())
         .groupBy(F.col("address").alias(address))
@@ -73,7 +73,7 @@ def judge_urls(
         "rule": F.when(F.col(outcome)["as_written"], F.col(outcome)["name"]),
         "verdict": F.coalesce(F.col(outcome)["action"], F.lit(default)),
     }
-    return addressed.join(winners, address, "left").withColumns(results).drop(address, outcome)
+    return salted_join(addressed, winners, [address]).withColumns(results).drop(address, outcome)
 
 
 def _digest(host: Column, path: Column) -> Column:
