@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, table, with_clashes
@@ -90,8 +91,25 @@ def test_nulls_ties_and_repeats_have_one_order(spark):
     assert chat.format_conversations(turns.limit(0)).collect() == []
 
 
-def test_segments_join_to_the_whole_conversation(spark):
-    turns = table(spark, [(1, turn, "user", [text(str(turn))] if turn else None) for turn in range(10)], TURNS)
-    segments = chat.format_conversations(turns, segment_turns=4).orderBy("segment").collect()
-    assert len(segments) == 3
-    assert "".join(row.formatted for row in segments) == chat.format_conversations(turns).first().formatted
+@pytest.mark.parametrize("numbering", [lambda n: n, lambda n: n // 50, lambda n: None], ids=["own", "tied", "null"])
+def test_a_hot_conversation_comes_in_bounded_segments_that_join_to_the_whole(spark, strained_spark, numbering):
+    def parts(n: int) -> list[dict] | None:
+        return [text(f"é<|{n}"), *[{"kind": "image", "uri": f"{n}.png"}] * (n % 3)] if n % 10 else None
+
+    rows = [(1, numbering(n), "assistant" if n % 2 else "user", parts(n)) for n in range(600)]
+    rows += [(conv, 0, "user", parts(conv)) for conv in range(2, 200)]
+    whole = read_back(chat.format_conversations(table(spark, rows, TURNS)))[1]
+    cut = chat.format_conversations(table(strained_spark, rows[::-1], TURNS), segment_bytes=2000).collect()
+    segments = sorted(row for row in cut if row.conv_id == 1)
+    assert [row.segment for row in cut if row.conv_id != 1] == [0] * 198
+    assert len(segments) > 20 and max(len(row.formatted) for row in segments) < 2000
+    assert "".join(row.formatted for row in segments) == whole.formatted
+
+    def trained(row) -> list[str]:
+        return [row.formatted[start:end] for start, end in row.loss_spans]
+
+    def attached(row) -> list[tuple]:
+        return [(own.number, own.uri, row.formatted[own.start : own.end]) for own in row.attachments]
+
+    assert [own for row in segments for own in trained(row)] == trained(whole)
+    assert [own for row in segments for own in attached(row)] == attached(whole)

@@ -7,7 +7,8 @@ conversation, whose reference and expanded token count are recorded beside the t
 Escaping puts a backslash after every `<` that stands before `|`, a backslash or the end of a part. So no `<|`
 of a text survives, not even across two parts, and removing those backslashes restores the text exactly.
 
-Everything is built-in functions, with one shuffle to bring the turns of a conversation together.
+Everything is built-in functions. Parts are visited where they are read, and one shuffle puts the turns in order.
+No conversation is bound to one task or one row: a long one is ordered in slices and comes out in segments.
 """
 
 from dataclasses import dataclass
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.llm.columns import excerpts, let, running_totals, total
+from wattwake.operators.series import Series
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PART_SCHEMA = "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 # The first line of a turn is its role, so a line break inside a role is written like this.
 _ROLE_BREAK = "<|newline|>"
+# What a turn or a part adds to its segment besides its text, so that empty ones fill a segment too.
+_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -94,9 +98,9 @@ def format_conversations(
     visitor: PartVisitor = PartVisitor(),
     *,
     trained_role: str = "assistant",
-    segment_turns: int | None = None,
+    segment_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """One row per `conv_id` from rows of `conv_id`, `turn`, `role` and `parts`, an array of `PART_SCHEMA`.
+    """One row per `conv_id` and `segment` from rows of `conv_id`, `turn`, `role` and `parts` (of `PART_SCHEMA`).
 
     - `formatted`: the text;
     - `loss_spans`: (`start`, `end`) in code points, for the text parts of `trained_role`;
@@ -107,17 +111,22 @@ def format_conversations(
     or text is empty, null parts are none, and rows without a `conv_id` form one conversation. Texts of any length
     stay whole. Other columns are ignored, and an empty table stays empty.
 
-    A row holds a whole conversation. Where one may be too long for that, `segment_turns` gives a row for each
-    range of so many turn numbers, with its number as `segment`; attachments are then numbered per segment.
+    A conversation of up to about `segment_bytes` is the single segment 0. A longer one is cut between turns, and
+    its segments, in the order of their numbers, join to the whole text. Attachments are numbered through all
+    segments; offsets count from the start of their own.
     """
-    keys = [F.col("conv_id")]
-    if segment_turns:
-        keys.append(F.floor(F.col("turn") / segment_turns).alias("segment"))
-    role = F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role")
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, "parts")))
-    gathered = turns.groupBy(*keys).agg(in_order.alias("turns"))
-    pieces = F.flatten(F.transform("turns", lambda turn: _turn_pieces(turn, visitor, trained_role)))
-    return gathered.select("*", F.inline(F.array(let(let(pieces, _numbered), _assembled)))).drop("turns")
+    if segment_bytes < 1:
+        raise ValueError("a segment takes at least one byte")
+    visited = turns.select(
+        "conv_id",
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
+        F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part)).alias("body"),
+    )
+    pieces = F.flatten(F.transform("turns", lambda turn: _turn_pieces(turn, trained_role)))
+    numbered = let(pieces, lambda own: _numbered(own, F.col("attached_before")))
+    return _segments(visited, segment_bytes).select("conv_id", "segment", F.inline(F.array(let(numbered, _assembled))))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -151,26 +160,45 @@ def _piece(kind: str, text: Column | None = None, uri: Column | None = None, tok
     )
 
 
-def _turn_pieces(turn: Column, visitor: PartVisitor, trained_role: str) -> Column:
+def _segments(visited: DataFrame, segment_bytes: int) -> DataFrame:
+    """The ordered `turns` of each segment, and how many attachments its conversation has before it."""
+
+    def weight(*texts: Column) -> Column:
+        return F.octet_length(F.concat_ws("", *texts)) + _OVERHEAD_BYTES
+
+    own_bytes = weight(F.col("role")) + total(F.transform("body", lambda piece: weight(piece["text"], piece["uri"])))
+    own_attached = F.size(F.filter("body", lambda piece: piece["tokens"].isNotNull()))
+    return (
+        Series.of(visited, ["conv_id"], ["unnumbered", "turn"])
+        .then_by("role", "body")
+        .with_columns(own_bytes=own_bytes, own_attached=own_attached)
+        .running_total(bytes_so_far=F.col("own_bytes"), attached_so_far=F.col("own_attached"))
+        .rows()
+        .groupBy("conv_id", F.floor((F.col("bytes_so_far") - F.col("own_bytes")) / segment_bytes).alias("segment"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("bytes_so_far", "role", "body"))).alias("turns"),
+            F.min(F.col("attached_so_far") - F.col("own_attached")).alias("attached_before"),
+        )
+    )
+
+
+def _turn_pieces(turn: Column, trained_role: str) -> Column:
     role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit(_ROLE_BREAK))
     opening = F.array(_piece("markup", text=F.concat(F.lit(TURN_START), role, F.lit("\n"))))
-    closing = F.array(_piece("markup", text=F.lit(TURN_END)))
-    body = F.transform(F.coalesce(turn["parts"], F.array()), lambda part: visitor.visit(part))
+    pieces = F.concat(opening, turn["body"], F.array(_piece("markup", text=F.lit(TURN_END))))
     trained = turn["role"] == trained_role
-    return F.transform(
-        F.concat(opening, body, closing), lambda piece: piece.withField("loss", trained & (piece["kind"] == "text"))
-    )
+    return F.transform(pieces, lambda piece: piece.withField("loss", trained & (piece["kind"] == "text")))
 
 
-def _numbered(pieces: Column) -> Column:
-    """Number the attachments, and give each its placeholder as text."""
+def _numbered(pieces: Column, attached_before: Column) -> Column:
+    """Number the attachments on from those before, and give each its placeholder as text."""
 
     def placed(piece: Column, number: Column) -> Column:
         placeholder = F.concat(F.lit("<|"), piece["kind"], F.lit("_"), number.cast("string"), F.lit("|>"))
         return piece.withField("number", number).withField("text", F.coalesce(piece["text"], placeholder))
 
     numbers = running_totals(F.transform(pieces, lambda piece: piece["tokens"].isNotNull().cast("int")))
-    return F.zip_with(pieces, numbers, placed)
+    return F.zip_with(pieces, numbers, lambda piece, number: placed(piece, attached_before + number))
 
 
 def _assembled(pieces: Column) -> Column:
