@@ -179,7 +179,8 @@ class Series:
         from_neighbours: Callable[[Column, WindowSpec], Column],
     ) -> DataFrame:
         """One row per slice of a cut series, with what the other slices contribute in `_inherited`."""
-        slices = frame.where(self.is_cut).groupBy(*self.keys, _SLICE)
+        # Grouping by the very columns of the window lets the summary follow it without another shuffle.
+        slices = frame.where(self.is_cut).groupBy(*self.keys, _IS_CUT, _SLICE)
         slices = slices.agg(*[summary.alias(name) for name, summary in summaries.items()])
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         values = F.struct(*[from_neighbours(F.col(name), across).alias(name) for name in summaries])

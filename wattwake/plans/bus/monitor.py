@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwake.findings import log_rows
 from wattwake.functions.numbers import finite
+from wattwake.operators.concurrent import side_by_side
 from wattwake.operators.series import Series
 from wattwake.plans.bus.changes import differs_from_old
 from wattwake.plans.bus.config import MonitorConfig
@@ -81,6 +82,10 @@ def refused_services(events: DataFrame, config: MonitorConfig) -> DataFrame:
 
 def run_monitor(messages: DataFrame, events: DataFrame, config: MonitorConfig, out: str) -> DataFrame:
     """Write the tables `changes` and `refused_services` under `out`, and return the former."""
-    refused = write_table(refused_services(events, config), out, "refused_services")
+    refused, changes = side_by_side(
+        messages.sparkSession,
+        lambda: write_table(refused_services(events, config), out, "refused_services"),
+        lambda: write_table(monitored_changes(messages, events, config), out, "changes"),
+    )
     log_rows(logger, logging.INFO, refused, "vessel {vessel_id}: {service} refused {appearances} time(s): {outcome}")
-    return write_table(monitored_changes(messages, events, config), out, "changes")
+    return changes
