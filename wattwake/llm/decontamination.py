@@ -1,20 +1,20 @@
 """Find the passages of benchmark questions and answers that have leaked into a corpus.
 
-Spark cuts the items into windows of words. They go into one Aho-Corasick automaton, which every task
-runs once over its normalised texts, whatever the number of windows. The corpus is never shuffled.
+Spark cuts the items into windows of words. They go into one Aho-Corasick automaton over words, which every
+task runs once over its normalised texts, whatever the number of windows. The corpus is never shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.llm import arrays
+from wattwake.llm.automaton import FOREIGN, Automaton, build_automaton
 from wattwake.llm.columns import ascii_lower, let, merged_spans, scratch_name, text_or_empty, total, with_fields
 from wattwake.sources.storage import stage
 
@@ -33,7 +33,7 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 2_000_000,
+    automaton_bytes: int = 32_000_000,
 ) -> DataFrame:
     """Add to each document what it shares with the benchmark.
 
@@ -50,8 +50,8 @@ def find_leaks(
     repeated documents each get their result. A repeated item counts once; one without an id hits words
     but is not listed. An empty benchmark hits nothing.
 
-    An automaton takes about 80 times the bytes of its windows. If these exceed `automaton_bytes`, they are
-    dealt over several automata that scan in turn, with the same result.
+    An automaton takes 16 bytes for each word of its windows, about three times their text. If that text exceeds
+    `automaton_bytes`, the windows are dealt over several automata that scan in turn, with the same result.
     """
     windows = stage(_windows(benchmark, item_id_col, item_text_cols, window_words))
     window_bytes = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item")))).first()[0] or 0
@@ -81,40 +81,47 @@ def _windows(benchmark: DataFrame, id_col: str, text_cols: Sequence[str], size:
 
 def _scanned(text: Column, windows: DataFrame) -> Column:
     """The scan of a text by the automaton of these windows."""
-    items_of = defaultdict(list)
-    for item, window in windows.collect():
-        items_of[window] += [] if item is None else [item]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(items_of):
-        # The spaces tie a match to word borders. Latin-1 makes each byte a character, so offsets count bytes.
-        automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-    automaton.make_automaton()
-    sizes = np.array([window.count(" ") + 1 for window in items_of], np.int64)
-    shared = windows.sparkSession.sparkContext.broadcast((automaton, sizes, list(items_of.values())))
-    return arrays.per_chunk(text, lambda texts: _scan(texts, *shared.value), _SCAN)
-
-
-def _scan(texts: pa.Array, automaton: ahocorasick.Automaton, sizes: np.ndarray, items: list[list[str]]) -> dict:
+    listed = windows.toArrow()
+    words = arrays.split_words(listed["window"].combine_chunks(), _SEPARATORS)
+    symbols, items = _spellings(words).dictionary_encode(), listed["item"].combine_chunks().dictionary_encode()
+    automaton, finals = build_automaton(symbols.indices.to_numpy(), words.text_offsets)
+    item_numbers = items.indices.fill_null(-1).to_numpy()
+    sources = np.sort((finals << 32 | item_numbers)[item_numbers >= 0])
+    # Only plain tuples and arrays are sent, which executors can read without this package.
+    tables = tuple(automaton), symbols.dictionary, sources, items.dictionary
+    shared = windows.sparkSession.sparkContext.broadcast(tables)
+    return arrays.per_chunk(text, lambda texts: _scan(texts, Automaton(*shared.value[0]), *shared.value[1:]), _SCAN)
+
+
+def _spellings(words: arrays.Words) -> pa.Array:
+    return arrays.byte_strings(np.frombuffer(words.joined, np.uint8), words.offsets)
+
+
+def _scan(texts: pa.Array, automaton: Automaton, vocabulary: pa.Array, sources: np.ndarray, items: pa.Array) -> dict:
     words = arrays.split_words(texts, _SEPARATORS)
-    matches = automaton.iter(" " + words.joined.decode("latin-1")) if items else ()
-    ends, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    end_word = np.searchsorted(words.offsets, ends)
-    first_word = end_word - sizes[windows]
+    end_word, states = automaton.scan(pc.index_in(_spellings(words), vocabulary).fill_null(FOREIGN).to_numpy())
+    first_word = end_word - automaton.lengths(states)
     row = np.searchsorted(words.text_offsets, end_word) - 1
     in_one_text = first_word >= words.text_offsets[row]
-    row, windows, first_word, end_word = (values[in_one_text] for values in (row, windows, first_word, end_word))
+    row, states, first_word, end_word = (values[in_one_text] for values in (row, states, first_word, end_word))
 
-    leaked = [set() for _ in range(len(texts))]
-    for text, window in set(zip(row.tolist(), windows.tolist(), strict=True)):
-        leaked[text].update(items[window])
-    occurrences = _in_original(texts, words, row, first_word, end_word)
+    borders = np.searchsorted(row, np.arange(len(texts) + 1))
     return {
         "n_words": np.diff(words.text_offsets),
-        "found": arrays.lists(occurrences, np.searchsorted(row, np.arange(len(texts) + 1))),
-        "items": [list(own) for own in leaked],
+        "found": arrays.lists(_in_original(texts, words, row, first_word, end_word), borders),
+        "items": [_items_of(states[first:end], sources, items) for first, end in pairwise(borders)],
     }
 
 
+def _items_of(states: np.ndarray, sources: np.ndarray, items: pa.Array) -> list[str]:
+    """The distinct items with a window that ends in one of the states. `sources` holds sorted `state << 32 | item`."""
+    if not len(states):
+        return []
+    least = np.unique(states) << 32
+    own = [sources[first:end] for first, end in np.searchsorted(sources, [least, least + (1 << 32)]).T]
+    return items.take(np.unique(np.concatenate(own) % (1 << 32))).to_pylist()
+
+
 def _in_original(
     texts: pa.Array, words: arrays.Words, row: np.ndarray, first_word: np.ndarray, end_word: np.ndarray
 ) -> pa.Array:
