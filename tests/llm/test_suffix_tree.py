@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, with_clashes
-from wattwake.llm import queries
+from wattwake.llm import queries, suffix_tree
 from wattwake.llm.suffix_tree import TreeShape, fit_suffix_tree, score_texts
 
 SHAPE = TreeShape()
@@ -91,6 +91,24 @@ def test_scores_equal_those_of_the_plain_tree(spark, training, tree):
         assert row[1:5] == pytest.approx(plain.scores(texts[row.doc_id]))
 
 
+def test_a_phrase_seen_three_times_predicts_in_a_corpus_of_millions_of_tokens(spark):
+    phrase = "seldom seen but telling"
+    training = ["a " * 31_000] * 100 + [phrase] * 3
+    row = score_texts(documents(spark, [phrase]), fit_suffix_tree(documents(spark, training))).first()
+    assert row[1:5] == pytest.approx(PlainTree(training, SHAPE.max_depth).scores(phrase))
+    assert row.score > row.base_score + 10
+
+
+def test_joined_entries_and_a_crowded_sieve_change_no_score(strained_spark, training, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_SIEVE_CELLS", 1)
+    rng, plain = random.Random(15), PlainTree(training, SHAPE.max_depth)
+    texts = [phrases(rng, 20) for _ in range(30)] + ODD_TEXTS + ["p q r s unseen " * 500]
+    tree = fit_suffix_tree(documents(strained_spark, training))
+    for entries in (0, 40):
+        rows = by_id(score_texts(documents(strained_spark, texts), tree, broadcast_entries=entries))
+        assert [rows[n][1:5] for n in range(len(texts))] == [pytest.approx(plain.scores(text)) for text in texts]
+
+
 def test_every_node_is_a_distribution(training):
     plain = PlainTree(training, SHAPE.max_depth)
     words = [sequence[0] for sequence in plain.counts if len(sequence) == 1] + [b"unseen"]

@@ -1,30 +1,33 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby 1996).
 
-The root predicts by the counts of the whole vocabulary, a table that grows with the corpus and stays on the
-cluster. A deeper node is a context of the last few words. It is retained only if what follows it diverges
-significantly from what follows its parent, the same context without its oldest word. Each token is scored by
-the node of the longest retained suffix of the words before it.
-
-The tree grows one level per pass over all training texts. As in the paper, a sequence is a candidate only if it
-makes up `min_probability` of the tokens. That bounds a level at 1 / `min_probability` entries for any corpus, so
-the levels can travel to the tasks, and only counts of candidates and of rare words are shuffled.
+The root predicts by the counts of the whole vocabulary. A deeper node is a context of the last few words. It is
+retained only if what follows it diverges significantly from what follows its parent, the same context without its
+oldest word. Each token is scored by the node of the longest retained suffix of the words before it.
+
+The tree grows one level per pass over all training texts. Every level is a table that grows with the corpus, and
+is counted, tested and smoothed on the cluster. A sequence is written as its words with one space between them.
+
+A node's log probability is its parent's, plus a term for the context, plus one for a listed successor. A text's
+score is therefore a sum over the sequences in it. Tasks look up the most frequent ones, and the rest are joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwake.llm import arrays
 from wattwake.llm.columns import text_or_empty
-from wattwake.operators.lookups import salted_join
-from wattwake.sources.storage import stage
+from wattwake.operators.limits import is_small
+from wattwake.operators.lookups import look_up, salted_join
+from wattwake.sources.storage import stage, stage_in_parts
 
 # The token after the last word of a text. As a context it stands before the first word. No word is empty.
 END = ""
@@ -32,8 +35,19 @@ ROOT_PSEUDO_COUNT = 0.5
 # Counts are summed over so many bytes of text before they leave a task.
 _CHUNK_BYTES = 8 << 20
 _LEAST_MASS = 1e-15
+# The most 64-bit cells of a sieve. A crowded sieve lets more through to the shuffle, and changes no result.
+_SIEVE_CELLS = 1 << 21
+# A large table is scored in so many parts, one after the other, so that only one part's join is on disk.
+_SCORING_PARTS = 4
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PARTIAL_SCORE = pa.struct(
-    [("n_tokens", pa.int64()), ("root_score", pa.float64()), ("gain", pa.float64()), ("rare", pa.list_(pa.string()))]
+    {
+        "n_tokens": pa.int64(),
+        "known": pa.int64(),
+        "worth": pa.float64(),
+        "gain": pa.float64(),
+        "rare": pa.list_(pa.string()),
+    }
 )
 
 
@@ -41,65 +55,29 @@ _PARTIAL_SCORE = pa.struct(
 class TreeShape:
     """How the tree grows.
 
-    Contexts have up to `max_depth` words. A candidate sequence occurs `min_count` times and makes up
-    `min_probability` of the tokens. A context with k candidate successors is retained if its count times its
-    divergence from its parent exceeds `penalty` * k / 2 * ln(tokens); a penalty of 1 is the Bayesian information
-    criterion. A node's distribution is smoothed with `smoothing` pseudo-counts spread like its parent's.
+    Contexts have up to `max_depth` words. A candidate sequence occurs `min_count` times, in a corpus of any size.
+    A context with k candidate successors is retained if its count times its divergence from its parent exceeds
+    `penalty` * k / 2 * ln(tokens); a penalty of 1 is the Bayesian information criterion. A node's distribution is
+    smoothed with `smoothing` pseudo-counts spread like its parent's.
     """
 
     max_depth: int = 3
     min_count: int = 3
-    min_probability: float = 1e-6
     penalty: float = 1.0
     smoothing: float = 4.0
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The candidate sequences, numbered per length.
+class SuffixTree:
+    """A fitted model. `entries` holds every training word, retained context and listed successor of one.
 
-    A longer sequence is the pair of its prefix and its suffix, each one word shorter, packed into one integer.
+    Each is a `sequence` of `length` words with its `count`, and the `gain` in log10 probability over the root
+    that each of its occurrences brings a text.
     """
 
-    words: pa.Array
-    levels: tuple[pd.Index, ...] = ()
-
-    def walk(self, tokens: pa.Array, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For lengths 1, 2, ...: per token, the sequence that ends with it and the one that ends before it, or -1."""
-        firsts = offsets[:-1]
-        ending = pc.index_in(tokens, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        # Rolling puts an END before the first word of every text.
-        before = np.roll(ending, 1)
-        yield ending, before
-        for level in self.levels:
-            possible = np.flatnonzero((ending >= 0) & (before >= 0))
-            found = level.get_indexer(before[possible] << 32 | ending[possible])
-            ending = np.full(len(tokens), -1)
-            ending[possible] = found
-            before = np.roll(ending, 1)
-            before[firsts] = -1
-            yield ending, before
-
-
-@dataclass(frozen=True)
-class Nodes:
-    """The contexts of one depth."""
-
-    retained: np.ndarray  # by context
-    successor_score: np.ndarray  # by sequence one word longer: log10 probability of its last word
-    backoff_score: np.ndarray  # by context: added to the parent's log10 probability of any other word
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A fitted model. `vocabulary` holds every training `word` with its `count`."""
-
-    vocabulary: DataFrame
+    entries: DataFrame
     train_tokens: int
     root_mass: float
-    lexicon: Lexicon
-    word_counts: np.ndarray
-    depths: list[Nodes]
 
 
 def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), *, text_col: str = "text") -> SuffixTree:
@@ -108,142 +86,279 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), *, text_col
     A null or empty text is one `END`. Repeated rows count each time. An empty table gives a model without words.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    word_counts = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = stage(word_counts.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = stage(_summed(texts.mapInArrow(_count_words, "sequence string, count long")))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_candidate = F.col("count") >= max(shape.min_count, shape.min_probability * tokens)
-
-    common = vocabulary.where(is_candidate).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    lexicon, counts = Lexicon(common["word"].combine_chunks()), [common["count"].to_numpy()]
-    while len(lexicon.levels) < shape.max_depth and len(counts[-1]):
-        level = _count_extensions(texts, lexicon).where(is_candidate).toArrow().sort_by("sequence")
-        lexicon = Lexicon(lexicon.words, (*lexicon.levels, pd.Index(level["sequence"].to_numpy())))
-        counts.append(level["count"].to_numpy())
-
     root_mass = tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
-    depths = _test_and_smooth(lexicon, counts, tokens, root_mass, shape)
-    return SuffixTree(vocabulary, tokens, root_mass, lexicon, counts[0], depths)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    entries = stage_in_parts(docs.sparkSession, [partial(_grow, texts, vocabulary, tokens, root_mass, shape)])
+    return SuffixTree(entries, tokens, root_mass)
+
+
+def score_texts(
+    docs: DataFrame,
+    tree: SuffixTree,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    broadcast_entries: int = 1_000_000,
+) -> DataFrame:
     """For each row: its id, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the tree's log10 probability of the text and `base_score` that of the root alone, which gives a
     token of count c the share (c + 0.5) / (tokens + 0.5 * (distinct words + 1)). A token is known if c > 0.
+    At most `broadcast_entries` of the tree travel to the tasks. The others are joined, with the same result.
 
     A null or empty text is one `END`, and texts of any length are scored whole. Rows with a null or repeated id
     each get their result. Other columns are ignored, and an empty table stays empty.
     """
-    lexicon, depths = tree.lexicon, tree.depths
-    root_scores = np.log10((tree.word_counts + ROOT_PSEUDO_COUNT) / tree.root_mass)
-    scored = arrays.per_chunk(
-        text_or_empty(text_col), lambda texts: _score(texts, lexicon, root_scores, depths), _PARTIAL_SCORE, _CHUNK_BYTES
-    )
-    # The rows are numbered as they are stored, so the numbers survive a lost executor.
-    rows = stage(docs.select(F.col(id_col).alias("id"), scored.alias("own")).select("id", "own.*"))
-    rows = rows.withColumns({"file": F.xxhash64("_metadata.file_name"), "place": F.col("_metadata.row_index")})
-
-    # Each rare word first counts as unknown. The join adds what its count is worth beyond that. It is salted,
-    # because a word that was rare in training may fill the texts that are scored.
-    rare_words = rows.select("file", "place", F.explode("rare").alias("word"))
-    known_rare = (
-        salted_join(rare_words, tree.vocabulary.hint("shuffle_hash"), ["word"], "inner")
-        .groupBy("file", "place")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1)).alias("worth"))
-    )
-    unknown_score = math.log10(ROOT_PSEUDO_COUNT / tree.root_mass)
-    base_score = F.col("root_score") + F.col("n_rare") * unknown_score + F.coalesce("worth", F.lit(0.0))
+    size, longest = tree.entries.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(1))).first()
+    is_frequent = F.col("count") > _count_after_first(tree.entries, broadcast_entries)
+    frequent = tree.entries.where(is_frequent).withColumns(_terms()).drop("count").toArrow()
+    by_length = [frequent.filter(pc.field("length") == length) for length in range(1, longest + 1)]
+    in_task = partial(_score, by_length=by_length, sieve=_Sieve(tree.entries, size))
+
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    n_parts = 1 if is_small(docs) or size <= broadcast_entries else _SCORING_PARTS
+    parts = [texts.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part) for part in range(n_parts)]
+    steps = [partial(_sum_terms, part, in_task, tree.entries.where(~is_frequent)) for part in parts]
+    base_score = F.col("n_tokens") * math.log10(ROOT_PSEUDO_COUNT / tree.root_mass) + F.col("worth")
     score = base_score + F.col("gain")
-    return (
-        rows.withColumn("n_rare", F.size("rare"))
-        .join(known_rare, ["file", "place"], "left")
-        .select(
-            F.col("id").alias(id_col),
-            "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-        )
+    return stage_in_parts(docs.sparkSession, steps).select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        F.col("known").alias("n_known"),
+        base_score.alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+class _Tokens:
+    """The tokens of several texts, numbered through. Counting backwards in a ring, an `END` precedes every text."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words, self.offsets = _split(texts)
+        self.owners = arrays.owners(self.offsets)
+        self._word_hashes = _word_hashes(self.words)
+
+    def hashes(self, length: int) -> np.ndarray:
+        """Per token, the hash of the sequence of this length that ends with it."""
+        hashes = self._word_hashes
+        for _ in range(length - 1):
+            hashes = np.roll(hashes, 1) * _HASH_FACTOR + self._word_hashes
+        return hashes
+
+    def sequences(self, length: int, wanted: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The sequences of this length that end with the wanted tokens and lie in one text, and their texts."""
+        ends = np.flatnonzero(wanted)
+        ends = ends[ends - self.offsets[self.owners[ends]] >= length - 2]
+        words = [self.words.take((ends - back) % len(self.words)) for back in reversed(range(length))]
+        return pc.binary_join_element_wise(*words, " "), self.owners[ends]
+
+
+class _Sieve:
+    """A Bloom filter of bounded size. It passes every `sequence` of a table of `size` rows, and some others."""
+
+    def __init__(self, table: DataFrame, size: int) -> None:
+        cells = min(size // 4 + 1, _SIEVE_CELLS)
+
+        def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch(list(_marks(_sequence_hashes(batch["sequence"]), cells)), names=["cell", "bits"])
+
+        marked = table.select("sequence").mapInArrow(marks, "cell long, bits long")
+        filled = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self._cells = np.zeros(cells, np.int64)
+        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether the sequences with these hashes may be in the table."""
+        cell, bits = _marks(hashes, len(self._cells))
+        return self._cells[cell] & bits == bits
+
+
+def _marks(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, its cell of a sieve and three bits in that."""
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (14, 20, 26)))
+    return ((hashes >> 32) * cells >> 32).view(np.int64), bits.view(np.int64)
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    encoded = words.dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+
+
+def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
+    """For written sequences, the hashes that `_Tokens` gives them inside a text."""
+    words = pc.split_pattern(sequences, " ")
+    offsets = arrays.offsets_of(words.value_lengths().to_numpy())
+    words_after = offsets[1:][arrays.owners(offsets)] - np.arange(1, offsets[-1] + 1)
+    return np.add.reduceat(_word_hashes(words.flatten()) * _HASH_FACTOR ** words_after.view(np.uint64), offsets[:-1])
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts and the n + 1 offsets that delimit each text's. A space at the end yields `END`."""
     closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), END, " ")
     words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
     return words.flatten(), arrays.offsets_of(words.value_lengths().to_numpy())
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    return map(_tokens, arrays.chunks((batch["text"] for batch in batches), _CHUNK_BYTES))
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return arrays.chunks((batch["text"] for batch in batches), _CHUNK_BYTES)
+
+
+def _counted(sequences: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(pc.value_counts(sequences).flatten(), names=["sequence", "count"])
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("sequence").agg(F.sum("count").alias("count"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens, _ in _tokenised(batches):
-        yield pa.record_batch(pc.value_counts(tokens).flatten(), names=["word", "count"])
+    for words, _ in map(_split, _chunks(batches)):
+        yield _counted(words)
+
+
+def _grow(texts: DataFrame, vocabulary: DataFrame, tokens: int, root_mass: float, shape: TreeShape) -> DataFrame:
+    """The entries of the tree, grown level by level from its root."""
+    is_candidate = F.col("count") >= shape.min_count
+    level = vocabulary.where(is_candidate).withColumn("chance", (F.col("count") + ROOT_PSEUDO_COUNT) / root_mass)
+    contexts, successors = [], []
+    while len(contexts) < shape.max_depth and (size := level.count()):
+        depth = len(contexts) + 1
+        longer = stage(_count_extensions(texts, _Sieve(level, size), depth).where(is_candidate))
+        nodes, level = _test_and_smooth(level, longer, depth, tokens, shape)
+        contexts.append(nodes)
+        successors.append(level)
+
+    words = vocabulary.select("sequence", F.lit(1).alias("length"), "count", F.lit(0.0).alias("gain"))
+    terms = words.unionByName(_retained_terms(contexts, successors)) if contexts else words
+    return terms.groupBy("sequence", "length", "count").agg(F.sum("gain").alias("gain"))
 
 
-def _count_extensions(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Count the sequences one word longer than the lexicon's longest whose prefix and suffix are both in it."""
+def _count_extensions(texts: DataFrame, candidates: _Sieve, length: int) -> DataFrame:
+    """Count the sequences of `length` + 1 words whose prefix and suffix may both be candidates. No other can be one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, offsets in _tokenised(batches):
-            *_, (ending, before) = lexicon.walk(tokens, offsets)
-            sequences = (before << 32 | ending)[(ending >= 0) & (before >= 0)]
-            yield pa.record_batch(list(np.unique(sequences, return_counts=True)), names=["sequence", "count"])
+        for tokens in map(_Tokens, _chunks(batches)):
+            passing = candidates.passes(tokens.hashes(length))
+            yield _counted(tokens.sequences(length + 1, passing & np.roll(passing, 1))[0])
 
-    return texts.mapInArrow(count, "sequence long, count long").groupBy("sequence").agg(F.sum("count").alias("count"))
+    return _summed(texts.mapInArrow(count, "sequence string, count long"))
 
 
 def _test_and_smooth(
-    lexicon: Lexicon, counts: list[np.ndarray], tokens: int, root_mass: float, shape: TreeShape
-) -> list[Nodes]:
-    """Give every context a distribution, and retain those that diverge from their parent's, with their ancestors.
+    shorter: DataFrame, longer: DataFrame, depth: int, tokens: int, shape: TreeShape
+) -> tuple[DataFrame, DataFrame]:
+    """The contexts of one depth with whether each `diverges`, and their successors with their `chance`.
 
     A context's candidate successors are told apart. All other words form one more outcome, inside which they
-    keep the parent's proportions, so each distribution sums to 1.
+    keep the parent's proportions, so each distribution sums to 1. A context's `gain` is what it adds to the
+    parent's log10 probability of those other words, and a successor's is what it gets beyond that.
     """
-    depths, suffixes = [], []
-    chances = (counts[0] + ROOT_PSEUDO_COUNT) / root_mass
-    for level, context_count, count in zip(lexicon.levels, counts, counts[1:], strict=False):
-        context, suffix = np.divmod(level.to_numpy(), 1 << 32)
-        inherited, size = chances[suffix], len(context_count)
-        other_count = context_count - np.bincount(context, count, size)
-        other_inherited = np.maximum(1 - np.bincount(context, inherited, size), _LEAST_MASS)
-
-        divergence = np.bincount(context, count * np.log(count / context_count[context] / inherited), size)
-        divergence = divergence + other_count * np.log(np.maximum(other_count, 1) / context_count / other_inherited)
-        successors = np.bincount(context, minlength=size)
-        retained = (successors > 0) & (divergence > shape.penalty * successors / 2 * math.log(tokens))
-
-        mass = context_count + shape.smoothing
-        chances = (count + shape.smoothing * inherited) / mass[context]
-        backoff = (other_count / other_inherited + shape.smoothing) / mass
-        depths.append(Nodes(retained, np.log10(chances), np.log10(backoff)))
-        suffixes.append(suffix)
-    for depth in range(len(depths) - 1, 0, -1):
-        depths[depth - 1].retained[suffixes[depth - 1][depths[depth].retained]] = True
-    return depths
-
-
-def _score(texts: pa.Array, lexicon: Lexicon, root_scores: np.ndarray, depths: list[Nodes]) -> dict:
-    """Per text: the root's score of its common words, what the tree gains over the root, and its rare words."""
-    tokens, offsets = _tokens(texts)
-    steps = lexicon.walk(tokens, offsets)
-    word, context = next(steps)
-    at_root = np.append(root_scores, 0.0)[word]
-    scores = at_root.copy()
-    for nodes, (sequence, longer_context) in zip(depths, steps, strict=True):
-        deeper = np.flatnonzero(np.append(nodes.retained, False)[context])
-        listed, others = deeper[sequence[deeper] >= 0], deeper[sequence[deeper] < 0]
-        scores[listed] = nodes.successor_score[sequence[listed]]
-        scores[others] += nodes.backoff_score[context[others]]
-        context = longer_context
-    rare = np.flatnonzero(word < 0)
-    return {
-        "n_tokens": np.diff(offsets),
-        "root_score": np.add.reduceat(at_root, offsets[:-1]),
-        "gain": np.add.reduceat(scores - at_root, offsets[:-1]),
-        "rare": arrays.lists(tokens.take(rare), np.searchsorted(rare, offsets)),
-    }
+    count, inherited, context_count = F.col("count"), F.col("inherited"), F.col("context_count")
+    parents = shorter.select(F.col("sequence").alias("suffix"), F.col("chance").alias("inherited"))
+    with_suffix = longer.withColumn("suffix", F.substring_index("sequence", " ", -depth))
+    listed = stage(look_up(with_suffix, parents, ["suffix"], "inner").drop("suffix"))
+    listed = listed.withColumn("context", F.substring_index("sequence", " ", depth))
+    sums = listed.groupBy("context").agg(
+        F.count("*").alias("successors"),
+        F.sum(count).alias("listed_count"),
+        F.sum(inherited).alias("listed_inherited"),
+        F.sum(count * F.log(count / inherited)).alias("evidence"),
+    )
+
+    other_count = context_count - F.col("listed_count")
+    other_inherited = F.greatest(1 - F.col("listed_inherited"), F.lit(_LEAST_MASS))
+    divergence = F.col("evidence") - F.col("listed_count") * F.log(context_count)
+    divergence += other_count * F.log(F.greatest(other_count, F.lit(1)) / context_count / other_inherited)
+    mass = context_count + shape.smoothing
+    backoff = F.greatest(other_count / other_inherited + shape.smoothing, F.lit(_LEAST_MASS)) / mass
+    nodes = stage(
+        sums.join(shorter.select(F.col("sequence").alias("context"), count.alias("context_count")), "context").select(
+            "context",
+            "context_count",
+            backoff.alias("backoff"),
+            (divergence > shape.penalty * F.col("successors") / 2 * math.log(tokens)).alias("diverges"),
+        )
+    )
+
+    chance = (count + shape.smoothing * inherited) / mass
+    successors = look_up(listed, nodes.drop("diverges"), ["context"], "inner").select(
+        "sequence",
+        F.lit(depth + 1).alias("length"),
+        "count",
+        F.log10(chance / inherited / F.col("backoff")).alias("gain"),
+        chance.alias("chance"),
+    )
+    contexts = nodes.select(
+        F.col("context").alias("sequence"),
+        F.lit(depth).alias("length"),
+        context_count.alias("count"),
+        F.log10("backoff").alias("gain"),
+        "diverges",
+    )
+    return contexts, stage(successors)
+
+
+def _retained_terms(contexts: list[DataFrame], successors: list[DataFrame]) -> DataFrame:
+    """Of all depths: the contexts that diverge, their ancestors, and the successors of both."""
+    nodes, listed = reduce(DataFrame.unionByName, contexts), reduce(DataFrame.unionByName, successors)
+    suffixes = F.array(*[F.substring_index("sequence", " ", -length) for length in range(1, len(contexts) + 1)])
+    retained = stage(nodes.where("diverges").select(F.explode(suffixes).alias("context")).distinct())
+    own = nodes.drop("diverges").withColumn("context", F.col("sequence"))
+    following = listed.drop("chance").withColumn("context", F.expr("substring_index(sequence, ' ', length - 1)"))
+    return look_up(own.unionByName(following), retained, ["context"], "left_semi").drop("context")
+
+
+def _count_after_first(entries: DataFrame, first: int) -> int:
+    """The count of the entry that follows the `first` most frequent ones, or 0. At most so many exceed it."""
+    # n tokens give only about the square root of n different counts.
+    for count, ties in sorted(entries.groupBy("count").agg(F.count("*").alias("ties")).collect(), reverse=True):
+        first -= ties
+        if first < 0:
+            return count
+    return 0
+
+
+def _terms() -> dict[str, Column]:
+    """What an entry adds to a text. Each token first counts as unknown; a word's count has a `worth` beyond that."""
+    known = (F.col("length") == 1).cast("long")
+    return {"known": known, "worth": known * F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1), "gain": F.col("gain")}
+
+
+def _sum_terms(texts: DataFrame, in_task: Callable[[pa.Array], dict], rare_entries: DataFrame) -> DataFrame:
+    """For each row: its `id`, `n_tokens`, and the sums of `_terms` over all its sequences."""
+    scored = arrays.per_chunk(F.col("text"), in_task, _PARTIAL_SCORE, _CHUNK_BYTES)
+    # The rows are numbered as they are stored, so the numbers survive a lost executor.
+    rows = stage(texts.select("id", scored.alias("own")).select("id", "own.*"))
+    rows = rows.withColumns({"file": F.xxhash64("_metadata.file_name"), "place": F.col("_metadata.row_index")})
+
+    # The join is salted, because a sequence that was rare in training may fill the texts that are scored.
+    rare = rows.select("file", "place", F.explode("rare").alias("sequence"))
+    joined = (
+        salted_join(rare, rare_entries.hint("shuffle_hash"), ["sequence"], "inner")
+        .groupBy("file", "place")
+        .agg(*[F.sum(term).alias(f"rare_{name}") for name, term in _terms().items()])
+    )
+    sums = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in _terms()]
+    return rows.join(joined, ["file", "place"], "left").select("id", "n_tokens", *sums)
+
+
+def _score(texts: pa.Array, by_length: list[pa.Table], sieve: _Sieve) -> dict:
+    """Per text: the sums over its frequent sequences, and its other sequences that the tree may hold."""
+    tokens, rare, rare_owners = _Tokens(texts), [], []
+    sums = {name: np.zeros(len(texts)) for name in ("known", "worth", "gain")}
+    for length, frequent in enumerate(by_length, 1):
+        sequences, owners = tokens.sequences(length, sieve.passes(tokens.hashes(length)))
+        places = pc.index_in(sequences, frequent["sequence"]).fill_null(-1).to_numpy()
+        found = places >= 0
+        for name in sums:
+            sums[name] += np.bincount(owners[found], frequent[name].to_numpy()[places[found]], len(texts))
+        rare.append(sequences.filter(~found))
+        rare_owners.append(owners[~found])
+    owners = np.concatenate(rare_owners)
+    by_text = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
+    offsets = arrays.offsets_of(np.bincount(owners, minlength=len(texts)))
+    return sums | {"n_tokens": np.diff(tokens.offsets), "rare": arrays.lists(by_text, offsets)}

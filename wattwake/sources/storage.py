@@ -4,7 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Part files, markers, checksums and partition folders.
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\w+=")
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
@@ -140,6 +141,23 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]) -> DataFrame:
+    """Like `stage` for the union of one or more parts that take much more working space than their rows.
+
+    Spark releases each shuffle when its query ends, and what a part stages goes as soon as the part is written.
+    """
+    path, before = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        for part in parts:
+            with staging_scope(spark):
+                rows = part()
+                rows.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch folders that were made inside, so that a long job does not pile them up."""
