@@ -104,6 +104,26 @@ def test_a_very_long_page_of_unlike_siblings_is_read_whole():
     assert extracted(f"<article>{body}</article>") == ["\n".join(blocks)]
 
 
+@pytest.mark.parametrize("place", [0, 3, 6])
+def test_a_constant_block_is_removed_from_short_and_very_long_articles_alike(place):
+    rng, pages, articles = random.Random(24), [], []
+    for number in range(7):
+        title = prose(rng, 4)
+        parts = [(prose(rng, 30), prose(rng, 5)) for _ in range(200 if number == place else 2)]
+        body = "".join(f"<p>{paragraph}</p><ul><li>{item}</ul>" for paragraph, item in parts)
+        pages.append(f"<article><h1>{title}</h1><div class='r'>Listen now</div>{body}<p class='s'>Thanks</p></article>")
+        articles.append("\n".join([title, *map("\n".join, parts)]))
+    assert extracted(*pages) == articles
+
+
+def test_very_long_pages_that_share_thousands_of_names_are_read_whole():
+    rng = random.Random(25)
+    names = prose(rng, 10_000).split()
+    articles = [[prose(rng, 4) for _ in names] for _ in range(2)]
+    bodies = ["".join(map("<p class='{}'>{}</p>".format, names, blocks)) for blocks in articles]
+    assert extracted(*[f"<article>{body}</article>" for body in bodies]) == list(map("\n".join, articles))
+
+
 def test_hosts_are_split_into_cohorts_and_odd_rows_survive(either_spark):
     rows, expected = [(-1, None, None), (-2, "no url", ""), (None, None, "<p>alone"), (None, None, "<p>alone")], {}
     for host, layout, count in (("big.example", "meaningless names", 150), ("small.example", "no names", 5)):

@@ -20,7 +20,7 @@ TEMPLATE_SHARE = 0.5
 MENU_SHARE = 0.5
 # In a varying slot, a single text is template if it is on this share of at least so many pages.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 4
-# More kinds of siblings than this are one list, grouped by tag alone, which bounds the work of matching.
+# More kinds of siblings than this are one list. Those without a name that other pages share then group by tag.
 _MAX_SIBLING_KINDS = 48
 # Their text counts as prose of the element around them.
 _PART_OF_PROSE = FLOW | {TEXT, "dl", "figure", "h1", "hgroup", "ol", "ul"}
@@ -91,14 +91,15 @@ class Block(NamedTuple):
 
 def extract_articles(pages: list[Node]) -> list[str]:
     """The article of each of a site's pages, its blocks joined by line breaks. Copies of a page count once."""
-    wrapper, seen, filled = Slot(("body", "")), set(), []
-    for page in pages:
-        leaves = list(_unmarked_leaves(page, _weight(page)))
-        content = tuple(leaf.text for leaf, _, _ in leaves)
+    leaves = [list(_unmarked_leaves(page, _weight(page))) for page in pages]
+    originals = _originals([tuple(leaf.text for leaf, _, _ in own) for own in leaves])
+    labelled = {(label, original) for page, original in zip(pages, originals, strict=True) for label in _names(page)}
+    shared = {label for label, count in Counter(label for label, _ in labelled).items() if count > 1}
+    wrapper, filled = Slot(("body", "")), []
+    for number, page in enumerate(pages):
         slot_of: dict[int, Slot] = {}
-        _absorb(wrapper, _outline(wrapper.label, [page]), {}, slot_of, counts=content not in seen)
-        seen.add(content)
-        filled.append([Block(leaf.text, slot_of[leaf.number], *place) for leaf, *place in leaves])
+        _absorb(wrapper, _outline(wrapper.label, [page], shared), {}, slot_of, counts=originals[number] == number)
+        filled.append([Block(leaf.text, slot_of[leaf.number], *place) for leaf, *place in leaves[number]])
     return ["\n".join(_article(blocks)) for blocks in filled]
 
 
@@ -111,32 +112,70 @@ def simple_tree_matching(slot: Slot, outline: Outline, known: dict) -> tuple[int
         return 0, []
     key = id(slot), id(outline)
     if key not in known:
-        best = [[0] * (len(outline.children) + 1) for _ in range(len(slot.children) + 1)]
-        for i in reversed(range(len(slot.children))):
-            for j in reversed(range(len(outline.children))):
-                paired = simple_tree_matching(slot.children[i], outline.children[j], known)[0]
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + paired)
-        pairs, i, j = [], 0, 0
-        while best[i][j]:
-            paired = simple_tree_matching(slot.children[i], outline.children[j], known)[0]
-            if paired and best[i][j] == best[i + 1][j + 1] + paired:
-                pairs.append((i, j))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
-        known[key] = best[0][0] + 1, pairs
+        places: dict[tuple[str, str], list[int]] = {}
+        for j, child in enumerate(outline.children):
+            places.setdefault(child.label, []).append(j)
+        rows = [
+            [(j, simple_tree_matching(child, outline.children[j], known)[0]) for j in places.get(child.label, ())]
+            for child in slot.children
+        ]
+        weight, pairs = _heaviest_chain(rows, len(outline.children))
+        known[key] = weight + 1, pairs
     return known[key]
 
 
-def _outline(label: tuple[str, str], members: list[Node]) -> Outline:
+def _heaviest_chain(rows: list[list[tuple[int, int]]], columns: int) -> tuple[int, list[tuple[int, int]]]:
+    """The weight and the cells of the heaviest chain that rises in row and column. Rows list (column, weight).
+
+    The work follows the listed cells, so that thousands of differently named siblings stay affordable.
+    """
+    # A Fenwick tree of the heaviest chains in the later rows, by their first column counted from the right.
+    later = [0] * (columns + 1)
+    starts: dict[int, list[tuple[int, int, int]]] = {}
+    for i in reversed(range(len(rows))):
+        for j, weight in rows[i]:
+            rest, place = 0, columns - j - 1
+            while place:
+                rest, place = max(rest, later[place]), place & (place - 1)
+            starts.setdefault(weight + rest, []).append((i, j, rest))
+            place = columns - j
+            while place <= columns:
+                later[place] = max(later[place], weight + rest)
+                place += place & -place
+    best = rest = max(starts, default=0)
+    chain, i, j = [], -1, -1
+    while rest:
+        cells = [cell for cell in starts[rest] if cell[0] > i and cell[1] > j]
+        i, j, rest = min((cell for cell in cells if cell[1] == j + 1), default=cells[0])
+        chain.append((i, j))
+    return best, chain
+
+
+def _originals(contents: list[tuple[str, ...]]) -> list[int]:
+    """For the texts of each page, the number of the first page that it is a copy of, or else its own."""
+    firsts: dict[tuple[str, ...], int] = {}
+    return [firsts.setdefault(content, number) for number, content in enumerate(contents)]
+
+
+def _names(node: Node) -> Iterator[tuple[str, str]]:
+    """The labels of the named elements in a node."""
+    for child in node.children:
+        if child.name:
+            yield child.tag, child.name
+        if child.children:
+            yield from _names(child)
+
+
+def _outline(label: tuple[str, str], members: list[Node], shared: set[tuple[str, str]]) -> Outline:
     children = [child for member in members for child in member.children]
-    return Outline(label, members, [_outline(*group) for group in _sibling_groups(children)])
+    return Outline(label, members, [_outline(*group, shared) for group in _sibling_groups(children, shared)])
+
 
+def _sibling_groups(siblings: list[Node], shared: set[tuple[str, str]]) -> list[tuple[tuple[str, str], list[Node]]]:
+    """Text and named elements group by label. Nameless elements group while they follow each other and look alike.
 
-def _sibling_groups(siblings: list[Node]) -> list[tuple[tuple[str, str], list[Node]]]:
-    """Text and named elements group by label. Nameless elements group while they follow each other and look alike."""
+    A `shared` label is kept among any number of siblings, so that it still finds its slot.
+    """
 
     def looks(node: Node) -> tuple:
         return node.tag, node.name, frozenset((child.tag, child.name) for child in node.children)
@@ -147,7 +186,8 @@ def _sibling_groups(siblings: list[Node]) -> list[tuple[tuple[str, str], list[No
     if len(groups) > _MAX_SIBLING_KINDS:
         groups = {}
         for node in siblings:
-            groups.setdefault((node.tag, ""), []).append(node)
+            label = node.tag, node.name
+            groups.setdefault(label if label in shared else (node.tag, ""), []).append(node)
     return [(key[:2], members) for key, members in groups.items()]
 
 
