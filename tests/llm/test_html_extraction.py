@@ -78,6 +78,31 @@ def test_near_copies_keep_their_article():
     assert [re.sub(" v[0-9]", "", text) for text in extracted(*pages)] == [article] * 8
 
 
+def classed_article(paragraphs: list[str], extras: list[str]) -> tuple[str, str]:
+    """A page as (html, article). Each extra stands once in a list and once in a table."""
+    body = "".join(f"<p class='t'>{paragraph}</p>" for paragraph in paragraphs)
+    body += "".join(f"<ul><li>{extra}</ul><table><tr><td>{extra}</table>" for extra in extras)
+    return f"<article>{body}</article>", "\n".join([*paragraphs, *[f"{extra}\n{extra}" for extra in extras]])
+
+
+@pytest.mark.parametrize("copies, others", [(2, 0), (2, 1), (2, 8), (8, 2), (30, 2)])
+def test_near_copies_keep_their_lists_tables_and_classed_paragraphs(copies, others):
+    rng = random.Random(26)
+    (first, *rest), extras = [prose(rng, 30) for _ in range(4)], [prose(rng, 8)]
+    made = [classed_article([f"{first} v{n}", *rest], extras) for n in range(copies)]
+    made += [classed_article([prose(rng, 30) for _ in range(3)], []) for _ in range(others)]
+    constant = "<div class='r'>Listen now</div>" if others else ""
+    pages = [page.replace("<article>", f"<article>{constant}") for page, _ in made]
+    assert extracted(*pages) == [article for _, article in made]
+
+
+def test_a_table_that_two_of_many_articles_quote_is_no_template():
+    rng = random.Random(27)
+    extras = [prose(rng, 8)]
+    made = [classed_article([prose(rng, 30) for _ in range(3)], extras if n < 2 else []) for n in range(10)]
+    assert extracted(*[page for page, _ in made]) == [article for _, article in made]
+
+
 @pytest.mark.parametrize(
     "page, article",
     [

@@ -10,14 +10,18 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from wattwake.llm.page_trees import FLOW, TEXT, Node
 
-# A slot is template if this share of its text also fills it on another page, and a menu if this share is links.
+# A slot is template if this share of its text recurs, and a menu if this share is links.
 TEMPLATE_SHARE = 0.5
 MENU_SHARE = 0.5
+# A text recurs if it fills its slot on more than this share of the site's other distinct pages.
+RECURRING_SHARE = 1 / 3
+# Near copies differ in at most this share of the wording that is not the whole site's, or this share of all.
+EDITED_SHARE, EDITED_SHARE_OF_ALL = 0.2, 0.05
 # In a varying slot, a single text is template if it is on this share of at least so many pages.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 4
 # More kinds of siblings than this are one list. Those without a name that other pages share then group by tag.
@@ -37,22 +41,30 @@ class Outline(NamedTuple):
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the wrapper, with what the pages put there."""
+    """A place in the wrapper of `site_pages` distinct pages, with what they put there."""
 
     label: tuple[str, str]
+    site_pages: int
     parent: "Slot | None" = None
     children: list["Slot"] = field(default_factory=list)
-    pages: int = 0
+    originals: set[int] = field(default_factory=set)
     occurrences: int = 0
     link_chars: int = 0
     chars: int = 0
     pages_with: Counter = field(default_factory=Counter)
 
+    @property
+    def pages(self) -> int:
+        """How many distinct pages fill the slot."""
+        return len(self.originals)
+
     @cached_property
     def recurring_share(self) -> float:
-        """The share of the slot's text that fills it on more than one page."""
-        recurring = sum(len(text) * pages for text, pages in self.pages_with.items() if pages > 1)
-        return recurring / max(sum(len(text) * pages for text, pages in self.pages_with.items()), 1)
+        """The share of the slot's text that is constant in it, or fills it on a large share of the site's pages."""
+        few = 1 + RECURRING_SHARE * (self.site_pages - 1)
+        texts = self.pages_with.items()
+        recurring = sum(len(text) * pages for text, pages in texts if pages > few or self._is_constant(text))
+        return recurring / max(sum(len(text) * pages for text, pages in texts), 1)
 
     @cached_property
     def prose(self) -> float:
@@ -76,8 +88,10 @@ class Slot:
 
     def always_holds(self, text: str) -> bool:
         """Whether a text is constant, although the slot varies."""
-        constant = self.pages >= CONSTANT_PAGES and self.pages_with[text] >= CONSTANT_SHARE * self.pages
-        return constant and self.recurring_share < TEMPLATE_SHARE
+        return self._is_constant(text) and self.recurring_share < TEMPLATE_SHARE
+
+    def _is_constant(self, text: str) -> bool:
+        return self.pages >= CONSTANT_PAGES and self.pages_with[text] >= CONSTANT_SHARE * self.pages
 
 
 class Block(NamedTuple):
@@ -89,16 +103,30 @@ class Block(NamedTuple):
     is_headline: bool
 
 
+class _Wording(NamedTuple):
+    """The pairs of words in a page's own blocks, and the characters of those and of all its blocks."""
+
+    pairs: set[tuple[str, str]]
+    own_chars: int
+    chars: int
+
+    def is_near(self, other: "_Wording") -> bool:
+        """Whether the pages are near copies."""
+        edited = 1 - 2 * len(self.pairs & other.pairs) / max(len(self.pairs) + len(other.pairs), 1)
+        edited_chars = edited * (self.own_chars + other.own_chars)
+        return edited <= EDITED_SHARE or edited_chars <= EDITED_SHARE_OF_ALL * (self.chars + other.chars)
+
+
 def extract_articles(pages: list[Node]) -> list[str]:
-    """The article of each of a site's pages, its blocks joined by line breaks. Copies of a page count once."""
+    """The article of each of a site's pages, its blocks joined by line breaks. Copies and near copies count once."""
     leaves = [list(_unmarked_leaves(page, _weight(page))) for page in pages]
     originals = _originals([tuple(leaf.text for leaf, _, _ in own) for own in leaves])
     labelled = {(label, original) for page, original in zip(pages, originals, strict=True) for label in _names(page)}
     shared = {label for label, count in Counter(label for label, _ in labelled).items() if count > 1}
-    wrapper, filled = Slot(("body", "")), []
+    wrapper, filled = Slot(("body", ""), len(set(originals))), []
     for number, page in enumerate(pages):
         slot_of: dict[int, Slot] = {}
-        _absorb(wrapper, _outline(wrapper.label, [page], shared), {}, slot_of, counts=originals[number] == number)
+        _absorb(wrapper, _outline(wrapper.label, [page], shared), {}, slot_of, originals[number])
         filled.append([Block(leaf.text, slot_of[leaf.number], *place) for leaf, *place in leaves[number]])
     return ["\n".join(_article(blocks)) for blocks in filled]
 
@@ -152,9 +180,22 @@ def _heaviest_chain(rows: list[list[tuple[int, int]]], columns: int) -> tuple[in
 
 
 def _originals(contents: list[tuple[str, ...]]) -> list[int]:
-    """For the texts of each page, the number of the first page that it is a copy of, or else its own."""
-    firsts: dict[tuple[str, ...], int] = {}
-    return [firsts.setdefault(content, number) for number, content in enumerate(contents)]
+    """For the texts of each page, a number that it shares with its copies and near copies.
+
+    Blocks that nearly all pages have are not compared, so that a large template does not make articles alike.
+    """
+    distinct = sorted(set(contents))
+    pages_with = Counter(text for content in distinct for text in set(content))
+    originals: list[_Wording] = []
+    numbers = {}
+    for content in distinct:
+        own = [text for text in content if pages_with[text] < CONSTANT_SHARE * len(distinct)]
+        pairs = set(pairwise(["", *" ".join(own).split()]))
+        wording = _Wording(pairs, sum(map(len, own)), sum(map(len, content)))
+        numbers[content] = next((n for n, other in enumerate(originals) if wording.is_near(other)), len(originals))
+        if numbers[content] == len(originals):
+            originals.append(wording)
+    return [numbers[content] for content in contents]
 
 
 def _names(node: Node) -> Iterator[tuple[str, str]]:
@@ -191,11 +232,11 @@ def _sibling_groups(siblings: list[Node], shared: set[tuple[str, str]]) -> list[
     return [(key[:2], members) for key, members in groups.items()]
 
 
-def _absorb(slot: Slot, outline: Outline, known: dict, slot_of: dict[int, Slot], counts: bool) -> None:
+def _absorb(slot: Slot, outline: Outline, known: dict, slot_of: dict[int, Slot], original: int) -> None:
     """Record what a page puts in a slot, and insert its unmatched children after their last matched sibling."""
     slot_of.update((member.number, slot) for member in outline.members)
-    if counts:
-        slot.pages += 1
+    if original not in slot.originals:
+        slot.originals.add(original)
         slot.occurrences += len(outline.members)
         if outline.label[0] == TEXT:
             slot.chars += sum(len(member.text) for member in outline.members)
@@ -207,8 +248,8 @@ def _absorb(slot: Slot, outline: Outline, known: dict, slot_of: dict[int, Slot],
         if j in matched:
             place = slot.children.index(matched[j], place)
         else:
-            slot.children.insert(place, Slot(child.label, slot))
-        _absorb(slot.children[place], child, known, slot_of, counts)
+            slot.children.insert(place, Slot(child.label, slot.site_pages, slot))
+        _absorb(slot.children[place], child, known, slot_of, original)
         place += 1
 
 
