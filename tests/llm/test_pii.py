@@ -85,6 +85,16 @@ def test_one_chance_meeting_with_a_cue_does_not_make_a_common_number_personal(sp
     assert not any(row.pii_spans for row in pii.find_personal_data(docs).collect())
 
 
+def test_one_cue_reveals_a_repeated_secret_and_copies_do_not_make_a_number_common(spark):
+    # Both secrets are made up for the test.
+    secret, number = "xk7-made-up", "48392017"
+    texts = [f"password {secret}", *[f"note {n} says {secret} again" for n in range(5)]]
+    texts += [f"account number {number}", *[f"pay into {number} soon"] * 20]
+    rows = by_id(pii.find_personal_data(documents(spark, texts)))
+    found = [[text[span.start : span.end] for span in rows[n].pii_spans] for n, text in enumerate(texts)]
+    assert found == [[secret]] * 6 + [[number]] * 21
+
+
 def test_redaction_keeps_every_row_and_merges_overlaps(spark):
     rows = [(1, None), (1, ""), (None, "é 10.0.0.1@host.example, +1 (555) 010-0199.")] + [(2, "version 3.1")] * 2
     docs = with_clashes(table(spark, rows, "doc_id long, text string"), "pii_spans")

@@ -41,6 +41,7 @@ _MENTION = (
     r"(?<![A-Za-z0-9._%+@-])(?:\((?=[0-9]++\)))?(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9._%+@-]*[A-Za-z0-9]"
     r"(?:(?<=[0-9])[\x20()]{1,2}[0-9](?:[0-9.-]*[0-9])?+(?![A-Za-z@]))*+"
 )
+_PLAIN_NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]++)?$"
 _MIN_MENTION_CHARS = 6
 _CONTEXT_CHARS = 60
 # The 64-bit words of the bitmap of phrases, and so the most rows that are ever broadcast for it.
@@ -56,7 +57,8 @@ class Bootstrap:
     It must border `min_support` distinct mentions. At least `min_specificity` of its phrase's occurrences in
     the corpus must border one, which rules out words like `the`. And the mean confidence of its mentions, with
     one more of confidence 0 against small numbers, must reach `min_confidence`. A believed pattern vouches for
-    a mention if it borders `min_specificity` of that mention's occurrences, which rules out common numbers.
+    every mention that it borders. Only of a plain number must it border `min_specificity` of the occurrences in
+    distinct texts, which rules out common numbers.
 
     `seed_cues` are believed from the start, before a mention. They supply seeds of kinds that have no format.
     """
@@ -196,10 +198,11 @@ def _context_words(text: Column) -> Column:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """Each identifier-like mention with its place, whether it `is_seed`, and its `patterns`."""
+    """Each identifier-like mention with its text's `digest`, its place, whether it `is_seed`, and its `patterns`."""
     found = (
         texts.where(_may_mention(F.col("text")))
-        .select("key", F.inline(_matches(F.col("text"), _MENTION)))
+        .withColumn("digest", F.xxhash64("text"))
+        .select("key", "digest", F.inline(_matches(F.col("text"), _MENTION)))
         .where(F.length("value") >= _MIN_MENTION_CHARS)
         .withColumn("before", F.reverse(_context_words(F.right("before", F.lit(_CONTEXT_CHARS)))))
         .withColumn("after", _context_words(F.left("after", F.lit(_CONTEXT_CHARS))))
@@ -212,6 +215,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     patterns = F.array(*[F.struct(F.lit(side).alias("side"), phrase.alias("phrase")) for side, phrase in phrases])
     return found.select(
         "key",
+        "digest",
         "start",
         "end",
         F.lower("value").alias("value"),
@@ -222,8 +226,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The edges between distinct mentions and the patterns that are seed cues, or supported and specific."""
-    sightings = mentions.select("value", "is_seed", F.inline("patterns"))
-    edges = stage(sightings.groupBy("value", "is_seed", "side", "phrase").count())
+    sightings = mentions.select("value", "is_seed", "digest", "start", F.inline("patterns"))
+    places = F.count_distinct("digest", "start")
+    edges = stage(
+        sightings.groupBy("value", "is_seed", "side", "phrase").agg(F.count("*").alias("count"), places.alias("places"))
+    )
     supported = stage(
         edges.groupBy("side", "phrase")
         .agg(F.count("*").alias("support"), F.sum("count").alias("beside_mention"))
@@ -235,10 +242,11 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
     induced = look_up(edges, stage(specific), _PATTERN, "left_semi")
     usable = induced.where(~bootstrap.is_seed_cue()).unionByName(edges.where(bootstrap.is_seed_cue()))
 
-    needed = mentions.groupBy("value").agg((bootstrap.min_specificity * F.count("*")).alias("needed"))
+    numbers = mentions.where(F.col("value").rlike(_PLAIN_NUMBER))
+    needed = numbers.groupBy("value").agg((bootstrap.min_specificity * places).alias("needed"))
     frequent = stage(needed.where(F.col("needed") > 1))
-    can_vouch = F.col("count") >= F.coalesce("needed", F.lit(1))
-    return look_up(usable, frequent, ["value"]).withColumn("can_vouch", can_vouch).drop("count", "needed")
+    can_vouch = F.col("places") >= F.coalesce("needed", F.lit(1))
+    return look_up(usable, frequent, ["value"]).withColumn("can_vouch", can_vouch).drop("count", "places", "needed")
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
