@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
+from tests.executions import executed, metric_totals
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, with_clashes
-from wattwake.llm import queries, suffix_tree
+from wattwake.llm import ngrams, queries, suffix_tree
 from wattwake.llm.suffix_tree import TreeShape, fit_suffix_tree, score_texts
 
 SHAPE = TreeShape()
@@ -109,6 +110,18 @@ def test_joined_entries_and_a_crowded_sieve_change_no_score(strained_spark, trai
         assert [rows[n][1:5] for n in range(len(texts))] == [pytest.approx(plain.scores(text)) for text in texts]
 
 
+def test_many_blocks_of_seldom_repeated_pairs_shuffle_far_fewer_rows_than_tokens(spark, training, monkeypatch):
+    monkeypatch.setattr(ngrams, "_BLOCK_BYTES", 20_000)
+    rng, words = random.Random(16), [f"w{number}" for number in range(2_000)]
+    texts = [" ".join(rng.choices(words, k=1_000)) for _ in range(200)] + training
+    docs, plain = documents(spark, texts), PlainTree(texts, SHAPE.max_depth)
+    with executed(spark) as nodes:
+        rows = by_id(score_texts(docs, fit_suffix_tree(docs)))
+    assert 0 < max(metric_totals(nodes, "Exchange", "shuffle records written")) < plain.tokens / 10
+    for number in range(0, len(texts), 7):
+        assert rows[number][1:5] == pytest.approx(plain.scores(texts[number]))
+
+
 def test_every_node_is_a_distribution(training):
     plain = PlainTree(training, SHAPE.max_depth)
     words = [sequence[0] for sequence in plain.counts if len(sequence) == 1] + [b"unseen"]

@@ -5,50 +5,32 @@ retained only if what follows it diverges significantly from what follows its pa
 oldest word. Each token is scored by the node of the longest retained suffix of the words before it.
 
 The tree grows one level per pass over all training texts. Every level is a table that grows with the corpus, and
-is counted, tested and smoothed on the cluster. A sequence is written as its words with one space between them.
+is counted, tested and smoothed on the cluster. A sequence is written as the codes of its words; see `ngrams`.
 
 A node's log probability is its parent's, plus a term for the context, plus one for a listed successor. A text's
-score is therefore a sum over the sequences in it. Tasks look up the most frequent ones, and the rest are joined.
+score is therefore a sum over the sequences in it. Tasks look up the most frequent words, and the rest is joined.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwake.llm import arrays
 from wattwake.llm.columns import text_or_empty
-from wattwake.operators.limits import is_small
-from wattwake.operators.lookups import look_up, salted_join
+from wattwake.llm.ngrams import CODE_BYTES, code_corpus, count_extensions, hashes, matrix, sum_gains, to_blocks
+from wattwake.operators.limits import broadcast_if_small
+from wattwake.operators.lookups import look_up
 from wattwake.sources.storage import stage, stage_in_parts
 
-# The token after the last word of a text. As a context it stands before the first word. No word is empty.
-END = ""
 ROOT_PSEUDO_COUNT = 0.5
-# Counts are summed over so many bytes of text before they leave a task.
-_CHUNK_BYTES = 8 << 20
 _LEAST_MASS = 1e-15
 # The most 64-bit cells of a sieve. A crowded sieve lets more through to the shuffle, and changes no result.
 _SIEVE_CELLS = 1 << 21
-# A large table is scored in so many parts, one after the other, so that only one part's join is on disk.
-_SCORING_PARTS = 4
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_PARTIAL_SCORE = pa.struct(
-    {
-        "n_tokens": pa.int64(),
-        "known": pa.int64(),
-        "worth": pa.float64(),
-        "gain": pa.float64(),
-        "rare": pa.list_(pa.string()),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -72,7 +54,8 @@ class SuffixTree:
     """A fitted model. `entries` holds every training word, retained context and listed successor of one.
 
     Each is a `sequence` of `length` words with its `count`, and the `gain` in log10 probability over the root
-    that each of its occurrences brings a text.
+    that each of its occurrences brings a text. An entry of length 1 names the `word` that its code stands for.
+    A longer sequence that is both a context and a successor has an entry for each.
     """
 
     entries: DataFrame
@@ -86,11 +69,8 @@ def fit_suffix_tree(docs: DataFrame, shape: TreeShape = TreeShape(), *, text_col
     A null or empty text is one `END`. Repeated rows count each time. An empty table gives a model without words.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    vocabulary = stage(_summed(texts.mapInArrow(_count_words, "sequence string, count long")))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    root_mass = tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
-    entries = stage_in_parts(docs.sparkSession, [partial(_grow, texts, vocabulary, tokens, root_mass, shape)])
-    return SuffixTree(entries, tokens, root_mass)
+    entries = stage_in_parts(docs.sparkSession, [partial(_grow, texts, shape)])
+    return SuffixTree(entries, *_root_totals(entries.where(F.col("length") == 1)))
 
 
 def score_texts(
@@ -105,153 +85,115 @@ def score_texts(
 
     `score` is the tree's log10 probability of the text and `base_score` that of the root alone, which gives a
     token of count c the share (c + 0.5) / (tokens + 0.5 * (distinct words + 1)). A token is known if c > 0.
-    At most `broadcast_entries` of the tree travel to the tasks. The others are joined, with the same result.
+    At most `broadcast_entries` of the tree's words travel to the tasks. The others are joined, with the same result.
 
     A null or empty text is one `END`, and texts of any length are scored whole. Rows with a null or repeated id
     each get their result. Other columns are ignored, and an empty table stays empty.
     """
-    size, longest = tree.entries.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(1))).first()
-    is_frequent = F.col("count") > _count_after_first(tree.entries, broadcast_entries)
-    frequent = tree.entries.where(is_frequent).withColumns(_terms()).drop("count").toArrow()
-    by_length = [frequent.filter(pc.field("length") == length) for length in range(1, longest + 1)]
-    in_task = partial(_score, by_length=by_length, sieve=_Sieve(tree.entries, size))
-
+    sizes = tree.entries.where(F.col("length") > 1).groupBy("length").count().collect()
+    sieves = {n: _Sieve(tree.entries.where(F.col("length") == n), size, n).passes for n, size in sorted(sizes)}
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    n_parts = 1 if is_small(docs) or size <= broadcast_entries else _SCORING_PARTS
-    parts = [texts.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part) for part in range(n_parts)]
-    steps = [partial(_sum_terms, part, in_task, tree.entries.where(~is_frequent)) for part in parts]
+    # Each token first counts as unknown; a word's count has a worth beyond that.
+    terms = {"worth": F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1), "word_gain": F.col("gain")}
+
+    def summed() -> DataFrame:
+        words = tree.entries.where(F.col("length") == 1).withColumns(terms)
+        blocks = to_blocks(texts, words, broadcast_entries, list(terms))
+        return sum_gains(blocks, tree.entries, sieves, list(terms))
+
     base_score = F.col("n_tokens") * math.log10(ROOT_PSEUDO_COUNT / tree.root_mass) + F.col("worth")
-    score = base_score + F.col("gain")
-    return stage_in_parts(docs.sparkSession, steps).select(
+    score = base_score + F.col("word_gain") + F.col("gain")
+    return stage_in_parts(docs.sparkSession, [summed]).select(
         F.col("id").alias(id_col),
         "n_tokens",
-        F.col("known").alias("n_known"),
+        "n_known",
         base_score.alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-class _Tokens:
-    """The tokens of several texts, numbered through. Counting backwards in a ring, an `END` precedes every text."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.words, self.offsets = _split(texts)
-        self.owners = arrays.owners(self.offsets)
-        self._word_hashes = _word_hashes(self.words)
-
-    def hashes(self, length: int) -> np.ndarray:
-        """Per token, the hash of the sequence of this length that ends with it."""
-        hashes = self._word_hashes
-        for _ in range(length - 1):
-            hashes = np.roll(hashes, 1) * _HASH_FACTOR + self._word_hashes
-        return hashes
-
-    def sequences(self, length: int, wanted: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The sequences of this length that end with the wanted tokens and lie in one text, and their texts."""
-        ends = np.flatnonzero(wanted)
-        ends = ends[ends - self.offsets[self.owners[ends]] >= length - 2]
-        words = [self.words.take((ends - back) % len(self.words)) for back in reversed(range(length))]
-        return pc.binary_join_element_wise(*words, " "), self.owners[ends]
-
-
 class _Sieve:
-    """A Bloom filter of bounded size. It passes every `sequence` of a table of `size` rows, and some others."""
+    """A Bloom filter of bounded size. It passes a table's `size` sequences of `length` words, and some others."""
 
-    def __init__(self, table: DataFrame, size: int) -> None:
+    def __init__(self, table: DataFrame, size: int, length: int) -> None:
         cells = min(size // 4 + 1, _SIEVE_CELLS)
+        # From here on, it passes over a seventh of the other sequences.
+        self.is_crowded = size > 16 * cells
 
         def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch(list(_marks(_sequence_hashes(batch["sequence"]), cells)), names=["cell", "bits"])
+                yield pa.record_batch(list(_marks(matrix(batch["sequence"], length), cells)), names=["cell", "bits"])
 
         marked = table.select("sequence").mapInArrow(marks, "cell long, bits long")
         filled = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
         self._cells = np.zeros(cells, np.int64)
         self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether the sequences with these hashes may be in the table."""
-        cell, bits = _marks(hashes, len(self._cells))
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the sequences with these codes may be in the table."""
+        cell, bits = _marks(keys, len(self._cells))
         return self._cells[cell] & bits == bits
 
 
-def _marks(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, its cell of a sieve and three bits in that."""
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (14, 20, 26)))
-    return ((hashes >> 32) * cells >> 32).view(np.int64), bits.view(np.int64)
-
-
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
-
-
-def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
-    """For written sequences, the hashes that `_Tokens` gives them inside a text."""
-    words = pc.split_pattern(sequences, " ")
-    offsets = arrays.offsets_of(words.value_lengths().to_numpy())
-    words_after = offsets[1:][arrays.owners(offsets)] - np.arange(1, offsets[-1] + 1)
-    return np.add.reduceat(_word_hashes(words.flatten()) * _HASH_FACTOR ** words_after.view(np.uint64), offsets[:-1])
+def _marks(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of codes, its cell of a sieve and three bits in that."""
+    mixed = hashes(keys)
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (mixed >> shift & 63) for shift in (14, 20, 26)))
+    return ((mixed >> 32) * cells >> 32).view(np.int64), bits.view(np.int64)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all texts and the n + 1 offsets that delimit each text's. A space at the end yields `END`."""
-    closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), END, " ")
-    words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
-    return words.flatten(), arrays.offsets_of(words.value_lengths().to_numpy())
+def _first_words(count: int | Column) -> Column:
+    return F.substring("sequence", 1, count * CODE_BYTES)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return arrays.chunks((batch["text"] for batch in batches), _CHUNK_BYTES)
+def _last_words(count: int) -> Column:
+    """So many words from the end of `sequence`, or all of a shorter one."""
+    size = count * CODE_BYTES
+    return F.substring("sequence", F.greatest(F.length("sequence") - size, F.lit(0)) + 1, size)
 
 
-def _counted(sequences: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(pc.value_counts(sequences).flatten(), names=["sequence", "count"])
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("sequence").agg(F.sum("count").alias("count"))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, _ in map(_split, _chunks(batches)):
-        yield _counted(words)
+def _root_totals(vocabulary: DataFrame) -> tuple[int, float]:
+    """The number of training tokens, without and with the root's pseudo-counts."""
+    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    return tokens, tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
 
 
-def _grow(texts: DataFrame, vocabulary: DataFrame, tokens: int, root_mass: float, shape: TreeShape) -> DataFrame:
+def _grow(texts: DataFrame, shape: TreeShape) -> DataFrame:
     """The entries of the tree, grown level by level from its root."""
-    is_candidate = F.col("count") >= shape.min_count
-    level = vocabulary.where(is_candidate).withColumn("chance", (F.col("count") + ROOT_PSEUDO_COUNT) / root_mass)
+    vocabulary, blocks = code_corpus(texts)
+    tokens, root_mass = _root_totals(vocabulary)
+    chance = (F.col("count") + ROOT_PSEUDO_COUNT) / root_mass
+    level = stage(vocabulary.where(F.col("count") >= shape.min_count).drop("word").withColumn("chance", chance))
+
+    def extend(shorter: DataFrame, size: int, depth: int) -> DataFrame:
+        # A sequence can be a candidate only if its prefix and its suffix are.
+        sieve = _Sieve(shorter, size, depth)
+        # Where the sieve holds little back, longer sequences are counted in parts that take no more disk than pairs.
+        longer = count_extensions(blocks, sieve.passes, depth, shape.min_count, 1 + sieve.is_crowded * (depth // 2))
+        nodes, listed = _test_and_smooth(shorter, longer, depth, tokens, shape)
+        return nodes.unionByName(listed, allowMissingColumns=True)
+
     contexts, successors = [], []
     while len(contexts) < shape.max_depth and (size := level.count()):
         depth = len(contexts) + 1
-        longer = stage(_count_extensions(texts, _Sieve(level, size), depth).where(is_candidate))
-        nodes, level = _test_and_smooth(level, longer, depth, tokens, shape)
-        contexts.append(nodes)
+        grown = stage_in_parts(texts.sparkSession, [partial(extend, level, size, depth)])
+        level = grown.where(F.col("length") > depth)
+        contexts.append(grown.where(F.col("length") == depth))
         successors.append(level)
 
-    words = vocabulary.select("sequence", F.lit(1).alias("length"), "count", F.lit(0.0).alias("gain"))
-    terms = words.unionByName(_retained_terms(contexts, successors)) if contexts else words
-    return terms.groupBy("sequence", "length", "count").agg(F.sum("gain").alias("gain"))
-
-
-def _count_extensions(texts: DataFrame, candidates: _Sieve, length: int) -> DataFrame:
-    """Count the sequences of `length` + 1 words whose prefix and suffix may both be candidates. No other can be one."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in map(_Tokens, _chunks(batches)):
-            passing = candidates.passes(tokens.hashes(length))
-            yield _counted(tokens.sequences(length + 1, passing & np.roll(passing, 1))[0])
-
-    return _summed(texts.mapInArrow(count, "sequence string, count long"))
+    words = vocabulary.withColumn("length", F.lit(1))
+    if not contexts:
+        return words.withColumn("gain", F.lit(0.0))
+    word_gains, longer_terms = _retained_terms(contexts, successors)
+    words = words.join(broadcast_if_small(word_gains), "sequence", "left").fillna({"gain": 0.0})
+    return words.unionByName(longer_terms, allowMissingColumns=True)
 
 
 def _test_and_smooth(
     shorter: DataFrame, longer: DataFrame, depth: int, tokens: int, shape: TreeShape
 ) -> tuple[DataFrame, DataFrame]:
-    """The contexts of one depth with whether each `diverges`, and their successors with their `chance`.
+    """The contexts of one depth and their successors with their `chance`, both with whether the context `diverges`.
 
     A context's candidate successors are told apart. All other words form one more outcome, inside which they
     keep the parent's proportions, so each distribution sums to 1. A context's `gain` is what it adds to the
@@ -259,9 +201,9 @@ def _test_and_smooth(
     """
     count, inherited, context_count = F.col("count"), F.col("inherited"), F.col("context_count")
     parents = shorter.select(F.col("sequence").alias("suffix"), F.col("chance").alias("inherited"))
-    with_suffix = longer.withColumn("suffix", F.substring_index("sequence", " ", -depth))
+    with_suffix = longer.withColumn("suffix", _last_words(depth))
     listed = stage(look_up(with_suffix, parents, ["suffix"], "inner").drop("suffix"))
-    listed = listed.withColumn("context", F.substring_index("sequence", " ", depth))
+    listed = listed.withColumn("context", _first_words(depth))
     sums = listed.groupBy("context").agg(
         F.count("*").alias("successors"),
         F.sum(count).alias("listed_count"),
@@ -285,12 +227,13 @@ def _test_and_smooth(
     )
 
     chance = (count + shape.smoothing * inherited) / mass
-    successors = look_up(listed, nodes.drop("diverges"), ["context"], "inner").select(
+    successors = look_up(listed, nodes, ["context"], "inner").select(
         "sequence",
         F.lit(depth + 1).alias("length"),
         "count",
         F.log10(chance / inherited / F.col("backoff")).alias("gain"),
         chance.alias("chance"),
+        "diverges",
     )
     contexts = nodes.select(
         F.col("context").alias("sequence"),
@@ -299,66 +242,22 @@ def _test_and_smooth(
         F.log10("backoff").alias("gain"),
         "diverges",
     )
-    return contexts, stage(successors)
+    return contexts, successors
 
 
-def _retained_terms(contexts: list[DataFrame], successors: list[DataFrame]) -> DataFrame:
-    """Of all depths: the contexts that diverge, their ancestors, and the successors of both."""
+def _retained_terms(contexts: list[DataFrame], successors: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The contexts that diverge, their ancestors, and the successors of both: the gains of words, and all the rest."""
+    length, deepest = F.col("length"), len(contexts)
     nodes, listed = reduce(DataFrame.unionByName, contexts), reduce(DataFrame.unionByName, successors)
-    suffixes = F.array(*[F.substring_index("sequence", " ", -length) for length in range(1, len(contexts) + 1)])
-    retained = stage(nodes.where("diverges").select(F.explode(suffixes).alias("context")).distinct())
-    own = nodes.drop("diverges").withColumn("context", F.col("sequence"))
-    following = listed.drop("chance").withColumn("context", F.expr("substring_index(sequence, ' ', length - 1)"))
-    return look_up(own.unionByName(following), retained, ["context"], "left_semi").drop("context")
-
-
-def _count_after_first(entries: DataFrame, first: int) -> int:
-    """The count of the entry that follows the `first` most frequent ones, or 0. At most so many exceed it."""
-    # n tokens give only about the square root of n different counts.
-    for count, ties in sorted(entries.groupBy("count").agg(F.count("*").alias("ties")).collect(), reverse=True):
-        first -= ties
-        if first < 0:
-            return count
-    return 0
-
-
-def _terms() -> dict[str, Column]:
-    """What an entry adds to a text. Each token first counts as unknown; a word's count has a `worth` beyond that."""
-    known = (F.col("length") == 1).cast("long")
-    return {"known": known, "worth": known * F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1), "gain": F.col("gain")}
-
-
-def _sum_terms(texts: DataFrame, in_task: Callable[[pa.Array], dict], rare_entries: DataFrame) -> DataFrame:
-    """For each row: its `id`, `n_tokens`, and the sums of `_terms` over all its sequences."""
-    scored = arrays.per_chunk(F.col("text"), in_task, _PARTIAL_SCORE, _CHUNK_BYTES)
-    # The rows are numbered as they are stored, so the numbers survive a lost executor.
-    rows = stage(texts.select("id", scored.alias("own")).select("id", "own.*"))
-    rows = rows.withColumns({"file": F.xxhash64("_metadata.file_name"), "place": F.col("_metadata.row_index")})
-
-    # The join is salted, because a sequence that was rare in training may fill the texts that are scored.
-    rare = rows.select("file", "place", F.explode("rare").alias("sequence"))
-    joined = (
-        salted_join(rare, rare_entries.hint("shuffle_hash"), ["sequence"], "inner")
-        .groupBy("file", "place")
-        .agg(*[F.sum(term).alias(f"rare_{name}") for name, term in _terms().items()])
-    )
-    sums = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in _terms()]
-    return rows.join(joined, ["file", "place"], "left").select("id", "n_tokens", *sums)
-
-
-def _score(texts: pa.Array, by_length: list[pa.Table], sieve: _Sieve) -> dict:
-    """Per text: the sums over its frequent sequences, and its other sequences that the tree may hold."""
-    tokens, rare, rare_owners = _Tokens(texts), [], []
-    sums = {name: np.zeros(len(texts)) for name in ("known", "worth", "gain")}
-    for length, frequent in enumerate(by_length, 1):
-        sequences, owners = tokens.sequences(length, sieve.passes(tokens.hashes(length)))
-        places = pc.index_in(sequences, frequent["sequence"]).fill_null(-1).to_numpy()
-        found = places >= 0
-        for name in sums:
-            sums[name] += np.bincount(owners[found], frequent[name].to_numpy()[places[found]], len(texts))
-        rare.append(sequences.filter(~found))
-        rare_owners.append(owners[~found])
-    owners = np.concatenate(rare_owners)
-    by_text = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
-    offsets = arrays.offsets_of(np.bincount(owners, minlength=len(texts)))
-    return sums | {"n_tokens": np.diff(tokens.offsets), "rare": arrays.lists(by_text, offsets)}
+    suffixes = F.slice(F.array(*[_last_words(count) for count in range(1, deepest + 1)]), 1, length - 1)
+    ancestors = stage(nodes.where("diverges").select(F.explode(suffixes).alias("context")).distinct())
+
+    def retained(terms: DataFrame) -> DataFrame:
+        undecided = terms.where(~F.col("diverges") & (F.length("context") < deepest * CODE_BYTES))
+        kept = terms.where("diverges").unionByName(look_up(undecided, ancestors, ["context"], "left_semi"))
+        return kept.select("sequence", "length", "count", "gain")
+
+    own = nodes.withColumn("context", F.col("sequence"))
+    following = listed.withColumn("context", _first_words(length - 1))
+    word_gains = stage(retained(own.where(length == 1)).select("sequence", "gain"))
+    return word_gains, retained(own.where(length > 1).unionByName(following))

@@ -131,17 +131,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute rows once into a Parquet table in a `scratch_folder`, for plans that read them again.
 
     The table cuts the lineage, survives lost executors, and lets each reader prune columns.
+    The `options` go to the Parquet writer.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_in_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]) -> DataFrame:
+def stage_in_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]], **options: str) -> DataFrame:
     """Like `stage` for the union of one or more parts that take much more working space than their rows.
 
     Spark releases each shuffle when its query ends, and what a part stages goes as soon as the part is written.
@@ -152,7 +153,7 @@ def stage_in_parts(spark: SparkSession, parts: Sequence[Callable[[], DataFrame]]
         for part in parts:
             with staging_scope(spark):
                 rows = part()
-                rows.write.mode("append").parquet(path)
+                rows.write.mode("append").options(**options).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
